@@ -1,0 +1,12 @@
+"""The SQL that states a job's result, for checking the job with an independent engine."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def sql_statement(job: Callable) -> str | None:
+    """The DuckDB query beside the job, over views named like its tables; `None` without one."""
+    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
