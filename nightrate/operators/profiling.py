@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +19,41 @@ def preview(df: DataFrame, key: Sequence[str], n_rows: int = 5) -> DataFrame:
     return df.orderBy(*key).limit(n_rows)
 
 
-def column_info(df: DataFrame) -> DataFrame:
-    """Each column's position, type and number of values that are neither null nor NaN."""
+def per_column(
+    df: DataFrame,
+    columns: Sequence[str],
+    aggregates: Callable[[str], Mapping[str, Column]],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Compute the same named aggregates of several columns in one pass; one row per column."""
+
+    def summary(column: str) -> Column:
+        figures = (figure.alias(name) for name, figure in aggregates(column).items())
+        return F.struct(F.lit(column).alias("column_name"), *figures)
 
-    def info(position: int, name: str, data_type: str) -> Column:
-        present = F.col(name).isNotNull()
-        if data_type in ("float", "double"):
-            present &= ~F.isnan(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("column_no"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(present).alias("n_present"),
-        )
+    summaries = df.groupBy(*by).agg(F.array(*map(summary, columns)).alias("_summaries"))
+    return summaries.select(*by, F.inline("_summaries"))
 
-    columns = F.array(*(info(position, *dtype) for position, dtype in enumerate(df.dtypes, 1)))
-    return df.agg(columns.alias("columns")).select(F.inline("columns"))
 
+def finite_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The columns as doubles, with NaN and infinite values turned into null."""
+    return df.select(*by, *(finite(F.col(name)).alias(name) for name in columns))
 
-def numeric_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: `column_name` and `value`, which is null unless finite."""
-    numbers = df.select(*by, *(finite(F.col(name)).alias(name) for name in columns))
-    return numbers.unpivot(list(by), list(columns), "column_name", "value")
+
+def column_info(df: DataFrame) -> DataFrame:
+    """Each column's position, type and number of values that are neither null nor NaN."""
+    names, types = df.columns, dict(df.dtypes)
+
+    def info(name: str) -> dict[str, Column]:
+        n_nan = F.count_if(F.isnan(name)) if types[name] in ("float", "double") else 0
+        return {
+            "column_no": F.lit(names.index(name) + 1),
+            "data_type": F.lit(types[name]),
+            "n_rows": F.count("*"),
+            "n_present": F.count(name) - n_nan,
+        }
+
+    return per_column(df, names, info)
 
 
 def describe(
@@ -57,17 +69,21 @@ def describe(
     if columns is None:
         numeric = (field.name for field in df.schema if isinstance(field.dataType, NumericType))
         columns = [name for name in numeric if name not in by]
-    values, keys = numeric_values(df, columns, by), [*by, "column_name"]
-    moments = values.groupBy(*keys).agg(
-        F.count("value").alias("n_values"),
-        F.count_if(F.isnull("value")).alias("n_missing"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    quantiles = exact_quantiles(values, keys, F.col("value"), shares).drop("n_values")
-    return join_groups(moments, quantiles, keys).select(
+    numbers, keys = finite_columns(df, columns, by), [*by, "column_name"]
+
+    def moments(name: str) -> dict[str, Column]:
+        return {
+            "n_values": F.count(name),
+            "n_missing": F.count("*") - F.count(name),
+            "mean": F.avg(name),
+            "std": F.stddev_samp(name),
+            "min_value": F.min(name),
+            "max_value": F.max(name),
+        }
+
+    cells = numbers.unpivot(list(by), list(columns), "column_name", "value")
+    quantiles = exact_quantiles(cells, keys, F.col("value"), shares).drop("n_values")
+    return join_groups(per_column(numbers, columns, moments, by), quantiles, keys).select(
         *keys, "n_values", "n_missing", "mean", "std", "min_value", *shares, "max_value"
     )
 

@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.functions.numbers import finite
 from nightrate.functions.text import terms
+from nightrate.operators.profiling import finite_columns, per_column
 from nightrate.operators.quantiles import QUARTILES
 from nightrate.operators.terms import StopWords, top_terms, without_stop_words
 from nightrate.storage.scratch import materialize
@@ -33,17 +33,15 @@ def approximate_quantiles(
     """
     accuracy = math.ceil(2 / rank_error)
 
-    def summary(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            F.min(name).alias("min_value"),
-            F.percentile_approx(name, list(shares.values()), accuracy).alias("estimates"),
-            F.max(name).alias("max_value"),
-        )
-
-    numbers = _one_sketch_per_core(df.select(*(finite(F.col(n)).alias(n) for n in columns)))
-    summaries = numbers.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))
+    def summary(name: str) -> dict[str, Column]:
+        return {
+            "n_values": F.count(name),
+            "min_value": F.min(name),
+            "estimates": F.percentile_approx(name, list(shares.values()), accuracy),
+            "max_value": F.max(name),
+        }
+
+    summaries = per_column(_one_sketch_per_core(finite_columns(df, columns)), columns, summary)
     estimates = (F.get("estimates", index).alias(name) for index, name in enumerate(shares))
     return summaries.select("column_name", "n_values", "min_value", *estimates, "max_value")
 
@@ -54,19 +52,14 @@ def approximate_distinct(df: DataFrame, columns: Sequence[str], period: str) ->
     The overall figure merges the periods' sketches, so the table is read once.
     """
 
-    def summary(name: str) -> Column:
+    def summary(name: str) -> dict[str, Column]:
         # Sketching hashes gives every type one path, and counts empty text, which a sketch skips.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_present"),
-            F.hll_sketch_agg(hashed, _HLL_BITS).alias("sketch"),
-        )
-
-    sketches = df.groupBy(period).agg(F.array(*map(summary, columns)).alias("all"))
-    labels = F.explode(F.array(F.col(period).cast("string"), F.lit("all"))).alias("period")
-    labelled = sketches.select(labels, "all").select("period", F.inline("all"))
-    return labelled.groupBy("period", "column_name").agg(
+        return {"n_present": F.count(name), "sketch": F.hll_sketch_agg(hashed, _HLL_BITS)}
+
+    sketches = per_column(_one_sketch_per_core(df), columns, summary, [period])
+    labels = F.explode(F.array(F.col(period).cast("string"), F.lit("all")))
+    return sketches.withColumn("period", labels).groupBy("period", "column_name").agg(
         F.sum("n_present").alias("n_present"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
     )
