@@ -27,6 +27,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def n_bytes(self) -> int:
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._hadoop_path(self._root, name))
         try:

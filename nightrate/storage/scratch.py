@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.storage.files import Folder
 
+_TINY_BYTES = 256 * 1024
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -39,4 +41,6 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = Folder(spark, f"{shared_dir(spark)}/nightrate-scratch").create_temporary() + "/rows"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    # Once Spark knows that a tiny table is one partition, it groups and sorts it without shuffles.
+    return stored.coalesce(1) if Folder(spark, path).n_bytes() <= _TINY_BYTES else stored
