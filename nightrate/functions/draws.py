@@ -26,7 +26,8 @@ def uniform(seed: int | str, *key: Column | str) -> Column:
 def times_drawn(seed: int | str, *key: Column | str) -> Column:
     """How often a row occurs in a sample of about n out of n rows, drawn with replacement."""
     chance = uniform(seed, *key)
-    return F.size(F.filter(F.lit(_POISSON_CDF), lambda below: below <= chance))
+    outcomes = (F.when(chance < below, times) for times, below in enumerate(_POISSON_CDF))
+    return F.coalesce(*outcomes, F.lit(len(_POISSON_CDF)))
 
 
 def never_drawn(seed: int | str, *key: Column | str) -> Column:

@@ -36,7 +36,7 @@ def strict_cleaning(
     """
     workspace = Workspace(spark, work_dir)
     kept = clean_strictly(read_table(spark, data_dir, "listings"))
-    stored = workspace.dataset("strict").publish(kept)
+    stored = workspace.dataset("strict").publish(kept).read()
     workspace.dataset("strict_csv", "csv").publish(stored)
     return stored
 

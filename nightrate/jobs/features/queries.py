@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +25,6 @@ from nightrate.sources.files import read_table
 from nightrate.storage.scratch import materialize
 from nightrate.storage.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 
 def impute_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the snapshot's missing inputs: empty titles, an old review date, zero for numbers."""
@@ -81,18 +77,19 @@ def one_hot_ignore_unknown(
     return encoded.select("id", "drop_date", *fitted.outputs)
 
 
-def days_since_last_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_since_last_review(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Each delivered review's age, against its week's latest review and against the snapshot's.
 
-    Logs how many review texts were present but no date.
+    The report `unreadable_reviews` counts, per week, the review texts that were no date.
     """
-    snapshot = read_table(spark, data_dir, "listings")
     deliveries = read_table(spark, data_dir, "listing_drops")
-    text = F.col("last_review")
-    n_unreadable = deliveries.where(text.isNotNull() & parse_day(text).isNull()).count()
-    level = logging.WARNING if n_unreadable else logging.INFO
-    logger.log(level, "%d review texts are no date and count as %s", n_unreadable, NO_REVIEW_DATE)
+    n_unreadable = F.count("last_review") - F.count(parse_day(F.col("last_review")))
+    unreadable = deliveries.groupBy("drop_date").agg(n_unreadable.alias("n_unreadable"))
+    Workspace(spark, work_dir).report("unreadable_reviews").publish(unreadable)
 
+    snapshot = read_table(spark, data_dir, "listings")
     in_week = DaysSinceLatest("last_review", "days_in_batch")
     fitted = DaysSinceLatest("last_review", "days_fitted").fit(snapshot)
     return fitted.apply(in_week.apply(deliveries, ["drop_date"])).select(

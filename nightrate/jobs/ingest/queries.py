@@ -51,7 +51,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     """
     deliveries = read_table(spark, data_dir, "listing_drops").select(*LISTING_COLUMNS, "drop_date")
     export = Workspace(spark, work_dir).dataset("weekly_export", "csv", partition_by=["drop_date"])
-    return export.publish(deliveries)
+    return export.publish(deliveries).read()
 
 
 def incremental_drop_load(

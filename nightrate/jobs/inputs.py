@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightrate.ml.features import Preprocessor, price_features
-from nightrate.ml.registry import ModelRegistry, model_uri
+from nightrate.ml.price_model import PriceModel
+from nightrate.ml.registry import ModelRegistry, RegisteredModel, model_uri
 from nightrate.ml.tracking import Run
 from nightrate.operators.cleaning import clean
-from nightrate.plans.training import fit_and_register
 from nightrate.settings import ForestSettings, Settings
 from nightrate.sources.files import read_table
 
@@ -28,18 +27,18 @@ def model_features(spark: SparkSession, data_dir: str, settings: Settings) -> Pr
     return price_features(read_table(spark, data_dir, "stop_words"), settings.n_terms)
 
 
-def ensure_staged_model(
+def fit_on_snapshot(spark: SparkSession, data_dir: str, settings: Settings) -> PriceModel:
+    """A price model that has learned from the whole clean snapshot."""
+    features = model_features(spark, data_dir, settings)
+    return PriceModel.fit(clean_snapshot(spark, data_dir, settings), features, settings.forest)
+
+
+def staged_model(
     registry: ModelRegistry, data_dir: str, stage: str, settings: Settings
-) -> str:
-    """The address of the model in a stage. If there is none, one is fitted on the snapshot."""
-    spark, name = registry.workspace.spark, settings.model_name
-    staged = (F.col("model_name") == name) & (F.col("stage") == stage)
-    if registry.versions().where(staged).isEmpty():
-        version = fit_and_register(
-            clean_snapshot(spark, data_dir, settings),
-            model_features(spark, data_dir, settings),
-            Run(name, settings.forest),
-            registry,
-        )
-        registry.transition(name, version, stage)
-    return model_uri(name, stage)
+) -> RegisteredModel:
+    """Load the model in a stage. If there is none, one is first fitted, stored and put there."""
+    name = settings.model_name
+    if registry.find(model_uri(name, stage)) is None:
+        model = fit_on_snapshot(registry.workspace.spark, data_dir, settings)
+        registry.transition(name, registry.add(Run(name, settings.forest), model), stage)
+    return registry.load(model_uri(name, stage))

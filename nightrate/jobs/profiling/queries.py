@@ -16,6 +16,7 @@ from nightrate.operators.sketches import (
 )
 from nightrate.operators.typical_prices import price_profile, with_typical_price
 from nightrate.schema import CATEGORY_COLUMNS, MEASURE_COLUMNS
+from nightrate.session import side_by_side
 from nightrate.settings import Settings
 from nightrate.sources.files import read_table
 from nightrate.storage.workspace import Workspace
@@ -35,10 +36,14 @@ def eda_session(
     """
     workspace = Workspace(spark, work_dir)
     raw = read_table(spark, data_dir, "listings")
-    workspace.report("raw_statistics").publish(describe(raw))
-    workspace.report("raw_preview").publish(preview(raw, ["id"]))
     dated = raw.withColumn("last_review", parse_day(F.col("last_review")))
-    fixed = workspace.dataset("fixed").publish(dated.where(in_band(settings.cleaning)))
+    side_by_side(
+        spark,
+        lambda: workspace.report("raw_statistics").publish(describe(raw)),
+        lambda: workspace.report("raw_preview").publish(preview(raw, ["id"])),
+        lambda: workspace.dataset("fixed").publish(dated.where(in_band(settings.cleaning))),
+    )
+    fixed = workspace.read("fixed")
     before = column_info(raw).select(F.lit("raw").alias("phase"), "*")
     return before.unionByName(column_info(fixed).withColumn("phase", F.lit("fixed")))
 

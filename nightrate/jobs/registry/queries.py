@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightrate.functions.numbers import is_true
 from nightrate.ml.registry import ModelRegistry
-from nightrate.operators.catalog import resolve_tags, trace_lineage
+from nightrate.operators.catalog import resolve_tags, trace_lineage, trace_models
 from nightrate.operators.gate import gate_records, gate_verdict
+from nightrate.operators.metrics import METRIC_NAMES
 from nightrate.operators.registry import (
     PRODUCTION,
+    STAGING,
+    UNSTAGED,
     passing_candidates,
     resolve_addresses,
     with_gate_address,
 )
 from nightrate.operators.runs import best_runs, current_metrics, flatten_settings
+from nightrate.schema import VERSION_KEY
 from nightrate.settings import Settings
-from nightrate.sources.files import read_table
+from nightrate.sources.files import read_table, spread
 from nightrate.storage.scratch import materialize
 from nightrate.storage.workspace import Workspace
 
@@ -32,6 +37,31 @@ def register_model_versions(
     return registry.register_latest(read_table(spark, data_dir, "training_runs"))
 
 
+def stage_passing_versions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    alias: str = "champion",
+    work_dir: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Move each model's newest version to Staging if it has no stage yet and passes the gate.
+
+    The version takes over the `alias`, and its description records the metrics that it passed
+    with. Versions that are in Staging already stay there, for comparison.
+    """
+    registry = _stored_registry(spark, data_dir, work_dir)
+    metric_log = read_table(spark, data_dir, "run_metrics")
+    passing = passing_candidates(registry.versions(), metric_log, settings.gate)
+    unstaged = passing.where(F.col("stage") == UNSTAGED)
+    return registry.move(unstaged, STAGING, archive_existing=False, alias=alias).select(
+        *VERSION_KEY,
+        "old_stage",
+        F.col("stage").alias("new_stage"),
+        is_true(F.array_contains("aliases", alias)).alias("has_alias"),
+    )
+
+
 def promote_model_versions(
     spark: SparkSession,
     data_dir: str,
@@ -44,13 +74,13 @@ def promote_model_versions(
     metric_log = read_table(spark, data_dir, "run_metrics")
     passing = passing_candidates(registry.versions(), metric_log, settings.gate)
     return registry.move(passing, PRODUCTION, archive_existing=True).select(
-        "model_name", "model_version", F.col("stage").alias("old_stage"), "new_stage"
+        *VERSION_KEY, "old_stage", F.col("stage").alias("new_stage")
     )
 
 
 def resolve_gate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the version that the gate would test after each run: the pinned one, else Staging."""
-    addresses = with_gate_address(read_table(spark, data_dir, "training_runs"))
+    addresses = with_gate_address(spread(read_table(spark, data_dir, "training_runs")))
     found = resolve_addresses(addresses, read_table(spark, data_dir, "model_versions"))
     return found.select("run_id", "model_uri", "used_fallback", "model_version", "stage")
 
@@ -63,7 +93,7 @@ def metrics_log_gate(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Judge every run by its most recently logged metrics, and write the report `run_gate`."""
-    metrics = current_metrics(read_table(spark, data_dir, "run_metrics"), ("r2", "mae", "rmse"))
+    metrics = current_metrics(read_table(spark, data_dir, "run_metrics"), METRIC_NAMES)
     runs = read_table(spark, data_dir, "training_runs").select("run_id")
     measured = materialize(runs.join(metrics, "run_id", "left"))
     report = Workspace(spark, work_dir).report("run_gate")
@@ -79,7 +109,7 @@ def best_run_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_settings_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the runs' free-form records into one typed table, for comparing their settings."""
-    return flatten_settings(read_table(spark, data_dir, "training_runs"))
+    return flatten_settings(spread(read_table(spark, data_dir, "training_runs")))
 
 
 def resolve_dataset_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +123,18 @@ def dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_lineage(read_table(spark, data_dir, "dataset_versions"))
 
 
+def model_data_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every registered model version through its run to the raw data that it came from.
+
+    This tells which models must be retrained when a delivery turns out to be bad.
+    """
+    return trace_models(
+        read_table(spark, data_dir, "model_versions"),
+        read_table(spark, data_dir, "training_runs"),
+        read_table(spark, data_dir, "dataset_versions"),
+    )
+
+
 def _stored_registry(spark: SparkSession, data_dir: str, work_dir: str | None) -> ModelRegistry:
     registry = ModelRegistry(Workspace(spark, work_dir))
     registry.start_from(read_table(spark, data_dir, "model_versions"))

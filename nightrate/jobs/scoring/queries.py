@@ -7,32 +7,38 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.jobs.inputs import COMPACT, clean_snapshot, ensure_staged_model, model_features
+from nightrate.jobs.inputs import (
+    COMPACT,
+    clean_snapshot,
+    fit_on_snapshot,
+    model_features,
+    staged_model,
+)
 from nightrate.ml.price_model import PriceModel
 from nightrate.ml.registry import ModelRegistry, model_uri
 from nightrate.ml.tracking import Run, RunStore
 from nightrate.operators.cleaning import clean
 from nightrate.operators.gate import gate_batches, gate_records, passes_gate
 from nightrate.operators.metrics import (
+    METRIC_NAMES,
     compare_versions,
-    error_metrics,
-    latest_predictions,
     measure_error,
+    measure_segments,
+    measure_versions,
     true_prices,
 )
 from nightrate.operators.registry import PRODUCTION, STAGING, staged_pairs
 from nightrate.operators.splitting import rows_of
+from nightrate.plans.releasing import evaluate_model
 from nightrate.plans.splitting import publish_split
-from nightrate.plans.training import evaluate_model, fit_and_register
 from nightrate.schema import DELIVERY_KEY
+from nightrate.session import concurrently, side_by_side
 from nightrate.settings import Settings
-from nightrate.sources.files import read_table
+from nightrate.sources.files import read_table, spread
 from nightrate.sources.predictions import parse_prediction_files
 from nightrate.storage.scratch import materialize
 from nightrate.storage.workspace import Workspace
 
-_VERSION = ["model_name", "model_version"]
-
 
 def batch_score_drops(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, settings: Settings = COMPACT
@@ -43,14 +49,17 @@ def batch_score_drops(
     that the model doesn't know get none, and are quarantined in the dataset `unscored`.
     """
     workspace = Workspace(spark, work_dir)
-    registry = ModelRegistry(workspace)
-    model = registry.load(ensure_staged_model(registry, data_dir, PRODUCTION, settings)).model
+    model = staged_model(ModelRegistry(workspace), data_dir, PRODUCTION, settings).model
     deliveries = read_table(spark, data_dir, "listing_drops")
     distinct = deliveries.select(*DELIVERY_KEY, *model.preprocessor.inputs).distinct()
 
-    workspace.dataset("unscored").publish(distinct.where(model.preprocessor.unseen()))
     scored = model.score(distinct, ["drop_date"]).select(*DELIVERY_KEY, "status", "prediction")
-    return workspace.dataset("predictions", "csv").publish(scored)
+    side_by_side(
+        spark,
+        lambda: workspace.dataset("predictions", "csv").publish(scored),
+        lambda: workspace.dataset("unscored").publish(distinct.where(model.preprocessor.unseen())),
+    )
+    return workspace.read("predictions")
 
 
 def evaluate_staged_model(
@@ -59,13 +68,13 @@ def evaluate_staged_model(
     """Measure the Staging model on clean deliveries of listings that the snapshot doesn't have."""
     workspace = Workspace(spark, work_dir)
     registry = ModelRegistry(workspace)
-    staged = registry.load(ensure_staged_model(registry, data_dir, STAGING, settings))
+    staged = staged_model(registry, data_dir, STAGING, settings)
     newcomers = (
         clean(read_table(spark, data_dir, "listing_drops"), settings.cleaning)
         .where(~staged.model.preprocessor.unseen())
         .join(read_table(spark, data_dir, "listings"), "id", "left_anti")
     )
-    test_table = workspace.dataset("newcomers").publish(newcomers)
+    test_table = workspace.dataset("newcomers").publish(newcomers).read()
     measured = evaluate_model(staged, test_table, registry.runs)
     return measured.select("n_rows", "price_variance", "r2", "mae", "rmse")
 
@@ -81,16 +90,17 @@ def score_model_version(
     registry, name = ModelRegistry(workspace), settings.model_name
     cleaned = clean_snapshot(spark, data_dir, settings)
     trainval = rows_of(publish_split(cleaned, settings.split, workspace, "csv"), "trainval")
-    features = model_features(spark, data_dir, settings)
+    fitted = model_features(spark, data_dir, settings).fit(trainval)
     smaller = replace(settings.forest, n_trees=max(settings.forest.n_trees // 3, 1))
-    first = fit_and_register(trainval, features, Run(name, smaller), registry)
-    fit_and_register(trainval, features, Run(name, settings.forest), registry)
+    runs = [Run(name, smaller), Run(name, settings.forest)]
+    models = concurrently(spark, lambda run: PriceModel.grow(trainval, fitted, run.forest), runs)
+    first, _ = (registry.add(run, model) for run, model in zip(runs, models, strict=True))
 
-    test_rows = rows_of(workspace.read("split"), "test")
-    by_number, latest = (
-        evaluate_model(registry.load(model_uri(name, selector)), test_rows, registry.runs)
-        for selector in (first, "latest")
-    )
+    def evaluate(selector: str | int) -> DataFrame:
+        test_rows = rows_of(workspace.read("split"), "test")
+        return evaluate_model(registry.load(model_uri(name, selector)), test_rows, registry.runs)
+
+    by_number, latest = concurrently(spark, evaluate, [first, "latest"])
     return by_number.union(latest).select("requested", "model_version", "n_rows", "r2", "mae")
 
 
@@ -98,13 +108,12 @@ def model_decay_by_week(
     spark: SparkSession, data_dir: str, *, settings: Settings = COMPACT
 ) -> DataFrame:
     """Measure a model of the snapshot on every later week, for `known` and for `new` listings."""
-    cleaned = clean_snapshot(spark, data_dir, settings)
-    model = PriceModel.fit(cleaned, model_features(spark, data_dir, settings), settings.forest)
-    deliveries = clean(read_table(spark, data_dir, "listing_drops"), settings.cleaning)
+    model = fit_on_snapshot(spark, data_dir, settings)
+    deliveries = spread(clean(read_table(spark, data_dir, "listing_drops"), settings.cleaning))
     scored = model.score(deliveries.where(~model.preprocessor.unseen()), ["drop_date"])
 
-    trained_on = cleaned.select("id", F.lit("known").alias("cohort"))
-    cohorts = scored.join(trained_on, "id", "left").fillna("new", "cohort")
+    known = clean_snapshot(spark, data_dir, settings).select("id", F.lit("known").alias("cohort"))
+    cohorts = scored.join(known, "id", "left").fillna("new", "cohort")
     measured = measure_error(cohorts, ["drop_date", "cohort"]).where(F.col("n_pairs") > 0)
     return measured.drop("n_pairs")
 
@@ -116,7 +125,8 @@ def prediction_file_read(
 
     Files that can't be read are listed, with the reason, in the report `unreadable_predictions`.
     """
-    parsed = materialize(parse_prediction_files(read_table(spark, data_dir, "prediction_files")))
+    files = spread(read_table(spark, data_dir, "prediction_files"))
+    parsed = materialize(parse_prediction_files(files))
     unreadable = parsed.select("batch_id", "problem").dropna()
     Workspace(spark, work_dir).report("unreadable_predictions").publish(unreadable)
     return parsed.dropna(subset="row_no").drop("problem")
@@ -134,7 +144,7 @@ def prediction_file_gate(
 
     Every batch that could be measured gets a record in the report `batch_gate`.
     """
-    predictions = parse_prediction_files(read_table(spark, data_dir, "prediction_files"))
+    predictions = parse_prediction_files(spread(read_table(spark, data_dir, "prediction_files")))
     holdout = read_table(spark, data_dir, "holdout_rows")
     batches = materialize(gate_batches(holdout, predictions, target, settings.gate))
     measured = batches.where(F.col("status").isin("passed", "failed"))
@@ -151,19 +161,9 @@ def keyed_prediction_metrics(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Measure and gate every model version by its logged predictions, and log the metrics once."""
-    predictions = latest_predictions(read_table(spark, data_dir, "prediction_log"))
     prices = true_prices(read_table(spark, data_dir, "listings"), settings.cleaning)
-    metrics, names = error_metrics(), ("r2", "mae", "rmse")
-    measured = materialize(
-        predictions.join(prices, "id", "left")
-        .groupBy(*_VERSION)
-        .agg(
-            metrics["n_pairs"],
-            F.count_if(F.isnotnull("prediction") & F.isnull("price")).alias("n_unmatched"),
-            *(metrics[name] for name in names),
-        )
-    )
-    RunStore(Workspace(spark, work_dir)).log_version_metrics(measured, names)
+    measured = materialize(measure_versions(read_table(spark, data_dir, "prediction_log"), prices))
+    RunStore(Workspace(spark, work_dir)).log_version_metrics(measured, METRIC_NAMES)
     return measured.withColumn("passed", passes_gate(settings.gate))
 
 
@@ -173,17 +173,9 @@ def error_by_segment(
     """Show where the Production models miss, by neighbourhood group and room type."""
     segment = ("neighbourhood_group", "room_type")
     released = read_table(spark, data_dir, "model_versions").where(F.col("stage") == PRODUCTION)
-    log = read_table(spark, data_dir, "prediction_log").join(released, _VERSION, "left_semi")
     prices = true_prices(read_table(spark, data_dir, "listings"), settings.cleaning, *segment)
-    pairs = latest_predictions(log).dropna(subset="prediction").join(prices, "id")
-    metrics = error_metrics()
-    return pairs.groupBy(*segment).agg(
-        metrics["n_pairs"],
-        F.avg("price").alias("mean_price"),
-        F.avg("prediction").alias("mean_prediction"),
-        metrics["mae"],
-        metrics["rmse"],
-    )
+    log = read_table(spark, data_dir, "prediction_log")
+    return measure_segments(log, released, prices, segment)
 
 
 def staging_vs_production(

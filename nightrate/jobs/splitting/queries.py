@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from nightrate.jobs.inputs import clean_snapshot
 from nightrate.operators.profiling import value_counts
 from nightrate.operators.splitting import (
     audit_split,
-    exact_split,
     hold_out_both,
+    hold_out_test,
+    hold_out_validation,
     plan_quotas,
     stable_side,
+    stratum_column,
 )
 from nightrate.plans.splitting import publish_split
 from nightrate.schema import DELIVERY_KEY
@@ -53,8 +56,9 @@ def fixed_count_split(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Hold out a validation set of a given number (or share) of the clean listings."""
-    rows = clean_snapshot(spark, data_dir, settings).select("id", stratify_by)
-    return exact_split(rows, ["id"], val_size, settings.split.seed, stratify_by, ("train", "val"))
+    chosen = replace(settings.split, val_size=val_size, stratify_by=stratify_by)
+    split = hold_out_validation(clean_snapshot(spark, data_dir, settings), chosen)
+    return split.select("id", *filter(None, [stratum_column(stratify_by)]), "side")
 
 
 def random_split(
@@ -66,9 +70,8 @@ def random_split(
 ) -> DataFrame:
     """Split all delivered rows, repeats included, into sides of exact size without strata."""
     deliveries = read_table(spark, data_dir, "listing_drops")
-    size, seed = settings.split.test_size, settings.split.seed
-    split = exact_split(deliveries, DELIVERY_KEY, size, seed, stratify_by)
-    return split.select("id", "drop_date", "side")
+    chosen = replace(settings.split, stratify_by=stratify_by)
+    return hold_out_test(deliveries, chosen, DELIVERY_KEY).select("id", "drop_date", "side")
 
 
 def stable_weekly_split(

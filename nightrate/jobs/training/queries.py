@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.jobs.inputs import COMPACT, clean_snapshot, model_features
+from nightrate.jobs.inputs import COMPACT, clean_snapshot, fit_on_snapshot, model_features
 from nightrate.ml.features import baseline_features
 from nightrate.ml.forest import predict_out_of_bag
 from nightrate.ml.price_model import PriceModel
@@ -17,6 +17,7 @@ from nightrate.operators.metrics import measure_error
 from nightrate.operators.splitting import hold_out_both, hold_out_validation, rows_of
 from nightrate.plans.training import search_settings, train_and_validate
 from nightrate.settings import ForestSettings, Settings
+from nightrate.sources.files import spread
 from nightrate.storage.scratch import materialize
 from nightrate.storage.workspace import Workspace
 
@@ -97,11 +98,11 @@ def model_reload_check(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, settings: Settings = COMPACT
 ) -> DataFrame:
     """Show, listing by listing, that a model loaded from its files predicts as the original did."""
-    cleaned = clean_snapshot(spark, data_dir, settings)
-    model = PriceModel.fit(cleaned, model_features(spark, data_dir, settings), settings.forest)
+    model = fit_on_snapshot(spark, data_dir, settings)
     path = Workspace(spark, work_dir).path("reload_checks", new_run_id())
     model.save(path)
 
+    cleaned = spread(clean_snapshot(spark, data_dir, settings))
     first = model.score(cleaned).drop("status").withColumnRenamed("prediction", "prediction_before")
     both = PriceModel.load(path).score(first).withColumnRenamed("prediction", "prediction_after")
     before, after = F.col("prediction_before"), F.col("prediction_after")
@@ -122,7 +123,7 @@ def forest_out_of_bag(
     """
     cleaned = clean_snapshot(spark, data_dir, settings)
     fitted = model_features(spark, data_dir, settings).fit(cleaned)
-    encoded = fitted.in_batches(None).transform(cleaned).select("id", "price", "features")
+    encoded = fitted.in_batches(None).transform(spread(cleaned)).select("id", "price", "features")
     predicted = materialize(predict_out_of_bag(encoded, ["id"], settings.forest).drop("features"))
 
     error = measure_error(predicted).first()

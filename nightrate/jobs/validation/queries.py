@@ -15,7 +15,8 @@ from nightrate.operators.checks import (
 from nightrate.operators.drift import drift_by_period
 from nightrate.schema import CATEGORY_COLUMNS, DELIVERY_KEY
 from nightrate.settings import Settings
-from nightrate.sources.files import read_table
+from nightrate.sources.files import read_table, spread
+from nightrate.sources.uploads import good_records
 
 
 def data_check_report(
@@ -44,6 +45,25 @@ def weekly_check_report(
     )
 
 
+def upload_check_report(
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
+) -> DataFrame:
+    """Clean and check every uploaded dataset version straight from its CSV files.
+
+    There is one row per version with a well-formed record, saying whether it may be trained on.
+    """
+    files = spread(read_table(spark, data_dir, "upload_files"))
+    records = good_records(files, keep=["artifact_id"])
+    return measure_cleaning(records, settings.cleaning, settings.checks, ["artifact_id"]).select(
+        "artifact_id",
+        F.col("n_baseline_rows").alias("rows_raw"),
+        F.col("n_rows").alias("rows_clean"),
+        (F.col("group_names") == 0).alias("groups_ok"),
+        F.col("group_drift").alias("kl"),
+        "passed",
+    )
+
+
 def weekly_drift_vs_reference(
     spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:

@@ -25,6 +25,11 @@ from nightrate.operators.terms import StopWords, term_statistics, top_terms
 # The review date of a listing that has none: long before any real one.
 NO_REVIEW_DATE = "2010-01-01"
 
+# A vector cannot hold null. This is below every code, so a tree can still split it off.
+NULL_SLOT = -1.0
+# Spark ML refuses infinity too. Trees only use the order of values, which this stand-in keeps.
+LARGEST_SLOT = 1e300
+
 # Categories travel inside the model. `operators.codes` keeps any number of them in a table.
 MAX_CATEGORIES = 10_000
 
@@ -58,8 +63,10 @@ class Encoder:
         return len(self.outputs)
 
     def slots(self) -> Column:
-        """After `apply`: this encoder's part of the feature vector, as an array."""
-        return F.array(*self.outputs)
+        """After `apply`: this encoder's part of the feature vector, as finite numbers."""
+        filled = (F.coalesce(name, F.lit(NULL_SLOT)) for name in self.outputs)
+        limit = F.lit(LARGEST_SLOT)
+        return F.array(*(F.greatest(F.least(value, limit), -limit) for value in filled))
 
     def unseen(self) -> Column:
         """Whether the row has a value that cannot be encoded."""
@@ -136,7 +143,7 @@ class OneHot(Encoder):
         return replace(self, categories=named, commonest=max(named, key=counts.get, default=None))
 
     def apply(self, rows: DataFrame, batch_by: Sequence[str] | None = None) -> DataFrame:
-        position, zero = self.position(), F.lit(0)
+        position, zero = F.col("_position"), F.lit(0)
         hot = F.concat(
             F.array_repeat(zero, position),
             F.array(F.lit(1)),
@@ -147,7 +154,8 @@ class OneHot(Encoder):
             .when(~self.unseen(), F.array_repeat(zero, self.width))
             .otherwise(unseen_error(self.column) if self.on_unseen == "error" else None)
         )
-        return rows.withColumn(self.output, slots)
+        placed = rows.withColumn("_position", self.position())
+        return placed.withColumn(self.output, slots).drop("_position")
 
     def filled(self) -> Column:
         """The value that is encoded: the row's own, or the stand-in for null."""
@@ -224,22 +232,19 @@ class TermWeights(Encoder):
         return replace(self, stop_words=[], idf=idf)
 
     def apply(self, rows: DataFrame, batch_by: Sequence[str] | None = None) -> DataFrame:
-        found, length = F.col("_terms"), F.col("_length")
-        raw = [
-            (F.size(found) - F.size(F.array_remove(found, term))) * weight
-            for term, weight in self.idf.items()
-        ]
-        squares = F.aggregate("_raw", F.lit(0.0), lambda total, weight: total + weight * weight)
-        weights = {
-            name: F.coalesce(F.try_divide(F.get("_raw", index), length), F.lit(0.0))
-            for index, name in enumerate(self.outputs)
+        found = F.col("_terms")
+        raw = {
+            name: (F.size(found) - F.size(F.array_remove(found, term))) * weight
+            for name, (term, weight) in zip(self.outputs, self.idf.items())
         }
+        length = F.sqrt(_total([F.col(name) * F.col(name) for name in raw]))
+        scaled = {name: F.coalesce(F.try_divide(name, "_length"), F.lit(0.0)) for name in raw}
         return (
             rows.withColumn("_terms", terms(F.col(self.column)))
-            .withColumn("_raw", F.array(*raw).cast("array<double>"))
-            .withColumn("_length", F.sqrt(squares))
-            .withColumns(weights)
-            .drop("_terms", "_raw", "_length")
+            .withColumns({name: raw.get(name, F.lit(0.0)) for name in self.outputs})
+            .withColumn("_length", length)
+            .withColumns(scaled)
+            .drop("_terms", "_length")
         )
 
     @property
@@ -247,6 +252,14 @@ class TermWeights(Encoder):
         return [f"{self.prefix}_{number}" for number in range(1, self.n_terms + 1)]
 
 
+def _total(addends: Sequence[Column]) -> Column:
+    """A sum nested by halves, which stays shallow enough for Spark to plan with many addends."""
+    if len(addends) <= 1:
+        return addends[0] if addends else F.lit(0.0)
+    half = len(addends) // 2
+    return _total(addends[:half]) + _total(addends[half:])
+
+
 def _category_counts(rows: DataFrame, column: str) -> dict[str | None, int]:
     counts = dict(rows.groupBy(column).count().take(MAX_CATEGORIES + 1))
     if len(counts) > MAX_CATEGORIES:

@@ -26,6 +26,7 @@ from nightrate.ml.encoders import (
     OrdinalCode,
     TermWeights,
 )
+from nightrate.ml.persistence import StageWriter
 from nightrate.operators.terms import StopWords
 from nightrate.session import concurrently
 
@@ -40,9 +41,6 @@ ZERO_FILLED = (
     "latitude",
 )
 
-# A vector cannot hold null. This is below every code, so a tree can still split it off.
-NULL_SLOT = -1.0
-
 
 class Preprocessor(Estimator):
     """Fits a list of encoders, side by side. Columns without an encoder are no features."""
@@ -108,8 +106,10 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         for encoder in encoders:
             dataset = encoder.apply(dataset, self.getOrDefault(self.batchBy))
         slots = F.concat(*(encoder.slots().cast("array<double>") for encoder in encoders))
-        vector = array_to_vector(F.transform(slots, lambda x: F.coalesce(x, F.lit(NULL_SLOT))))
-        return dataset.withColumns({"features": vector, "unseen": self.unseen()})
+        return dataset.withColumns({"features": array_to_vector(slots), "unseen": self.unseen()})
+
+    def write(self) -> StageWriter:
+        return StageWriter(self)
 
 
 def price_features(stop_words: StopWords, n_terms: int = 5) -> Preprocessor:

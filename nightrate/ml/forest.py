@@ -19,16 +19,12 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.ml.util import (
-    DefaultParamsReadable,
-    DefaultParamsReader,
-    DefaultParamsWritable,
-    DefaultParamsWriter,
-)
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.draws import draw, never_drawn, times_drawn
+from nightrate.ml.persistence import StageWriter
 from nightrate.session import concurrently
 from nightrate.settings import ForestSettings
 
@@ -121,7 +117,7 @@ class ForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return _ForestReader(cls)
 
 
-class _ForestWriter(DefaultParamsWriter):
+class _ForestWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         groves = self.instance.groves

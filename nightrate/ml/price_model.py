@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ _IMPORTANCES = "source_column string, column_no int, importance double"
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Saved as an ordinary Spark ML `PipelineModel`, which needs no training data to load."""
+    """Two Spark ML stages, saved in one folder that needs no training data to load."""
 
     preprocessor: PreprocessorModel
     forest: ForestModel
@@ -27,14 +27,29 @@ class PriceModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: Preprocessor, settings: ForestSettings) -> PriceModel:
         """Learn fill values, codes, vocabulary and trees from these rows and no others."""
-        return cls(*Pipeline(stages=[features, Forest(settings)]).fit(rows).stages)
+        return cls.grow(rows, features.fit(rows), settings)
+
+    @classmethod
+    def grow(
+        cls, rows: DataFrame, preprocessor: PreprocessorModel, settings: ForestSettings
+    ) -> PriceModel:
+        """Add a forest to preprocessing that has been fitted on the same rows."""
+        encoded = preprocessor.in_batches(None).transform(rows)
+        return cls(preprocessor, Forest(settings).fit(encoded))
 
     @classmethod
     def load(cls, path: str) -> PriceModel:
-        return cls(*PipelineModel.load(path).stages)
+        """The model that `save` left in a folder."""
+        return cls(PreprocessorModel.load(f"{path}/features"), ForestModel.load(f"{path}/forest"))
 
     def save(self, path: str) -> None:
-        PipelineModel([self.preprocessor, self.forest]).save(path)
+        """Write both stages. A folder that already holds a model is an error."""
+        self.preprocessor.save(f"{path}/features")
+        self.forest.save(f"{path}/forest")
+
+    def as_pipeline(self) -> PipelineModel:
+        """The model for code that expects Spark ML; `transform` adds features and `prediction`."""
+        return PipelineModel([self.preprocessor, self.forest])
 
     def score(self, rows: DataFrame, batch_by: Sequence[str] | None = ()) -> DataFrame:
         """The raw rows, unchanged, with a `status` and a `prediction`.

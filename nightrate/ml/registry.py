@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightrate.functions.addresses import MODEL_SCHEME
 from nightrate.ml.price_model import PriceModel
-from nightrate.ml.tracking import RunStore
+from nightrate.ml.tracking import Run, RunStore
 from nightrate.operators.registry import (
-    ARCHIVED,
-    LIVE_STAGES,
+    ALL_STAGES,
     UNSTAGED,
     plan_registrations,
     plan_transitions,
-    resolve_addresses,
+    selectors,
 )
-from nightrate.schema import MODEL_VERSIONS
+from nightrate.schema import REGISTRY
 from nightrate.storage.scratch import materialize
 from nightrate.storage.workspace import Workspace
 
@@ -49,10 +49,11 @@ class ModelRegistry:
     def start_from(self, versions: DataFrame) -> None:
         """Take over an existing registry table, unless this registry already has content."""
         if not self._table.exists():
-            self._table.publish(versions.select(*MODEL_VERSIONS.names))
+            self._table.publish(versions.to(REGISTRY))
 
     def versions(self) -> DataFrame:
-        return self._table.read(schema_if_new=MODEL_VERSIONS)
+        """One row per model and version."""
+        return self._table.read(schema_if_new=REGISTRY)
 
     def register_latest(self, runs: DataFrame) -> DataFrame:
         """Carry out `plan_registrations` and return the plan. New versions get a JSON record."""
@@ -62,7 +63,7 @@ class ModelRegistry:
         if not new.isEmpty():
             self.workspace.report("registrations").publish(new)
             added = new.withColumns({"stage": F.lit(UNSTAGED), "created_at": F.current_timestamp()})
-            self._table.publish(versions.unionByName(added.drop("model_uri")))
+            self._table.publish(versions.unionByName(added.to(REGISTRY)))
         return plan
 
     def register(self, model_name: str, run_id: str | None = None) -> int:
@@ -82,32 +83,66 @@ class ModelRegistry:
             return same.agg(F.max("model_version")).first()[0]
         raise LookupError(f"cannot register {model_name}: {outcome}")
 
-    def move(self, chosen: DataFrame, stage: str, archive_existing: bool) -> DataFrame:
+    def add(self, run: Run, model: PriceModel) -> int:
+        """Save a model as the result of a run, register it, and give its version number."""
+        self.runs.save_model(run, model)
+        self.runs.finish(run)
+        return self.register(run.model_name, run.run_id)
+
+    def move(
+        self, chosen: DataFrame, stage: str, archive_existing: bool, alias: str | None = None
+    ) -> DataFrame:
         """Carry out `plan_transitions` and return the plan."""
-        if stage not in (*LIVE_STAGES, ARCHIVED):
+        if stage not in ALL_STAGES:
             raise ValueError(f"unknown stage {stage!r}")
-        plan = materialize(plan_transitions(self.versions(), chosen, stage, archive_existing))
-        self._table.publish(plan.withColumn("stage", F.col("new_stage")).drop("new_stage"))
+        plan = plan_transitions(self.versions(), chosen, stage, archive_existing, alias)
+        plan = materialize(plan)
+        self._table.publish(plan.drop("old_stage"))
         return plan
 
     def transition(
-        self, model_name: str, version: int, stage: str, archive_existing: bool = False
+        self,
+        model_name: str,
+        version: int,
+        stage: str,
+        archive_existing: bool = False,
+        alias: str | None = None,
+        description: str | None = None,
     ) -> None:
         """Move one version to a stage, and on request archive the versions that were there."""
-        chosen = self.versions().where(
-            (F.col("model_name") == model_name) & (F.col("model_version") == version)
-        )
+        chosen = self._versions_of(model_name).where(F.col("model_version") == version)
         if chosen.isEmpty():
             raise LookupError(f"no model at {model_uri(model_name, version)}")
-        self.move(chosen, stage, archive_existing)
+        described = chosen.withColumn("description", F.lit(description).cast("string"))
+        self.move(described, stage, archive_existing, alias)
+
+    def find(self, uri: str) -> Row | None:
+        """The `model_version` and `source_uri` at an address, if a version with files is there."""
+        if not self._table.exists():
+            return None
+        name, selector = _address_parts(uri)
+        if selector.startswith("@"):
+            found = self._versions_of(name).where(F.array_contains("aliases", selector[1:]))
+        else:
+            found = self._versions_of(name).where(F.array_contains(selectors(), selector))
+        highest = found.orderBy(F.desc("model_version")).first()
+        return highest if highest and highest["source_uri"] else None
 
     def load(self, uri: str) -> RegisteredModel:
-        """The model at `models:/NAME/SELECTOR`, read from its saved files."""
-        name, _, selector = uri.removeprefix(MODEL_SCHEME).rpartition("/")
-        request = self.workspace.spark.range(1).select(F.lit(uri).alias("model_uri"))
-        versions = self.versions().where(F.col("model_name") == name)
-        found = resolve_addresses(request, versions).first()
-        if found["source_uri"] is None:
+        """The model at `models:/NAME/SELECTOR` or `models:/NAME@ALIAS`, from its saved files."""
+        found = self.find(uri)
+        if found is None:
             raise LookupError(f"no model at {uri}")
         model = self.runs.load_model(found["source_uri"])
-        return RegisteredModel(name, selector, found["model_version"], model)
+        return RegisteredModel(*_address_parts(uri), found["model_version"], model)
+
+    def _versions_of(self, model_name: str) -> DataFrame:
+        return self.versions().where(F.col("model_name") == model_name)
+
+
+def _address_parts(uri: str) -> tuple[str, str]:
+    """The model name and the selector; a number loses its leading zeros, an alias keeps its `@`."""
+    parts = re.fullmatch(rf"{MODEL_SCHEME}(.+)(?:/0*([^/@]+)|(@[^/@]+))", uri)
+    if not parts:
+        raise LookupError(f"{uri} is not a model address")
+    return parts[1], parts[2] or parts[3]

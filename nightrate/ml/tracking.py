@@ -22,6 +22,7 @@ from nightrate.storage.workspace import Workspace
 
 
 def new_run_id() -> str:
+    """32 random hexadecimal digits."""
     return uuid.uuid4().hex
 
 
@@ -36,20 +37,9 @@ class Run:
 
     @property
     def model_folder(self) -> str:
+        """The name under which the run saves its model."""
         return f"{MODEL_FOLDER_PREFIX}{self.started_at:%Y%m%d_%H%M%S}"
 
-    @property
-    def rf_config(self) -> dict[str, object]:
-        """The forest settings under the names that run records use."""
-        return {
-            "n_estimators": self.forest.n_trees,
-            "max_depth": self.forest.max_depth,
-            "min_samples_leaf": self.forest.min_rows_per_leaf,
-            "max_features": self.forest.max_features,
-            "max_bins": self.forest.max_bins,
-            "random_state": self.forest.seed,
-        }
-
 
 class RunStore:
     """Run records and metrics are tables, so `operators.runs` can analyse them like any history."""
@@ -61,33 +51,39 @@ class RunStore:
         self._metrics = workspace.log("run_metrics")
 
     def runs(self) -> DataFrame:
+        """One row per finished run."""
         return self._runs.read(TRAINING_RUNS)
 
     def metrics(self) -> DataFrame:
+        """Every metric that was ever logged."""
         return self._metrics.read(METRIC_LOG)
 
     def has_finished(self, run_id: str) -> bool:
+        """Whether the run has been recorded, and so has saved all that it was going to."""
         return any(part.details["run_id"] == run_id for part in self._runs.parts())
 
-    def finish(
-        self, run: Run, model: PriceModel | None = None, example: DataFrame | None = None
-    ) -> None:
-        """Record a run, after saving its model, importances and input example where given."""
-        if model is not None:
-            folder = self.workspace.path("runs", run.run_id, run.model_folder)
-            model.save(folder)
-            write_files(model.importances(self.spark).coalesce(1), f"{folder}/importances", "json")
-            if example is not None:
-                write_files(example, f"{folder}/input_example", "json")
-            note = {"run_id": run.run_id, "rf_config": run.rf_config}
-            Folder(self.spark, folder).create_json("run.json", note)
+    def save_model(self, run: Run, model: PriceModel, example: DataFrame | None = None) -> None:
+        """Save a run's model with its settings, its importances and an example of its input."""
+        folder = self._model_path(run)
+        model.save(folder)
+        write_files(model.importances(self.spark).coalesce(1), f"{folder}/importances", "json")
+        if example is not None:
+            write_files(example, f"{folder}/input_example", "json")
+        note = {"run_id": run.run_id, "rf_config": run.forest.as_rf_config()}
+        Folder(self.spark, folder).create_json("run.json", note)
+
+    def finish(self, run: Run, metrics: Mapping[str, float | None] | None = None) -> None:
+        """Log a run's metrics and record it, with its model if it has saved one."""
+        if metrics:
+            self.log_metrics(run.run_id, run.model_name, metrics)
+        has_model = "run.json" in Folder(self.spark, self._model_path(run)).names()
         record = {
             "run_id": run.run_id,
             "model_name": run.model_name,
             "started_at": run.started_at,
             "run_status": "FINISHED",
-            "rf_config": json.dumps(run.rf_config),
-            "artifact_paths": [] if model is None else [run.model_folder],
+            "rf_config": json.dumps(run.forest.as_rf_config()),
+            "artifact_paths": [run.model_folder] if has_model else [],
         }
         self._runs.append(records_frame(self.spark, [record], TRAINING_RUNS), run_id=run.run_id)
 
@@ -139,3 +135,6 @@ class RunStore:
         )
         stamped = news.withColumn("logged_at", F.current_timestamp())
         self._metrics.append(stamped.select(*METRIC_LOG.names))
+
+    def _model_path(self, run: Run) -> str:
+        return self.workspace.path("runs", run.run_id, run.model_folder)

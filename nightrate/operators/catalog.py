@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightrate.functions.addresses import tag_alias, tag_name
 from nightrate.operators.groups import latest_per_key
 from nightrate.operators.ordering import greatest_as_of, with_position
+from nightrate.schema import VERSION_KEY
 from nightrate.storage.scratch import materialize
 
 
@@ -83,6 +84,22 @@ def trace_lineage(catalog: DataFrame) -> DataFrame:
     )
 
 
+def trace_models(versions: DataFrame, runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each model version, the dataset version that its run read, and that one's origin.
+
+    `status` is `no_run` or `no_dataset` where the trail ends early, else that of `trace_lineage`.
+    """
+    registered_runs = runs.join(versions, "run_id", "left_semi")
+    inputs = resolve_tags(registered_runs, catalog).withColumn("has_run", F.lit(True))
+    status = F.coalesce("status", F.when(F.col("has_run"), "no_dataset").otherwise("no_run"))
+    return (
+        versions.join(inputs, "run_id", "left")
+        .join(trace_lineage(catalog), "artifact_id", "left")
+        .withColumn("status", status)
+        .select(*VERSION_KEY, "stage", "status", "artifact_id", "origin_id", "n_links")
+    )
+
+
 def new_entries(outputs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give outputs, one per `dataset_name`, an unused `artifact_id` and the next `version_no`."""
     highest = catalog.groupBy("dataset_name").agg(F.max("version_no").alias("_highest"))

@@ -24,6 +24,9 @@ EXIT_CODES = {
     "bad_format": 4,
 }
 
+# A batch has each 32-bit row number once, so neither a slice nor their number exceeds 65,536.
+_SLICE_BITS = 16
+
 
 def gate_verdict(limits: GateLimits) -> Column:
     """From `r2` and `mae`: `passed`, `failed_r2`, `failed_mae`, `failed_both` or `no_metrics`."""
@@ -69,6 +72,7 @@ def gate_batches(
         ["batch_id"],
         ["row_no"],
         "position",
+        slice_no=F.shiftright("row_no", _SLICE_BITS),
     )
     returned = predictions.select(
         "batch_id",

@@ -28,6 +28,16 @@ def most_frequent(df: DataFrame, by: Sequence[str], column: str, name: str) -> D
     return counts.groupBy(*by).agg(winner["value"].alias(name))
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows whose keys may be badly skewed to a derived table with one row per key.
+
+    The table is stored first, for two reasons. Spark then knows its true size, so a small one is
+    broadcast and the rows never move. And a large one reaches the join straight from a shuffle,
+    which is the only shape in which adaptive execution splits a hot key over many tasks.
+    """
+    return rows.join(materialize(table), list(on), how)
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -38,11 +48,9 @@ def join_groups(
 
 
 def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every row the figures of its group; `figures` has one row per group.
+    """Give every row the figures of its group: a `lookup` in which null is a group too.
 
-    The figures are stored first, so that Spark knows their size: few groups are broadcast and
-    the rows never move, many groups get a shuffled join. Without `by` there is one group, whose
-    figures become scalar subqueries.
+    Without `by` there is one group, whose figures become scalar subqueries.
     """
     stored = materialize(figures)
     if by:

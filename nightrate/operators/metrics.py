@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.numbers import finite
 from nightrate.operators.cleaning import in_band
+from nightrate.schema import VERSION_KEY
 from nightrate.settings import CleaningRules
+from nightrate.storage.scratch import materialize
+
+METRIC_NAMES = ("r2", "mae", "rmse")
 
 # Digits of R2 beyond these depend on the order of summation and must not decide a gate.
 _R2_DIGITS = 14
@@ -46,7 +50,7 @@ def measure_error(
 def latest_predictions(log: DataFrame) -> DataFrame:
     """Per model version and listing, the last finite prediction (ties: greatest), or null."""
     usable = F.when(finite(F.col("prediction")).isNotNull(), F.struct("scored_at", "prediction"))
-    return log.groupBy("model_name", "model_version", "id").agg(
+    return log.groupBy(*VERSION_KEY, "id").agg(
         F.max(usable)["prediction"].alias("prediction")
     )
 
@@ -56,22 +60,52 @@ def true_prices(listings: DataFrame, rules: CleaningRules, *more: str) -> DataFr
     return listings.where(in_band(rules)).select("id", "price", *more)
 
 
+def measure_versions(log: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each logged model version's error, and how many of its predictions found no price."""
+    metrics = error_metrics()
+    paired = latest_predictions(log).join(prices, "id", "left")
+    return paired.groupBy(*VERSION_KEY).agg(
+        metrics["n_pairs"],
+        F.count_if(F.isnotnull("prediction") & F.isnull("price")).alias("n_unmatched"),
+        *(metrics[name] for name in METRIC_NAMES),
+    )
+
+
+def measure_segments(
+    log: DataFrame, versions: DataFrame, prices: DataFrame, segment: Sequence[str]
+) -> DataFrame:
+    """The pooled error of the given versions, per value of the `segment` columns of `prices`."""
+    # Reducing the log comes first. After a shuffled join it would inherit the join's partitions,
+    # and a much-used version would be reduced by a single task.
+    predictions = latest_predictions(log).join(versions, list(VERSION_KEY), "left_semi")
+    pairs = predictions.dropna(subset="prediction").join(prices, "id")
+    metrics = error_metrics()
+    return pairs.groupBy(*segment).agg(
+        metrics["n_pairs"],
+        F.avg("price").alias("mean_price"),
+        F.avg("prediction").alias("mean_prediction"),
+        metrics["mae"],
+        metrics["rmse"],
+    )
+
+
 def compare_versions(log: DataFrame, prices: DataFrame, contests: DataFrame) -> DataFrame:
     """Judge each model's `staging_version` against its `production_version`, listing by listing.
 
     Only listings that both versions have scored count, so neither gains from easier rows. As in
     `latest_predictions`, a version's last finite prediction for a listing stands.
     """
+    contests = materialize(contests)
+    roles = ["staging_version", "production_version"]
+    entrants = contests.unpivot("model_name", roles, "role", "model_version")
 
-    def last_prediction(version: str) -> Column:
+    def last_prediction(role: str) -> Column:
         entry = F.struct("scored_at", "prediction")
-        return F.max(F.when(F.col("model_version") == F.col(version), entry))["prediction"]
+        return F.max(F.when(F.col("role") == role, entry))["prediction"]
 
-    contending = F.col("model_version").isin(F.col("staging_version"), F.col("production_version"))
     duels = (
         log.where(finite(F.col("prediction")).isNotNull())
-        .join(contests, "model_name")
-        .where(contending)
+        .join(entrants, list(VERSION_KEY))
         .groupBy("model_name", "id")
         .agg(
             last_prediction("staging_version").alias("staging"),

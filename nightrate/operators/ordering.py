@@ -1,65 +1,55 @@
 """Running sums, row numbers and as-of lookups over groups of any size.
 
-A window sorts a whole group in one task. Here the rows are range-partitioned by group and order,
-which cuts a large group into consecutive slices. Windows only ever run within one slice, or over
-the one summary row per slice that tells each slice what came before it.
+A window sorts a whole group in one task. Here a large group is first cut into consecutive slices.
+Windows then only run within one slice, or over the one summary row per slice that tells each
+slice what came before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightrate.storage.scratch import materialize
+from nightrate.storage.scratch import materialize, store
+
+type Named = Mapping[str, Column]
+type Order = Sequence[Column | str]
 
 
 def with_running(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-    totals: Mapping[str, Column] | None = None,
+    order: Order,
+    sums: Named | None = None,
+    maxima: Named | None = None,
+    totals: Named | None = None,
+    slice_no: Column | None = None,
 ) -> DataFrame:
     """Add running `sums` and `maxima` up to each row, and `totals` over its whole group.
 
-    Rows that tie in `order` stay in one slice, so the order should be close to unique.
+    A caller that can tell a row's slice from the row itself passes `slice_no`, which must never
+    fall along the order. Otherwise slices come from range partitioning. Rows that tie stay in one
+    slice, so the order should be close to unique.
     """
-    sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    # Range bounds come from a sample. Storing the rows pins the slices for both uses below.
-    rows = materialize(
-        df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_slice", F.struct(*by, "_range"))
-
-    group = Window.partitionBy(*(F.col("_slice")[name] for name in by))
-    earlier = group.orderBy("_slice._range").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    per_slice, carried, running = [], [], []
-    for name, value in sums.items():
-        per_slice.append(F.sum(value).alias(name))
-        carried.append(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name))
-        running.append((F.col(name) + F.sum(value).over(so_far)).alias(name))
-    for name, value in maxima.items():
-        per_slice.append(F.max(value).alias(name))
-        carried.append(F.max(name).over(earlier).alias(name))
-        running.append(F.greatest(F.col(name), F.max(value).over(so_far)).alias(name))
-    for name, value in totals.items():
-        per_slice.append(F.sum(value).alias(name))
-        carried.append(F.sum(name).over(group).alias(name))
-        running.append(F.col(name))
-
-    summaries = rows.groupBy("_slice").agg(*per_slice).select("_slice", *carried)
-    return rows.join(summaries, "_slice").select(*df.columns, *running)
+    figures = sums or {}, maxima or {}, totals or {}
+    if slice_no is not None:
+        return _across_slices(df.withColumn("_slice_no", slice_no), by, order, *figures)
+    rows, is_tiny = store(df)
+    if is_tiny:
+        return _within_groups(rows, by, order, *figures)
+    # Range bounds come from a sample. Storing the rows pins the slices, even through a retry.
+    sliced = rows.repartitionByRange(*by, *order).withColumn("_slice_no", F.spark_partition_id())
+    return _across_slices(materialize(sliced), by, order, *figures)
 
 
 def with_position(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
+    df: DataFrame, by: Sequence[str], order: Order, name: str, slice_no: Column | None = None
 ) -> DataFrame:
     """Number the rows of each group from 0."""
-    return with_running(df, by, order, sums={name: F.lit(1)}).withColumn(name, F.col(name) - 1)
+    counted = with_running(df, by, order, sums={name: F.lit(1)}, slice_no=slice_no)
+    return counted.withColumn(name, F.col(name) - 1)
 
 
 def greatest_as_of(
@@ -82,3 +72,48 @@ def greatest_as_of(
         timeline, by, [time, "_asks", request_key], maxima={value: F.col("_offer")}
     )
     return answered.where("_asks").select(*requests.columns, value)
+
+
+def _so_far(group: WindowSpec, order: Order) -> WindowSpec:
+    return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _within_groups(
+    rows: DataFrame, by: Sequence[str], order: Order, sums: Named, maxima: Named, totals: Named
+) -> DataFrame:
+    """Plain windows, for a table that is known to be tiny."""
+    group = Window.partitionBy(*by)
+    so_far = _so_far(group, order)
+    return rows.select(
+        "*",
+        *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
+        *(F.max(value).over(so_far).alias(name) for name, value in maxima.items()),
+        *(F.sum(value).over(group).alias(name) for name, value in totals.items()),
+    )
+
+
+def _across_slices(
+    sliced: DataFrame, by: Sequence[str], order: Order, sums: Named, maxima: Named, totals: Named
+) -> DataFrame:
+    """Windows within each `_slice_no`, started from what the group's earlier slices add up to."""
+    rows = sliced.withColumn("_slice", F.struct(*by, "_slice_no"))
+    group = Window.partitionBy(*(F.col("_slice")[name] for name in by))
+    earlier = group.orderBy("_slice._slice_no").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = _so_far(Window.partitionBy("_slice"), order)
+
+    per_slice, carried, running = [], [], []
+    for name, value in sums.items():
+        per_slice.append(F.sum(value).alias(name))
+        carried.append(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name))
+        running.append((F.col(name) + F.sum(value).over(so_far)).alias(name))
+    for name, value in maxima.items():
+        per_slice.append(F.max(value).alias(name))
+        carried.append(F.max(name).over(earlier).alias(name))
+        running.append(F.greatest(F.col(name), F.max(value).over(so_far)).alias(name))
+    for name, value in totals.items():
+        per_slice.append(F.sum(value).alias(name))
+        carried.append(F.sum(name).over(group).alias(name))
+        running.append(F.col(name))
+
+    summaries = rows.groupBy("_slice").agg(*per_slice).select("_slice", *carried)
+    return rows.join(summaries, "_slice").select(*sliced.drop("_slice_no").columns, *running)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from nightrate.functions.numbers import finite
-from nightrate.operators.groups import join_groups
 from nightrate.operators.ordering import with_running
-from nightrate.operators.quantiles import QUARTILES, exact_quantiles
+from nightrate.operators.quantiles import QUARTILES, quantile, rank_values
+from nightrate.session import records_frame
 
 
 def preview(df: DataFrame, key: Sequence[str], n_rows: int = 5) -> DataFrame:
@@ -62,36 +62,42 @@ def describe(
     by: Sequence[str] = (),
     shares: Mapping[str, float] = QUARTILES,
 ) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quantiles of numeric columns.
+    """Count, mean, sample deviation, extremes and exact quantiles of numeric columns, in one scan.
 
     Null, NaN and infinite values count as missing. By default all numeric columns are described.
     """
     if columns is None:
         numeric = (field.name for field in df.schema if isinstance(field.dataType, NumericType))
         columns = [name for name in numeric if name not in by]
-    numbers, keys = finite_columns(df, columns, by), [*by, "column_name"]
-
-    def moments(name: str) -> dict[str, Column]:
-        return {
-            "n_values": F.count(name),
-            "n_missing": F.count("*") - F.count(name),
-            "mean": F.avg(name),
-            "std": F.stddev_samp(name),
-            "min_value": F.min(name),
-            "max_value": F.max(name),
-        }
-
-    cells = numbers.unpivot(list(by), list(columns), "column_name", "value")
-    quantiles = exact_quantiles(cells, keys, F.col("value"), shares).drop("n_values")
-    return join_groups(per_column(numbers, columns, moments, by), quantiles, keys).select(
-        *keys, "n_values", "n_missing", "mean", "std", "min_value", *shares, "max_value"
+    keys, value, n_rows = [*by, "column_name"], F.col("value"), F.col("n_rows")
+    counts = value_counts(finite_columns(df, columns, by), columns, by, "value")
+    if not by:
+        # Even a table without rows has its columns described.
+        listed = ({"column_name": name, "n_rows": 0} for name in columns)
+        counts = counts.union(records_frame(df.sparkSession, listed, counts.schema).coalesce(1))
+
+    n_values, mean = F.max("n_values"), F.try_divide("total", "n_values")
+    squares = F.sum((value - mean) * (value - mean) * n_rows)
+    # Equal values have no spread, even where their mean was rounded.
+    std = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sqrt(squares / (n_values - 1)))
+    ranked = rank_values(counts, keys, total=value * n_rows)
+    return ranked.groupBy(*keys).agg(
+        n_values.alias("n_values"),
+        (F.sum(n_rows) - n_values).alias("n_missing"),
+        F.max(mean).alias("mean"),
+        F.when(n_values > 1, std).alias("std"),
+        F.min(value).alias("min_value"),
+        *(quantile(share).alias(name) for name, share in shares.items()),
+        F.max(value).alias("max_value"),
     )
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """`n_rows` per `column_name` and `category`, null included, for several columns in one scan."""
-    cells = df.unpivot(list(by), list(columns), "column_name", "category")
-    return cells.groupBy(*by, "column_name", "category").agg(F.count("*").alias("n_rows"))
+def value_counts(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), name: str = "category"
+) -> DataFrame:
+    """`n_rows` per `column_name` and value, null included, for several columns in one scan."""
+    cells = df.unpivot(list(by), list(columns), "column_name", name)
+    return cells.groupBy(*by, "column_name", name).agg(F.count("*").alias("n_rows"))
 
 
 def histogram(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Exact quantiles. Spark's `percentile` gathers a group's values in one task; this doesn't."""
+"""Exact quantiles. Spark's `percentile` gathers a group's values in one task; this doesn't.
+
+Values are first reduced to counts, so only distinct values are ever sorted.
+"""
 
 from __future__ import annotations
 
@@ -15,26 +18,35 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 def exact_quantiles(
     df: DataFrame, by: Sequence[str], value: Column, shares: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, `n_values` and one column per share, over the non-null values.
+    """Per group that has values, `n_values` and one column per share. Nulls are skipped."""
+    values = df.select(*by, value.cast("double").alias("value")).where("value IS NOT NULL")
+    ranked = rank_values(values.groupBy(*by, "value").agg(F.count("*").alias("n_rows")), by)
+    return ranked.groupBy(*by).agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_values"),
+        *(quantile(share).alias(name) for name, share in shares.items()),
+    )
 
-    The quantile for share q lies at position q * (n - 1) of the sorted values, interpolated
-    linearly. Values are first reduced to counts, so only distinct values are ever sorted.
+
+def rank_values(counts: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
+    """Prepare counts (`n_rows` per `value`) for `quantile`.
+
+    Adds the group's number of non-null values `n_values`, how many of them are at most this one
+    (`n_reached`), and any further `totals` over the group.
     """
-    values = df.select(*by, value.cast("double").alias("_value")).where("_value IS NOT NULL")
-    counts = values.groupBy(*by, "_value").count()
-    copies, reached = F.col("count"), F.col("_reached")
-    ranked = with_running(counts, by, ["_value"], sums={"_reached": copies}, totals={"_n": copies})
+    n_present = F.when(F.isnotnull("value"), F.col("n_rows")).otherwise(0)
+    return with_running(
+        counts, by, ["value"], {"n_reached": n_present}, totals={"n_values": n_present, **totals}
+    )
 
-    def value_at(index: Column) -> Column:
-        return F.max(F.when((reached - copies <= index) & (index < reached), F.col("_value")))
 
-    def quantile(share: float) -> Column:
-        position = (F.col("_n") - 1) * share
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        weight = F.max(position - F.floor(position))
-        return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
+def quantile(share: float) -> Column:
+    """Aggregate over `rank_values`: the value at position share * (n - 1), interpolated."""
+    reached = F.col("n_reached")
 
-    return ranked.groupBy(*by).agg(
-        F.coalesce(F.sum(copies), F.lit(0)).alias("n_values"),
-        *(quantile(share).alias(name) for name, share in shares.items()),
-    )
+    def value_at(index: Column) -> Column:
+        return F.max(F.when(index.between(reached - F.col("n_rows"), reached - 1), F.col("value")))
+
+    position = (F.col("n_values") - 1) * share
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    weight = F.max(position - F.floor(position))
+    return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)

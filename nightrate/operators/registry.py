@@ -13,13 +13,14 @@ from nightrate.functions.addresses import (
 )
 from nightrate.functions.json_text import json_fields, json_string
 from nightrate.operators.gate import passes_gate
-from nightrate.operators.groups import latest_per_key
+from nightrate.operators.groups import latest_per_key, lookup
 from nightrate.operators.runs import current_metrics, finished
 from nightrate.settings import GateLimits
 
 # The stages of a version. It starts in the first and is out of use in the last.
 UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
 LIVE_STAGES = (UNSTAGED, STAGING, PRODUCTION)
+ALL_STAGES = (*LIVE_STAGES, ARCHIVED)
 
 # The fields in which a run's hand-off note may pin a model, in order of precedence.
 _PIN_FIELDS = ("model_uri", "MODEL_URI")
@@ -66,27 +67,45 @@ def plan_registrations(runs: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def passing_candidates(versions: DataFrame, metric_log: DataFrame, limits: GateLimits) -> DataFrame:
-    """Each model's newest live version, if the current metrics of its run pass the gate."""
+    """Each model's newest live version, if the current metrics of its run pass the gate.
+
+    It comes with its `stage`, its metrics, and a `description` that puts them in words.
+    """
     newest = versions.groupBy("model_name").agg(_newest_live().alias("newest"))
     judged = newest.select("model_name", "newest.*").join(current_metrics(metric_log), "run_id")
-    return judged.where(passes_gate(limits)).select("model_name", "model_version")
+    description = F.format_string("Passed the release gate with R2 %.2f and MAE %.1f", "r2", "mae")
+    return judged.where(passes_gate(limits)).withColumn("description", description)
 
 
 def plan_transitions(
-    versions: DataFrame, chosen: DataFrame, stage: str, archive_existing: bool
+    registry: DataFrame,
+    chosen: DataFrame,
+    stage: str,
+    archive_existing: bool,
+    alias: str | None = None,
 ) -> DataFrame:
-    """Every version with its `new_stage` once the `chosen` ones (one per model) move to `stage`."""
-    moving = F.col("moving_version")
-    replaced = F.lit(archive_existing) & moving.isNotNull() & (F.col("stage") == stage)
-    new_stage = (
-        F.when(F.col("model_version") == moving, stage)
-        .when(replaced, ARCHIVED)
-        .otherwise(F.col("stage"))
-    )
-    moves = chosen.select("model_name", F.col("model_version").alias("moving_version"))
-    return versions.join(moves, "model_name", "left").select(
-        *versions.columns, new_stage.alias("new_stage")
-    )
+    """The registry once the `chosen` versions (one per model) have moved to `stage`.
+
+    A chosen version gets its `description`, if that isn't null, and takes the `alias` from
+    whichever version of its model had it. Adds every version's `old_stage`.
+    """
+    moves = chosen.select("model_name", F.struct("model_version", "description").alias("move"))
+    model_moves = F.isnotnull("move")
+    is_chosen = F.col("move.model_version") == F.col("model_version")
+    replaced = F.lit(archive_existing) & model_moves & (F.col("stage") == stage)
+    changes = {
+        "old_stage": F.col("stage"),
+        "stage": F.when(is_chosen, stage).when(replaced, ARCHIVED).otherwise(F.col("stage")),
+        "description": F.coalesce(F.when(is_chosen, F.col("move.description")), "description"),
+    }
+    if alias:
+        others = F.array_remove(F.coalesce("aliases", F.array()), alias)
+        changes["aliases"] = (
+            F.when(is_chosen, F.array_append(others, alias))
+            .when(model_moves, others)
+            .otherwise(F.col("aliases"))
+        )
+    return registry.join(moves, "model_name", "left").withColumns(changes).drop("move")
 
 
 def with_gate_address(runs: DataFrame) -> DataFrame:
@@ -104,26 +123,30 @@ def with_gate_address(runs: DataFrame) -> DataFrame:
     )
 
 
+def selectors() -> Column:
+    """What a version answers to: its number, `latest` and its stage. The highest version wins."""
+    number, stage = F.col("model_version"), F.col("stage")
+    return F.array(
+        F.when(number >= 0, number.cast("string")),
+        F.lit("latest"),
+        F.when(~stage.rlike(r"\A[0-9]+\z"), stage),
+    )
+
+
 def resolve_addresses(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the `model_version`, `stage` and `source_uri` that each `model_uri` leads to, or nulls.
 
-    A version answers to three selectors: its number, `latest` and its stage; the highest version
-    wins each. Listing those first makes the lookup one equi-join that cannot multiply rows.
+    Listing the winner of each of the `selectors` first makes this one equi-join that cannot
+    multiply rows.
     """
-    stage = F.col("stage")
-    selectors = F.array(
-        F.when(F.col("model_version") >= 0, F.col("model_version").cast("string")),
-        F.lit("latest"),
-        F.when(~stage.rlike(r"\A[0-9]+\z"), stage),
-    )
     directory = (
-        versions.withColumn("_selector", F.explode(selectors))
+        versions.withColumn("_selector", F.explode(selectors()))
         .groupBy(F.col("model_name").alias("_name"), "_selector")
         .agg(F.max(F.struct("model_version", "stage", "source_uri")).alias("_picked"))
     )
     name, selector = model_address_parts(F.col("model_uri"))
     asked = requests.withColumns({"_name": name, "_selector": selector})
-    found = asked.join(directory, ["_name", "_selector"], "left")
+    found = lookup(asked, directory, ["_name", "_selector"])
     return found.select(*requests.columns, "_picked.*")
 
 
@@ -144,5 +167,6 @@ def staged_pairs(versions: DataFrame) -> DataFrame:
 
 
 def _newest_live() -> Column:
-    """Aggregate: the number and run of the highest version that is still in use."""
-    return F.max(F.when(F.col("stage").isin(*LIVE_STAGES), F.struct("model_version", "run_id")))
+    """Aggregate: the number, run and stage of the highest version that is still in use."""
+    version = F.struct("model_version", "run_id", "stage")
+    return F.max(F.when(F.col("stage").isin(*LIVE_STAGES), version))

@@ -14,6 +14,9 @@ from nightrate.operators.quantiles import QUARTILES
 from nightrate.operators.terms import StopWords, top_terms, without_stop_words
 from nightrate.storage.scratch import materialize
 
+# Every task makes its own sketch. This bounds the final merge, however large the table is.
+_MAX_SKETCHES = 8192
+
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 _HLL_BITS = 14
 
@@ -41,7 +44,7 @@ def approximate_quantiles(
             "max_value": F.max(name),
         }
 
-    summaries = per_column(_one_sketch_per_core(finite_columns(df, columns)), columns, summary)
+    summaries = per_column(finite_columns(df, columns).coalesce(_MAX_SKETCHES), columns, summary)
     estimates = (F.get("estimates", index).alias(name) for index, name in enumerate(shares))
     return summaries.select("column_name", "n_values", "min_value", *estimates, "max_value")
 
@@ -57,7 +60,7 @@ def approximate_distinct(df: DataFrame, columns: Sequence[str], period: str) ->
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return {"n_present": F.count(name), "sketch": F.hll_sketch_agg(hashed, _HLL_BITS)}
 
-    sketches = per_column(_one_sketch_per_core(df), columns, summary, [period])
+    sketches = per_column(df.coalesce(_MAX_SKETCHES), columns, summary, [period])
     labels = F.explode(F.array(F.col(period).cast("string"), F.lit("all")))
     return sketches.withColumn("period", labels).groupBy("period", "column_name").agg(
         F.sum("n_present").alias("n_present"),
@@ -79,7 +82,7 @@ def approximate_top_terms(
     counters = max(n_terms, math.ceil(_FREQUENT_ITEMS_ERROR / count_error))
     frequent = F.call_function("approx_top_k", F.col("term"), F.lit(n_terms), F.lit(counters))
     sketched = materialize(
-        _one_sketch_per_core(occurrences)
+        occurrences.coalesce(_MAX_SKETCHES)
         .agg(frequent.alias("top"))
         .select(F.inline("top"))
         .toDF("term", "n_occurrences")
@@ -87,8 +90,3 @@ def approximate_top_terms(
     if sketched.count() == n_terms:
         return sketched
     return top_terms(occurrences.groupBy("term").agg(F.count("*").alias("n_occurrences")), n_terms)
-
-
-def _one_sketch_per_core(df: DataFrame) -> DataFrame:
-    """Bound the number of sketches in the final merge by the cluster's size, not the table's."""
-    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)

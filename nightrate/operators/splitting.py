@@ -8,15 +8,15 @@ a threshold against which all rows are compared where they lie.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.functions.draws import draw, uniform
-from nightrate.functions.numbers import is_true
 from nightrate.operators.ordering import with_position, with_running
 from nightrate.settings import SplitSettings
 from nightrate.storage.scratch import materialize
@@ -62,9 +62,9 @@ def plan_quotas(counts: DataFrame, held_out: float | int, by: Sequence[str] = ()
         F.count("*").alias("_n_strata"),
         F.min("n_rows").alias("_smallest"),
     )
-    claim = F.col("n_rows").cast(_WIDE) * n_places
+    claim, divisor = F.col("n_rows").cast(_WIDE) * n_places, F.greatest(n_all, F.lit(1))
     claims = strata.join(plans, "_plan").withColumns(
-        {"_floor": _whole_quotient(claim, n_all), "_remainder": claim % n_all}
+        {"_floor": _whole_quotient(claim, divisor), "_remainder": claim % divisor}
     )
     ranked = with_running(
         claims,
@@ -86,15 +86,19 @@ def plan_quotas(counts: DataFrame, held_out: float | int, by: Sequence[str] = ()
 def exact_split(
     df: DataFrame,
     key: Sequence[str],
-    held_out: float | int,
-    seed: int | str,
+    held_out: Mapping[str, float | int],
+    rest: str,
+    seed: int,
     stratify_by: str | None = None,
-    sides: tuple[str, str] = ("trainval", "test"),
 ) -> DataFrame:
     """Add a `side` to every row, with exactly the sizes of `plan_quotas`.
 
+    `held_out` gives the name and size of each side to cut off. Each is taken from the rows that
+    the one before has left, and what remains at the end is called `rest`. Cutting in one call or
+    in several gives the same sides.
+
     The outcome depends on the keys, the strata and the seed, and on nothing else. Rows with the
-    same key stay together, unless the exact size can only be met by parting them.
+    same key stay together, unless an exact size can only be met by parting them.
     """
     column = stratum_column(stratify_by)
     # Wrapped in a struct, a null stratum joins like any other.
@@ -102,44 +106,47 @@ def exact_split(
     rows = df.withColumns(
         {"_stratum": stratum, "_ticket": F.struct(draw(seed, *key).alias("_draw"), *key)}
     )
-    cuts = _find_cuts(rows.select("_stratum", "_ticket"), held_out)
-    placed = rows.join(cuts, "_stratum", "left")
-    ticket, last = F.col("_ticket"), F.col("_last_ticket")
-
-    def labelled(part: DataFrame, kept: Column) -> DataFrame:
-        return part.select(*df.columns, F.when(kept, sides[0]).otherwise(sides[1]).alias("side"))
-
-    parted = F.col("_places") < F.col("_n_rows")
-    if cuts.where(parted).isEmpty():
-        return labelled(placed, ticket <= last)
-
-    on_cut = is_true(parted & (ticket == last))
+    cuts_per_stratum = _find_cuts(rows.select("_stratum", "_ticket"), list(held_out.values()))
+    placed = rows.join(cuts_per_stratum, "_stratum", "left")
+    ticket = F.col("_ticket")
+    cuts = {side: F.col(f"_cut_{number}") for number, side in enumerate(held_out)}
+
+    def labelled(part: DataFrame, copy_no: Column) -> DataFrame:
+        label = F.lit(rest)
+        for side, cut in reversed(cuts.items()):
+            has_place = (ticket == cut["_ticket"]) & (copy_no < cut["_places"])
+            label = F.when((ticket < cut["_ticket"]) | has_place, label).otherwise(side)
+        return part.select(*df.columns, label.alias("side"))
+
+    parted = [F.when(cut["_places"] < cut["_n_rows"], cut["_ticket"]) for cut in cuts.values()]
+    if cuts_per_stratum.where(F.coalesce(*parted).isNotNull()).isEmpty():
+        return labelled(placed, F.lit(0))
+
+    on_cut = reduce(or_, map(ticket.eqNullSafe, parted))
     # The serial number only tells identical rows apart, so that many copies can be sliced.
-    tied = materialize(placed.where(on_cut).withColumn("_serial", F.monotonically_increasing_id()))
-    numbered = with_position(tied, ["_stratum"], [draw(seed, *df.columns), "_serial"], "_copy_no")
-    return labelled(placed.where(~on_cut), ticket <= last).unionByName(
-        labelled(numbered, F.col("_copy_no") < F.col("_places"))
-    )
+    tied = placed.where(on_cut).withColumn("_serial", F.monotonically_increasing_id())
+    order = [draw(seed, *df.columns), "_serial"]
+    numbered = with_position(tied, ["_stratum", "_ticket"], order, "_copy_no")
+    return labelled(placed.where(~on_cut), F.lit(0)).union(labelled(numbered, F.col("_copy_no")))
 
 
 def hold_out_test(df: DataFrame, split: SplitSettings, key: Sequence[str] = ("id",)) -> DataFrame:
     """The first cut, into `trainval` and `test`."""
-    return exact_split(df, key, split.test_size, split.seed, split.stratify_by)
+    sizes = {"test": split.test_size}
+    return exact_split(df, key, sizes, "trainval", split.seed, split.stratify_by)
 
 
 def hold_out_validation(
     df: DataFrame, split: SplitSettings, key: Sequence[str] = ("id",)
 ) -> DataFrame:
-    """The second cut, into `train` and `val`, drawn independently of the first."""
-    seed = f"{split.seed}/validation"
-    return exact_split(df, key, split.val_size, seed, split.stratify_by, sides=("train", "val"))
+    """The second cut, into `train` and `val`."""
+    return exact_split(df, key, {"val": split.val_size}, "train", split.seed, split.stratify_by)
 
 
 def hold_out_both(df: DataFrame, split: SplitSettings, key: Sequence[str] = ("id",)) -> DataFrame:
-    """Both cuts, into `train`, `val` and `test`."""
-    first = hold_out_test(df, split, key)
-    second = hold_out_validation(rows_of(first, "trainval"), split, key)
-    return second.unionByName(first.where(F.col("side") == "test"))
+    """Both cuts, into `train`, `val` and `test`, for the price of one."""
+    sizes = {"test": split.test_size, "val": split.val_size}
+    return exact_split(df, key, sizes, "train", split.seed, split.stratify_by)
 
 
 def rows_of(split_rows: DataFrame, side: str) -> DataFrame:
@@ -189,25 +196,43 @@ def _whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _find_cuts(tickets: DataFrame, held_out: float | int) -> DataFrame:
-    """Per stratum, the `_last_ticket` to keep, the `_n_rows` holding it and their `_places`."""
+def _find_cuts(tickets: DataFrame, sizes: Sequence[float | int]) -> DataFrame:
+    """One row per stratum, with a column `_cut_N` for each size; null where no row is kept.
+
+    A cut has the last `_ticket` to keep, the `_n_rows` that hold it, and their `_places`.
+    """
     bucketed = tickets.withColumn("_bucket", F.shiftright("_ticket._draw", 64 - _BUCKET_BITS))
     n_rows = F.count("*").alias("_n_rows")
     buckets = materialize(bucketed.groupBy("_stratum", "_bucket").agg(n_rows))
-    sizes = buckets.groupBy(F.col("_stratum").alias("stratum")).agg(F.sum("_n_rows").alias("n_rows"))
-    quotas = plan_quotas(sizes, held_out).select(
-        F.col("stratum").alias("_stratum"), F.col("n_kept").alias("_places")
+    wanted = buckets.join(_places_per_cut(buckets, sizes), "_stratum")
+    edges = materialize(_where_places_end(wanted, "_bucket").drop("_n_rows"))
+
+    candidates = bucketed.join(edges, ["_stratum", "_bucket"])
+    per_ticket = candidates.groupBy("_stratum", "_cut_no", "_places", "_ticket").agg(n_rows)
+    cut = F.struct("_ticket", "_n_rows", "_places")
+    cuts = (F.max(F.when(F.col("_cut_no") == n, cut)).alias(f"_cut_{n}") for n in range(len(sizes)))
+    return materialize(_where_places_end(per_ticket, "_ticket").groupBy("_stratum").agg(*cuts))
+
+
+def _places_per_cut(buckets: DataFrame, sizes: Sequence[float | int]) -> DataFrame:
+    """How many rows (`_places`) each stratum has left after each `_cut_no`."""
+    strata = buckets.groupBy(F.col("_stratum").alias("stratum")).agg(
+        F.sum("_n_rows").alias("n_rows"), F.array().cast("array<bigint>").alias("places")
+    )
+    for size in sizes:
+        strata = plan_quotas(strata, size).select(
+            "stratum",
+            F.col("n_kept").alias("n_rows"),
+            F.array_append("places", F.col("n_kept")).alias("places"),
+        )
+    return strata.select(
+        F.col("stratum").alias("_stratum"), F.posexplode("places").alias("_cut_no", "_places")
     )
-    edges = materialize(_where_places_end(buckets.join(quotas, "_stratum"), "_bucket"))
-    candidates = bucketed.join(edges.drop("_n_rows"), ["_stratum", "_bucket"])
-    per_ticket = candidates.groupBy("_stratum", "_places", "_ticket").agg(n_rows)
-    cuts = _where_places_end(per_ticket, "_ticket")
-    return materialize(cuts.withColumnRenamed("_ticket", "_last_ticket"))
 
 
 def _where_places_end(counts: DataFrame, order: str) -> DataFrame:
-    """Hand out a stratum's `_places` in order; keep the entry that gets the last, with its share."""
-    so_far = Window.partitionBy("_stratum").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    taken_before = F.sum("_n_rows").over(so_far) - F.col("_n_rows")
-    left = counts.withColumn("_places", F.col("_places") - taken_before)
+    """Hand out a cut's `_places` in order; keep the entry that gets the last, with its share."""
+    so_far = Window.partitionBy("_stratum", "_cut_no").orderBy(order)
+    taken = F.sum("_n_rows").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    left = counts.withColumn("_places", F.col("_places") - taken + F.col("_n_rows"))
     return left.where(F.col("_places").between(1, F.col("_n_rows")))

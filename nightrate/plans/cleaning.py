@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.csv_text import null_if_missing
@@ -14,7 +14,7 @@ from nightrate.operators.catalog import latest_versions, new_entries
 from nightrate.operators.cleaning import RULE_COLUMNS, clean, funnel
 from nightrate.schema import LISTING_COLUMNS
 from nightrate.settings import CleaningRules
-from nightrate.sources.uploads import complete_records, has_each_once, with_header
+from nightrate.sources.uploads import fields_by_name, has_each_once, with_header
 from nightrate.storage.scratch import materialize
 from nightrate.storage.tables import VersionedTable
 from nightrate.storage.workspace import Workspace
@@ -48,44 +48,40 @@ def clean_uploaded_datasets(
     folder per `parent_id`, and are entered in the log `dataset_versions` as `clean_NAME`.
     Returns each dataset's status and row counts.
     """
-    latest = materialize(
-        latest_versions(catalog.where(F.col("kind") == "raw_data")).select(
-            F.col("artifact_id").alias("parent_id"), "dataset_name", "version_no"
-        )
-    )
-    uploads = files.withColumnRenamed("artifact_id", "parent_id")
-    csv_files = with_header(uploads.join(latest, "parent_id", "left_semi"))
-    usable = materialize(
-        csv_files.groupBy("parent_id").agg(
-            F.bool_and(has_each_once(F.col("header"), RULE_COLUMNS)).alias("usable")
-        )
-    )
-    records = complete_records(csv_files.join(usable.where("usable"), "parent_id", "left_semi"))
-    rows = materialize(records.select("parent_id", *map(_by_name, LISTING_COLUMNS)))
+    csv_files = with_header(files.withColumnRenamed("artifact_id", "parent_id"))
+    datasets = materialize(_judge_latest_versions(catalog, csv_files))
+    is_ok = F.col("status") == "ok"
+    accepted = csv_files.join(datasets.where(is_ok), "parent_id", "left_semi")
+    # Only what the rules look at must be a number. Other fields pass through as they were written.
+    read = {
+        name: (parse_number if name in RULE_COLUMNS else null_if_missing)(F.col(name))
+        for name in LISTING_COLUMNS
+    }
+    rows = materialize(fields_by_name(accepted, LISTING_COLUMNS, ["parent_id"]).withColumns(read))
 
     output = workspace.dataset("clean_uploads", "csv", partition_by=["parent_id"])
     # Rebalancing gathers a small dataset into one file and spreads a large one over many tasks.
     output.publish(clean(rows, rules).hint("rebalance", "parent_id"), **rule_values(rules))
 
-    is_ok = F.col("usable")
-    report = materialize(
-        latest.join(usable, "parent_id", "left")
-        .join(funnel(rows, rules, ["parent_id"]), "parent_id", "left")
-        .select(
-            *latest.columns,
-            F.when(is_ok, "ok").when(~is_ok, "missing_columns").otherwise("no_csv").alias("status"),
-            *(F.when(is_ok, F.coalesce(name, F.lit(0))).alias(name) for name in FUNNEL_COUNTS),
-        )
-    )
-    folder = output.location(output.version())
-    _enter_in_catalog(report.where(F.col("status") == "ok"), folder, catalog, workspace)
+    counts = (F.when(is_ok, F.coalesce(name, F.lit(0))).alias(name) for name in FUNNEL_COUNTS)
+    counted = datasets.join(funnel(rows, rules, ["parent_id"]), "parent_id", "left")
+    report = materialize(counted.select(*datasets.columns, *counts))
+    _enter_in_catalog(report.where(is_ok), output.location(output.version()), catalog, workspace)
     return report.drop("parent_id")
 
 
-def _by_name(name: str) -> Column:
-    """A record's field under that header name: a number where the rules need one, else its text."""
-    field = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-    return (parse_number(field) if name in RULE_COLUMNS else null_if_missing(field)).alias(name)
+def _judge_latest_versions(catalog: DataFrame, csv_files: DataFrame) -> DataFrame:
+    """Each raw dataset's latest version, with the `status` that its files' headers give it."""
+    latest = latest_versions(catalog.where(F.col("kind") == "raw_data"))
+    usable = F.bool_and(has_each_once(F.col("header"), RULE_COLUMNS))
+    verdicts = csv_files.groupBy("parent_id").agg(
+        F.when(usable, "ok").otherwise("missing_columns").alias("status")
+    )
+    return (
+        latest.select(F.col("artifact_id").alias("parent_id"), "dataset_name", "version_no")
+        .join(verdicts, "parent_id", "left")
+        .fillna("no_csv", "status")
+    )
 
 
 def _enter_in_catalog(

@@ -20,8 +20,9 @@ from nightrate.operators.groups import latest_per_key
 from nightrate.operators.registry import PRODUCTION
 from nightrate.operators.splitting import hold_out_both, rows_kept, rows_of
 from nightrate.operators.terms import StopWords
+from nightrate.plans.releasing import gate_model
 from nightrate.plans.stages import RunFailed, run_stages
-from nightrate.plans.training import gate_model, train_and_validate
+from nightrate.plans.training import train_and_validate
 from nightrate.session import concurrently, records_frame
 from nightrate.settings import ForestSettings, Settings
 from nightrate.storage.scratch import materialize
@@ -85,7 +86,7 @@ class WeeklyRetraining:
         workspace: Workspace,
         stop_words: StopWords,
         settings: Settings = Settings(),
-        weeks_at_once: int = 3,
+        weeks_at_once: int = 2,
     ) -> None:
         self.workspace = workspace
         self.stop_words = stop_words
@@ -124,13 +125,14 @@ class WeeklyRetraining:
         measured = materialize(measure_cleaning(raw, rules, limits, by_week))
         self.workspace.report("weekly_checks").publish(check_report(measured, limits, by_week))
         output = self.workspace.dataset("weekly_clean", partition_by=by_week)
+        output.publish(clean(raw, rules))
         weeks = measured.select(
             "drop_date",
             F.col("n_baseline_rows").alias("rows_raw"),
             F.col("n_rows").alias("rows_clean"),
             F.col("passed").alias("checks_passed"),
         )
-        return output.publish(clean(raw, rules)), [row.asDict() for row in sorted(weeks.collect())]
+        return output.read(), [row.asDict() for row in sorted(weeks.collect())]
 
     def _run_id(self, week: date) -> str:
         name = f"{self.settings.model_name}/{week}"
@@ -145,7 +147,7 @@ class WeeklyRetraining:
         if not self.registry.runs.has_finished(run.run_id):
             features = price_features(self.stop_words, settings.n_terms)
             train_and_validate(split, features, run, self.registry.runs)
-        return rows_of(split, "test")
+        return materialize(rows_of(split, "test"))
 
     def _release(self, week: date, test_rows: DataFrame) -> dict[str, Any]:
         name = self.settings.model_name

@@ -31,7 +31,8 @@ def publish_split(
     workspace.dataset("split", file_format, partition_by=["side"]).publish(split, **details)
     column = stratum_column(settings.stratify_by)
     if column:
-        n_thin = workspace.report("thin_strata").publish(thin_strata(cleaned, column)).count()
+        report = workspace.report("thin_strata").publish(thin_strata(cleaned, column))
+        n_thin = report.read().count()
         if n_thin:
             logger.warning("%d values of %s have fewer than two rows", n_thin, column)
     return split

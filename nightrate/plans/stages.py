@@ -31,8 +31,9 @@ from nightrate.operators.registry import STAGING
 from nightrate.operators.splitting import hold_out_validation, rows_of
 from nightrate.operators.terms import StopWords
 from nightrate.plans.cleaning import publish_clean
+from nightrate.plans.releasing import gate_model
 from nightrate.plans.splitting import publish_split
-from nightrate.plans.training import gate_model, train_and_validate
+from nightrate.plans.training import train_and_validate
 from nightrate.session import records_frame
 from nightrate.settings import DEFAULT_STAGES, STAGES, Settings
 from nightrate.storage.files import Folder
@@ -161,7 +162,7 @@ class _Stages:
     def download(self) -> dict[str, Any]:
         if self.source is None:
             raise ValueError("the download stage needs a source")
-        n_rows = self.raw.publish(self.source).count()
+        n_rows = self.raw.publish(self.source).read().count()
         return {"rows_in": n_rows, "rows_out": n_rows}
 
     def basic_cleaning(self) -> dict[str, Any]:
@@ -171,13 +172,14 @@ class _Stages:
         return {"rows_in": counts["rows_raw"], "rows_out": counts["rows_bbox_filtered"]}
 
     def segregate(self) -> dict[str, Any]:
-        split = publish_split(
+        publish_split(
             self.clean.read(),
             self.settings.split,
             self.workspace,
             self.settings.dataset_format,
             clean_version=self.clean.version().number,
         )
+        split = self.workspace.read("split")
         n_rows, n_kept = split.agg(F.count("*"), F.count_if(F.col("side") == "trainval")).first()
         return {"rows_in": n_rows, "rows_out": n_kept}
 

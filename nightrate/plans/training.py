@@ -1,4 +1,4 @@
-"""Training a model as a recorded run, searching forest settings, and testing stored models."""
+"""Training a model as a recorded run, and searching forest settings."""
 
 from __future__ import annotations
 
@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightrate.ml.features import Preprocessor
-from nightrate.ml.forest import Forest
+from nightrate.ml.forest import Forest, ForestModel
 from nightrate.ml.price_model import PriceModel
-from nightrate.ml.registry import ModelRegistry, RegisteredModel
-from nightrate.ml.tracking import Run, RunStore, new_run_id
-from nightrate.operators.gate import gate_records
+from nightrate.ml.tracking import Run, RunStore
 from nightrate.operators.metrics import measure_error
 from nightrate.operators.profiling import preview
 from nightrate.operators.splitting import rows_of
-from nightrate.session import records_frame
-from nightrate.settings import ForestSettings, GateLimits
+from nightrate.session import concurrently, records_frame, side_by_side
+from nightrate.settings import ForestSettings
+from nightrate.sources.files import spread
 from nightrate.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -65,34 +64,32 @@ def train_and_validate(
 
     Each of `score_sides` is scored as a batch of its own.
     """
-    train = rows_of(split_rows, "train")
+    # Training reads its rows many times, and must find the same ones each time.
+    rows = materialize(split_rows.where(F.col("side").isin("train", "val")))
+    train = rows_of(rows, "train")
     model = PriceModel.fit(train, features, run.forest)
     lowest, highest = model.forest.label_range
     logger.info("run %s learned from prices between %s and %s", run.run_id, lowest, highest)
 
-    scored = model.score(split_rows.where(F.col("side").isin(*score_sides)), ["side"])
-    scored = materialize(scored.select("id", "price", "side", "prediction"))
+    def score() -> DataFrame:
+        scored = model.score(spread(rows.where(F.col("side").isin(*score_sides))), ["side"])
+        return materialize(scored.select("id", "price", "side", "prediction"))
+
+    example = preview(train.drop("price"), ["id"])
+    scored, _ = side_by_side(store.spark, score, lambda: store.save_model(run, model, example))
     error = measure_error(rows_of(scored, "val")).first()
     metrics = {"r2": error["r2"], "mae": error["mae"], "min_price": lowest, "max_price": highest}
-    store.log_metrics(run.run_id, run.model_name, metrics)
-    store.finish(run, model, example=preview(train.drop("price"), ["id"]))
+    store.finish(run, metrics)
     return Trained(model, scored, error)
 
 
-def fit_and_register(
-    rows: DataFrame, features: Preprocessor, run: Run, registry: ModelRegistry
-) -> int:
-    """Fit on all the rows, without validation, and return the new version's number."""
-    registry.runs.finish(run, PriceModel.fit(rows, features, run.forest))
-    return registry.register(run.model_name, run.run_id)
-
-
 def search_settings(
     split_rows: DataFrame,
     features: Preprocessor,
     candidates: Sequence[ForestSettings],
     model_name: str,
     store: RunStore,
+    trials_at_once: int = 3,
 ) -> DataFrame:
     """Try forest settings on one split; the lowest validation MAE wins, then the smaller forest.
 
@@ -108,42 +105,21 @@ def search_settings(
     encoded = preprocessor.in_batches(["side"]).transform(used)
     encoded = materialize(encoded.select("side", "features", "unseen", "price"))
 
-    trials, best, best_model = [], None, None
-    for settings in candidates:
+    def attempt(settings: ForestSettings) -> tuple[_Trial, ForestModel]:
         forest = Forest(settings).fit(rows_of(encoded, "train"))
-        error = measure_error(forest.transform(rows_of(encoded, "val"))).first()
-        trials.append(_Trial(settings, n_train, error["n_rows"], error["r2"], error["mae"]))
-        if best is None or trials[-1].rank < best.rank:
-            best, best_model = trials[-1], PriceModel(preprocessor, forest)
+        error = measure_error(forest.transform(spread(rows_of(encoded, "val")))).first()
+        return _Trial(settings, n_train, error["n_rows"], error["r2"], error["mae"]), forest
+
+    trials, best, best_forest = [], None, None
+    for trial, forest in concurrently(store.spark, attempt, candidates, trials_at_once):
+        trials.append(trial)
+        if best is None or trial.rank < best.rank:
+            best, best_forest = trial, forest
 
     for trial in sorted(trials, key=lambda trial: trial is best):
         run = Run(model_name, trial.forest)
-        store.log_metrics(run.run_id, model_name, {"r2": trial.r2, "mae": trial.mae})
-        store.finish(run, best_model if trial is best else None)
+        if trial is best:
+            store.save_model(run, PriceModel(preprocessor, best_forest))
+        store.finish(run, {"r2": trial.r2, "mae": trial.mae})
     records = ({**asdict(t.forest), **asdict(t), "is_best": t is best} for t in trials)
     return records_frame(store.spark, records, _TRIALS)
-
-
-def evaluate_model(found: RegisteredModel, test_rows: DataFrame, store: RunStore) -> DataFrame:
-    """Measure a registered model on held-out rows, and append the result to the metric log.
-
-    Returns one row: `model_name`, `requested`, `model_version` and all of `measure_error`.
-    """
-    measured = measure_error(found.model.score(test_rows)).select(
-        F.lit(found.model_name).alias("model_name"),
-        F.lit(found.requested).alias("requested"),
-        F.lit(found.model_version).alias("model_version"),
-        "*",
-    )
-    result = measured.first().asDict()
-    metrics = {name: result[name] for name in ("r2", "mae", "rmse")}
-    store.log_metrics(new_run_id(), found.model_name, metrics, found.requested)
-    return records_frame(store.spark, [result], measured.schema)
-
-
-def gate_model(registry: ModelRegistry, uri: str, test_rows: DataFrame, limits: GateLimits) -> Row:
-    """Put a registered model through the release gate, and leave a JSON report either way."""
-    measured = evaluate_model(registry.load(uri), test_rows, registry.runs)
-    report = gate_records(measured, ["model_name", "model_version", "n_rows"], limits)
-    registry.workspace.report("gate").publish(report, model_uri=uri)
-    return report.first()

@@ -101,6 +101,11 @@ MODEL_VERSIONS = StructType(
         created_at=TimestampType(),
     )
 )
+# A stored registry also remembers why a version was moved, and the names that point to it.
+REGISTRY = StructType(
+    MODEL_VERSIONS.fields + _fields(description=StringType(), aliases=ArrayType(StringType()))
+)
+VERSION_KEY = ("model_name", "model_version")
 
 CATEGORY_COLUMNS = ("neighbourhood_group", "neighbourhood", "room_type")
 

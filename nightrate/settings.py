@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
@@ -20,6 +21,21 @@ STAGES = (
 # What "all" stands for. The release gate looks at the held-out rows, so it must be asked for.
 DEFAULT_STAGES = STAGES[:-1]
 
+# Spark ML numbers a tree's nodes with 32-bit integers.
+MAX_TREE_DEPTH = 30
+
+# The keys of a run record's `rf_config`, each with the forest setting that it stands for.
+_RF_CONFIG_NAMES = {
+    "n_estimators": "n_trees",
+    "max_depth": "max_depth",
+    "min_samples_leaf": "min_rows_per_leaf",
+    "max_features": "max_features",
+    "max_bins": "max_bins",
+    "random_state": "seed",
+}
+# Keys that are accepted, but have no setting of their own.
+_RF_CONFIG_EXTRAS = ("criterion", "min_samples_split", "n_jobs", "oob_score")
+
 
 @dataclass(frozen=True)
 class Box:
@@ -89,6 +105,31 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if self.n_trees < 1:
             raise ValueError("a forest needs at least one tree")
+        if not 0 <= self.max_depth <= MAX_TREE_DEPTH:
+            raise ValueError(f"the depth of a tree must be between 0 and {MAX_TREE_DEPTH}")
+
+    @classmethod
+    def from_rf_config(cls, config: Mapping[str, Any]) -> ForestSettings:
+        """Settings given under the names that run records and scikit-learn use.
+
+        Spark has no least size for a node that is split, so `min_samples_split` is met by asking
+        for leaves of half that size. No depth limit means the deepest tree that Spark can grow.
+        """
+        unknown = config.keys() - {*_RF_CONFIG_NAMES, *_RF_CONFIG_EXTRAS}
+        if unknown:
+            raise ValueError(f"unknown forest settings: {', '.join(sorted(unknown))}")
+        if config.get("criterion", "squared_error") != "squared_error":
+            raise ValueError("squared_error is the only criterion")
+        values = {own: config[name] for name, own in _RF_CONFIG_NAMES.items() if name in config}
+        if values.get("max_depth", 0) is None:
+            values["max_depth"] = MAX_TREE_DEPTH
+        forest = cls(**values)
+        half_a_split = math.ceil(config.get("min_samples_split", 2) / 2)
+        return replace(forest, min_rows_per_leaf=max(forest.min_rows_per_leaf, half_a_split))
+
+    def as_rf_config(self) -> dict[str, Any]:
+        """The inverse of `from_rf_config`."""
+        return {name: getattr(self, own) for name, own in _RF_CONFIG_NAMES.items()}
 
 
 @dataclass(frozen=True)
@@ -112,10 +153,9 @@ class Settings:
     forest: ForestSettings = ForestSettings()
     gate: GateLimits = GateLimits()
 
-    @classmethod
-    def from_toml(cls, text: str) -> Settings:
-        """The defaults, changed by whatever a TOML document sets."""
-        return cls().override(tomllib.loads(text))
+    def with_toml(self, text: str) -> Settings:
+        """A copy, changed by whatever a TOML document sets."""
+        return self.override(tomllib.loads(text))
 
     def override(self, changes: Mapping[str, Any]) -> Settings:
         """A copy with some values replaced, as in `{"cleaning.min_price": 50}`."""

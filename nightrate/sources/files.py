@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from nightrate.functions.csv_text import null_if_missing
+from nightrate.functions.csv_text import is_missing, null_if_missing
 from nightrate.schema import LISTINGS
+from nightrate.storage.files import Folder
+
+FORMATS = ("parquet", "csv", "json")
 
 # RFC 4180: quotes are doubled, not escaped with a backslash, and blanks belong to the value.
 _CSV_DIALECT = {
@@ -41,6 +44,7 @@ _READ_OPTIONS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps an input table."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -52,16 +56,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Let every core share costly per-row work on a scan with few splits; leave others alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def write_files(
-    df: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    file_format: str,
+    partition_by: Sequence[str] = (),
+    rows_per_file: int | None = None,
 ) -> None:
     """Write a new folder; an existing one is an error."""
-    if file_format not in _WRITE_OPTIONS:
-        raise ValueError(f"unknown format {file_format!r}; choose from {sorted(_WRITE_OPTIONS)}")
+    if file_format not in FORMATS:
+        raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
     writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.partitionBy(*partition_by).save(path)
 
 
@@ -92,6 +102,8 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     CSV columns stay in the order of the header, so that the data checks see what was delivered.
     The documented ones get their declared types and any others stay text.
     """
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"{path} does not exist")
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
     if not spark.read.format("binaryFile").load(path, pathGlobFilter="*.csv").inputFiles():
@@ -102,9 +114,9 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _typed(field: StructField) -> Column:
-    text = null_if_missing(F.col(f"`{field.name}`"))
+    text = F.col(f"`{field.name}`")
     if field.dataType == StringType():
-        return text.alias(field.name)
-    complaint = F.concat(F.lit(f"{field.name} is not of type {field.dataType.simpleString()}: "), text)
-    value = F.coalesce(text.try_cast(field.dataType), F.raise_error(complaint))
-    return F.when(text.isNotNull(), value).alias(field.name)
+        return null_if_missing(text).alias(field.name)
+    complaint = F.lit(f"{field.name} is not of type {field.dataType.simpleString()}: ")
+    value = F.coalesce(text.try_cast(field.dataType), F.raise_error(F.concat(complaint, text)))
+    return F.when(~is_missing(text), value).alias(field.name)

@@ -45,8 +45,9 @@ def parse_prediction_files(files: DataFrame) -> DataFrame:
     problem = F.when(text.isNull() | (text == ""), "no_predictions").when(
         items.isNull(), "bad_format"
     )
+    numbered = F.posexplode_outer(items).alias("row_no", "item")
     values = located.withColumn("problem", problem).select(
-        "batch_id", "as_json", "column", "problem", F.posexplode_outer(items).alias("row_no", "item")
+        "batch_id", "as_json", "column", "problem", numbered
     )
     written = F.when(as_json, F.regexp_replace(item, r"\A\[(.*)\]\z", "$1")).otherwise(
         F.trim(F.get(csv_fields(item), column))

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType, StructType
 
-from nightrate.functions.csv_text import csv_fields, csv_header, csv_records, null_if_missing
+from nightrate.functions.csv_text import (
+    csv_fields,
+    csv_header,
+    csv_records,
+    is_missing,
+    null_if_missing,
+)
 from nightrate.functions.numbers import is_decimal, parse_number
 from nightrate.schema import LISTINGS
 
@@ -30,6 +36,7 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def is_csv_file() -> Column:
+    """Whether an upload is named like a CSV file. The letter case matters."""
     return F.col("file_name").endswith(".csv")
 
 
@@ -61,14 +68,26 @@ def check_headers(files: DataFrame, expected: Sequence[str], needed: Sequence[st
 
 
 def complete_records(files: DataFrame) -> DataFrame:
-    """The `fields` of each record that is as wide as its file's header. Takes `with_header` rows."""
+    """For rows of `with_header`: the `fields` of each record that is as wide as its header."""
     carried = [name for name in files.columns if name != "file_text"]
-    records = files.select(
-        *carried, F.posexplode(csv_records(F.col("file_text"))).alias("record_no", "record")
-    ).where(F.col("record_no") > 0)
+    numbered = F.posexplode(csv_records(F.col("file_text"))).alias("record_no", "record")
+    records = files.withColumn("width", F.size("header")).select(*carried, "width", numbered)
     # A generator's output is computed once; a projection would be repeated inside the filter.
-    fields = F.explode(F.array(csv_fields(F.col("record")))).alias("fields")
-    return records.select(*carried, fields).where(F.size("fields") == F.size("header"))
+    fields = F.explode(F.array(csv_fields(F.col("record"))))
+    return (
+        records.where(F.col("record_no") > 0)
+        .withColumn("fields", fields)
+        .where(F.size("fields") == F.col("width"))
+        .select(*carried, "record_no", "fields")
+    )
+
+
+def fields_by_name(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """`complete_records` as text columns, whatever a file's column order; absent ones are null."""
+    places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
+    records = complete_records(files.withColumn("places", places))
+    fields = (F.get("fields", F.col("places")[n]).alias(name) for n, name in enumerate(names))
+    return records.select(*keep, "record_no", *fields)
 
 
 def infer_types(files: DataFrame) -> DataFrame:
@@ -95,35 +114,47 @@ def infer_types(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_uploads(files: DataFrame, schema: StructType = LISTINGS) -> DataFrame:
+def parse_uploads(
+    files: DataFrame, schema: StructType = LISTINGS, keep: Sequence[str] = ("file_id",)
+) -> DataFrame:
     """Read the files against a declared schema, accounting for every file and every record.
 
     Each file gives one row with `record_no` 0, whose `problem` is `not_csv`, `bad_header` or null.
     An accepted file also gives one row per record, whose `problem` is `bad_length`, `bad_number`
-    or null. Rows carry their `record_text` and the schema's columns; those only mean something
-    for a record without a problem.
+    or null. Rows carry their file's `keep` columns, their `record_text` and the schema's columns;
+    those only mean something for a record without a problem.
     """
     text, record_no = F.col("file_text"), F.col("record_no")
-    judged = files.withColumn(
-        "refusal",
-        F.when(~is_csv_file(), "not_csv").when(csv_header(text) != F.lit(schema.names), "bad_header"),
-    )
+    bad_header = csv_header(text) != F.lit(schema.names)
+    refusal = F.when(~is_csv_file(), "not_csv").when(bad_header, "bad_header")
     records = F.when(F.col("refusal").isNull(), csv_records(text)).otherwise(F.array(F.lit(None)))
-    cut = judged.select(
-        "file_id", "refusal", F.posexplode(records).alias("record_no", "record_text")
-    ).withColumn("fields", csv_fields(F.col("record_text")))
+    cut = (
+        files.withColumn("refusal", refusal)
+        .select(*keep, "refusal", F.posexplode(records).alias("record_no", "record_text"))
+        .withColumn("fields", csv_fields(F.col("record_text")))
+    )
 
     values, unreadable = {}, []
     for position, column in enumerate(schema.fields):
-        field = values[column.name] = null_if_missing(F.get("fields", position))
+        field = F.get("fields", position)
         if isinstance(column.dataType, NumericType):
-            values[column.name] = parse_number(F.get("fields", position), column.dataType)
-            unreadable.append(F.col(column.name).isNull() & field.isNotNull())
+            values[column.name] = parse_number(field, column.dataType)
+            unreadable.append(F.col(column.name).isNull() & ~is_missing(field))
+        else:
+            values[column.name] = null_if_missing(field)
     problem = (
         F.when(record_no == 0, F.col("refusal"))
         .when(F.size("fields") != len(schema), "bad_length")
         .when(reduce(or_, unreadable, F.lit(False)), "bad_number")
     )
     return cut.withColumns(values).select(
-        "file_id", "record_no", problem.alias("problem"), "record_text", *schema.names
+        *keep, "record_no", problem.alias("problem"), "record_text", *schema.names
     )
+
+
+def good_records(files: DataFrame, keep: Sequence[str], schema: StructType = LISTINGS) -> DataFrame:
+    """The records in which `parse_uploads` finds no problem."""
+    is_good = (F.col("record_no") > 0) & F.isnull("problem")
+    # A filter would be pushed below the parsing, and would repeat it for every field it tests.
+    if_good = F.when(is_good, F.array(F.struct(*keep, *schema.names)))
+    return parse_uploads(files, schema, keep).select(F.inline(if_good))

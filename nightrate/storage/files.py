@@ -18,8 +18,13 @@ class Folder:
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether anything is at the path."""
         return self._fs.exists(self._root)
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a plain file."""
+        return self._fs.getFileStatus(self._root).isFile()
+
     def names(self) -> list[str]:
         """The visible entries in sorted order; none if the folder doesn't exist."""
         if not self.exists():
@@ -28,9 +33,11 @@ class Folder:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def n_bytes(self) -> int:
+        """The size of all files below the folder."""
         return self._fs.getContentSummary(self._root).getLength()
 
     def read_json(self, name: str) -> Any:
+        """The content of a file that `create_json` wrote."""
         stream = self._fs.open(self._hadoop_path(self._root, name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -38,12 +45,12 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
-        """Add a file that readers see whole or not at all. An existing file is never replaced."""
+        """Add a one-line file that readers see whole or not at all. None is ever replaced."""
         target = self._hadoop_path(self._root, name)
         draft = self._hadoop_path(self._root, f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(f"{json.dumps(content)}\n".encode())
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

@@ -5,12 +5,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.storage.files import Folder
 
-_TINY_BYTES = 256 * 1024
+# A table up to this size is less work for one task than scheduling a shuffle would be.
+TINY_BYTES = 1024 * 1024
+
+
+class Stored(NamedTuple):
+    """An intermediate result, and whether it was measured to be at most `TINY_BYTES`."""
+
+    rows: DataFrame
+    is_tiny: bool
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,9 +47,15 @@ def materialize(df: DataFrame) -> DataFrame:
     size, so a join broadcasts it exactly when it is below Spark's broadcast threshold and
     shuffles it otherwise.
     """
+    return store(df).rows
+
+
+def store(df: DataFrame) -> Stored:
+    """`materialize`, for callers whose plan depends on the size of the result."""
     spark = df.sparkSession
     path = Folder(spark, f"{shared_dir(spark)}/nightrate-scratch").create_temporary() + "/rows"
     df.write.parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
-    # Once Spark knows that a tiny table is one partition, it groups and sorts it without shuffles.
-    return stored.coalesce(1) if Folder(spark, path).n_bytes() <= _TINY_BYTES else stored
+    rows = spark.read.schema(df.schema).parquet(path)
+    is_tiny = Folder(spark, path).n_bytes() <= TINY_BYTES
+    # Once Spark knows that a table is one partition, it groups and sorts it without shuffles.
+    return Stored(rows.coalesce(1) if is_tiny else rows, is_tiny)

@@ -15,7 +15,7 @@ import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -46,11 +46,13 @@ class _StoredTable:
         path: str,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        rows_per_file: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.partition_by = tuple(partition_by)
+        self.rows_per_file = rows_per_file
         self._notes = Folder(spark, f"{path}/notes")
 
     def exists(self) -> bool:
@@ -79,7 +81,8 @@ class _StoredTable:
 
     def _write(self, df: DataFrame, details: dict[str, Any]) -> Part:
         folder = f"part=w{uuid.uuid4().hex}"
-        write_files(df, f"{self.path}/{folder}", self.file_format, self.partition_by)
+        path = f"{self.path}/{folder}"
+        write_files(df, path, self.file_format, self.partition_by, self.rows_per_file)
         with _NUMBERING:
             number = len(self._notes.names())
             part = Part(number, folder, df.schema.jsonValue(), self.file_format, details)
@@ -90,11 +93,13 @@ class _StoredTable:
 class VersionedTable(_StoredTable):
     """A dataset whose every write is a new version, addressed as `latest`, `v0`, `v1` and so on."""
 
-    def publish(self, df: DataFrame, **details: Any) -> DataFrame:
-        """Store the rows as the next version, and return them as read from there."""
-        return self.read_parts([self._write(df, details)])
+    def publish(self, df: DataFrame, **details: Any) -> Self:
+        """Store the rows as the next version, with `details` to be noted beside them."""
+        self._write(df, details)
+        return self
 
     def version(self, alias: str = "latest") -> Part:
+        """The note of one version."""
         names = self._notes.names()
         if alias == "latest" and names:
             return Part(**self._notes.read_json(names[-1]))
@@ -115,6 +120,7 @@ class AppendOnlyTable(_StoredTable):
     """A table that consists of all its writes."""
 
     def append(self, df: DataFrame, **details: Any) -> Part:
+        """Add the rows, all or none, with `details` to be noted beside them."""
         return self._write(df, details)
 
     def read(self, schema_if_new: StructType | str | None = None) -> DataFrame:
@@ -154,6 +160,7 @@ class KeyedTable(_StoredTable):
         self._write(latest_per_key(rows, self.key, self.order), {"complete": fold or not live})
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         live = self._live_parts()
         rows = self.read_parts(live)
         return rows if len(live) == 1 else latest_per_key(rows, self.key, self.order)

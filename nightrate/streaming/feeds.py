@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from nightrate.sources.files import table_path
+from nightrate.storage.tables import VersionedTable
 from nightrate.storage.workspace import Workspace
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -34,9 +35,11 @@ def replay_table(
     spark, path = workspace.spark, table_path(data_dir, name)
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < max(increments, 2):
-        copy = workspace.dataset(f"{name}_replay")
+        n_files = increments * spark.sparkContext.defaultParallelism
+        rows_per_file = math.ceil(table.count() / n_files)
+        copy = VersionedTable(spark, workspace.path("replays", name), rows_per_file=rows_per_file)
         if not copy.exists():
-            copy.publish(table.repartition(increments * spark.sparkContext.defaultParallelism))
+            copy.publish(table)
         table, path = copy.read(), copy.location(copy.version())
     return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / increments))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightrate.jobs.inputs import COMPACT, ensure_staged_model
+from nightrate.jobs.inputs import COMPACT, staged_model
 from nightrate.ml.registry import ModelRegistry
 from nightrate.operators.registry import PRODUCTION
 from nightrate.schema import DELIVERIES, PREDICTION_LOG, UPLOADS
@@ -90,8 +90,7 @@ def stream_score_drops(
 ) -> DataFrame:
     """Price clean delivered rows as they arrive, with the work folder's Production model."""
     workspace = Workspace(spark, work_dir)
-    registry = ModelRegistry(workspace)
-    model = registry.load(ensure_staged_model(registry, data_dir, PRODUCTION, settings)).model
+    model = staged_model(ModelRegistry(workspace), data_dir, PRODUCTION, settings).model
     return DeliveryScoring(workspace, model, settings).run(_deliveries(workspace, data_dir))
 
 
