@@ -7,7 +7,7 @@ import pytest
 
 from nightrate.session import build_session
 from nightrate.storage.workspace import Workspace
-from tests.support import awkward
+from tests.support import awkward, market
 from tests.support.tables import write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -28,19 +28,39 @@ def spark():
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Make small data take the paths of large data: no broadcasts and no merged partitions."""
-    conf = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    yield
-    for key in conf:
+def set_conf(spark):
+    """Change session settings for one test."""
+    changed = set()
+
+    def change(settings: dict[str, str]) -> None:
+        changed.update(settings)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def many_tasks(set_conf, monkeypatch):
+    """Make small data take the paths of large data: nothing is tiny, broadcast or merged."""
+    monkeypatch.setattr("nightrate.storage.scratch.TINY_BYTES", -1)
+    set_conf(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test on the paths of small data, and again on those of large data."""
+    if request.param == "large":
+        request.getfixturevalue("many_tasks")
+
+
 @pytest.fixture
 def work_dir(tmp_path):
     return str(tmp_path / "work")
@@ -69,3 +89,8 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def market_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("market"), **market.tables())

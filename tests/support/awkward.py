@@ -86,13 +86,16 @@ def _random_values(chance) -> dict:
 def _deliveries(chance) -> list[dict]:
     # Arrivals around midnight, a week's end and the start of daylight saving; id 5 is a hot key.
     hours = [0, 7.5, 23.9999, 24, 167.9999, 168, 400, 1490.5]
-    keys = {(chance.randrange(200, 380), chance.randrange(3), chance.choice(hours)) for _ in range(400)}
+    keys = {
+        (chance.randrange(200, 380), chance.randrange(3), chance.choice(hours)) for _ in range(400)
+    }
     keys |= {(5, week, hour / 4) for week in range(3) for hour in range(70)}
     rows = [delivery(*key, **_random_values(chance)) for key in sorted(keys)]
     rows += chance.choices(rows, k=60) + [rows[0]] * 40
     rows += [delivery(number, week=4) for number in range(200)]
     rows += [delivery(number, week=5, **dict.fromkeys(_CHOICES)) for number in range(3)]
-    rows.append(delivery(1, week=7, room_type="Tent", neighbourhood_group="Moon", last_review="2052-01-01"))
+    unheard_of = {"room_type": "Tent", "neighbourhood_group": "Moon", "last_review": "2052-01-01"}
+    rows.append(delivery(1, week=7, **unheard_of))
     return rows
 
 

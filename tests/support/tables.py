@@ -87,16 +87,6 @@ def delivery(number: int, week: int = 0, hours: float = 8, **changes) -> dict:
     }
 
 
-def priced_listings(n_rows: int) -> list[dict]:
-    """Clean listings whose price follows from the room type and the group, so a model can learn."""
-    rooms = {"Shared bunk": 30.0, "Own room": 110.0, "Whole home": 250.0}
-    return [
-        listing(number, room_type=room, price=rooms[room] + 4 * (number % 5) + number % 7)
-        for number in range(n_rows)
-        for room in [list(rooms)[number % 3]]
-    ]
-
-
 def listings_frame(spark, rows):
     return records_frame(spark, rows, schema.LISTINGS)
 
