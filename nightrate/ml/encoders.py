@@ -55,6 +55,7 @@ class Encoder:
 
     @property
     def outputs(self) -> list[str]:
+        """The columns that `apply` adds or replaces."""
         return [self.column]
 
     @property
@@ -194,6 +195,7 @@ class DaysSinceLatest(Encoder):
     latest_day: str | None = None
 
     def day(self) -> Column:
+        """The date that the row's text counts as."""
         return F.coalesce(parse_day(F.col(self.column)), F.lit(self.default_day).cast("date"))
 
     def fit(self, rows: DataFrame) -> Self:

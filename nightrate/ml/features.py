@@ -75,6 +75,7 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     @property
     def encoders(self) -> list[Encoder]:
+        """The fitted encoders, in vector order."""
         described = json.loads(self.getOrDefault(self.fitted))
         return [_encoder_class(name)(**state) for name, state in described]
 

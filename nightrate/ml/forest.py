@@ -52,7 +52,9 @@ class Forest(Estimator):
         n_rows, lowest, highest = dataset.agg(F.count("*"), F.min(label), F.max(label)).first()
         if n_rows == 0:
             return ForestModel()
-        with _training_rows(dataset, self.label, n_rows) as rows:
+        # Where rows have an id, it spreads those with equal features and labels over all tasks.
+        key = [name for name in dataset.columns if name == "id"]
+        with _training_rows(dataset, self.label, n_rows, key) as rows:
             groves = concurrently(
                 dataset.sparkSession,
                 lambda settings: _regressor(settings, self.label).fit(rows),
@@ -82,10 +84,12 @@ class ForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     @property
     def n_trees(self) -> int:
+        """The number of trees in all groves."""
         return sum(self.getOrDefault(self.groveSizes))
 
     @property
     def label_range(self) -> tuple[float | None, float | None]:
+        """The least and the greatest training label, between which all predictions lie."""
         return tuple(self.getOrDefault(self.labelRange))
 
     def importances(self, n_slots: int) -> np.ndarray:
@@ -163,7 +167,7 @@ def predict_out_of_bag(
         return ForestModel().transform(encoded.withColumn("n_trees_out", F.lit(0)))
     seeds = _independent_seeds(settings.seed, settings.n_trees)
 
-    with _training_rows(encoded, label, n_rows, keep=key) as rows:
+    with _training_rows(encoded, label, n_rows, key) as rows:
         has_sample = rows.agg(*(F.bool_or(~never_drawn(seed, *key)) for seed in seeds)).first()
         seeds = [seed for seed, sampled in zip(seeds, has_sample) if sampled]
 
@@ -196,15 +200,15 @@ def _independent_seeds(seed: int, count: int) -> list[int]:
 
 @contextmanager
 def _training_rows(
-    dataset: DataFrame, label: str, n_rows: int, keep: Sequence[str] = ()
+    dataset: DataFrame, label: str, n_rows: int, key: Sequence[str]
 ) -> Iterator[DataFrame]:
     """The rows, cached in an order that depends on their content alone.
 
     Spark ML draws its samples by position. Without a fixed order, a partition recomputed after
     the loss of an executor would give half-grown trees a different sample.
     """
-    needed = dataset.select(*keep, "features", label)
-    content = draw("order", *keep, vector_to_array(F.col("features")), label)
+    needed = dataset.select(*key, "features", label)
+    content = draw("order", *key, vector_to_array(F.col("features")), label)
     rows = needed.repartition(_n_tasks(n_rows), content).sortWithinPartitions(content).persist()
     try:
         rows.count()

@@ -37,6 +37,7 @@ def in_box(box: Box) -> Column:
 
 
 def is_clean(rules: CleaningRules) -> Column:
+    """Whether a row is in both the band and the box."""
     return in_band(rules) & in_box(rules.box)
 
 

@@ -42,6 +42,7 @@ def gate_verdict(limits: GateLimits) -> Column:
 
 
 def passes_gate(limits: GateLimits) -> Column:
+    """Whether `r2` and `mae` both meet their limits; never null."""
     return gate_verdict(limits) == "passed"
 
 

@@ -15,6 +15,7 @@ from nightrate.settings import DEFAULT_STAGES, STAGES
 
 
 def finished(runs: DataFrame) -> DataFrame:
+    """The runs that came to a proper end."""
     return runs.where(F.col("run_status") == "FINISHED")
 
 

@@ -12,6 +12,7 @@ from nightrate.functions.text import terms
 from nightrate.operators.profiling import finite_columns, per_column
 from nightrate.operators.quantiles import QUARTILES
 from nightrate.operators.terms import StopWords, top_terms, without_stop_words
+from nightrate.session import records_frame
 from nightrate.storage.scratch import materialize
 
 # Every task makes its own sketch. This bounds the final merge, however large the table is.
@@ -62,9 +63,16 @@ def approximate_distinct(df: DataFrame, columns: Sequence[str], period: str) ->
 
     sketches = per_column(df.coalesce(_MAX_SKETCHES), columns, summary, [period])
     labels = F.explode(F.array(F.col(period).cast("string"), F.lit("all")))
-    return sketches.withColumn("period", labels).groupBy("period", "column_name").agg(
-        F.sum("n_present").alias("n_present"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
+    labelled = sketches.select(labels.alias("period"), "column_name", "n_present", "sketch")
+    # Even a table without rows has overall figures.
+    overall = ({"period": "all", "column_name": name, "n_present": 0} for name in columns)
+    return (
+        labelled.union(records_frame(df.sparkSession, overall, labelled.schema.toNullable()))
+        .groupBy("period", "column_name")
+        .agg(
+            F.sum("n_present").alias("n_present"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("n_distinct"),
+        )
     )
 
 

@@ -30,6 +30,7 @@ def file_uploads(files: DataFrame) -> DataFrame:
 
 
 def landed_listings(landed: DataFrame) -> DataFrame:
+    """The `listings` section of rows from `file_uploads`."""
     return landed.where(F.col("section") == "listings").select("file_id", *LISTING_COLUMNS)
 
 
@@ -109,6 +110,7 @@ class DeliveryHistory:
         self._catch_up_ledger()
 
     def rows(self) -> DataFrame:
+        """Every distinct row that has been loaded."""
         return self._history.read().select(*DELIVERIES.names)
 
     def ledger(self) -> DataFrame:

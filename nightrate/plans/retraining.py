@@ -96,6 +96,7 @@ class WeeklyRetraining:
         self._ledger = workspace.log("retrained_weeks")
 
     def ledger(self) -> DataFrame:
+        """One row per finished week: its counts and checks, and how its model fared, if any."""
         return self._ledger.read(_WEEKS)
 
     def run(self, deliveries: DataFrame) -> None:

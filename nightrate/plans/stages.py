@@ -126,9 +126,11 @@ class Journal:
         self._folder = Folder(workspace.spark, workspace.path("journal"))
 
     def entries(self) -> list[StageResult]:
+        """The stages' results, oldest first."""
         return [StageResult(**self._folder.read_json(name)) for name in self._folder.names()]
 
     def add(self, result: StageResult) -> None:
+        """Note that a stage has finished."""
         self._folder.create_json(f"{len(self._folder.names()):08d}.json", asdict(result))
 
     def last_registered(self, model_name: str) -> str | None:

@@ -103,7 +103,7 @@ def search_settings(
     preprocessor = features.fit(train)
     used = split_rows.where(F.col("side").isin("train", "val"))
     encoded = preprocessor.in_batches(["side"]).transform(used)
-    encoded = materialize(encoded.select("side", "features", "unseen", "price"))
+    encoded = materialize(encoded.select("id", "side", "features", "unseen", "price"))
 
     def attempt(settings: ForestSettings) -> tuple[_Trial, ForestModel]:
         forest = Forest(settings).fit(rows_of(encoded, "train"))

@@ -22,6 +22,7 @@ class Workspace:
         logger.info("work folder: %s", self.root)
 
     def path(self, *names: str) -> str:
+        """A path inside the work folder."""
         return "/".join((self.root, *names))
 
     def dataset(

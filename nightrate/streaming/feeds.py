@@ -12,16 +12,18 @@ from nightrate.sources.files import table_path
 from nightrate.storage.tables import VersionedTable
 from nightrate.storage.workspace import Workspace
 
+# Bounds what a restart repeats, and how many copies of a row can reach its state task at once.
+MAX_FILES_PER_INCREMENT = 1000
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def watch_folder(
-    spark: SparkSession, path: str, schema: StructType, files_per_increment: int = 1000
+    spark: SparkSession, path: str, schema: StructType, n_files: int = MAX_FILES_PER_INCREMENT
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(path)
+    """The Parquet files that appear in a folder, as a stream with up to `n_files` per increment."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", n_files).parquet(path)
 
 
 def replay_table(
@@ -41,7 +43,8 @@ def replay_table(
         if not copy.exists():
             copy.publish(table)
         table, path = copy.read(), copy.location(copy.version())
-    return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / increments))
+    even_share = math.ceil(len(table.inputFiles()) / increments)
+    return watch_folder(spark, path, schema, min(even_share, MAX_FILES_PER_INCREMENT))
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:

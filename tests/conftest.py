@@ -30,16 +30,16 @@ def spark():
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
-    changed = set()
+    before = {}
 
     def change(settings: dict[str, str]) -> None:
-        changed.update(settings)
         for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
             spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -83,5 +83,6 @@ def test_a_flat_vocabulary_still_gives_the_requested_number_of_terms(spark, tmp_
 
 def test_an_empty_history(spark, empty_data):
     assert {row["n_values"] for row in dicts(approx_quartiles(spark, empty_data))} == {0}
-    assert approx_distinct_profile(spark, empty_data).isEmpty()
+    distinct = approx_distinct_profile(spark, empty_data).drop("column_name")
+    assert tuples(distinct) == [("all", 0, 0)] * 6
     assert approx_top_terms(spark, empty_data).isEmpty()
