@@ -16,7 +16,8 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_FIELDS = rf'(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n))*+'
+_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELDS})"
 
 
 def csv_records(text: Column) -> Column:
@@ -32,6 +33,11 @@ def csv_fields(record: Column) -> Column:
     )
 
 
+def csv_values(record: Column) -> Column:
+    """`csv_fields`, with null in place of the markers for a missing value."""
+    return F.transform(csv_fields(record), null_if_missing)
+
+
 def csv_header(text: Column) -> Column:
     """The fields of the first record; none for a null text or one without a record."""
     first = F.regexp_extract(text, rf"\A{_RECORD}", 1)

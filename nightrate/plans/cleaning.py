@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.functions.csv_text import null_if_missing
 from nightrate.functions.numbers import parse_number
 from nightrate.operators.catalog import latest_versions, new_entries
 from nightrate.operators.cleaning import RULE_COLUMNS, clean, funnel
@@ -53,11 +52,9 @@ def clean_uploaded_datasets(
     is_ok = F.col("status") == "ok"
     accepted = csv_files.join(datasets.where(is_ok), "parent_id", "left_semi")
     # Only what the rules look at must be a number. Other fields pass through as they were written.
-    read = {
-        name: (parse_number if name in RULE_COLUMNS else null_if_missing)(F.col(name))
-        for name in LISTING_COLUMNS
-    }
-    rows = materialize(fields_by_name(accepted, LISTING_COLUMNS, ["parent_id"]).withColumns(read))
+    numbers = {name: parse_number(F.col(name)) for name in RULE_COLUMNS}
+    records = fields_by_name(accepted, LISTING_COLUMNS, ["parent_id"]).drop("record_no")
+    rows = materialize(records.withColumns(numbers))
 
     output = workspace.dataset("clean_uploads", "csv", partition_by=["parent_id"])
     # Rebalancing gathers a small dataset into one file and spreads a large one over many tasks.

@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType, StructType
 
-from nightrate.functions.csv_text import (
-    csv_fields,
-    csv_header,
-    csv_records,
-    is_missing,
-    null_if_missing,
-)
+from nightrate.functions.csv_text import csv_header, csv_records, csv_values
 from nightrate.functions.numbers import is_decimal, parse_number
 from nightrate.schema import LISTINGS
 
@@ -68,12 +62,15 @@ def check_headers(files: DataFrame, expected: Sequence[str], needed: Sequence[st
 
 
 def complete_records(files: DataFrame) -> DataFrame:
-    """For rows of `with_header`: the `fields` of each record that is as wide as its header."""
+    """For rows of `with_header`: each record that is as wide as its header.
+
+    It comes with its `record_no` and its `fields`, in which missing values are null.
+    """
     carried = [name for name in files.columns if name != "file_text"]
     numbered = F.posexplode(csv_records(F.col("file_text"))).alias("record_no", "record")
     records = files.withColumn("width", F.size("header")).select(*carried, "width", numbered)
     # A generator's output is computed once; a projection would be repeated inside the filter.
-    fields = F.explode(F.array(csv_fields(F.col("record"))))
+    fields = F.explode(F.array(csv_values(F.col("record"))))
     return (
         records.where(F.col("record_no") > 0)
         .withColumn("fields", fields)
@@ -96,13 +93,13 @@ def infer_types(files: DataFrame) -> DataFrame:
     A bigint column cannot hold a missing value, so whole numbers with gaps are doubles.
     """
     cells = complete_records(with_header(files)).select(
-        "file_id", "header", F.posexplode("fields").alias("position", "field")
+        "file_id", "header", F.posexplode("fields").alias("position", "value")
     )
     values = cells.select(
         "file_id",
         (F.col("position") + 1).alias("column_no"),
         F.get("header", F.col("position")).alias("column_name"),
-        null_if_missing(F.col("field")).alias("value"),
+        "value",
     )
     value = F.col("value")
     return values.groupBy("file_id", "column_no", "column_name").agg(
@@ -131,17 +128,15 @@ def parse_uploads(
     cut = (
         files.withColumn("refusal", refusal)
         .select(*keep, "refusal", F.posexplode(records).alias("record_no", "record_text"))
-        .withColumn("fields", csv_fields(F.col("record_text")))
+        .withColumn("fields", csv_values(F.col("record_text")))
     )
 
     values, unreadable = {}, []
     for position, column in enumerate(schema.fields):
-        field = F.get("fields", position)
+        field = values[column.name] = F.get("fields", position)
         if isinstance(column.dataType, NumericType):
             values[column.name] = parse_number(field, column.dataType)
-            unreadable.append(F.col(column.name).isNull() & ~is_missing(field))
-        else:
-            values[column.name] = null_if_missing(field)
+            unreadable.append(F.col(column.name).isNull() & field.isNotNull())
     problem = (
         F.when(record_no == 0, F.col("refusal"))
         .when(F.size("fields") != len(schema), "bad_length")

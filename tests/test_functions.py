@@ -19,6 +19,7 @@ from nightrate.functions.draws import never_drawn, times_drawn
 from nightrate.functions.json_text import is_json
 from nightrate.functions.numbers import parse_number
 from nightrate.functions.text import terms
+from tests.support.awkward import BOM
 from tests.support.tables import frame
 
 
@@ -57,7 +58,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_the_header_skips_a_byte_order_mark_and_empty_lines(spark):
-    cases = {'﻿\r\n\n"a",b\n1,2': ["a", "b"], "﻿": [], "\n\n": [], "": [], None: []}
+    cases = {BOM + '\r\n\n"a",b\n1,2': ["a", "b"], BOM: [], "\n\n": [], "": [], None: []}
     check(spark, csv_header, cases)
 
 
