@@ -33,6 +33,10 @@ from nightrate.storage.workspace import Workspace
 
 SUCCEEDED, REJECTED, UNUSABLE = 0, 1, 2
 
+# Spark's default heap is too small for a forest of the default size. Under spark-submit the JVM
+# is already running, and keeps the heap that it was given there.
+_LAUNCH_CONF = {"spark.driver.memory": "4g"}
+
 type _Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
@@ -43,8 +47,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return _list_jobs()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nightrate").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(conf=_LAUNCH_CONF | dict(args.spark))
     try:
-        return args.command(SparkSession.getActiveSession() or build_session(), args)
+        return args.command(spark, args)
     except (FileNotFoundError, LookupError, ValueError) as error:
         print(f"nightrate: {error}", file=sys.stderr)
         return UNUSABLE
@@ -107,6 +112,12 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> int:
     return SUCCEEDED
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Copy a stored dataset version out of the work folder."""
+    write_files(Workspace(spark, args.work_dir).read(args.tag), args.output, args.format)
+    return SUCCEEDED
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made job over a folder of tables, and show or write its result."""
     job = all_jobs().get(args.name)
@@ -157,15 +168,20 @@ def _assignment(text: str) -> tuple[str, Any]:
 
 def _parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    settings, work, data, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    settings, work, data, model, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     settings.add_argument("--config", type=Path, help="a TOML file of settings")
     settings.add_argument("--rf-config", type=Path, help="a JSON file with n_estimators and so on")
     settings.add_argument("--set", **assignments, help="one setting, such as cleaning.min_price=50")
     work.add_argument("--work-dir", required=True, help="holds datasets, models and the registry")
     data.add_argument("--data", required=True, help="a CSV file or folder, or a *.parquet table")
     model.add_argument("--model", required=True, help="an address such as models:/NAME/Production")
+    output.add_argument("--output", required=True, help="a folder that doesn't exist yet")
+    output.add_argument("--format", choices=FORMATS, default="csv")
 
     parser = argparse.ArgumentParser("nightrate", description=__doc__)
+    parser.add_argument("--spark", **assignments, help="a setting of the Spark session")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: _Command, *shared: argparse.ArgumentParser):
@@ -181,9 +197,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("check", _check, data, settings).add_argument("--baseline", required=True)
 
-    predict = add("predict", _predict, work, model, data)
-    predict.add_argument("--output", required=True, help="a folder that doesn't exist yet")
-    predict.add_argument("--format", choices=FORMATS, default="csv")
+    add("predict", _predict, work, model, data, output)
+
+    add("export", _export, work, output).add_argument("tag", help="such as clean or clean:v3")
 
     add("gate", _gate, work, model, data, settings)
 

@@ -1,0 +1 @@
+"""The jobs for removing unfit listings, and the SQL that states their results."""

@@ -1,0 +1 @@
+"""The jobs for building model inputs, and the SQL that states their results."""

@@ -1,0 +1 @@
+"""The jobs for landing uploads and deliveries, and the SQL that states their results."""

@@ -12,9 +12,9 @@ from nightrate.operators.cleaning import clean
 from nightrate.settings import ForestSettings, Settings
 from nightrate.sources.files import read_table
 
-# For jobs that score far more rows than they train on. Trees of this depth have at most 1,024
+# For jobs that score far more rows than they train on. Trees of this depth have at most 256
 # leaves, so the model that is sent to the executors stays small however large the data.
-COMPACT = Settings(forest=ForestSettings(n_trees=30, max_depth=10))
+COMPACT = Settings(forest=ForestSettings(n_trees=20, max_depth=8))
 
 
 def clean_snapshot(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

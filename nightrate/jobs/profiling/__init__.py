@@ -1,0 +1 @@
+"""The jobs for describing the data, and the SQL that states their results."""

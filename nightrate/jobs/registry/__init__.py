@@ -1,0 +1 @@
+"""The jobs for runs, model versions and dataset versions, and the SQL that states their results."""

@@ -1,0 +1 @@
+"""The jobs for applying and judging models, and the SQL that states their results."""

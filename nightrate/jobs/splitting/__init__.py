@@ -1,0 +1 @@
+"""The jobs for holding rows out, and the SQL that states their results."""

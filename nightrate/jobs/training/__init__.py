@@ -1,0 +1 @@
+"""The jobs for fitting price models."""

@@ -1,0 +1 @@
+"""The jobs for checking the data, and the SQL that states their results."""

@@ -1,0 +1 @@
+"""The jobs that run several stages in a row."""

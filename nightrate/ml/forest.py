@@ -28,12 +28,15 @@ from nightrate.ml.persistence import StageWriter
 from nightrate.session import concurrently
 from nightrate.settings import ForestSettings
 
-_MAX_GROVES = 8
+# The division of work is fixed by the data and the settings, never by the cluster, because it
+# decides which rows each tree draws.
+_ROWS_PER_TASK = 250_000
+# Data of fewer tasks than this is also divided by trees, into at most so many groves.
+_ENOUGH_TASKS, _MAX_GROVES = 64, 8
 # A smaller grove costs more in Spark jobs than it saves.
 _LEAVES_PER_GROVE = 8_000
-_ROWS_PER_TASK = 250_000
-# Groves are added only while they give fewer tasks than this.
-_ENOUGH_TASKS = 64
+# A task with fewer rows per leaf spends more on sending its histograms than on filling them.
+_TASK_ROWS_PER_LEAF = 25
 
 
 class Forest(Estimator):
@@ -54,7 +57,7 @@ class Forest(Estimator):
             return ForestModel()
         # Where rows have an id, it spreads those with equal features and labels over all tasks.
         key = [name for name in dataset.columns if name == "id"]
-        with _training_rows(dataset, self.label, n_rows, key) as rows:
+        with _training_rows(dataset, key, self.label, _n_tasks(n_rows, self.settings)) as rows:
             groves = concurrently(
                 dataset.sparkSession,
                 lambda settings: _regressor(settings, self.label).fit(rows),
@@ -144,7 +147,7 @@ def divide_into_groves(settings: ForestSettings, n_rows: int) -> list[ForestSett
     """The settings of the smaller forests that together have the requested trees."""
     leaves_per_tree = min(2**settings.max_depth, n_rows / settings.min_rows_per_leaf)
     worthwhile = math.ceil(settings.n_trees * leaves_per_tree / _LEAVES_PER_GROVE)
-    needed = math.ceil(_ENOUGH_TASKS / _n_tasks(n_rows))
+    needed = math.ceil(_ENOUGH_TASKS / _n_tasks(n_rows, settings))
     n_groves = min(worthwhile, needed, settings.n_trees, _MAX_GROVES)
     base, extra = divmod(settings.n_trees, n_groves)
     return [
@@ -167,7 +170,7 @@ def predict_out_of_bag(
         return ForestModel().transform(encoded.withColumn("n_trees_out", F.lit(0)))
     seeds = _independent_seeds(settings.seed, settings.n_trees)
 
-    with _training_rows(encoded, label, n_rows, key) as rows:
+    with _training_rows(encoded, key, label, _n_tasks(n_rows, settings)) as rows:
         has_sample = rows.agg(*(F.bool_or(~never_drawn(seed, *key)) for seed in seeds)).first()
         seeds = [seed for seed, sampled in zip(seeds, has_sample) if sampled]
 
@@ -189,8 +192,10 @@ def predict_out_of_bag(
     )
 
 
-def _n_tasks(n_rows: int) -> int:
-    return math.ceil(n_rows / _ROWS_PER_TASK)
+def _n_tasks(n_rows: int, settings: ForestSettings) -> int:
+    """Shallow trees have few histograms, so their rows are worth dividing sooner."""
+    worthwhile = n_rows // (_TASK_ROWS_PER_LEAF * 2**settings.max_depth)
+    return max(math.ceil(n_rows / _ROWS_PER_TASK), min(worthwhile, _MAX_GROVES))
 
 
 def _independent_seeds(seed: int, count: int) -> list[int]:
@@ -200,7 +205,7 @@ def _independent_seeds(seed: int, count: int) -> list[int]:
 
 @contextmanager
 def _training_rows(
-    dataset: DataFrame, label: str, n_rows: int, key: Sequence[str]
+    dataset: DataFrame, key: Sequence[str], label: str, n_tasks: int
 ) -> Iterator[DataFrame]:
     """The rows, cached in an order that depends on their content alone.
 
@@ -209,7 +214,7 @@ def _training_rows(
     """
     needed = dataset.select(*key, "features", label)
     content = draw("order", *key, vector_to_array(F.col("features")), label)
-    rows = needed.repartition(_n_tasks(n_rows), content).sortWithinPartitions(content).persist()
+    rows = needed.repartition(n_tasks, content).sortWithinPartitions(content).persist()
     try:
         rows.count()
         yield rows

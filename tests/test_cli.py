@@ -51,6 +51,9 @@ def test_training_releasing_and_predicting(spark, export, tmp_path, work_dir, ca
     estimates = spark.read.csv(str(output), header=True).dropna()
     assert estimates.count() == len(market.listings())
 
+    assert nightrate(f"export {work} clean:v0 --output {tmp_path}/exported") == 0
+    assert nightrate(f"check --data {tmp_path}/exported --baseline {export}") == 0
+
 
 def test_the_checks_set_the_exit_code(export, tmp_path):
     cleaned = write(tmp_path / "clean.csv", csv_text(filter(is_clean, market.listings())))
