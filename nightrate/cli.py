@@ -33,9 +33,12 @@ from nightrate.storage.workspace import Workspace
 
 SUCCEEDED, REJECTED, UNUSABLE = 0, 1, 2
 
-# Spark's default heap is too small for a forest of the default size. Under spark-submit the JVM
-# is already running, and keeps the heap that it was given there.
-_LAUNCH_CONF = {"spark.driver.memory": "4g"}
+_LAUNCH_CONF = {
+    # Spark's default heap is too small for a forest of the default size. Under spark-submit the
+    # JVM is already running, and keeps the heap that it was given there.
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 type _Command = Callable[[SparkSession, argparse.Namespace], int]
 

@@ -44,15 +44,10 @@ def csv_header(text: Column) -> Column:
     return F.when(first != "", csv_fields(first)).otherwise(F.array())
 
 
-def is_missing(field: Column) -> Column:
-    """Whether the field is one of the markers for a missing value."""
-    # This compiles to a loop. Sixteen unrolled `isin` tests outgrow what the JVM will optimise.
-    return F.array_contains(F.lit(list(MISSING_MARKERS)), field)
-
-
 def null_if_missing(field: Column) -> Column:
-    """The field's text, or null if it marks a missing value."""
-    return F.when(~is_missing(field), field)
+    """The field's text, or null if it is one of the markers for a missing value."""
+    # This compiles to a loop. Sixteen unrolled `isin` tests outgrow what the JVM will optimise.
+    return F.when(~F.array_contains(F.lit(list(MISSING_MARKERS)), field), field)
 
 
 def _unquote(field: Column) -> Column:

@@ -11,7 +11,7 @@ WITH RECURSIVE traced AS (
         if(':' IN input_tag, input_tag[strpos(input_tag, ':') + 1:], 'latest') AS wanted
     FROM training_runs
 ), inputs AS (
-    SELECT run_id, artifact_id, 'no_dataset' AS dead_end
+    SELECT run_id, artifact_id, if(artifact_id IS NULL, 'no_dataset', 'cycle') AS dead_end
     FROM tags LEFT JOIN dataset_versions ON dataset_name = name AND created_at <= started_at AND (
         wanted = 'latest'
         OR wanted SIMILAR TO 'v[0-9]+' AND version_no = try_cast(wanted[2:] AS INTEGER))

@@ -41,6 +41,11 @@ ZERO_FILLED = (
     "latitude",
 )
 
+# A vector cannot hold null. This is below every code, so a tree can still split it off.
+NULL_SLOT = -1.0
+# Spark ML refuses infinity too. Trees only use the order of values, which this stand-in keeps.
+LARGEST_SLOT = 1e300
+
 
 class Preprocessor(Estimator):
     """Fits a list of encoders, side by side. Columns without an encoder are no features."""
@@ -107,7 +112,8 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         for encoder in encoders:
             dataset = encoder.apply(dataset, self.getOrDefault(self.batchBy))
         slots = F.concat(*(encoder.slots().cast("array<double>") for encoder in encoders))
-        return dataset.withColumns({"features": array_to_vector(slots), "unseen": self.unseen()})
+        vector = array_to_vector(F.transform(slots, _finite_slot))
+        return dataset.withColumns({"features": vector, "unseen": self.unseen()})
 
     def write(self) -> StageWriter:
         return StageWriter(self)
@@ -152,6 +158,11 @@ def activity_features() -> dict[str, Column]:
     }
 
 
+def _finite_slot(value: Column) -> Column:
+    filled = F.coalesce(value, F.lit(NULL_SLOT))
+    return F.greatest(F.least(filled, F.lit(LARGEST_SLOT)), F.lit(-LARGEST_SLOT))
+
+
 def _encoder_class(name: str) -> type[Encoder]:
     found = pkgutil.resolve_name(name)
     if not (isinstance(found, type) and issubclass(found, Encoder)):

@@ -58,10 +58,13 @@ class PriceModel:
         Review age counts to the latest review of the row's batch: all rows by default, or those
         that agree in `batch_by`. With `None` it counts to the latest review seen in training.
         """
-        packed = rows.withColumn("_input", F.struct(*rows.columns))
-        scored = self.forest.transform(self.preprocessor.in_batches(batch_by).transform(packed))
+        # Encoders may replace a column, so its value is set aside under another name.
+        aside = {name: f"_given_{name}" for name in rows.columns}
+        copied = rows.withColumns({copy: F.col(name) for name, copy in aside.items()})
+        scored = self.forest.transform(self.preprocessor.in_batches(batch_by).transform(copied))
+        given = (F.col(copy).alias(name) for name, copy in aside.items())
         status = F.when(F.col("unseen"), "unseen_category").otherwise("scored")
-        return scored.select("_input.*", status.alias("status"), "prediction")
+        return scored.select(*given, status.alias("status"), "prediction")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each `source_column`'s share of the forest's error reduction, over all of its slots."""

@@ -101,9 +101,10 @@ def run_stages(
     for stage in chosen:
         if stage == "train_random_forest" and stages.checks_have_failed():
             raise RunFailed("the cleaned data failed its checks; not training on it", results)
-        results.append(StageResult(stage, call_no, **getattr(stages, stage)()))
+        outcome = getattr(stages, stage)()
+        logger.info("%s: %s", stage, outcome)
+        results.append(StageResult(stage, call_no, **outcome))
         journal.add(results[-1])
-        logger.info("%s", results[-1])
         if results[-1].passed is False:
             raise RunFailed(f"{stage} failed", results)
     return results

@@ -22,9 +22,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark ML shuffles a histogram per tree node and broadcasts the finished trees.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     # Retraining runs the same plans again and again; these let it reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never optimises a longer method, and wide rows can make Spark generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state only grows. Upload its changes, and don't look up keys just to count them.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",

@@ -6,9 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from nightrate.functions.csv_text import is_missing, null_if_missing
+from pyspark.sql.types import (
+    DoubleType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from nightrate.functions.csv_text import null_if_missing
 from nightrate.schema import LISTINGS
 from nightrate.storage.files import Folder
 
@@ -82,25 +89,24 @@ def read_files(
     schema: StructType,
     base_path: str | None = None,
 ) -> DataFrame:
-    """Read folders with a declared schema, which includes any partition columns.
+    """Read what `write_files` wrote, with a declared schema that includes partition columns.
 
-    In CSV folders only `*.csv` files count and the markers for missing values become null. A
-    header that differs from the schema, or a value that doesn't fit its type, is an error.
+    In CSV folders only `*.csv` files count, and NaN and the markers for missing text become null.
+    A header that differs from the schema, or a value that doesn't fit its type, is an error.
     """
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     if base_path:
         reader = reader.option("basePath", base_path)
-    if file_format != "csv":
-        return reader.schema(schema).load(list(paths)).select(*schema.names)
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    return reader.schema(as_text).load(list(paths)).select(*map(_typed, schema.fields))
+    rows = reader.schema(schema).load(list(paths))
+    return rows.select(*(map(_unmarked, schema.fields) if file_format == "csv" else schema.names))
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
     """Listings from a Parquet table (`*.parquet`), a CSV file or a folder with CSV files.
 
     CSV columns stay in the order of the header, so that the data checks see what was delivered.
-    The documented ones get their declared types and any others stay text.
+    The documented ones get their declared types and any others stay text. The markers for missing
+    values are understood in every column; any other value that doesn't fit its type is an error.
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"{path} does not exist")
@@ -108,15 +114,24 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
     if not spark.read.format("binaryFile").load(path, pathGlobFilter="*.csv").inputFiles():
         raise FileNotFoundError(f"no CSV file in {path}")
-    header = spark.read.options(**_READ_OPTIONS["csv"]).csv(path).schema
-    declared = [LISTINGS[field.name] if field.name in LISTINGS.names else field for field in header]
-    return read_files(spark, [path], "csv", StructType(declared))
+    as_text = spark.read.options(**_READ_OPTIONS["csv"]).csv(path)
+    numeric = (field for field in LISTINGS if isinstance(field.dataType, NumericType))
+    numbers = {field.name: _number(field) for field in numeric if field.name in as_text.columns}
+    return as_text.select(*map(_unmarked, as_text.schema)).withColumns(numbers)
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(f"`{field.name}`")
+def _unmarked(field: StructField) -> Column:
+    value = F.col(f"`{field.name}`")
     if field.dataType == StringType():
-        return null_if_missing(text).alias(field.name)
-    complaint = F.lit(f"{field.name} is not of type {field.dataType.simpleString()}: ")
-    value = F.coalesce(text.try_cast(field.dataType), F.raise_error(F.concat(complaint, text)))
-    return F.when(~is_missing(text), value).alias(field.name)
+        value = null_if_missing(value)
+    elif field.dataType == DoubleType():
+        value = F.nanvl(value, F.lit(None))
+    return value.alias(field.name)
+
+
+def _number(field: StructField) -> Column:
+    text, data_type = F.col(field.name), field.dataType
+    # pandas writes 3 as "3.0" in any column that has a gap.
+    plain = F.regexp_replace(text, r"\.0\z", "") if isinstance(data_type, IntegralType) else text
+    complaint = F.concat(F.lit(f"{field.name} is not of type {data_type.simpleString()}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(plain.try_cast(data_type), F.raise_error(complaint)))

@@ -14,8 +14,8 @@ from nightrate.jobs.features.queries import (
     name_tfidf,
     room_type_ordinal,
 )
-from nightrate.ml.encoders import LARGEST_SLOT, MAX_CATEGORIES, NULL_SLOT, Encoder, OneHot
-from nightrate.ml.features import Preprocessor
+from nightrate.ml.encoders import MAX_CATEGORIES, Encoder, OneHot
+from nightrate.ml.features import LARGEST_SLOT, NULL_SLOT, Preprocessor
 from nightrate.ml.forest import Forest
 from nightrate.settings import ForestSettings
 from tests.support.compare import assert_same_rows, dicts, tuples

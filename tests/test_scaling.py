@@ -10,10 +10,16 @@ from nightrate.jobs.features.queries import feature_matrix
 from nightrate.jobs.ingest.queries import csv_header_check
 from nightrate.jobs.splitting.queries import three_way_split
 from nightrate.jobs.validation.queries import weekly_check_report
+from nightrate.ml.encoders import Encoder
+from nightrate.ml.features import Preprocessor
+from nightrate.ml.price_model import PriceModel
+from nightrate.operators.cleaning import clean
 from nightrate.operators.groups import attach, latest_per_key
 from nightrate.operators.metrics import compare_versions, measure_segments, measure_versions
 from nightrate.operators.ordering import with_position
 from nightrate.operators.registry import resolve_addresses, staged_pairs
+from nightrate.settings import ForestSettings
+from nightrate.sources.files import read_table
 
 N_ROWS = 30_000
 
@@ -49,6 +55,13 @@ def test_rows_are_labelled_where_they_lie_and_without_python(spark, small_data,
     assert "Python" not in plan
 
 
+def test_scoring_reads_only_the_inputs_of_the_model(spark, market_data, plan_of):
+    listings = clean(read_table(spark, market_data, "listings"))
+    model = PriceModel.fit(listings, Preprocessor([Encoder("latitude")]), ForestSettings(1, 0))
+    estimates = model.score(read_table(spark, market_data, "listing_drops")).select("prediction")
+    assert re.findall("ReadSchema: (.*)", plan_of(estimates)) == ["struct<latitude:double>"]
+
+
 def test_a_hot_key_is_reduced_before_its_latest_row_is_shuffled(spark, plan_of):
     rows = spark.range(N_ROWS).withColumn("key", F.col("id") % 2)
     assert re.search(r"row_number\(\), 1, Partial", plan_of(latest_per_key(rows, ["key"], ["id"])))

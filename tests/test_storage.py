@@ -60,7 +60,7 @@ def test_listings_are_read_from_the_csv_files_of_a_folder(spark, tmp_path):
         read_listings(spark, str(tmp_path))
 
     (tmp_path / "a.csv").write_text(csv_text([listing(1, name='A "flat",\nreally')]))
-    (tmp_path / "b.csv").write_text(csv_text([listing(2, name="NA", price="n/a")]))
+    (tmp_path / "b.csv").write_text(csv_text([listing(2, name="NA", price="n/a", host_id=7.0)]))
     expected = [listing(1, name='A "flat",\nreally'), listing(2, name=None, price=None)]
     assert_same_rows(read_listings(spark, str(tmp_path)), listings_frame(spark, expected))
 
