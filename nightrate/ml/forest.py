@@ -10,7 +10,7 @@ a single grove.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -180,9 +180,9 @@ def predict_out_of_bag(
             regressor.setParams(bootstrap=False, weightCol="_times", cacheNodeIds=False)
             return regressor.fit(sample.withColumn("_times", times_drawn(seed, *key)))
 
-        trees = list(concurrently(encoded.sparkSession, grow, seeds))
+        # Finished trees are sent to the executors while later ones still grow.
+        voted, votes = _with_votes(encoded, concurrently(encoded.sparkSession, grow, seeds))
 
-    voted, votes = _with_votes(encoded, trees)
     if_out = (F.when(never_drawn(seed, *key), F.col(vote)) for seed, vote in zip(seeds, votes))
     total = F.aggregate("_votes", F.lit(0.0), lambda so_far, vote: so_far + vote)
     return voted.withColumn("_votes", F.array_compact(F.array(*if_out))).select(
@@ -237,10 +237,11 @@ def _regressor(settings: ForestSettings, label: str) -> RandomForestRegressor:
 
 
 def _with_votes(
-    rows: DataFrame, models: Sequence[RandomForestRegressionModel]
+    rows: DataFrame, models: Iterable[RandomForestRegressionModel]
 ) -> tuple[DataFrame, list[str]]:
     """The rows with one prediction column per model, and those columns' names."""
-    votes = [f"_vote_{index}" for index in range(len(models))]
-    for model, vote in zip(models, votes):
-        rows = model.setPredictionCol(vote).transform(rows)
+    votes: list[str] = []
+    for model in models:
+        votes.append(f"_vote_{len(votes)}")
+        rows = model.setPredictionCol(votes[-1]).transform(rows)
     return rows, votes
