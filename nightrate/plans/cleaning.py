@@ -12,6 +12,7 @@ from nightrate.functions.numbers import parse_number
 from nightrate.operators.catalog import latest_versions, new_entries
 from nightrate.operators.cleaning import RULE_COLUMNS, clean, funnel
 from nightrate.schema import LISTING_COLUMNS
+from nightrate.session import side_by_side
 from nightrate.settings import CleaningRules
 from nightrate.sources.uploads import fields_by_name, has_each_once, with_header
 from nightrate.storage.scratch import materialize
@@ -54,15 +55,17 @@ def clean_uploaded_datasets(
     # Only what the rules look at must be a number. Other fields pass through as they were written.
     numbers = {name: parse_number(F.col(name)) for name in RULE_COLUMNS}
     records = fields_by_name(accepted, LISTING_COLUMNS, ["parent_id"]).drop("record_no")
-    rows = materialize(records.withColumns(numbers))
+    rows = records.withColumns(numbers)
 
+    # A file's records are still together, so writing them by dataset takes no shuffle.
     output = workspace.dataset("clean_uploads", "csv", partition_by=["parent_id"])
-    # Rebalancing gathers a small dataset into one file and spreads a large one over many tasks.
-    output.publish(clean(rows, rules).hint("rebalance", "parent_id"), **rule_values(rules))
-
     counts = (F.when(is_ok, F.coalesce(name, F.lit(0))).alias(name) for name in FUNNEL_COUNTS)
     counted = datasets.join(funnel(rows, rules, ["parent_id"]), "parent_id", "left")
-    report = materialize(counted.select(*datasets.columns, *counts))
+    _, report = side_by_side(
+        workspace.spark,
+        lambda: output.publish(clean(rows, rules), **rule_values(rules)),
+        lambda: materialize(counted.select(*datasets.columns, *counts)),
+    )
     _enter_in_catalog(report.where(is_ok), output.location(output.version()), catalog, workspace)
     return report.drop("parent_id")
 

@@ -10,6 +10,7 @@ from nightrate.ml.registry import ModelRegistry, RegisteredModel
 from nightrate.ml.tracking import RunStore, new_run_id
 from nightrate.operators.gate import gate_batches, gate_records
 from nightrate.operators.metrics import METRIC_NAMES, measure_error
+from nightrate.schema import UPLOADS
 from nightrate.session import records_frame
 from nightrate.settings import GateLimits
 from nightrate.sources.files import spread
@@ -59,7 +60,7 @@ def _as_batch(spark: SparkSession, path: str) -> DataFrame:
     """A file as the only batch. An absent one has no text, which the gate then reports."""
     location = Folder(spark, path)
     if not location.exists():
-        file = records_frame(spark, [{}], "file_name string, file_text string")
+        file = records_frame(spark, [{}], UPLOADS)
     elif location.is_file():
         file = read_upload_folder(spark, path)
     else:

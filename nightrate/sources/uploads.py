@@ -1,7 +1,7 @@
 """Uploaded CSV exports, held one per row as `file_id`, `file_name` and `file_text`.
 
-Files are independent rows, so parsing needs no shuffle, works the same on a stream, and a broken
-file cannot affect its neighbours.
+Files are independent rows, so parsing works the same on a stream, and a broken file cannot affect
+its neighbours. Only the records of large files are shuffled, so that many tasks share their work.
 """
 
 from __future__ import annotations
@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType, StructType
 
 from nightrate.functions.csv_text import csv_header, csv_records, csv_values
-from nightrate.functions.numbers import is_decimal, parse_number
+from nightrate.functions.numbers import is_decimal, is_true, parse_number
 from nightrate.schema import LISTINGS
 
+# A file beyond this size is dealt out to the tasks in runs of 2^12 records: short enough to
+# spread evenly, and long enough not to scatter its output over a file per task.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+_RUN_BITS = 12
+
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder as uploads. A file's id is derived from its path."""
-    return spark.read.format("binaryFile").load(path).select(
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("uploaded_at"),
@@ -67,10 +73,10 @@ def complete_records(files: DataFrame) -> DataFrame:
     It comes with its `record_no` and its `fields`, in which missing values are null.
     """
     carried = [name for name in files.columns if name != "file_text"]
-    numbered = F.posexplode(csv_records(F.col("file_text"))).alias("record_no", "record")
-    records = files.withColumn("width", F.size("header")).select(*carried, "width", numbered)
+    measured = files.withColumn("width", F.size("header"))
+    records = _one_row_per_record(measured, csv_records(F.col("file_text")))
     # A generator's output is computed once; a projection would be repeated inside the filter.
-    fields = F.explode(F.array(csv_values(F.col("record"))))
+    fields = F.explode(F.array(csv_values(F.col("record_text"))))
     return (
         records.where(F.col("record_no") > 0)
         .withColumn("fields", fields)
@@ -125,11 +131,8 @@ def parse_uploads(
     bad_header = csv_header(text) != F.lit(schema.names)
     refusal = F.when(~is_csv_file(), "not_csv").when(bad_header, "bad_header")
     records = F.when(F.col("refusal").isNull(), csv_records(text)).otherwise(F.array(F.lit(None)))
-    cut = (
-        files.withColumn("refusal", refusal)
-        .select(*keep, "refusal", F.posexplode(records).alias("record_no", "record_text"))
-        .withColumn("fields", csv_values(F.col("record_text")))
-    )
+    cut = _one_row_per_record(files.withColumn("refusal", refusal), records)
+    cut = cut.withColumn("fields", csv_values(F.col("record_text")))
 
     values, unreadable = {}, []
     for position, column in enumerate(schema.fields):
@@ -153,3 +156,14 @@ def good_records(files: DataFrame, keep: Sequence[str], schema: StructType = LIS
     # A filter would be pushed below the parsing, and would repeat it for every field it tests.
     if_good = F.when(is_good, F.array(F.struct(*keep, *schema.names)))
     return parse_uploads(files, schema, keep).select(F.inline(if_good))
+
+
+def _one_row_per_record(files: DataFrame, records: Column) -> DataFrame:
+    """Replace `file_text` by `record_no` and `record_text`, from each file's list of records."""
+    is_large = is_true(F.octet_length("file_text") > LARGE_FILE_BYTES)
+    small, large = (
+        files.where(size).select("*", F.posexplode(records).alias("record_no", "record_text"))
+        for size in (~is_large, is_large)
+    )
+    dealt = large.drop("file_text").repartition("file_id", F.shiftright("record_no", _RUN_BITS))
+    return small.drop("file_text").union(dealt)

@@ -20,6 +20,9 @@ from nightrate.operators.ordering import with_position
 from nightrate.operators.registry import resolve_addresses, staged_pairs
 from nightrate.settings import ForestSettings
 from nightrate.sources.files import read_table
+from nightrate.sources.uploads import good_records
+from tests.support.awkward import csv_text
+from tests.support.tables import frame, listing
 
 N_ROWS = 30_000
 
@@ -75,6 +78,16 @@ def test_one_large_group_is_numbered_by_many_tasks(spark, many_tasks):
     assert sum(n_correct) == N_ROWS and max(n_correct) < 0.6 * N_ROWS
 
 
+def test_one_large_upload_is_parsed_by_several_tasks(spark, many_tasks):
+    header, record = csv_text([listing(1)]).splitlines(keepends=True)
+    upload = (1, "large.csv", header + record * 80_000)
+    files = frame(spark, "file_id bigint, file_name string, file_text string", [upload])
+    tasks = good_records(files, ["file_id"]).groupBy(F.spark_partition_id()).count()
+    n_parsed = [row["count"] for row in tasks.collect()]
+    assert sum(n_parsed) == 80_000 and len(n_parsed) > 2
+    assert max(n_parsed) < 0.4 * 80_000
+
+
 def hot_joins(spark):
     """Operators on tables in which one model, or one listing, has half of the rows."""
     rows = spark.range(0, N_ROWS, 1, 8)
