@@ -243,5 +243,5 @@ def _with_votes(
     votes: list[str] = []
     for model in models:
         votes.append(f"_vote_{len(votes)}")
-        rows = model.setPredictionCol(votes[-1]).transform(rows)
+        rows = model.transform(rows, {model.predictionCol: votes[-1]})
     return rows, votes

@@ -57,9 +57,9 @@ def gate_prediction_file(
 
 
 def _as_batch(spark: SparkSession, path: str) -> DataFrame:
-    """A file as the only batch. An absent one has no text, which the gate then reports."""
+    """A file as the only batch. An absent or empty one has no text, which the gate reports."""
     location = Folder(spark, path)
-    if not location.exists():
+    if not location.exists() or location.n_bytes() == 0:
         file = records_frame(spark, [{}], UPLOADS)
     elif location.is_file():
         file = read_upload_folder(spark, path)
