@@ -9,15 +9,19 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
-import nightrate
+from nightrate import jobs, streaming
 
 type Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the library's `queries` modules."""
-    found = pkgutil.walk_packages(nightrate.__path__, "nightrate.")
-    modules = [import_module(info.name) for info in found if info.name.endswith(".queries")]
+    """The public functions of the `queries` modules of the batch and streaming jobs."""
+    modules = [
+        import_module(info.name)
+        for package in (jobs, streaming)
+        for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if info.name.endswith(".queries")
+    ]
     return {
         name: job
         for module in modules

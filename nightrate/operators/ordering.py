@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightrate.storage.scratch import materialize, store
+from nightrate.storage.scratch import materialize
 
 type Named = Mapping[str, Column]
 type Order = Sequence[Column | str]
@@ -36,11 +36,8 @@ def with_running(
     figures = sums or {}, maxima or {}, totals or {}
     if slice_no is not None:
         return _across_slices(df.withColumn("_slice_no", slice_no), by, order, *figures)
-    rows, is_tiny = store(df)
-    if is_tiny:
-        return _within_groups(rows, by, order, *figures)
     # Range bounds come from a sample. Storing the rows pins the slices, even through a retry.
-    sliced = rows.repartitionByRange(*by, *order).withColumn("_slice_no", F.spark_partition_id())
+    sliced = df.repartitionByRange(*by, *order).withColumn("_slice_no", F.spark_partition_id())
     return _across_slices(materialize(sliced), by, order, *figures)
 
 
@@ -78,20 +75,6 @@ def _so_far(group: WindowSpec, order: Order) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _within_groups(
-    rows: DataFrame, by: Sequence[str], order: Order, sums: Named, maxima: Named, totals: Named
-) -> DataFrame:
-    """Plain windows, for a table that is known to be tiny."""
-    group = Window.partitionBy(*by)
-    so_far = _so_far(group, order)
-    return rows.select(
-        "*",
-        *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
-        *(F.max(value).over(so_far).alias(name) for name, value in maxima.items()),
-        *(F.sum(value).over(group).alias(name) for name, value in totals.items()),
-    )
-
-
 def _across_slices(
     sliced: DataFrame, by: Sequence[str], order: Order, sums: Named, maxima: Named, totals: Named
 ) -> DataFrame:

@@ -45,20 +45,37 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
-        """Add a one-line file that readers see whole or not at all. None is ever replaced."""
+        """Add a file that holds one line of JSON."""
+        self.create_file(name, f"{json.dumps(content)}\n".encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Add a file that readers see whole or not at all. None is ever replaced."""
         target = self._hadoop_path(self._root, name)
         draft = self._hadoop_path(self._root, f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(f"{json.dumps(content)}\n".encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self) -> str:
+    def create_temporary(self, prefix: str = "") -> TemporaryFolder:
         """Make a new subfolder that is removed again when the Spark application ends."""
-        child = self._hadoop_path(self._root, uuid.uuid4().hex)
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
+        return TemporaryFolder(self._fs, self._hadoop_path(self._root, prefix + uuid.uuid4().hex))
+
+
+class TemporaryFolder:
+    """A folder that this application made, which is the only kind that it ever removes."""
+
+    def __init__(self, file_system: Any, root: Any) -> None:
+        self._fs = file_system
+        self._root = root
+        self.path = file_system.makeQualified(root).toString()
+        file_system.mkdirs(root)
+        file_system.deleteOnExit(root)
+
+    def remove(self) -> None:
+        """Remove the folder and its content without waiting for the application to end."""
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

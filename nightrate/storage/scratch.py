@@ -5,21 +5,25 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from nightrate.storage.files import Folder
+from nightrate.storage.files import Folder, TemporaryFolder
 
-# A table up to this size is less work for one task than scheduling a shuffle would be.
-TINY_BYTES = 1024 * 1024
 
-
-class Stored(NamedTuple):
-    """An intermediate result, and whether it was measured to be at most `TINY_BYTES`."""
+@dataclass(frozen=True)
+class Stored:
+    """An intermediate result, with the number of rows that were written."""
 
     rows: DataFrame
-    is_tiny: bool
+    n_rows: int
+    folder: TemporaryFolder
+
+    def discard(self) -> None:
+        """Free the space now. Nothing may read `rows` afterwards."""
+        self.folder.remove()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,6 +44,11 @@ def new_work_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/nightrate-work/{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder that all executors can reach."""
+    return Folder(spark, f"{shared_dir(spark)}/nightrate-scratch").create_temporary()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into a Parquet table that lives as long as the application.
 
@@ -47,15 +56,17 @@ def materialize(df: DataFrame) -> DataFrame:
     size, so a join broadcasts it exactly when it is below Spark's broadcast threshold and
     shuffles it otherwise.
     """
-    return store(df).rows
+    return _written(df, scratch_folder(df.sparkSession))
 
 
 def store(df: DataFrame) -> Stored:
-    """`materialize`, for callers whose plan depends on the size of the result."""
-    spark = df.sparkSession
-    path = Folder(spark, f"{shared_dir(spark)}/nightrate-scratch").create_temporary() + "/rows"
+    """`materialize`, for callers that need the row count or want to free the table early."""
+    folder, seen = scratch_folder(df.sparkSession), Observation()
+    rows = _written(df.observe(seen, F.count(F.lit(1)).alias("n_rows")), folder)
+    return Stored(rows, seen.get["n_rows"], folder)
+
+
+def _written(df: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
     df.write.parquet(path)
-    rows = spark.read.schema(df.schema).parquet(path)
-    is_tiny = Folder(spark, path).n_bytes() <= TINY_BYTES
-    # Once Spark knows that a table is one partition, it groups and sorts it without shuffles.
-    return Stored(rows.coalesce(1) if is_tiny else rows, is_tiny)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

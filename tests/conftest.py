@@ -45,7 +45,6 @@ def set_conf(spark):
 @pytest.fixture
 def many_tasks(set_conf, monkeypatch):
     """Make small data take the paths of large data: nothing is tiny, broadcast or merged."""
-    monkeypatch.setattr("nightrate.storage.scratch.TINY_BYTES", -1)
     monkeypatch.setattr("nightrate.sources.uploads.LARGE_FILE_BYTES", 1000)
     set_conf(
         {

@@ -85,8 +85,9 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert all(shared_dir(spark).removeprefix("file:") in file for file in files)
 
 
-def test_only_a_result_measured_as_tiny_is_left_to_one_task(spark):
-    small = store(spark.range(100))
-    large = store(spark.range(0, 1_000_000, 1, 4).selectExpr("xxhash64(id) AS noise"))
-    assert small.is_tiny and small.rows.rdd.getNumPartitions() == 1
-    assert not large.is_tiny and large.rows.rdd.getNumPartitions() > 1
+def test_a_stored_result_knows_its_size_and_can_be_freed(spark):
+    stored = store(spark.range(0, 1_000_000, 1, 4).selectExpr("0 AS compressible"))
+    assert stored.n_rows == 1_000_000 and stored.rows.rdd.getNumPartitions() > 1
+    assert store(spark.range(10).where("id < 0")).n_rows == 0
+    stored.discard()
+    assert not Folder(spark, stored.folder.path).exists()
