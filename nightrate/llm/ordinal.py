@@ -46,17 +46,29 @@ class OrdinalModel:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, ratings: np.ndarray, n_columns: int, l2: float, max_steps: int
+        cls, rows: SparseRows, ratings: np.ndarray, n_columns: int, penalty: float, n_rounds: int
     ) -> Self:
-        """Maximise the mean log-likelihood of the ratings, less `l2` / 2 times the squared weights."""
+        """Maximise the mean log-likelihood of the ratings, less a penalty on the weights.
+
+        The first round has a ridge penalty. Each later one divides a weight's penalty by the size
+        that the weight had, which tends to the lasso: a few telling words then keep their weight,
+        instead of losing it to the many words that happen to share their documents.
+        """
         grades, levels = np.unique(ratings.astype(np.float64), return_inverse=True)
+        weights = np.zeros(n_columns, np.float32)
         if len(grades) == 1:
-            return cls(grades, np.zeros(0), np.zeros(n_columns, np.float32))
+            return cls(grades, np.zeros(0), weights)
         at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
         cuts = np.log(at_most / (1 - at_most))
-        start = np.concatenate((np.zeros(n_columns), cuts[:1], np.log(np.diff(cuts))))
-        best = minimise(penalised_loss(rows, levels, n_columns, l2), start, max_steps)
-        return cls(grades, _thresholds(best[n_columns:]), best[:n_columns].astype(np.float32))
+        spacing = np.concatenate((cuts[:1], np.log(np.diff(cuts))))
+        scale = np.ones(n_columns, np.float32)
+        for _ in range(n_rounds):
+            scaled = rows._replace(values=rows.values * scale.take(rows.columns))
+            start = np.concatenate((np.sign(weights) * scale, spacing))
+            best = minimise(penalised_loss(scaled, levels, n_columns, penalty), start)
+            weights, spacing = (best[:n_columns] * scale).astype(np.float32), best[n_columns:]
+            scale = np.sqrt(np.abs(weights))
+        return cls(grades, _thresholds(spacing), weights)
 
     def at_least(self, rows: SparseRows) -> np.ndarray:
         """For each row and grade, the probability of that grade or a higher one."""
@@ -78,7 +90,7 @@ def penalised_loss(rows: SparseRows, levels: np.ndarray, n_columns: int, l2: flo
         scores = rows.times(weights)
         low, high = bounds[levels] - scores, bounds[levels + 1] - scores
         # sigmoid(high) - sigmoid(low), as three factors that lose no precision in the tails.
-        width = -np.expm1(low - high)
+        width = np.maximum(-np.expm1(low - high), 1e-12)
         losses = np.logaddexp(0, -high) + np.logaddexp(0, low) - np.log(width)
         by_high = (1 - 1 / width - _sigmoid(-high)) / len(levels)
         by_low = (1 / width - 1 + _sigmoid(low)) / len(levels)
@@ -95,7 +107,7 @@ def penalised_loss(rows: SparseRows, levels: np.ndarray, n_columns: int, l2: flo
     return objective
 
 
-def minimise(objective: Objective, point: np.ndarray, max_steps: int) -> np.ndarray:
+def minimise(objective: Objective, point: np.ndarray, max_steps: int = 30) -> np.ndarray:
     """L-BFGS with a backtracking line search."""
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=8)
     loss, gradient = objective(point)

@@ -38,8 +38,8 @@ class ClassifierSettings:
     """The size of the model, and the bounds of the sample that it is fitted on."""
 
     n_features: int = 2**17
-    l2: float = 2e-6
-    max_steps: int = 150
+    penalty: float = 1e-4
+    n_rounds: int = 4
     # The sample is drawn by a hash of the id. It ends at this many rated documents, or earlier
     # if together they have more feature values than that, which bounds the memory of a fit.
     max_training_rows: int = 10_000
@@ -96,7 +96,7 @@ def fit_quality_model(
         values.flatten().to_numpy(),
     )
     grades = table["grade"].to_numpy()
-    return OrdinalModel.fit(rows, grades, settings.n_features, settings.l2, settings.max_steps)
+    return OrdinalModel.fit(rows, grades, settings.n_features, settings.penalty, settings.n_rounds)
 
 
 def score_quality(
