@@ -75,8 +75,32 @@ TRAINING_RUNS = StructType(
         model_name=StringType(),
         started_at=TimestampType(),
         run_status=StringType(),
+        steps=StringType(),
+        input_tag=StringType(),
+        stratify_by=StringType(),
         rf_config=StringType(),
         artifact_paths=ArrayType(StringType()),
+        handoff_json=StringType(),
+    )
+)
+# A run of this library also notes the exact version that its `input_tag` led to.
+RUN_RECORDS = StructType(TRAINING_RUNS.fields + _fields(input_version=StringType()))
+
+DATASET_VERSIONS = StructType(
+    _fields(
+        artifact_id=LongType(),
+        dataset_name=StringType(),
+        version_no=IntegerType(),
+        kind=StringType(),
+        parent_id=LongType(),
+        created_at=TimestampType(),
+    )
+)
+# A work folder's own catalogue says more: `drop_date` is the delivery that a version descends from.
+CATALOG = StructType(
+    DATASET_VERSIONS.fields
+    + _fields(
+        description=StringType(), parent_tag=StringType(), n_rows=LongType(), drop_date=DateType()
     )
 )
 

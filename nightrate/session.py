@@ -6,6 +6,7 @@ import operator
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -28,9 +29,6 @@ RECOMMENDED_CONF = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never optimises a longer method, and wide rows can make Spark generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streaming state only grows. Upload its changes, and don't look up keys just to count them.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -62,7 +60,10 @@ def concurrently[T, R](
 ) -> Iterator[R]:
     """Submit independent Spark work side by side and yield the results in the items' order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = deque(pool.submit(inheritable_thread_target(spark)(work), item) for item in items)
+        futures = deque(
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        )
         try:
             while futures:
                 yield futures.popleft().result()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tomllib
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
 from typing import Any
@@ -32,6 +33,9 @@ _RF_CONFIG_NAMES = {
     "max_features": "max_features",
     "max_bins": "max_bins",
     "random_state": "seed",
+    "n_groves": "n_groves",
+    "rows_per_task": "rows_per_task",
+    "max_memory_mb": "max_memory_mb",
 }
 # Keys that are accepted, but have no setting of their own.
 _RF_CONFIG_EXTRAS = ("criterion", "min_samples_split", "n_jobs", "oob_score")
@@ -101,10 +105,23 @@ class ForestSettings:
     max_features: float | int | str = 0.5
     max_bins: int = 32
     seed: int = 42
+    # How the work is divided, which also decides the rows and features that each tree draws.
+    # The trees grow as this many smaller forests side by side; `None` goes by trees and depth.
+    n_groves: int | None = None
+    # Each task sends a histogram per tree node, so fewer and larger tasks shuffle less.
+    rows_per_task: int = 250_000
+    # The histograms that a task fills at once. Deep levels take more passes with less memory.
+    max_memory_mb: int = 512
+    # Every executor gets the whole forest, so one that could outgrow this is not begun.
+    max_nodes: int = 50_000_000
 
     def __post_init__(self) -> None:
         if self.n_trees < 1:
             raise ValueError("a forest needs at least one tree")
+        if self.n_groves is not None and not 1 <= self.n_groves <= self.n_trees:
+            raise ValueError("the number of groves must be between 1 and that of the trees")
+        if min(self.rows_per_task, self.max_memory_mb) < 1:
+            raise ValueError("rows_per_task and max_memory_mb must be positive")
         if not 0 <= self.max_depth <= MAX_TREE_DEPTH:
             raise ValueError(f"the depth of a tree must be between 0 and {MAX_TREE_DEPTH}")
 
@@ -120,6 +137,9 @@ class ForestSettings:
             raise ValueError(f"unknown forest settings: {', '.join(sorted(unknown))}")
         if config.get("criterion", "squared_error") != "squared_error":
             raise ValueError("squared_error is the only criterion")
+        if config.get("oob_score"):
+            hint = "oob_score has no effect on training; the job forest_out_of_bag measures it"
+            warnings.warn(hint, stacklevel=2)
         values = {own: config[name] for name, own in _RF_CONFIG_NAMES.items() if name in config}
         if values.get("max_depth", 0) is None:
             values["max_depth"] = MAX_TREE_DEPTH
@@ -140,6 +160,37 @@ class GateLimits:
     max_mae: float = 40.0
 
 
+@dataclass(frozen=True)
+class Output:
+    """How a stage's result is entered in the catalogue."""
+
+    name: str
+    kind: str
+    description: str
+
+
+@dataclass(frozen=True)
+class Outputs:
+    """The datasets that the stages publish."""
+
+    raw: Output = Output("raw", "raw_data", "Listings as delivered")
+    clean: Output = Output("clean", "clean_data", "Listings within the price band and the map box")
+    trainval: Output = Output("trainval", "split_data", "Rows to train and validate on")
+    test: Output = Output("test", "test_data", "Rows held out for the release gate")
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """The tags that the stages read, such as `clean:v3`; `None` is the latest of that output."""
+
+    raw: str | None = None
+    clean: str | None = None
+    # What the data checks compare with. It stands for a raw dataset.
+    baseline: str | None = None
+    trainval: str | None = None
+    test: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that a run can be told."""
@@ -152,6 +203,13 @@ class Settings:
     split: SplitSettings = SplitSettings()
     forest: ForestSettings = ForestSettings()
     gate: GateLimits = GateLimits()
+    inputs: Inputs = Inputs()
+    outputs: Outputs = Outputs()
+
+    def input_tag(self, role: str) -> str:
+        """The tag to read for one of the fields of `Inputs`."""
+        output = getattr(self.outputs, "raw" if role == "baseline" else role)
+        return getattr(self.inputs, role) or f"{output.name}:latest"
 
     def with_toml(self, text: str) -> Settings:
         """A copy, changed by whatever a TOML document sets."""

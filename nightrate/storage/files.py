@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -60,22 +60,27 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self, prefix: str = "") -> TemporaryFolder:
-        """Make a new subfolder that is removed again when the Spark application ends."""
-        return TemporaryFolder(self._fs, self._hadoop_path(self._root, prefix + uuid.uuid4().hex))
+    def new_subfolder(self, prefix: str = "") -> OwnFolder:
+        """A subfolder under a name that has never been used."""
+        return OwnFolder(self._fs, self._hadoop_path(self._root, prefix + uuid.uuid4().hex))
 
 
-class TemporaryFolder:
-    """A folder that this application made, which is the only kind that it ever removes."""
+class OwnFolder:
+    """A folder that this application began, which is the only kind that it ever removes."""
 
     def __init__(self, file_system: Any, root: Any) -> None:
         self._fs = file_system
         self._root = root
+        self.name = root.getName()
         self.path = file_system.makeQualified(root).toString()
-        file_system.mkdirs(root)
-        file_system.deleteOnExit(root)
+
+    def create_until_exit(self) -> Self:
+        """Make the folder, and have it removed when the Spark application ends."""
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+        return self
 
     def remove(self) -> None:
-        """Remove the folder and its content without waiting for the application to end."""
+        """Remove the folder and its content now."""
         self._fs.delete(self._root, True)
         self._fs.cancelDeleteOnExit(self._root)

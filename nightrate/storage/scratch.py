@@ -5,21 +5,28 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.storage.files import Folder, TemporaryFolder
+from nightrate.storage.files import Folder, OwnFolder
+
+_SCOPE: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 @dataclass(frozen=True)
 class Stored:
-    """An intermediate result, with the number of rows that were written."""
+    """An intermediate result, with what was counted while it was written."""
 
     rows: DataFrame
     n_rows: int
-    folder: TemporaryFolder
+    figures: dict[str, Any]
+    folder: OwnFolder
 
     def discard(self) -> None:
         """Free the space now. Nothing may read `rows` afterwards."""
@@ -44,29 +51,47 @@ def new_work_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/nightrate-work/{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new, empty folder that all executors can reach."""
-    return Folder(spark, f"{shared_dir(spark)}/nightrate-scratch").create_temporary()
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new, empty folder that all executors can reach. It lasts as long as the application."""
+    scratch = Folder(spark, f"{shared_dir(spark)}/nightrate-scratch")
+    return scratch.new_subfolder().create_until_exit()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the intermediate results of a block as it ends; its outputs must be stored elsewhere."""
+    made: list[OwnFolder] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, into a Parquet table that lives as long as the application.
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a DataFrame once, into a Parquet table that lasts for its scope or the application.
 
     The result survives lost executors and has no lineage. Unlike a checkpoint it also has a true
     size, so a join broadcasts it exactly when it is below Spark's broadcast threshold and
     shuffles it otherwise.
     """
-    return _written(df, scratch_folder(df.sparkSession))
+    return _written(df, scratch_folder(df.sparkSession), partition_by)
 
 
-def store(df: DataFrame) -> Stored:
-    """`materialize`, for callers that need the row count or want to free the table early."""
+def store(df: DataFrame, **aggregates: Column) -> Stored:
+    """`materialize`, taking the row count and any further `aggregates` in the same pass."""
     folder, seen = scratch_folder(df.sparkSession), Observation()
-    rows = _written(df.observe(seen, F.count(F.lit(1)).alias("n_rows")), folder)
-    return Stored(rows, seen.get["n_rows"], folder)
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    rows = _written(df.observe(seen, F.count("*").alias("n_rows"), *named), folder)
+    figures = seen.get
+    return Stored(rows, figures.pop("n_rows"), figures, folder)
 
 
-def _written(df: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _written(df: DataFrame, folder: OwnFolder, partition_by: Sequence[str] = ()) -> DataFrame:
+    _SCOPE.get([]).append(folder)
     path = f"{folder.path}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    return rows.select(*df.columns) if partition_by else rows

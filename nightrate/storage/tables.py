@@ -12,18 +12,18 @@ from __future__ import annotations
 
 import re
 import threading
-import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightrate.operators.groups import latest_per_key
 from nightrate.session import records_frame
 from nightrate.sources.files import read_files, write_files
-from nightrate.storage.files import Folder
+from nightrate.storage.files import Folder, OwnFolder
 
 _NUMBERING = threading.Lock()
 
@@ -37,6 +37,16 @@ class Part:
     schema: dict[str, Any]
     file_format: str
     details: dict[str, Any]
+    n_rows: int | None = None
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Files that have been written, but don't count yet."""
+
+    folder: OwnFolder
+    schema: StructType
+    n_rows: int
 
 
 class _StoredTable:
@@ -54,6 +64,7 @@ class _StoredTable:
         self.partition_by = tuple(partition_by)
         self.rows_per_file = rows_per_file
         self._notes = Folder(spark, f"{path}/notes")
+        self._opened: dict[str, Part] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -61,7 +72,7 @@ class _StoredTable:
 
     def parts(self) -> list[Part]:
         """The finished writes, oldest first."""
-        return [Part(**self._notes.read_json(name)) for name in self._notes.names()]
+        return [self._note(name) for name in self._notes.names()]
 
     def location(self, part: Part) -> str:
         """The folder that holds a write's files."""
@@ -79,32 +90,43 @@ class _StoredTable:
             base_path=self.path,
         )
 
-    def _write(self, df: DataFrame, details: dict[str, Any]) -> Part:
-        folder = f"part=w{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        write_files(df, path, self.file_format, self.partition_by, self.rows_per_file)
+    def draft(self, df: DataFrame) -> Draft:
+        """Write the rows and count them on the way. They stay invisible until `commit`."""
+        folder, seen = Folder(self.spark, self.path).new_subfolder("part=w"), Observation()
+        counted, path = df.observe(seen, F.count("*").alias("n_rows")), f"{self.path}/{folder.name}"
+        write_files(counted, path, self.file_format, self.partition_by, self.rows_per_file)
+        return Draft(folder, df.schema, seen.get["n_rows"])
+
+    def commit(self, draft: Draft, **details: Any) -> Part:
+        """Make a draft the next part, with `details` to be noted beside it."""
         with _NUMBERING:
-            number = len(self._notes.names())
-            part = Part(number, folder, df.schema.jsonValue(), self.file_format, details)
+            number, schema = len(self._notes.names()), draft.schema.jsonValue()
+            part = Part(number, draft.folder.name, schema, self.file_format, details, draft.n_rows)
             self._notes.create_json(f"{number:08d}.json", asdict(part))
         return part
 
+    def _note(self, name: str) -> Part:
+        """Notes never change, so each is opened once."""
+        if name not in self._opened:
+            self._opened[name] = Part(**self._notes.read_json(name))
+        return self._opened[name]
+
 
 class VersionedTable(_StoredTable):
     """A dataset whose every write is a new version, addressed as `latest`, `v0`, `v1` and so on."""
 
     def publish(self, df: DataFrame, **details: Any) -> Self:
         """Store the rows as the next version, with `details` to be noted beside them."""
-        self._write(df, details)
+        self.commit(self.draft(df), **details)
         return self
 
     def version(self, alias: str = "latest") -> Part:
         """The note of one version."""
         names = self._notes.names()
         if alias == "latest" and names:
-            return Part(**self._notes.read_json(names[-1]))
+            return self._note(names[-1])
         if re.fullmatch(r"v[0-9]+", alias) and int(alias[1:]) < len(names):
-            return Part(**self._notes.read_json(names[int(alias[1:])]))
+            return self._note(names[int(alias[1:])])
         raise FileNotFoundError(f"{self.path} has no version {alias!r}")
 
     def read(
@@ -121,7 +143,7 @@ class AppendOnlyTable(_StoredTable):
 
     def append(self, df: DataFrame, **details: Any) -> Part:
         """Add the rows, all or none, with `details` to be noted beside them."""
-        return self._write(df, details)
+        return self.commit(self.draft(df), **details)
 
     def read(self, schema_if_new: StructType | str | None = None) -> DataFrame:
         """All rows. Before the first write that is an error, unless a schema is given."""
@@ -136,7 +158,8 @@ class KeyedTable(_StoredTable):
 
     That rule makes a merge safe to repeat and indifferent to arrival order. A merge writes only
     the changed rows until `max_parts` writes would have to be read together; then it folds them
-    into one. With `max_parts=1` every merge leaves a complete table.
+    into one. With `max_parts=1` every merge leaves a complete table. A fold frees the parts that
+    it replaces, as far as this object wrote them and has handed them to no reader.
     """
 
     def __init__(
@@ -151,25 +174,39 @@ class KeyedTable(_StoredTable):
         self.key = key
         self.order = order
         self.max_parts = max_parts
+        self._unread: list[OwnFolder] = []
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Take over rows that have each key once, unless the table already has content."""
+        if not self.exists():
+            self._add(rows, complete=True)
 
     def merge(self, changes: DataFrame) -> None:
         """Update the known keys and insert the new ones."""
         live = self._live_parts()
         fold = len(live) >= self.max_parts
         rows = self.read_parts(live).unionByName(changes) if fold else changes
-        self._write(latest_per_key(rows, self.key, self.order), {"complete": fold or not live})
+        self._add(latest_per_key(rows, self.key, self.order), complete=fold or not live)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
+        self._unread.clear()
         live = self._live_parts()
         rows = self.read_parts(live)
         return rows if len(live) == 1 else latest_per_key(rows, self.key, self.order)
 
+    def _add(self, rows: DataFrame, complete: bool) -> None:
+        draft = self.draft(rows)
+        self.commit(draft, complete=complete)
+        while complete and self._unread:
+            self._unread.pop().remove()
+        self._unread.append(draft.folder)
+
     def _live_parts(self) -> list[Part]:
         """The last complete write and the changes since."""
         live: list[Part] = []
         for name in reversed(self._notes.names()):
-            live.insert(0, Part(**self._notes.read_json(name)))
+            live.insert(0, self._note(name))
             if live[0].details["complete"]:
                 break
         return live

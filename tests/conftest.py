@@ -43,9 +43,8 @@ def set_conf(spark):
 
 
 @pytest.fixture
-def many_tasks(set_conf, monkeypatch):
-    """Make small data take the paths of large data: nothing is tiny, broadcast or merged."""
-    monkeypatch.setattr("nightrate.sources.uploads.LARGE_FILE_BYTES", 1000)
+def many_tasks(set_conf):
+    """Make small data take the paths of large data: no partitions merge, no join is spared."""
     set_conf(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -72,13 +71,20 @@ def workspace(spark, work_dir):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def supplied_data():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_data(supplied_data):
+    return str(supplied_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(supplied_data):
+    return str(supplied_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(table)).create_view(table.stem)
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.read_parquet(str(files)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -21,19 +21,12 @@ _SCHEMAS = {
     "upload_files": to_arrow_schema(schema.UPLOADS),
     "prediction_log": to_arrow_schema(schema.PREDICTION_LOG),
     "model_versions": to_arrow_schema(schema.MODEL_VERSIONS),
-    "training_runs": [
-        *to_arrow_schema(schema.TRAINING_RUNS),
-        *((name, _TEXT) for name in ("steps", "input_tag", "stratify_by", "handoff_json")),
-    ],
-    "run_metrics": dict(run_id=_TEXT, metric_name=_TEXT, metric_value=_DOUBLE, logged_at=_TIME),
-    "dataset_versions": dict(
-        artifact_id=_LONG,
-        dataset_name=_TEXT,
-        version_no=_INT,
-        kind=_TEXT,
-        parent_id=_LONG,
-        created_at=_TIME,
+    "model_version_notes": dict(
+        model_name=_TEXT, model_version=_INT, aliases=pa.list_(_TEXT), description=_TEXT
     ),
+    "training_runs": to_arrow_schema(schema.TRAINING_RUNS),
+    "run_metrics": dict(run_id=_TEXT, metric_name=_TEXT, metric_value=_DOUBLE, logged_at=_TIME),
+    "dataset_versions": to_arrow_schema(schema.DATASET_VERSIONS),
     "holdout_rows": dict(batch_id=_LONG, row_no=_INT, id=_LONG, price=_DOUBLE),
     "prediction_files": dict(batch_id=_LONG, written_at=_TIME, file_text=_TEXT),
     "stop_words": dict(word=_TEXT),

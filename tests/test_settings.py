@@ -45,6 +45,17 @@ def test_settings_that_spark_lacks_are_translated_or_refused():
             ForestSettings.from_rf_config(refused)
 
 
+def test_asking_for_an_out_of_bag_score_points_to_the_job_that_gives_one():
+    with pytest.warns(UserWarning, match="forest_out_of_bag"):
+        assert ForestSettings.from_rf_config({"oob_score": True}) == ForestSettings()
+
+
+def test_an_input_is_the_latest_of_its_output_unless_it_is_pinned():
+    settings = Settings().override({"outputs.raw.name": "coast", "inputs.baseline": "coast:v0"})
+    assert settings.input_tag("raw") == "coast:latest"
+    assert settings.input_tag("baseline") == "coast:v0"
+
+
 def test_stages_run_in_their_own_order_and_the_gate_only_on_request():
     assert select_stages("data_check, download,download") == ["download", "data_check"]
     assert select_stages("all") == list(STAGES[:6])

@@ -1,13 +1,15 @@
 """Stored tables, CSV folders and intermediate results."""
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from nightrate.session import side_by_side
 from nightrate.sources.files import FORMATS, read_listings
 from nightrate.storage.files import Folder
-from nightrate.storage.scratch import materialize, shared_dir, store
+from nightrate.storage.scratch import materialize, scratch_scope, shared_dir, store
 from nightrate.storage.tables import KeyedTable
 from tests.support.awkward import csv_text
 from tests.support.compare import assert_same_rows, tuples
@@ -45,6 +47,21 @@ def test_a_keyed_table_keeps_the_greatest_row_before_and_after_folding(spark, wo
     assert [part.details["complete"] for part in table.parts()] == [True, False, True, False]
 
 
+def test_a_fold_frees_only_what_this_run_wrote_and_nobody_reads(spark, work_dir):
+    def merge(table, week):
+        table.merge(frame(spark, "id int, week int", [(1, week)]))
+
+    earlier_run, table = (KeyedTable(spark, work_dir, ["id"], ["week"], 1) for _ in range(2))
+    merge(earlier_run, 0)
+    merge(table, 1)
+    handed_out = table.read()
+    merge(table, 2)
+    merge(table, 3)
+    left = [Path(table.location(part)).exists() for part in table.parts()]
+    assert left == [True, True, False, True]
+    assert tuples(handed_out) + tuples(table.read()) == [(1, 1), (1, 3)]
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_format_gives_back_text_numbers_and_times_unchanged(spark, workspace, file_format):
     titles = [' say "when", \\ then\n\tgo ', '\\"', "#first", "🌿 安静", '"', " ", None]
@@ -91,3 +108,11 @@ def test_a_stored_result_knows_its_size_and_can_be_freed(spark):
     assert store(spark.range(10).where("id < 0")).n_rows == 0
     stored.discard()
     assert not Folder(spark, stored.folder.path).exists()
+
+
+def test_a_scope_frees_its_own_results_also_those_of_other_threads(spark):
+    outside = store(spark.range(1))
+    with scratch_scope():
+        inside = side_by_side(spark, lambda: store(spark.range(2)), lambda: store(spark.range(3)))
+    left = [Folder(spark, stored.folder.path).exists() for stored in (outside, *inside)]
+    assert left == [True, False, False]
