@@ -1,23 +1,21 @@
-"""Reading Parquet files as a stream, and running a stream until it has caught up."""
+"""Reading Parquet files as a stream."""
 
 from __future__ import annotations
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightrate.sources.files import table_path
+from nightrate.storage.files import Folder
 from nightrate.storage.tables import VersionedTable
 from nightrate.storage.workspace import Workspace
 
-# Bounds what a restart repeats, and how many copies of a row can reach its state task at once.
+# Bounds the work that a restart repeats.
 MAX_FILES_PER_INCREMENT = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, n_files: int = MAX_FILES_PER_INCREMENT
@@ -31,34 +29,34 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of several increments, to backfill a streaming job from history.
 
-    A table with enough files is streamed where it lies. One with fewer is first written to the
-    work folder in smaller files, once, so that a restart finds the same files again.
+    The stream always has the same two sources, however many files the table has or gains. One is
+    the first file, which is cut into pieces in the work folder so that even a table of one file
+    gives several increments. The other is the table itself, where it lies, without that file.
+    As for any file stream, files may be added but not changed.
     """
     spark, path = workspace.spark, table_path(data_dir, name)
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < max(increments, 2):
-        n_files = increments * spark.sparkContext.defaultParallelism
-        rows_per_file = math.ceil(table.count() / n_files)
-        copy = VersionedTable(spark, workspace.path("replays", name), rows_per_file=rows_per_file)
-        if not copy.exists():
-            copy.publish(table)
-        table, path = copy.read(), copy.location(copy.version())
-    even_share = math.ceil(len(table.inputFiles()) / increments)
-    return watch_folder(spark, path, schema, min(even_share, MAX_FILES_PER_INCREMENT))
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, increment by increment, and stop.
-
-    No row is ever too late for these jobs, so their state has no expiry. It is therefore kept in
-    RocksDB, on the executors' disks instead of their heaps, unless the session names a store.
-    """
-    choose_store = spark.conf.get(_STATE_STORE, None) is None
-    if choose_store:
-        spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        if choose_store:
-            spark.conf.unset(_STATE_STORE)
-    query.awaitTermination()
+    file = F.regexp_replace(F.col("_metadata.file_path"), r"\A[^:]+:/+", "")
+
+    copies = workspace.path("replays", name)
+    if not VersionedTable(spark, copies).exists():
+        first, n_bytes = table.select(file, "_metadata.file_size").first() or ("", 0)
+        rows = table.where(file == first)
+        n_pieces = increments * spark.sparkContext.defaultParallelism
+        cut = VersionedTable(spark, copies, rows_per_file=math.ceil(rows.count() / n_pieces))
+        cut.publish(rows, file=first, n_bytes=n_bytes)
+    pieces = VersionedTable(spark, copies)
+    copied = pieces.version()
+
+    if Folder(spark, path).is_file():
+        if copied.n_rows and Folder(spark, path).n_bytes() != copied.details["n_bytes"]:
+            raise ValueError(f"{path} has changed since it was streamed; add new rows as new files")
+        # Spark takes a plain path for a folder, but a pattern may match a file.
+        path = table_path(data_dir, f"{{{name}}}")
+
+    def watch(location: str, stored: DataFrame) -> DataFrame:
+        even_share = max(math.ceil(len(stored.inputFiles()) / increments), 1)
+        return watch_folder(spark, location, schema, min(even_share, MAX_FILES_PER_INCREMENT))
+
+    others = watch(path, table).where(file != copied.details["file"])
+    return watch(pieces.location(copied), pieces.read()).unionByName(others.select(*schema.names))

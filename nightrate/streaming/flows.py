@@ -1,15 +1,17 @@
 """The streaming jobs. Each takes a streaming DataFrame from any source.
 
 All of them give the same result however the stream is ordered or cut, drop no row for being late,
-and resume from their checkpoint without losing or doubling rows. Appends rely on Spark's file
-sink for that. Updates go to tables in which writing the same increment twice changes nothing.
+and resume from their checkpoint without losing or doubling rows. Plain appends rely on Spark's
+file sink for that. The others write in such a way that a repeated increment changes nothing.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -22,12 +24,12 @@ from nightrate.operators.cleaning import clean, in_band, in_box, is_clean
 from nightrate.operators.drift import kl_from_fixed, mix_is_stable
 from nightrate.operators.metrics import error_metrics, true_prices
 from nightrate.plans.landing import file_uploads, landed_listings
-from nightrate.schema import DELIVERY_KEY, DELIVERY_ORDER
+from nightrate.schema import DELIVERY_KEY, DELIVERY_ORDER, PREDICTION_LOG
 from nightrate.session import records_frame
 from nightrate.settings import Settings
-from nightrate.storage.tables import KeyedTable
+from nightrate.storage.scratch import materialize, scratch_scope, store
+from nightrate.storage.tables import AppendOnlyTable, KeyedTable
 from nightrate.storage.workspace import Workspace
-from nightrate.streaming.feeds import catch_up
 
 
 class Flow(ABC):
@@ -49,7 +51,7 @@ class Flow(ABC):
         """Process what has arrived since the last run, and return all that is stored by now."""
         rows = self._transform(stream)
         writer = self._sink(rows).option("checkpointLocation", self.checkpoint)
-        catch_up(self.workspace.spark, writer)
+        writer.trigger(availableNow=True).start().awaitTermination()
         return self._stored(rows.schema)
 
     @abstractmethod
@@ -85,20 +87,27 @@ class _UpdatingFlow(Flow):
     # Of a key's rows, the one that is greatest in these columns is kept.
     order: tuple[str, ...] = ("increment_no",)
 
+    @cached_property
     def table(self) -> KeyedTable:
+        """Where the rows are kept."""
         return KeyedTable(self.workspace.spark, self.output, self.key, self.order)
 
+    def _changes(self, increment: DataFrame) -> DataFrame:
+        """The rows of the table that an increment makes new."""
+        return increment
+
     def _sink(self, rows: DataFrame) -> DataStreamWriter:
-        def merge(changes: DataFrame, number: int) -> None:
-            self.table().merge(changes.withColumn("increment_no", F.lit(number).cast("long")))
+        def merge(increment: DataFrame, number: int) -> None:
+            with scratch_scope():
+                changes = self._changes(increment)
+                self.table.merge(changes.withColumn("increment_no", F.lit(number).cast("long")))
 
         return rows.writeStream.outputMode("update").foreachBatch(merge)
 
     def _stored(self, schema: StructType) -> DataFrame:
-        table = self.table()
-        if not table.exists():
+        if not self.table.exists():
             return records_frame(self.workspace.spark, [], schema)
-        return table.read().select(*schema.names)
+        return self.table.read().select(*schema.names)
 
 
 class UploadIngest(_AppendingFlow):
@@ -120,14 +129,29 @@ class UploadIngest(_AppendingFlow):
         return landed_listings(super()._stored(schema))
 
 
-class DeliveryCleaning(_AppendingFlow):
-    """Appends each clean delivered row once, filed by `drop_date`. State holds only the keys."""
+class DeliveryCleaning(Flow):
+    """Appends each clean delivered row once, filed by `drop_date`. It needs no other state."""
 
     name = "delivery_cleaning"
-    partition_by = ("drop_date",)
+
+    @cached_property
+    def history(self) -> AppendOnlyTable:
+        """Where the rows are kept."""
+        return AppendOnlyTable(self.workspace.spark, self.output, partition_by=["drop_date"])
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        return clean(stream, self.settings.cleaning).dropDuplicates(list(DELIVERY_KEY))
+        return clean(stream, self.settings.cleaning)
+
+    def _sink(self, rows: DataFrame) -> DataStreamWriter:
+        def append(increment: DataFrame, _: int) -> None:
+            with scratch_scope():
+                unseen, _ = _unseen_rows(increment, self.history, DELIVERY_KEY, "received_at")
+                self.history.append(unseen)
+
+        return rows.writeStream.foreachBatch(append)
+
+    def _stored(self, schema: StructType) -> DataFrame:
+        return self.history.read(schema)
 
 
 class DeliveryScoring(_AppendingFlow):
@@ -195,7 +219,11 @@ class DriftMonitor(_UpdatingFlow):
 
 
 class PredictionErrorTracker(_UpdatingFlow):
-    """Keeps each model version's daily error against known prices. Exact copies count once."""
+    """Keeps each model version's daily error against known prices. Exact copies count once.
+
+    Every distinct prediction is kept with its price, filed by day. An increment adds its new ones,
+    and the days that it touched are measured afresh, so doing it twice does no harm.
+    """
 
     name = "prediction_error"
     key = ("model_name", "model_version", "scored_day")
@@ -204,15 +232,41 @@ class PredictionErrorTracker(_UpdatingFlow):
         self, workspace: Workspace, listings: DataFrame, settings: Settings = Settings()
     ) -> None:
         super().__init__(workspace, settings)
-        self._prices = true_prices(listings, settings.cleaning)
+        self._prices = materialize(true_prices(listings, settings.cleaning))
+        pairs = workspace.path("streams", self.name, "pairs")
+        self._pairs = AppendOnlyTable(workspace.spark, pairs, partition_by=["scored_day"])
 
     def _transform(self, stream: DataFrame) -> DataFrame:
+        usable = stream.where(finite(F.col("prediction")).isNotNull())
+        return usable.withColumn("scored_day", utc_day(F.col("scored_at")))
+
+    def _changes(self, increment: DataFrame) -> DataFrame:
+        unseen, is_touched = _unseen_rows(increment, self._pairs, PREDICTION_LOG.names, "scored_at")
+        self._pairs.append(unseen.join(self._prices, "id"))
+        return self._errors(self._pairs.read().where(is_touched))
+
+    def _stored(self, schema: StructType) -> DataFrame:
+        no_pairs = records_frame(self.workspace.spark, [], schema).join(self._prices, "id")
+        return super()._stored(self._errors(no_pairs).schema)
+
+    def _errors(self, pairs: DataFrame) -> DataFrame:
         metrics = error_metrics()
-        return (
-            stream.where(finite(F.col("prediction")).isNotNull())
-            .dropDuplicates()
-            .join(self._prices, "id")
-            .withColumn("scored_day", utc_day(F.col("scored_at")))
-            .groupBy(*self.key)
-            .agg(metrics["n_pairs"], metrics["mae"], metrics["rmse"])
-        )
+        return pairs.groupBy(*self.key).agg(metrics["n_pairs"], metrics["mae"], metrics["rmse"])
+
+
+def _unseen_rows(
+    increment: DataFrame, log: AppendOnlyTable, key: Sequence[str], time: str
+) -> tuple[DataFrame, Column]:
+    """The increment's distinct rows whose key the log lacks, and a test for the days they touch.
+
+    Each task drops its own copies before the shuffle. Copies share their day and their `time`, so
+    only the keys of those days, and within that span, are read from the log.
+    """
+    [day], micros = log.partition_by, F.unix_micros(time)
+    fresh = store(
+        increment.distinct(), days=F.collect_set(day), first=F.min(micros), last=F.max(micros)
+    )
+    is_touched = F.col(day).isin(fresh.figures["days"])
+    span = (F.timestamp_micros(F.lit(fresh.figures[end]).cast("long")) for end in ("first", "last"))
+    known = log.read(increment.schema).where(is_touched & F.col(time).between(*span))
+    return fresh.rows.join(known, list(key), "left_anti").select(*increment.columns), is_touched

@@ -1,6 +1,7 @@
 """Streams give the batch result however they are cut, and resume after a stop."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from nightrate.streaming.feeds import watch_folder
 from tests.support.by_hand import accuracy
 from tests.support.compare import ask_duckdb, assert_same_rows, dicts
 from tests.support.market import QUICK
+from tests.support.tables import delivery, write_tables
 
 # Per job: its flow, the table that it streams, and whether it also needs the snapshot.
 FLOWS = {
@@ -48,6 +50,41 @@ def run_with_a_crash(spark, flow, data_dir, name, inbox):
     return feed(1)
 
 
+def growing(data_dir, name, folder):
+    """A copy of a data folder, each time that one of its tables has gained a file."""
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns(f"{name}.parquet"))
+    (folder / f"{name}.parquet").mkdir()
+    for number in (2, 0, 3, 1):
+        rows = table.take(list(range(number, len(table), 4)))
+        pq.write_table(rows, folder / f"{name}.parquet" / f"part {number}.parquet")
+        yield str(folder)
+
+
+@pytest.mark.parametrize("job", FLOWS)
+def test_every_run_is_complete_while_the_table_grows(spark, awkward_data, tmp_path, work_dir, job):
+    for data_dir in growing(awkward_data, FLOWS[job][1], tmp_path / "data"):
+        result = job(spark, data_dir, work_dir=work_dir)
+        assert_same_rows(result, ask_duckdb(data_dir, sql_statement(job)))
+
+
+def test_every_row_is_scored_once_while_the_table_grows(spark, market_data, tmp_path, work_dir):
+    for data_dir in growing(market_data, "listing_drops", tmp_path / "data"):
+        scored = queries.stream_score_drops(spark, data_dir, work_dir=work_dir, settings=QUICK)
+        delivered = clean(read_table(spark, data_dir, "listing_drops"))
+        assert_same_rows(scored.select("id", "drop_date"), delivered.select("id", "drop_date"))
+
+
+def test_a_table_file_that_was_rewritten_is_refused_and_not_ignored(spark, tmp_path, work_dir):
+    def run(n_rows):
+        data_dir = write_tables(tmp_path / "data", listing_drops=list(map(delivery, range(n_rows))))
+        return queries.stream_listing_upsert(spark, data_dir, work_dir=work_dir)
+
+    assert run(1).count() == 1
+    with pytest.raises(ValueError, match="has changed"):
+        run(50)
+
+
 @pytest.mark.parametrize("job", FLOWS)
 def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_data, tmp_path, workspace, job):
     kind, table, needs_snapshot = FLOWS[job]
@@ -61,7 +98,7 @@ def test_a_replay_has_several_increments_and_is_not_repeated(spark, market_data,
     monitor = flows.DriftMonitor(workspace, read_table(spark, market_data, "listings"))
     for _ in range(2):
         queries.stream_drift_monitor(spark, market_data, work_dir=workspace.root)
-        assert len(commits(monitor)) == len(monitor.table().parts()) == 3
+        assert len(commits(monitor)) == len(monitor.table.parts()) == 3
 
 
 def test_streamed_estimates_equal_those_of_batch_scoring(spark, market_data, tmp_path, workspace):
