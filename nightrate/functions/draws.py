@@ -6,6 +6,7 @@ Unlike `rand()`, they come out the same in any row order, file layout and task r
 import math
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,8 +27,7 @@ def uniform(seed: int | str, *key: Column | str) -> Column:
 def times_drawn(seed: int | str, *key: Column | str) -> Column:
     """How often a row occurs in a sample of about n out of n rows, drawn with replacement."""
     chance = uniform(seed, *key)
-    outcomes = (F.when(chance < below, times) for times, below in enumerate(_POISSON_CDF))
-    return F.coalesce(*outcomes, F.lit(len(_POISSON_CDF)))
+    return F.size(F.filter(F.lit(np.array(_POISSON_CDF)), lambda below: below <= chance))
 
 
 def never_drawn(seed: int | str, *key: Column | str) -> Column:

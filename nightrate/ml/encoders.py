@@ -1,9 +1,9 @@
 """Encoders: each turns one source column into numbers that a model can use.
 
 An encoder is a small immutable record. `fit` runs Spark aggregations and returns a copy that
-holds what was learned, which is always bounded: a median, a date, a checked number of categories
-or the requested number of terms. `apply` writes those values into column expressions, so encoding
-moves no data and works on streams. Subclass `Encoder` to give a model a feature of your own.
+holds what was learned: a median, a date, the requested number of terms, or a table of any number
+of categories. `apply` writes values into column expressions and joins tables, which also works on
+streams. Subclass `Encoder` to give a model a feature of your own.
 """
 
 from __future__ import annotations
@@ -17,17 +17,15 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.dates import parse_day
 from nightrate.functions.text import terms
-from nightrate.operators.codes import unseen_error
-from nightrate.operators.groups import attach
+from nightrate.operators.codes import learn_dictionary, unseen_error
+from nightrate.operators.groups import attach, broadcast_if_small
 from nightrate.operators.quantiles import exact_quantiles
 from nightrate.operators.terms import StopWords, term_statistics, top_terms
+from nightrate.storage.scratch import Stored
 
 # The review date of a listing that has none: long before any real one.
 NO_REVIEW_DATE = "2010-01-01"
 
-# Categories travel inside the model. `operators.codes` keeps any number of them in a table.
-MAX_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class Encoder:
@@ -36,7 +34,7 @@ class Encoder:
     column: str
 
     def fit(self, rows: DataFrame) -> Self:
-        """Learn from the training rows. Learned fields must be storable as JSON."""
+        """Learn from the training rows. Learned fields must be DataFrames or storable as JSON."""
         return self
 
     def apply(self, rows: DataFrame, batch_by: Sequence[str] | None = None) -> DataFrame:
@@ -63,7 +61,7 @@ class Encoder:
         return F.array(*self.outputs)
 
     def unseen(self) -> Column:
-        """Whether the row has a value that cannot be encoded."""
+        """After `apply`: whether the row has a value that could not be encoded."""
         return F.lit(False)
 
 
@@ -97,47 +95,55 @@ class OrdinalCode(Encoder):
     """Numbers the training values from 0 in sorted order. Null and unseen values get null."""
 
     output: str
-    categories: list[str] = field(default_factory=list)
+    codes: DataFrame | None = field(default=None, kw_only=True, compare=False)
+    n_codes: int = field(default=0, kw_only=True)
+    value_bytes: int = field(default=0, kw_only=True)
 
     def fit(self, rows: DataFrame) -> Self:
-        counts = _category_counts(rows, self.column)
-        return replace(self, categories=sorted(counts.keys() - {None}))
+        return self._knowing(learn_dictionary(rows, self.column))
 
     def apply(self, rows: DataFrame, batch_by: Sequence[str] | None = None) -> DataFrame:
-        return rows.withColumn(self.output, _position(F.col(self.column), self.categories))
+        return self._with_code(rows, F.col(self.column))
 
     @property
     def outputs(self) -> list[str]:
         return [self.output]
 
     def unseen(self) -> Column:
-        value = F.col(self.column)
-        return value.isNotNull() & _position(value, self.categories).isNull()
+        return F.isnotnull(self.column) & F.isnull(self.output)
+
+    def _knowing(self, dictionary: Stored) -> Self:
+        return replace(
+            self,
+            codes=dictionary.rows.select("value", "code"),
+            n_codes=dictionary.figures["n_named"],
+            value_bytes=dictionary.figures["value_bytes"],
+        )
+
+    def _with_code(self, rows: DataFrame, value: Column) -> DataFrame:
+        """Put the value's code in `output`; null if it has none."""
+        codes = self.codes.toDF("_value", "_code")
+        codes = broadcast_if_small(codes, self.n_codes, self.value_bytes)
+        coded = rows.withColumn("_value", value).join(codes, "_value", "left")
+        return coded.withColumn(self.output, F.col("_code")).drop("_value", "_code")
 
 
 @dataclass(frozen=True)
-class OneHot(Encoder):
+class OneHot(OrdinalCode):
     """One slot per training value in sorted order, with a 1 at the row's value.
 
     `missing` says whether null becomes the `commonest` value (ties: smallest) or is a `category`
     of its own, the last. An unseen value gives `null` slots, all `zeros`, or an `error`.
     """
 
-    output: str
     missing: Literal["commonest", "category"] = "commonest"
     on_unseen: Literal["null", "zeros", "error"] = "null"
-    categories: list[str | None] = field(default_factory=list)
     commonest: str | None = None
-
-    def fit(self, rows: DataFrame) -> Self:
-        counts = _category_counts(rows, self.column)
-        named = sorted(counts.keys() - {None})
-        if self.missing == "category":
-            return replace(self, categories=[*named, None] if None in counts else named)
-        return replace(self, categories=named, commonest=max(named, key=counts.get, default=None))
+    has_null_slot: bool = False
 
     def apply(self, rows: DataFrame, batch_by: Sequence[str] | None = None) -> DataFrame:
-        position, zero = F.col("_position"), F.lit(0)
+        is_missing, zero = F.isnull(self.column), F.lit(0)
+        position = F.coalesce(self.output, F.when(is_missing & self.has_null_slot, self.n_codes))
         hot = F.concat(
             F.array_repeat(zero, position),
             F.array(F.lit(1)),
@@ -145,35 +151,27 @@ class OneHot(Encoder):
         )
         slots = (
             F.when(position.isNotNull(), hot)
-            .when(~self.unseen(), F.array_repeat(zero, self.width))
+            .when(is_missing | (self.on_unseen == "zeros"), F.array_repeat(zero, self.width))
             .otherwise(unseen_error(self.column) if self.on_unseen == "error" else None)
         )
-        placed = rows.withColumn("_position", self.position())
-        return placed.withColumn(self.output, slots).drop("_position")
+        return self._with_code(rows, self.filled()).withColumn(self.output, slots)
 
     def filled(self) -> Column:
         """The value that is encoded: the row's own, or the stand-in for null."""
         return F.coalesce(self.column, F.lit(self.commonest))
 
-    def position(self) -> Column:
-        """The slot of the row's value, or null if it has none."""
-        return _position(self.filled(), self.categories)
-
-    @property
-    def outputs(self) -> list[str]:
-        return [self.output]
-
     @property
     def width(self) -> int:
-        return len(self.categories)
+        return self.n_codes + self.has_null_slot
 
     def slots(self) -> Column:
         return F.coalesce(self.output, F.array_repeat(F.lit(0), self.width))
 
-    def unseen(self) -> Column:
-        if self.on_unseen == "zeros":
-            return F.lit(False)
-        return F.col(self.column).isNotNull() & self.position().isNull()
+    def _knowing(self, dictionary: Stored) -> Self:
+        fitted = super()._knowing(dictionary)
+        if self.missing == "category":
+            return replace(fitted, has_null_slot=dictionary.n_rows > fitted.n_codes)
+        return replace(fitted, commonest=dictionary.figures["commonest"])
 
 
 @dataclass(frozen=True)
@@ -253,19 +251,3 @@ def _total(addends: Sequence[Column]) -> Column:
         return addends[0] if addends else F.lit(0.0)
     half = len(addends) // 2
     return _total(addends[:half]) + _total(addends[half:])
-
-
-def _category_counts(rows: DataFrame, column: str) -> dict[str | None, int]:
-    counts = dict(rows.groupBy(column).count().take(MAX_CATEGORIES + 1))
-    if len(counts) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has over {MAX_CATEGORIES} values, too many for a category")
-    return counts
-
-
-def _position(value: Column, categories: Sequence[str | None]) -> Column:
-    """Where the value stands among the categories, from 0; null if it isn't one of them."""
-    named = F.lit([name for name in categories if name is not None]).cast("array<string>")
-    position = (F.nullif(F.array_position(named, value), F.lit(0)) - 1).cast("int")
-    if None in categories:
-        return F.when(value.isNull(), categories.index(None)).otherwise(position)
-    return position

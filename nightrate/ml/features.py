@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import json
 import pkgutil
 from collections.abc import Sequence
-from dataclasses import asdict
 from functools import reduce
 from operator import or_
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nightrate.functions.numbers import finite, is_true
 from nightrate.ml.encoders import (
@@ -29,6 +28,8 @@ from nightrate.ml.encoders import (
 from nightrate.ml.persistence import StageWriter
 from nightrate.operators.terms import StopWords
 from nightrate.session import concurrently
+from nightrate.sources.files import read_files, write_files
+from nightrate.storage.files import Folder
 
 # The numeric inputs of the price model, in feature order. A missing one counts as zero.
 ZERO_FILLED = (
@@ -66,7 +67,6 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     `unseen`, which marks rows with a category that training didn't have.
     """
 
-    fitted = Param(Params._dummy(), "fitted", "the fitted encoders, as JSON")
     batchBy = Param(
         Params._dummy(),
         "batchBy",
@@ -75,14 +75,8 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def __init__(self, encoders: Sequence[Encoder] = ()) -> None:
         super().__init__()
-        described = [(f"{type(e).__module__}:{type(e).__qualname__}", asdict(e)) for e in encoders]
-        self._set(fitted=json.dumps(described), batchBy=[])
-
-    @property
-    def encoders(self) -> list[Encoder]:
-        """The fitted encoders, in vector order."""
-        described = json.loads(self.getOrDefault(self.fitted))
-        return [_encoder_class(name)(**state) for name, state in described]
+        self.encoders = list(encoders)
+        self._set(batchBy=[])
 
     @property
     def inputs(self) -> list[str]:
@@ -99,10 +93,6 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         """For every slot of the vector, the column that it is made from."""
         return [encoder.column for encoder in self.encoders for _ in range(encoder.width)]
 
-    def unseen(self) -> Column:
-        """Whether a raw row has a category that training didn't have."""
-        return reduce(or_, (encoder.unseen() for encoder in self.encoders))
-
     def in_batches(self, batch_by: Sequence[str] | None) -> PreprocessorModel:
         """A copy that divides rows into batches in another way; see `Encoder.apply`."""
         return self.copy({self.batchBy: None if batch_by is None else list(batch_by)})
@@ -113,10 +103,47 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             dataset = encoder.apply(dataset, self.getOrDefault(self.batchBy))
         slots = F.concat(*(encoder.slots().cast("array<double>") for encoder in encoders))
         vector = array_to_vector(F.transform(slots, _finite_slot))
-        return dataset.withColumns({"features": vector, "unseen": self.unseen()})
-
-    def write(self) -> StageWriter:
-        return StageWriter(self)
+        unseen = reduce(or_, (encoder.unseen() for encoder in encoders))
+        return dataset.withColumns({"features": vector, "unseen": unseen})
+
+    def write(self) -> _PreprocessorWriter:
+        return _PreprocessorWriter(self)
+
+    @classmethod
+    def read(cls) -> _PreprocessorReader:
+        return _PreprocessorReader(cls)
+
+
+class _PreprocessorWriter(StageWriter):
+    """Writes the encoders' plain fields to `encoders.json`, and their tables beside it."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+
+        def save(numbered: tuple[int, Encoder]) -> dict:
+            number, encoder = numbered
+            values, schemas = dict(vars(encoder)), {}
+            for name in [name for name in values if isinstance(values[name], DataFrame)]:
+                table = values.pop(name)
+                write_files(table, f"{path}/tables/{number}/{name}", "parquet")
+                schemas[name] = table.schema.jsonValue()
+            kind = f"{type(encoder).__module__}:{type(encoder).__qualname__}"
+            return {"class": kind, "values": values, "tables": schemas}
+
+        saved = list(concurrently(self.sparkSession, save, enumerate(self.instance.encoders)))
+        Folder(self.sparkSession, path).create_json("encoders.json", saved)
+
+
+class _PreprocessorReader(DefaultParamsReader):
+    def load(self, path: str) -> PreprocessorModel:
+        spark, model = self.sparkSession, super().load(path)
+        for number, saved in enumerate(Folder(spark, path).read_json("encoders.json")):
+            values = saved["values"]
+            for name, schema in saved["tables"].items():
+                folder = f"{path}/tables/{number}/{name}"
+                values[name] = read_files(spark, [folder], "parquet", StructType.fromJson(schema))
+            model.encoders.append(_encoder_class(saved["class"])(**values))
+        return model
 
 
 def price_features(stop_words: StopWords, n_terms: int = 5) -> Preprocessor:

@@ -3,8 +3,8 @@
 The trees of a forest are independent, so a forest can be grown as several smaller ones ("groves")
 and their predictions averaged. That matters for deep trees on moderate data: Spark ML sends one
 histogram per tree node from every partition, and keeping all cores busy with more groves is
-several times quicker than with more partitions. Data that fills a cluster by itself is grown as
-a single grove.
+several times quicker than with more partitions. The groves and their seeds follow from the settings
+alone, so a forest is built the same way on a hundred rows and on a billion.
 """
 
 from __future__ import annotations
@@ -28,15 +28,9 @@ from nightrate.ml.persistence import StageWriter
 from nightrate.session import concurrently
 from nightrate.settings import ForestSettings
 
-# The division of work is fixed by the data and the settings, never by the cluster, because it
-# decides which rows each tree draws.
-_ROWS_PER_TASK = 250_000
-# Data of fewer tasks than this is also divided by trees, into at most so many groves.
-_ENOUGH_TASKS, _MAX_GROVES = 64, 8
+# Unless the settings name a number, there is a grove for so many possible leaves, up to a limit.
 # A smaller grove costs more in Spark jobs than it saves.
-_LEAVES_PER_GROVE = 8_000
-# A task with fewer rows per leaf spends more on sending its histograms than on filling them.
-_TASK_ROWS_PER_LEAF = 25
+_LEAVES_PER_GROVE, _MAX_GROVES = 8_000, 8
 
 
 class Forest(Estimator):
@@ -57,11 +51,11 @@ class Forest(Estimator):
             return ForestModel()
         # Where rows have an id, it spreads those with equal features and labels over all tasks.
         key = [name for name in dataset.columns if name == "id"]
-        with _training_rows(dataset, key, self.label, _n_tasks(n_rows, self.settings)) as rows:
+        with _training_rows(dataset, key, self.label, n_rows, self.settings) as rows:
             groves = concurrently(
                 dataset.sparkSession,
                 lambda settings: _regressor(settings, self.label).fit(rows),
-                divide_into_groves(self.settings, n_rows),
+                divide_into_groves(self.settings),
             )
             return ForestModel(list(groves), (lowest, highest))
 
@@ -106,15 +100,15 @@ class ForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self.groves:
             return dataset.withColumn("prediction", F.lit(None).cast("double"))
-        voted, votes = _with_votes(dataset, self.groves)
-        sizes = self.getOrDefault(self.groveSizes)
-        mean = sum(F.col(vote) * size for vote, size in zip(votes, sizes)) / self.n_trees
+        voters = ((grove, F.lit(grove.getNumTrees)) for grove in self.groves)
+        voted = _with_vote_total(dataset, voters)
+        mean = F.col("_total") / self.n_trees
         # A mean of labels can leave their range in its last digit.
         lowest, highest = map(F.lit, self.label_range)
         prediction = F.least(F.greatest(mean, lowest), highest)
         if "unseen" in dataset.columns:
             prediction = F.when(~F.col("unseen"), prediction)
-        return voted.withColumn("prediction", prediction).drop(*votes)
+        return voted.withColumn("prediction", prediction).drop("_total", "_weight")
 
     def write(self) -> _ForestWriter:
         return _ForestWriter(self)
@@ -143,15 +137,13 @@ class _ForestReader(DefaultParamsReader):
         return model
 
 
-def divide_into_groves(settings: ForestSettings, n_rows: int) -> list[ForestSettings]:
+def divide_into_groves(settings: ForestSettings) -> list[ForestSettings]:
     """The settings of the smaller forests that together have the requested trees."""
-    leaves_per_tree = min(2**settings.max_depth, n_rows / settings.min_rows_per_leaf)
-    worthwhile = math.ceil(settings.n_trees * leaves_per_tree / _LEAVES_PER_GROVE)
-    needed = math.ceil(_ENOUGH_TASKS / _n_tasks(n_rows, settings))
-    n_groves = min(worthwhile, needed, settings.n_trees, _MAX_GROVES)
+    worthwhile = math.ceil(settings.n_trees * 2**settings.max_depth / _LEAVES_PER_GROVE)
+    n_groves = settings.n_groves or min(worthwhile, settings.n_trees, _MAX_GROVES)
     base, extra = divmod(settings.n_trees, n_groves)
     return [
-        replace(settings, n_trees=base + (index < extra), seed=seed)
+        replace(settings, n_trees=base + (index < extra), seed=seed, n_groves=1)
         for index, seed in enumerate(_independent_seeds(settings.seed, n_groves))
     ]
 
@@ -170,32 +162,31 @@ def predict_out_of_bag(
         return ForestModel().transform(encoded.withColumn("n_trees_out", F.lit(0)))
     seeds = _independent_seeds(settings.seed, settings.n_trees)
 
-    with _training_rows(encoded, key, label, _n_tasks(n_rows, settings)) as rows:
+    with _training_rows(encoded, key, label, n_rows, settings) as rows:
         has_sample = rows.agg(*(F.bool_or(~never_drawn(seed, *key)) for seed in seeds)).first()
         seeds = [seed for seed, sampled in zip(seeds, has_sample) if sampled]
 
-        def grow(seed: int) -> RandomForestRegressionModel:
-            sample = rows.where(~never_drawn(seed, *key))
-            regressor = _regressor(replace(settings, n_trees=1, seed=seed), label)
+        def grow(seed: int) -> tuple[RandomForestRegressionModel, Column]:
+            is_out = never_drawn(seed, *key)
+            sample = rows.where(~is_out).withColumn("_times", times_drawn(seed, *key))
+            regressor = _regressor(replace(settings, n_trees=1, seed=seed, n_groves=1), label)
             regressor.setParams(bootstrap=False, weightCol="_times", cacheNodeIds=False)
-            return regressor.fit(sample.withColumn("_times", times_drawn(seed, *key)))
+            return regressor.fit(sample), is_out.cast("int")
 
         # Finished trees are sent to the executors while later ones still grow.
-        voted, votes = _with_votes(encoded, concurrently(encoded.sparkSession, grow, seeds))
+        voted = _with_vote_total(encoded, concurrently(encoded.sparkSession, grow, seeds))
 
-    if_out = (F.when(never_drawn(seed, *key), F.col(vote)) for seed, vote in zip(seeds, votes))
-    total = F.aggregate("_votes", F.lit(0.0), lambda so_far, vote: so_far + vote)
-    return voted.withColumn("_votes", F.array_compact(F.array(*if_out))).select(
+    return voted.select(
         *encoded.columns,
-        F.size("_votes").alias("n_trees_out"),
-        F.try_divide(total, F.size("_votes")).alias("prediction"),
+        F.col("_weight").alias("n_trees_out"),
+        F.try_divide("_total", "_weight").alias("prediction"),
     )
 
 
-def _n_tasks(n_rows: int, settings: ForestSettings) -> int:
-    """Shallow trees have few histograms, so their rows are worth dividing sooner."""
-    worthwhile = n_rows // (_TASK_ROWS_PER_LEAF * 2**settings.max_depth)
-    return max(math.ceil(n_rows / _ROWS_PER_TASK), min(worthwhile, _MAX_GROVES))
+def most_nodes(settings: ForestSettings, n_rows: int) -> int:
+    """An upper bound of the forest's size, from its depth and from the rows that a leaf needs."""
+    n_leaves = min(2**settings.max_depth, max(n_rows // settings.min_rows_per_leaf, 1))
+    return settings.n_trees * (2 * n_leaves - 1)
 
 
 def _independent_seeds(seed: int, count: int) -> list[int]:
@@ -205,13 +196,19 @@ def _independent_seeds(seed: int, count: int) -> list[int]:
 
 @contextmanager
 def _training_rows(
-    dataset: DataFrame, key: Sequence[str], label: str, n_tasks: int
+    dataset: DataFrame, key: Sequence[str], label: str, n_rows: int, settings: ForestSettings
 ) -> Iterator[DataFrame]:
     """The rows, cached in an order that depends on their content alone.
 
     Spark ML draws its samples by position. Without a fixed order, a partition recomputed after
     the loss of an executor would give half-grown trees a different sample.
     """
+    if most_nodes(settings, n_rows) > settings.max_nodes:
+        raise ValueError(
+            f"this forest could reach {most_nodes(settings, n_rows)} nodes; "
+            "choose fewer or shallower trees, or raise max_nodes if the executors have the memory"
+        )
+    n_tasks = math.ceil(n_rows / settings.rows_per_task)
     needed = dataset.select(*key, "features", label)
     content = draw("order", *key, vector_to_array(F.col("features")), label)
     rows = needed.repartition(n_tasks, content).sortWithinPartitions(content).persist()
@@ -231,17 +228,22 @@ def _regressor(settings: ForestSettings, label: str) -> RandomForestRegressor:
         minInstancesPerNode=settings.min_rows_per_leaf,
         featureSubsetStrategy=str(settings.max_features),
         maxBins=settings.max_bins,
+        maxMemoryInMB=settings.max_memory_mb,
         seed=settings.seed,
         cacheNodeIds=True,
     )
 
 
-def _with_votes(
-    rows: DataFrame, models: Iterable[RandomForestRegressionModel]
-) -> tuple[DataFrame, list[str]]:
-    """The rows with one prediction column per model, and those columns' names."""
-    votes: list[str] = []
-    for model in models:
-        votes.append(f"_vote_{len(votes)}")
-        rows = model.transform(rows, {model.predictionCol: votes[-1]})
-    return rows, votes
+def _with_vote_total(
+    rows: DataFrame, voters: Iterable[tuple[RandomForestRegressionModel, Column]]
+) -> DataFrame:
+    """Add up the models' weights in `_weight`, and their weighted predictions in `_total`.
+
+    A model is not evaluated for the rows on which it has no weight.
+    """
+    rows = rows.withColumns({"_total": F.lit(0.0), "_weight": F.lit(0)})
+    for model, weight in voters:
+        share = F.when(weight > 0, weight * F.col("_vote")).otherwise(0.0)
+        sums = {"_total": F.col("_total") + share, "_weight": F.col("_weight") + weight}
+        rows = model.transform(rows, {model.predictionCol: "_vote"}).withColumns(sums).drop("_vote")
+    return rows

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.ml.features import Preprocessor, PreprocessorModel
 from nightrate.ml.forest import Forest, ForestModel
-from nightrate.session import records_frame
+from nightrate.session import records_frame, side_by_side
 from nightrate.settings import ForestSettings
 
 _IMPORTANCES = "source_column string, column_no int, importance double"
@@ -44,8 +44,11 @@ class PriceModel:
 
     def save(self, path: str) -> None:
         """Write both stages. A folder that already holds a model is an error."""
-        self.preprocessor.save(f"{path}/features")
-        self.forest.save(f"{path}/forest")
+        side_by_side(
+            SparkSession.active(),
+            lambda: self.preprocessor.save(f"{path}/features"),
+            lambda: self.forest.save(f"{path}/forest"),
+        )
 
     def as_pipeline(self) -> PipelineModel:
         """The model for code that expects Spark ML; `transform` adds features and `prediction`."""
@@ -58,13 +61,14 @@ class PriceModel:
         Review age counts to the latest review of the row's batch: all rows by default, or those
         that agree in `batch_by`. With `None` it counts to the latest review seen in training.
         """
-        # Encoders may replace a column, so its value is set aside under another name.
-        aside = {name: f"_given_{name}" for name in rows.columns}
-        copied = rows.withColumns({copy: F.col(name) for name, copy in aside.items()})
-        scored = self.forest.transform(self.preprocessor.in_batches(batch_by).transform(copied))
-        given = (F.col(copy).alias(name) for name, copy in aside.items())
+        encoded, given = self._encode(rows, batch_by)
         status = F.when(F.col("unseen"), "unseen_category").otherwise("scored")
-        return scored.select(*given, status.alias("status"), "prediction")
+        return self.forest.transform(encoded).select(*given, status.alias("status"), "prediction")
+
+    def scorable(self, rows: DataFrame) -> DataFrame:
+        """The raw rows, unchanged, that have no category which training lacked."""
+        encoded, given = self._encode(rows, batch_by=None)
+        return encoded.where(~F.col("unseen")).select(*given)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each `source_column`'s share of the forest's error reduction, over all of its slots."""
@@ -77,3 +81,13 @@ class PriceModel:
             for number, (source, share) in enumerate(shares.items(), 1)
         )
         return records_frame(spark, records, _IMPORTANCES)
+
+    def _encode(
+        self, rows: DataFrame, batch_by: Sequence[str] | None
+    ) -> tuple[DataFrame, list[Column]]:
+        """The rows with their features, and the columns that restore what was given."""
+        # Encoders may replace a column, so its value is set aside under another name.
+        aside = {name: f"_given_{name}" for name in rows.columns}
+        copied = rows.withColumns({copy: F.col(name) for name, copy in aside.items()})
+        given = [F.col(copy).alias(name) for name, copy in aside.items()]
+        return self.preprocessor.in_batches(batch_by).transform(copied), given

@@ -79,7 +79,7 @@ class ModelRegistry:
         if outcome == "registered":
             return planned["model_version"]
         if outcome == "same_run":
-            same = self.versions().where(F.col("run_id") == planned["run_id"])
+            same = self._versions_of(model_name).where(F.col("run_id") == planned["run_id"])
             return same.agg(F.max("model_version")).first()[0]
         raise LookupError(f"cannot register {model_name}: {outcome}")
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.addresses import MODEL_FOLDER_PREFIX, RUN_SCHEME
 from nightrate.ml.price_model import PriceModel
-from nightrate.schema import METRIC_LOG, TRAINING_RUNS
-from nightrate.session import records_frame
+from nightrate.schema import METRIC_LOG, RUN_RECORDS
+from nightrate.session import records_frame, side_by_side
 from nightrate.settings import ForestSettings
 from nightrate.sources.files import write_files
 from nightrate.storage.files import Folder
@@ -26,6 +27,18 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
+@dataclass(frozen=True)
+class Provenance:
+    """How a run was asked for and what it read, as far as it went through the stages."""
+
+    steps: str | None = None
+    # The tag as it was requested, and the exact version that it led to.
+    input_tag: str | None = None
+    input_version: str | None = None
+    stratify_by: str | None = None
+    handoff_json: str | None = None
+
+
 @dataclass(frozen=True)
 class Run:
     """One attempt at training a model."""
@@ -34,6 +47,7 @@ class Run:
     forest: ForestSettings
     run_id: str = field(default_factory=new_run_id)
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    provenance: Provenance = Provenance()
 
     @property
     def model_folder(self) -> str:
@@ -52,7 +66,7 @@ class RunStore:
 
     def runs(self) -> DataFrame:
         """One row per finished run."""
-        return self._runs.read(TRAINING_RUNS)
+        return self._runs.read(RUN_RECORDS)
 
     def metrics(self) -> DataFrame:
         """Every metric that was ever logged."""
@@ -65,10 +79,14 @@ class RunStore:
     def save_model(self, run: Run, model: PriceModel, example: DataFrame | None = None) -> None:
         """Save a run's model with its settings, its importances and an example of its input."""
         folder = self._model_path(run)
-        model.save(folder)
-        write_files(model.importances(self.spark).coalesce(1), f"{folder}/importances", "json")
+        reports = {"importances": model.importances(self.spark).coalesce(1)}
         if example is not None:
-            write_files(example, f"{folder}/input_example", "json")
+            reports["input_example"] = example
+        side_by_side(
+            self.spark,
+            partial(model.save, folder),
+            *(partial(write_files, df, f"{folder}/{name}", "json") for name, df in reports.items()),
+        )
         note = {"run_id": run.run_id, "rf_config": run.forest.as_rf_config()}
         Folder(self.spark, folder).create_json("run.json", note)
 
@@ -84,8 +102,9 @@ class RunStore:
             "run_status": "FINISHED",
             "rf_config": json.dumps(run.forest.as_rf_config()),
             "artifact_paths": [run.model_folder] if has_model else [],
+            **asdict(run.provenance),
         }
-        self._runs.append(records_frame(self.spark, [record], TRAINING_RUNS), run_id=run.run_id)
+        self._runs.append(records_frame(self.spark, [record], RUN_RECORDS), run_id=run.run_id)
 
     def load_model(self, source_uri: str) -> PriceModel:
         """The model at an address of the form `runs:/RUN/FOLDER`."""

@@ -6,14 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.operators.ordering import with_position
-from nightrate.storage.scratch import materialize
+from nightrate.storage.scratch import Stored, store
+
+
+def learn_dictionary(df: DataFrame, column: str) -> Stored:
+    """Each distinct `value` of a column with its `code`, from 0 in code point order; null is last.
+
+    The figures are `n_named` (values other than null), their `value_bytes`, and the `commonest`
+    of them (ties: smallest).
+    """
+    value = F.col("value")
+    counts = df.groupBy(F.col(column).alias("value")).count()
+    numbered = with_position(counts, [], [value.asc_nulls_last()], "code")
+    return store(
+        numbered.withColumn("code", F.col("code").cast("int")),
+        n_named=F.count(value),
+        value_bytes=F.coalesce(F.sum(F.octet_length(value.cast("string"))), F.lit(0)),
+        commonest=F.min(F.when(value.isNotNull(), F.struct(-F.col("count"), value)))["value"],
+    )
 
 
 def learn_codes(df: DataFrame, column: str, code: str) -> DataFrame:
     """The distinct non-null values of a column, numbered from 0 in code point order."""
-    values = df.select(column).dropna().distinct()
-    numbered = with_position(values, [], [column], code)
-    return materialize(numbered.withColumn(code, F.col(code).cast("int")))
+    return learn_dictionary(df, column).rows.select("value", "code").dropna().toDF(column, code)
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, strict: bool = False) -> DataFrame:

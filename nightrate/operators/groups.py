@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from nightrate.storage.scratch import materialize
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# What a row takes in a broadcast table besides its values.
+ROW_OVERHEAD_BYTES = 64
+
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest in `order`, whole; null sorts lowest.
@@ -28,6 +32,12 @@ def most_frequent(df: DataFrame, by: Sequence[str], column: str, name: str) -> D
     return counts.groupBy(*by).agg(winner["value"].alias(name))
 
 
+def broadcast_if_small(table: DataFrame, n_rows: int, value_bytes: int) -> DataFrame:
+    """Broadcast a table if its counted, uncompressed size allows it; else leave it to shuffle."""
+    is_small = n_rows * ROW_OVERHEAD_BYTES + value_bytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(table) if is_small else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows whose keys may be badly skewed to a derived table with one row per key.
 

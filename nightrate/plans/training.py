@@ -71,13 +71,15 @@ def train_and_validate(
     lowest, highest = model.forest.label_range
     logger.info("run %s learned from prices between %s and %s", run.run_id, lowest, highest)
 
-    def score() -> DataFrame:
+    def score() -> tuple[DataFrame, Row]:
         scored = model.score(spread(rows.where(F.col("side").isin(*score_sides))), ["side"])
-        return materialize(scored.select("id", "price", "side", "prediction"))
+        scored = materialize(scored.select("id", "price", "side", "prediction"))
+        return scored, measure_error(rows_of(scored, "val")).first()
 
     example = preview(train.drop("price"), ["id"])
-    scored, _ = side_by_side(store.spark, score, lambda: store.save_model(run, model, example))
-    error = measure_error(rows_of(scored, "val")).first()
+    (scored, error), _ = side_by_side(
+        store.spark, score, lambda: store.save_model(run, model, example)
+    )
     metrics = {"r2": error["r2"], "mae": error["mae"], "min_price": lowest, "max_price": highest}
     store.finish(run, metrics)
     return Trained(model, scored, error)

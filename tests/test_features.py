@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from nightrate.jobs.features.queries import (
     feature_matrix,
+    feature_matrix_apply,
     group_mode_one_hot,
     name_tfidf,
     room_type_ordinal,
 )
-from nightrate.ml.encoders import MAX_CATEGORIES, Encoder, OneHot
+from nightrate.ml.encoders import Encoder, OneHot
 from nightrate.ml.features import LARGEST_SLOT, NULL_SLOT, Preprocessor
 from nightrate.ml.forest import Forest
 from nightrate.settings import ForestSettings
 from tests.support.compare import assert_same_rows, dicts, tuples
-from tests.support.tables import listing, listings_frame, write_tables
+from tests.support.tables import delivery, listing, listings_frame, write_tables
 
 
 @dataclass(frozen=True)
@@ -46,10 +47,23 @@ def test_an_unseen_category_can_be_made_an_error(spark, market_data, job, compla
         job(spark, market_data, strict=True).collect()
 
 
-def test_a_column_with_too_many_values_is_no_category(spark):
-    names = spark.range(MAX_CATEGORIES + 1).select(F.col("id").cast("string"))
-    with pytest.raises(ValueError, match="too many"):
-        OneHot("id", "slots").fit(names)
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**8])
+def test_any_number_of_categories_survives_saving_and_loading(
+    spark, tmp_path, many_tasks, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr("nightrate.operators.groups.MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    listings = [listing(n, room_type=f"room {n:05d}") for n in range(20_000)]
+    deliveries = [delivery(n, room_type=f"room {n:05d}") for n in (0, 19_999, 20_000)]
+    data_dir = write_tables(tmp_path, listings=listings, listing_drops=deliveries)
+    assert feature_matrix(spark, data_dir).where("id = room_code").count() == 20_000
+    applied = feature_matrix_apply(spark, data_dir).select("id", "room_code", "unseen")
+    assert tuples(applied) == [(0, 0, False), (19_999, 19_999, False), (20_000, None, True)]
+
+
+def test_a_one_hot_code_has_as_many_slots_as_it_needs(spark):
+    names = spark.range(12_000).select(F.format_string("%05d", "id").alias("name"))
+    [slots] = OneHot("name", "slots").fit(names).apply(names.where("name = '11000'")).first()[1:]
+    assert (len(slots), sum(slots), slots[11_000]) == (12_000, 1, 1)
 
 
 def test_the_vocabulary_size_and_the_stop_words_can_be_chosen(spark, tmp_path):

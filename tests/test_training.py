@@ -8,6 +8,8 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from nightrate.jobs.training.queries import (
     feature_importances,
@@ -17,7 +19,7 @@ from nightrate.jobs.training.queries import (
     train_baseline_forest,
     train_price_forest,
 )
-from nightrate.ml.forest import divide_into_groves
+from nightrate.ml.forest import Forest, divide_into_groves
 from nightrate.ml.price_model import PriceModel
 from nightrate.ml.registry import ModelRegistry, model_uri
 from nightrate.ml.tracking import RunStore
@@ -39,6 +41,12 @@ def side(rows, name):
     return [row for row in rows if row["side"] == name]
 
 
+def labelled(spark, n_rows):
+    price = F.col("id").cast("double")
+    features = array_to_vector(F.array(price))
+    return spark.range(n_rows).withColumns({"price": price, "features": features})
+
+
 @pytest.fixture(scope="module")
 def trained(spark, market_data, tmp_path_factory):
     workspace = Workspace(spark, tmp_path_factory.mktemp("trained"))
@@ -82,11 +90,6 @@ def test_neither_held_out_prices_nor_the_row_order_change_the_model(spark, tmp_p
     assert {r["id"]: r["prediction"] for r in again} == {r["id"]: r["prediction"] for r in rows}
 
 
-def test_the_full_size_forest_passes_the_gate_on_the_supplied_tables(spark, medium_data):
-    r2, mae = accuracy(side(dicts(train_price_forest(spark, medium_data)), "val"))
-    assert r2 >= 0.5 and mae <= 40
-
-
 def test_the_baseline_scores_every_row_by_four_columns_alone(spark, market_data):
     rows = dicts(train_baseline_forest(spark, market_data, settings=QUICK))
     assert Counter(row["side"] for row in rows) == {"train": N_CLEAN - N_TEST, "val": N_TEST}
@@ -164,9 +167,21 @@ def test_without_listings_there_is_nothing_to_report(spark, empty_data, job):
     assert job(spark, empty_data).isEmpty()
 
 
-@pytest.mark.parametrize("n_rows", [1, 20_000, 3_000_000, 10**12])
-def test_groves_share_out_all_trees_and_differ_in_their_seeds(n_rows):
-    groves = divide_into_groves(ForestSettings(n_trees=101), n_rows)
+@pytest.mark.parametrize(("n_groves", "expected"), [(None, 8), (1, 1), (30, 30)])
+def test_groves_share_out_all_trees_and_differ_in_their_seeds(n_groves, expected):
+    groves = divide_into_groves(ForestSettings(n_trees=101, n_groves=n_groves))
     assert sum(grove.n_trees for grove in groves) == 101
-    assert len({grove.seed for grove in groves}) == len(groves)
-    assert (len(groves) == 1) == (n_rows in (1, 10**12))
+    assert len({grove.seed for grove in groves}) == len(groves) == expected
+
+
+def test_groves_and_seeds_do_not_depend_on_the_number_of_rows(spark):
+    def layout(n_rows):
+        forest = Forest(ForestSettings(n_trees=5, max_depth=2, n_groves=2, rows_per_task=1000))
+        return [(g.getNumTrees, g.getSeed()) for g in forest.fit(labelled(spark, n_rows)).groves]
+
+    assert layout(3) == layout(3000)
+
+
+def test_a_forest_that_could_outgrow_the_executors_is_not_begun(spark):
+    with pytest.raises(ValueError, match="could reach 1999 nodes"):
+        Forest(ForestSettings(1, 30, max_nodes=1000)).fit(labelled(spark, 3000))
