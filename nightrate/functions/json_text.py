@@ -24,6 +24,21 @@ def json_fields(text: Column, schema: str) -> Column:
     return F.when(is_json(text), F.from_json(text, schema, _STRICT))
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that holds a JSON string; null for numbers, objects and the like."""
+def json_string(text: Column, name: str) -> Column:
+    """A top-level field of valid JSON if it is a string; null for numbers, objects and the like.
+
+    Only that field is parsed, so nothing that the others hold can affect it.
+    """
+    value = F.from_json(text, f"`{name}` variant", _STRICT)[name]
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def json_elements(text: Column, name: str) -> Column:
+    """The JSON text of each element of a top-level list in valid JSON; null without such a list.
+
+    Strings come out empty, so that `"1.5"` cannot pass for a number.
+    """
+    is_list = F.from_json(text, f"`{name}` array<string>", _STRICT)[name].isNotNull()
+    written = F.from_json(text, f"`{name}` string", _STRICT)[name]
+    blanked = F.regexp_replace(written, r'"(?:[^"\\]++|\\.)*+"', '""')
+    return F.when(is_list, F.from_json(blanked, "array<string>", _STRICT))

@@ -11,7 +11,7 @@ from nightrate.functions.addresses import (
     model_address_parts,
     run_address,
 )
-from nightrate.functions.json_text import json_fields, json_string
+from nightrate.functions.json_text import is_json, json_string
 from nightrate.operators.gate import passes_gate
 from nightrate.operators.groups import latest_per_key, lookup
 from nightrate.operators.runs import current_metrics, finished
@@ -110,16 +110,13 @@ def plan_transitions(
 
 def with_gate_address(runs: DataFrame) -> DataFrame:
     """Add the `model_uri` that a run's hand-off note pins, else its model's Staging address."""
-    pins = (F.nullif(json_string(F.col("note")[name]), F.lit("")) for name in _PIN_FIELDS)
+    pins = (F.nullif(json_string(F.col("handoff_json"), name), F.lit("")) for name in _PIN_FIELDS)
     staging = model_address(F.col("model_name"), F.lit(STAGING))
-    return (
-        runs.withColumn("note", json_fields(F.col("handoff_json"), "map<string, variant>"))
-        .withColumn("pinned", F.coalesce(*pins))
-        .select(
-            *runs.columns,
-            F.coalesce("pinned", staging).alias("model_uri"),
-            F.isnull("pinned").alias("used_fallback"),
-        )
+    pinned = F.when(is_json(F.col("handoff_json")), F.coalesce(*pins))
+    return runs.withColumn("pinned", pinned).select(
+        *runs.columns,
+        F.coalesce("pinned", staging).alias("model_uri"),
+        F.isnull("pinned").alias("used_fallback"),
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.functions.dates import utc_week
+from nightrate.operators.groups import latest_per_key
+from nightrate.operators.ordering import with_position
 from nightrate.schema import DELIVERIES, DELIVERY_ORDER, LISTING_COLUMNS
 from nightrate.sources.uploads import is_csv_file, parse_uploads
 from nightrate.storage.tables import KeyedTable
@@ -14,7 +16,7 @@ from nightrate.storage.workspace import Workspace
 _LEDGER = "load_week date, drop_date date, rows_received bigint, rows_stored bigint, write_no int"
 
 
-def file_uploads(files: DataFrame) -> DataFrame:
+def file_uploads(files: DataFrame, share_out: bool = False) -> DataFrame:
     """Parse uploads and file each row in a `section`: `listings`, `quarantine` or `receipts`.
 
     A receipt stands for an accepted file. Only quarantined records keep their text.
@@ -26,12 +28,13 @@ def file_uploads(files: DataFrame) -> DataFrame:
         .otherwise("listings")
     )
     kept_text = F.when(has_problem, F.col("record_text"))
-    return parse_uploads(files).withColumns({"section": section, "record_text": kept_text})
+    parsed = parse_uploads(files, share_out=share_out)
+    return parsed.withColumns({"section": section, "record_text": kept_text})
 
 
-def landed_listings(landed: DataFrame) -> DataFrame:
+def landed_listings(landed: DataFrame, *more: str) -> DataFrame:
     """The `listings` section of rows from `file_uploads`."""
-    return landed.where(F.col("section") == "listings").select("file_id", *LISTING_COLUMNS)
+    return landed.where(F.col("section") == "listings").select("file_id", *LISTING_COLUMNS, *more)
 
 
 class UploadLanding:
@@ -44,7 +47,7 @@ class UploadLanding:
     def __init__(self, workspace: Workspace) -> None:
         self._table = workspace.log("uploads", partition_by=["section"])
 
-    def ingest(self, files: DataFrame, require_csv: bool = True) -> None:
+    def ingest(self, files: DataFrame, require_csv: bool = True, share_out: bool = False) -> None:
         """Land the files whose `file_id` hasn't been landed before."""
         if require_csv and files.where(is_csv_file()).isEmpty():
             raise FileNotFoundError("there is no CSV file among the uploads")
@@ -53,12 +56,19 @@ class UploadLanding:
             files = files.join(self._table.read().where(seen), "file_id", "left_anti")
             if files.isEmpty():
                 return
-        self._table.append(file_uploads(files))
+        self._table.append(file_uploads(files, share_out))
 
     def listings(self) -> DataFrame:
         """The good records, typed, with the file that each came from."""
         return landed_listings(self._table.read())
 
+    def numbered_listings(self) -> DataFrame:
+        """`listings`, each with its `row_no` from 0 among the good records of its file."""
+        records = landed_listings(self._table.read(), "record_no")
+        slice_no = F.shiftright("record_no", 16)
+        numbered = with_position(records, ["file_id"], ["record_no"], "row_no", slice_no)
+        return numbered.drop("record_no").withColumn("row_no", F.col("row_no").cast("int"))
+
     def quarantine(self) -> DataFrame:
         """Refused files (`record_no` 0) and bad records, with the `problem` and the record text."""
         rows = self._table.read().where(F.col("section") == "quarantine")
@@ -129,6 +139,11 @@ class DeliveryHistory:
             self._ledger.append(entries.withColumn("write_no", F.lit(part.number)))
 
 
+def weekly_states(deliveries: DataFrame) -> DataFrame:
+    """Each listing's row in each delivery week: the last one received, however late."""
+    return latest_per_key(deliveries, ["drop_date", "id"], ["received_at"]).drop("received_at")
+
+
 def current_listings(workspace: Workspace) -> KeyedTable:
     """One row per listing: that of its latest delivery week, and within it the last received.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.csv_text import csv_fields, csv_header, csv_records
-from nightrate.functions.json_text import is_json
+from nightrate.functions.json_text import is_json, json_elements
 from nightrate.functions.numbers import parse_number
 
 
@@ -32,12 +32,11 @@ def parse_prediction_files(files: DataFrame) -> DataFrame:
     )
 
     named = F.array_position(header, "predictions").cast("int")
-    listed = F.from_json(text, "predictions array<variant>")["predictions"]
     located = shaped.withColumn(
         "column", F.when(named > 0, named - 1).when(F.size(header) == 1, 0)
     ).withColumn(
         "items",
-        F.when(as_json, F.transform(listed, lambda value: F.to_json(value))).when(
+        F.when(as_json, json_elements(text, "predictions")).when(
             column.isNotNull(), F.slice("records", 2, F.size("records"))
         ),
     )
@@ -49,9 +48,8 @@ def parse_prediction_files(files: DataFrame) -> DataFrame:
     values = located.withColumn("problem", problem).select(
         "batch_id", "as_json", "column", "problem", numbered
     )
-    written = F.when(as_json, F.regexp_replace(item, r"\A\[(.*)\]\z", "$1")).otherwise(
-        F.trim(F.get(csv_fields(item), column))
-    )
+    unwrapped = F.regexp_replace(item, r"\A\[\s*+([^\s\]]*+)\s*+\]\z", "$1")
+    written = F.when(as_json, unwrapped).otherwise(F.trim(F.get(csv_fields(item), column)))
     return values.withColumn("written", written).select(
         "batch_id",
         "row_no",
@@ -59,3 +57,15 @@ def parse_prediction_files(files: DataFrame) -> DataFrame:
         parse_number(F.col("written")).alias("prediction"),
         "problem",
     )
+
+
+def as_prediction_files(predictions: DataFrame) -> DataFrame:
+    """The inverse of `parse_prediction_files`: each `batch_id`'s values by `row_no`, as JSON.
+
+    A file is one cell, and far smaller than the one cell of records that it answers.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "prediction")))["prediction"]
+    return predictions.groupBy("batch_id").agg(
+        F.current_timestamp().alias("written_at"),
+        F.to_json(F.struct(in_order.alias("predictions"))).alias("file_text"),
+    )

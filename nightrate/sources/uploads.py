@@ -1,7 +1,7 @@
 """Uploaded CSV exports, held one per row as `file_id`, `file_name` and `file_text`.
 
 Files are independent rows, so parsing works the same on a stream, and a broken file cannot affect
-its neighbours. Only the records of large files are shuffled, so that many tasks share their work.
+its neighbours. The texts are scanned once, and nothing is shuffled unless the caller asks for it.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType, StructType
 
 from nightrate.functions.csv_text import csv_header, csv_records, csv_values
-from nightrate.functions.numbers import is_decimal, is_true, parse_number
+from nightrate.functions.numbers import is_decimal, parse_number
 from nightrate.schema import LISTINGS
 
-# A file beyond this size is dealt out to the tasks in runs of 2^12 records: short enough to
-# spread evenly, and long enough not to scatter its output over a file per task.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
+# Records are shared out in runs of 2^12: short enough to spread evenly, and long enough not to
+# scatter an upload's output over a file per task.
 _RUN_BITS = 12
 
 
@@ -67,10 +66,11 @@ def check_headers(files: DataFrame, expected: Sequence[str], needed: Sequence[st
     )
 
 
-def complete_records(files: DataFrame) -> DataFrame:
+def complete_records(files: DataFrame, first_record: int = 1) -> DataFrame:
     """For rows of `with_header`: each record that is as wide as its header.
 
-    It comes with its `record_no` and its `fields`, in which missing values are null.
+    It comes with its `record_no` and its `fields`, in which missing values are null. With
+    `first_record` 0, every file, even an empty one, also has a row that stands for its header.
     """
     carried = [name for name in files.columns if name != "file_text"]
     measured = files.withColumn("width", F.size("header"))
@@ -78,17 +78,19 @@ def complete_records(files: DataFrame) -> DataFrame:
     # A generator's output is computed once; a projection would be repeated inside the filter.
     fields = F.explode(F.array(csv_values(F.col("record_text"))))
     return (
-        records.where(F.col("record_no") > 0)
+        records.where(F.col("record_no") >= first_record)
         .withColumn("fields", fields)
-        .where(F.size("fields") == F.col("width"))
+        .where((F.col("record_no") == 0) | (F.size("fields") == F.col("width")))
         .select(*carried, "record_no", "fields")
     )
 
 
-def fields_by_name(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def fields_by_name(
+    files: DataFrame, names: Sequence[str], keep: Sequence[str], first_record: int = 1
+) -> DataFrame:
     """`complete_records` as text columns, whatever a file's column order; absent ones are null."""
     places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
-    records = complete_records(files.withColumn("places", places))
+    records = complete_records(files.withColumn("places", places), first_record)
     fields = (F.get("fields", F.col("places")[n]).alias(name) for n, name in enumerate(names))
     return records.select(*keep, "record_no", *fields)
 
@@ -118,7 +120,10 @@ def infer_types(files: DataFrame) -> DataFrame:
 
 
 def parse_uploads(
-    files: DataFrame, schema: StructType = LISTINGS, keep: Sequence[str] = ("file_id",)
+    files: DataFrame,
+    schema: StructType = LISTINGS,
+    keep: Sequence[str] = ("file_id",),
+    share_out: bool = False,
 ) -> DataFrame:
     """Read the files against a declared schema, accounting for every file and every record.
 
@@ -126,12 +131,17 @@ def parse_uploads(
     An accepted file also gives one row per record, whose `problem` is `bad_length`, `bad_number`
     or null. Rows carry their file's `keep` columns, their `record_text` and the schema's columns;
     those only mean something for a record without a problem.
+
+    With `share_out`, records are shuffled before their fields are parsed. That pays where a few
+    uploads are so large that their tasks would finish long after all others.
     """
     text, record_no = F.col("file_text"), F.col("record_no")
     bad_header = csv_header(text) != F.lit(schema.names)
     refusal = F.when(~is_csv_file(), "not_csv").when(bad_header, "bad_header")
     records = F.when(F.col("refusal").isNull(), csv_records(text)).otherwise(F.array(F.lit(None)))
     cut = _one_row_per_record(files.withColumn("refusal", refusal), records)
+    if share_out:
+        cut = cut.repartition("file_id", F.shiftright("record_no", _RUN_BITS))
     cut = cut.withColumn("fields", csv_values(F.col("record_text")))
 
     values, unreadable = {}, []
@@ -150,20 +160,7 @@ def parse_uploads(
     )
 
 
-def good_records(files: DataFrame, keep: Sequence[str], schema: StructType = LISTINGS) -> DataFrame:
-    """The records in which `parse_uploads` finds no problem."""
-    is_good = (F.col("record_no") > 0) & F.isnull("problem")
-    # A filter would be pushed below the parsing, and would repeat it for every field it tests.
-    if_good = F.when(is_good, F.array(F.struct(*keep, *schema.names)))
-    return parse_uploads(files, schema, keep).select(F.inline(if_good))
-
-
 def _one_row_per_record(files: DataFrame, records: Column) -> DataFrame:
-    """Replace `file_text` by `record_no` and `record_text`, from each file's list of records."""
-    is_large = is_true(F.octet_length("file_text") > LARGE_FILE_BYTES)
-    small, large = (
-        files.where(size).select("*", F.posexplode(records).alias("record_no", "record_text"))
-        for size in (~is_large, is_large)
-    )
-    dealt = large.drop("file_text").repartition("file_id", F.shiftright("record_no", _RUN_BITS))
-    return small.drop("file_text").union(dealt)
+    """Replace `file_text` by `record_no` and `record_text`. Every file has a record 0."""
+    cut = files.select("*", F.posexplode_outer(records).alias("record_no", "record_text"))
+    return cut.drop("file_text").fillna(0, "record_no")
