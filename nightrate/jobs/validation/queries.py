@@ -11,12 +11,13 @@ from nightrate.operators.checks import (
     category_differences,
     check_report,
     measure_cleaning,
+    measure_uploads,
 )
 from nightrate.operators.drift import drift_by_period
 from nightrate.schema import CATEGORY_COLUMNS, DELIVERY_KEY
 from nightrate.settings import Settings
 from nightrate.sources.files import read_table, spread
-from nightrate.sources.uploads import good_records
+from nightrate.sources.uploads import parse_uploads
 
 
 def data_check_report(
@@ -50,14 +51,21 @@ def upload_check_report(
 ) -> DataFrame:
     """Clean and check every uploaded dataset version straight from its CSV files.
 
-    There is one row per version with a well-formed record, saying whether it may be trained on.
+    Every version with an upload gets a row that says whether it may be trained on. It may not if
+    it has no CSV file, or if any of them has other columns than the documented ones. `rows_raw`
+    counts all records of the files that could be read, malformed ones too.
     """
     files = spread(read_table(spark, data_dir, "upload_files"))
-    records = good_records(files, keep=["artifact_id"])
-    return measure_cleaning(records, settings.cleaning, settings.checks, ["artifact_id"]).select(
+    parsed = parse_uploads(files, keep=["artifact_id"])
+    return measure_uploads(parsed, settings.cleaning, settings.checks, ["artifact_id"]).select(
         "artifact_id",
+        "n_csv_files",
+        "n_other_files",
+        "n_bad_headers",
+        "n_bad_records",
         F.col("n_baseline_rows").alias("rows_raw"),
         F.col("n_rows").alias("rows_clean"),
+        "columns_ok",
         (F.col("group_names") == 0).alias("groups_ok"),
         F.col("group_drift").alias("kl"),
         "passed",

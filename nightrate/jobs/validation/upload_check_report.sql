@@ -40,20 +40,31 @@ WITH tokens AS (
             FOR x IN fields] AS v
         FROM records SEMI JOIN accepted USING (file_id) WHERE record_no > 0)
 ), counts AS (
-    SELECT artifact_id, v[5] AS name, count(*) AS n_raw,
-        count(*) FILTER (try_cast(v[10] AS DOUBLE) BETWEEN 10 AND 350
+    SELECT artifact_id, if(outcome = 'good', v[5], NULL) AS name, count(*) AS n_raw,
+        count(*) FILTER (outcome <> 'good') AS n_bad,
+        count(*) FILTER (outcome = 'good' AND try_cast(v[10] AS DOUBLE) BETWEEN 10 AND 350
             AND try_cast(v[8] AS DOUBLE) BETWEEN -74.25 AND -73.5
             AND try_cast(v[7] AS DOUBLE) BETWEEN 40.5 AND 41) AS n_clean
-    FROM judged JOIN upload_files USING (file_id) WHERE outcome = 'good' GROUP BY ALL
+    FROM judged JOIN upload_files USING (file_id) GROUP BY ALL
 ), shares AS (
     SELECT *, n_clean / sum(n_clean) OVER upload AS p, n_raw / sum(n_raw) OVER upload AS q
     FROM counts WINDOW upload AS (PARTITION BY artifact_id, name IS NULL)
 ), uploads AS (
     SELECT artifact_id, sum(n_raw)::BIGINT AS rows_raw, sum(n_clean)::BIGINT AS rows_clean,
+        sum(n_bad)::BIGINT AS n_bad_records,
         list(name ORDER BY name) FILTER (n_clean > 0) IS NOT DISTINCT FROM
             ['Bronx', 'Brooklyn', 'Manhattan', 'Queens', 'Staten Island'] AS groups_ok,
         sum(if(n_clean > 0 AND name IS NOT NULL, p * log2(p / q), NULL)) AS kl
     FROM shares GROUP BY artifact_id
+), files AS (
+    SELECT artifact_id, count(*) FILTER (ends_with(file_name, '.csv')) AS n_csv_files,
+        count(*) - n_csv_files AS n_other_files,
+        n_csv_files - count(accepted.file_id) AS n_bad_headers
+    FROM upload_files LEFT JOIN accepted ON accepted.file_id = upload_files.file_id
+    GROUP BY artifact_id
 )
-SELECT *, coalesce(groups_ok AND kl < 0.2 AND 2 * rows_clean >= rows_raw, false) AS passed
-FROM uploads
+SELECT files.*, coalesce(n_bad_records, 0) AS n_bad_records, coalesce(rows_raw, 0) AS rows_raw,
+    coalesce(rows_clean, 0) AS rows_clean, n_csv_files > 0 AND n_bad_headers = 0 AS columns_ok,
+    coalesce(groups_ok, false) AS groups_ok, kl,
+    coalesce(columns_ok AND groups_ok AND kl < 0.2 AND 2 * rows_clean >= rows_raw, false) AS passed
+FROM files LEFT JOIN uploads USING (artifact_id)

@@ -63,6 +63,34 @@ def measure_cleaning(
     )
 
 
+def measure_uploads(
+    parsed: DataFrame, rules: CleaningRules, limits: CheckLimits, by: Sequence[str]
+) -> DataFrame:
+    """`measure_cleaning` for the rows of `parse_uploads`, with one row for every group of files.
+
+    Adds `n_csv_files`, `n_other_files`, `n_bad_headers`, `n_bad_records` and `columns_ok`. A group
+    fails without a CSV file or with a bad header. A malformed record counts as a raw row that
+    cleaning removed, so too many of them fail the row count.
+    """
+    is_file, problem = F.col("record_no") == 0, F.col("problem")
+    is_good = ~is_file & problem.isNull()
+    measured = _measure(
+        parsed.withColumn(GROUP, F.when(is_good, F.col(GROUP))),
+        LISTING_COLUMNS,
+        is_good & is_clean(rules),
+        ~is_file,
+        rules,
+        limits,
+        by,
+        n_csv_files=is_file & ~problem.eqNullSafe("not_csv"),
+        n_other_files=problem == "not_csv",
+        n_bad_headers=problem == "bad_header",
+        n_bad_records=~is_file & ~is_good,
+    )
+    columns_ok = (F.col("n_csv_files") > 0) & (F.col("n_bad_headers") == 0)
+    return measured.withColumns({"columns_ok": columns_ok, "passed": columns_ok & F.col("passed")})
+
+
 def check_report(measured: DataFrame, limits: CheckLimits, by: Sequence[str] = ()) -> DataFrame:
     """Measured checks as one row each: `check_name`, `observed` and `passed`."""
     checks = [
