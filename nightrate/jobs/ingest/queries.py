@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.operators.cleaning import RULE_COLUMNS
-from nightrate.plans.landing import DeliveryHistory, UploadLanding, current_listings
+from nightrate.operators.history import change_periods
+from nightrate.plans.landing import DeliveryHistory, UploadLanding, current_listings, weekly_states
 from nightrate.schema import DELIVERIES, LISTING_COLUMNS
 from nightrate.sources.files import read_table, spread
 from nightrate.sources.uploads import check_headers, infer_types
 from nightrate.storage.workspace import Workspace
 
 
-def raw_csv_ingest(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def raw_csv_ingest(
+    spark: SparkSession, data_dir: str, *, share_out: bool = False, work_dir: str | None = None
+) -> DataFrame:
     """Land the uploaded exports as one typed listings table, and quarantine what can't be read.
 
-    Files that the work folder has already landed are skipped.
+    Files that the work folder has already landed are skipped. If a few are huge, `share_out` lets
+    all tasks help with their records.
     """
     landing = UploadLanding(Workspace(spark, work_dir))
-    landing.ingest(spread(read_table(spark, data_dir, "upload_files")))
+    landing.ingest(spread(read_table(spark, data_dir, "upload_files")), share_out=share_out)
     return landing.listings()
 
 
@@ -72,7 +76,20 @@ def listing_upsert(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     `drop_date` is that of the winning delivery, and null for a listing that was never delivered.
     """
     current = current_listings(Workspace(spark, work_dir))
-    if not current.exists():
-        current.merge(read_table(spark, data_dir, "listings").to(DELIVERIES))
+    current.start_from(read_table(spark, data_dir, "listings").to(DELIVERIES))
     current.merge(read_table(spark, data_dir, "listing_drops"))
     return current.read().select(*LISTING_COLUMNS, "drop_date")
+
+
+def listing_change_history(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Condense the deliveries into each listing's periods without change, to look up past states.
+
+    A period runs from `valid_from` up to, but not including, `valid_to`. The periods are published
+    as the dataset `listing_history`.
+    """
+    states = weekly_states(read_table(spark, data_dir, "listing_drops"))
+    periods = change_periods(states, "id", "drop_date", LISTING_COLUMNS[1:])
+    history = Workspace(spark, work_dir).dataset("listing_history")
+    return history.publish(periods.withColumnRenamed("n_states", "n_weeks")).read()

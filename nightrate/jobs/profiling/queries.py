@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightrate.functions.dates import parse_day
 from nightrate.jobs.inputs import clean_snapshot
 from nightrate.operators.cleaning import in_band
+from nightrate.operators.correlation import correlations
 from nightrate.operators.profiling import column_info, describe, histogram, preview
 from nightrate.operators.sketches import (
     approximate_distinct,
@@ -59,6 +60,11 @@ def weekly_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(deliveries, MEASURE_COLUMNS, ["drop_date"], {"p50": 0.5})
 
 
+def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the delivered measures move together, by value and by rank, to choose features."""
+    return correlations(read_table(spark, data_dir, "listing_drops"), MEASURE_COLUMNS)
+
+
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's sorted histogram of neighbourhood groups, neighbourhoods and room types."""
     return histogram(read_table(spark, data_dir, "listing_drops"), CATEGORY_COLUMNS, ["drop_date"])

@@ -9,7 +9,7 @@ from nightrate.functions.addresses import tag_alias, tag_name
 from nightrate.operators.groups import latest_per_key
 from nightrate.operators.ordering import greatest_as_of, with_position
 from nightrate.schema import VERSION_KEY
-from nightrate.storage.scratch import materialize
+from nightrate.storage.scratch import store
 
 
 def latest_versions(catalog: DataFrame) -> DataFrame:
@@ -56,26 +56,29 @@ def trace_lineage(catalog: DataFrame) -> DataFrame:
         F.col("artifact_id").alias("origin_id"),
         F.col("kind").alias("origin_kind"),
     )
-    state = materialize(
+    searching = F.isnull("origin")
+    latest = store(
         catalog.join(parents, "parent_id", "left").select(
             "artifact_id",
             F.col("parent_id").alias("ancestor_id"),
             (~is_origin).cast("long").alias("n_links"),
             F.when(is_origin, origin).alias("origin"),
-        )
+        ),
+        n_arrived=F.count("origin"),
     )
 
-    searching = F.isnull("origin")
-    n_before, n_searching = None, state.where(searching).count()
-    while n_searching not in (0, n_before):
-        ahead = state.toDF("ancestor_id", "next_id", "more_links", "found")
-        advanced = state.where(searching).join(ahead, "ancestor_id").select(
+    # A pass writes only the versions that were still searching; the others stay where they are.
+    arrived = latest.rows.where(~searching)
+    while 0 < latest.figures["n_arrived"] < latest.n_rows:
+        behind = latest.rows.where(searching)
+        ahead = arrived.union(behind).toDF("ancestor_id", "next_id", "more_links", "found")
+        advanced = behind.join(ahead, "ancestor_id").select(
             "artifact_id", "next_id", F.col("n_links") + F.col("more_links"), "found"
         )
-        state = materialize(state.where(~searching).union(advanced))
-        n_before, n_searching = n_searching, state.where(searching).count()
+        latest = store(advanced.toDF(*behind.columns), n_arrived=F.count("origin"))
+        arrived = arrived.union(latest.rows.where(~searching))
 
-    return state.select(
+    return arrived.union(latest.rows.where(searching)).select(
         "artifact_id",
         F.coalesce("origin.status", F.lit("cycle")).alias("status"),
         "origin.origin_id",

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.numbers import finite, is_true
 from nightrate.operators.cleaning import in_band
-from nightrate.operators.groups import join_groups, most_frequent
+from nightrate.operators.groups import broadcast_if_small, join_groups, most_frequent
 from nightrate.operators.quantiles import exact_quantiles
 from nightrate.settings import CleaningRules
-from nightrate.storage.scratch import materialize
+from nightrate.storage.scratch import store
 
 # What listings must share to be comparable, from the closest likeness to none at all.
 LIKENESS = {
@@ -33,15 +33,27 @@ def with_typical_price(
     keys = {basis: F.array(F.lit(basis), *shared) for basis, shared in likeness.items()}
     filed = examples.select(F.explode(F.array(*keys.values())).alias("_like"), "price")
     complete = filed.where(F.size(F.array_compact("_like")) == F.size("_like"))
-    medians = materialize(
-        exact_quantiles(complete, ["_like"], F.col("price"), {"typical_price": 0.5})
+    is_level = {basis: F.get("_like", 0) == basis for basis in keys}
+    key_bytes = {
+        basis: F.when(in_level, F.octet_length(F.array_join("_like", "")))
+        for basis, in_level in is_level.items()
+    }
+    medians = store(
+        exact_quantiles(complete, ["_like"], F.col("price"), {"typical_price": 0.5}),
+        **{basis: F.array(F.count(size), F.sum(size)) for basis, size in key_bytes.items()},
     )
     found = F.struct(F.get("_like", 0).alias("basis"), "n_values", "typical_price")
 
     matched = listings
     for basis, key in keys.items():
-        level = medians.where(F.get("_like", 0) == basis).select("_like", found.alias(f"_{basis}"))
-        matched = matched.withColumn("_like", key).join(level, "_like", "left")
+        level = medians.rows.where(is_level[basis]).select("_like", found.alias(f"_{basis}"))
+        if likeness[basis]:
+            # Each level goes by its own size, so one with few values never makes the listings move.
+            n_rows, n_bytes = medians.figures[basis]
+            level = broadcast_if_small(level, n_rows, n_bytes or 0)
+            matched = matched.withColumn("_like", key).join(level, "_like", "left")
+        else:
+            matched = matched.withColumn(f"_{basis}", level.drop("_like").scalar())
     closest = F.coalesce(*(f"_{basis}" for basis in keys))
     return matched.select(
         *listings.columns,
