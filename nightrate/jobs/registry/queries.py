@@ -21,7 +21,8 @@ from nightrate.operators.registry import (
 from nightrate.operators.runs import best_runs, current_metrics, flatten_settings
 from nightrate.schema import VERSION_KEY
 from nightrate.settings import Settings
-from nightrate.sources.files import read_table, spread
+from nightrate.sources.files import read_table, spread, table_path
+from nightrate.storage.files import Folder
 from nightrate.storage.scratch import materialize
 from nightrate.storage.workspace import Workspace
 
@@ -45,10 +46,11 @@ def stage_passing_versions(
     work_dir: str | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Move each model's newest version to Staging if it has no stage yet and passes the gate.
+    """Move each model's newest live version to Staging if it has no stage and passes the gate.
 
-    The version takes over the `alias`, and its description records the metrics that it passed
-    with. Versions that are in Staging already stay there, for comparison.
+    An unstaged version behind a newer one in Staging or Production has been overtaken, and stays.
+    The version that moves takes over the `alias`, and its description records the metrics that it
+    passed with. Versions that are in Staging already stay there, for comparison.
     """
     registry = _stored_registry(spark, data_dir, work_dir)
     metric_log = read_table(spark, data_dir, "run_metrics")
@@ -137,5 +139,9 @@ def model_data_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_registry(spark: SparkSession, data_dir: str, work_dir: str | None) -> ModelRegistry:
     registry = ModelRegistry(Workspace(spark, work_dir))
-    registry.start_from(read_table(spark, data_dir, "model_versions"))
+    versions = read_table(spark, data_dir, "model_versions")
+    if Folder(spark, table_path(data_dir, "model_version_notes")).exists():
+        notes = read_table(spark, data_dir, "model_version_notes")
+        versions = versions.join(notes, list(VERSION_KEY), "left")
+    registry.start_from(versions)
     return registry

@@ -14,5 +14,8 @@ WITH latest AS (
     FROM newest_live JOIN metrics USING (run_id) WHERE stage = 'None' AND r2 >= 0.5 AND mae <= 40
 )
 SELECT model_name, model_version, stage AS old_stage, coalesce(new_stage, stage) AS new_stage,
-    staged.new_stage IS NOT NULL AS has_alias
-FROM model_versions LEFT JOIN staged USING (model_name, model_version)
+    if(model_name IN (SELECT model_name FROM staged), staged.new_stage IS NOT NULL,
+        coalesce(list_contains(aliases, 'champion'), false)) AS has_alias
+FROM model_versions
+LEFT JOIN staged USING (model_name, model_version)
+LEFT JOIN model_version_notes USING (model_name, model_version)

@@ -108,3 +108,27 @@ def test_a_passing_version_climbs_through_staging_to_production(spark, tmp_path,
         assert stages_after(job) == ["Archived", "Production"]
     champion = ModelRegistry(workspace).find("models:/flats@champion")
     assert champion["description"] == "Passed the release gate with R2 0.50 and MAE 40.0"
+
+
+def test_an_overtaken_version_is_not_staged_and_given_aliases_are_handed_over(spark, tmp_path):
+    versions = [
+        version(1, "None", "flats"),
+        version(2, "Production", "flats"),
+        version(1, "Production", "huts"),
+        version(2, "None", "huts"),
+        version(3, "Archived", "huts"),
+    ]
+    metrics = [
+        {"run_id": row["run_id"], "metric_name": name, "metric_value": 1.0, "logged_at": moment()}
+        for row in versions
+        for name in ("r2", "mae")
+    ]
+    notes = [row | {"aliases": ["champion"]} for row in versions if row["stage"] == "Production"]
+    tables = {"model_versions": versions, "run_metrics": metrics, "model_version_notes": notes}
+    assert tuples(stage_passing_versions(spark, write_tables(tmp_path, **tables))) == [
+        ("flats", 1, "None", "None", False),
+        ("flats", 2, "Production", "Production", True),
+        ("huts", 1, "Production", "Production", False),
+        ("huts", 2, "None", "Staging", True),
+        ("huts", 3, "Archived", "Archived", False),
+    ]
