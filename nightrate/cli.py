@@ -94,7 +94,7 @@ def _gate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Put a registered model through the release gate on listings of your choice."""
     registry = ModelRegistry(Workspace(spark, args.work_dir))
     test_rows = read_listings(spark, args.data)
-    report = gate_model(registry, args.model, test_rows, _settings(args).gate)
+    report = gate_model(registry, args.model, test_rows, _settings(args).gate, args.target)
     print(json.dumps(report.asDict()))
     return SUCCEEDED if report["passed"] else REJECTED
 
@@ -171,8 +171,8 @@ def _assignment(text: str) -> tuple[str, Any]:
 
 def _parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    settings, work, data, model, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    settings, work, data, model, output, target = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     settings.add_argument("--config", type=Path, help="a TOML file of settings")
     settings.add_argument("--rf-config", type=Path, help="a JSON file with n_estimators and so on")
@@ -182,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--model", required=True, help="an address such as models:/NAME/Production")
     output.add_argument("--output", required=True, help="a folder that doesn't exist yet")
     output.add_argument("--format", choices=FORMATS, default="csv")
+    target.add_argument("--target", default="price", help="the column with the true values")
 
     parser = argparse.ArgumentParser("nightrate", description=__doc__)
     parser.add_argument("--spark", **assignments, help="a setting of the Spark session")
@@ -204,12 +205,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("export", _export, work, output).add_argument("tag", help="such as clean or clean:v3")
 
-    add("gate", _gate, work, model, data, settings)
+    add("gate", _gate, work, model, data, target, settings)
 
-    gate_file = add("gate-file", _gate_file, settings)
+    gate_file = add("gate-file", _gate_file, target, settings)
     gate_file.add_argument("--data", required=True, help="the CSV file that was handed out")
     gate_file.add_argument("--predictions", required=True, help="the JSON or CSV file returned")
-    gate_file.add_argument("--target", default="price", help="the column with the true values")
 
     promote = add("promote", _promote, work)
     promote.add_argument("name")

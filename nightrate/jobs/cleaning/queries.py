@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.operators.cleaning import clean_strictly, funnel
+from nightrate.operators.cleaning import clean, clean_strictly, funnel
 from nightrate.plans.cleaning import clean_uploaded_datasets, publish_clean, rule_values
 from nightrate.settings import Settings
 from nightrate.sources.files import read_table, spread
+from nightrate.storage.catalog import Catalog
 from nightrate.storage.workspace import Workspace
 
 
@@ -23,8 +24,10 @@ def basic_cleaning(
 
     They are published as the CSV dataset `clean`, with the counts, the band and the box.
     """
-    output = Workspace(spark, work_dir).dataset("clean", "csv")
-    return publish_clean(read_table(spark, data_dir, "listings"), settings.cleaning, output)
+    raw = read_table(spark, data_dir, "listings")
+    catalog = Catalog(Workspace(spark, work_dir), "csv")
+    publish_clean(raw, settings.cleaning, catalog, settings.outputs.clean)
+    return clean(raw, settings.cleaning)
 
 
 def strict_cleaning(

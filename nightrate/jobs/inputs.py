@@ -11,6 +11,7 @@ from nightrate.ml.tracking import Run
 from nightrate.operators.cleaning import clean
 from nightrate.settings import ForestSettings, Settings
 from nightrate.sources.files import read_table
+from nightrate.storage.scratch import scratch_scope
 
 # For jobs that score far more rows than they train on. Trees of this depth have at most 256
 # leaves, so the model that is sent to the executors stays small however large the data.
@@ -33,12 +34,18 @@ def fit_on_snapshot(spark: SparkSession, data_dir: str, settings: Settings) -> P
     return PriceModel.fit(clean_snapshot(spark, data_dir, settings), features, settings.forest)
 
 
+def ensure_staged(registry: ModelRegistry, data_dir: str, stage: str, settings: Settings) -> str:
+    """The address of the model in a stage. If there is none, one is first fitted and put there."""
+    name = settings.model_name
+    if registry.find(model_uri(name, stage)) is None:
+        with scratch_scope():
+            model = fit_on_snapshot(registry.workspace.spark, data_dir, settings)
+            registry.transition(name, registry.add(Run(name, settings.forest), model), stage)
+    return model_uri(name, stage)
+
+
 def staged_model(
     registry: ModelRegistry, data_dir: str, stage: str, settings: Settings
 ) -> RegisteredModel:
-    """Load the model in a stage. If there is none, one is first fitted, stored and put there."""
-    name = settings.model_name
-    if registry.find(model_uri(name, stage)) is None:
-        model = fit_on_snapshot(registry.workspace.spark, data_dir, settings)
-        registry.transition(name, registry.add(Run(name, settings.forest), model), stage)
-    return registry.load(model_uri(name, stage))
+    """Load the model that `ensure_staged` leads to."""
+    return registry.load(ensure_staged(registry, data_dir, stage, settings))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nightrate.jobs.inputs import (
     COMPACT,
     clean_snapshot,
+    ensure_staged,
     fit_on_snapshot,
     model_features,
     staged_model,
@@ -29,14 +30,15 @@ from nightrate.operators.metrics import (
 )
 from nightrate.operators.registry import PRODUCTION, STAGING, staged_pairs
 from nightrate.operators.splitting import rows_of
-from nightrate.plans.releasing import evaluate_model
-from nightrate.plans.splitting import publish_split
+from nightrate.plans.releasing import evaluate_model, gate_uploads
+from nightrate.plans.splitting import DraftSplit
 from nightrate.schema import DELIVERY_KEY
 from nightrate.session import concurrently, side_by_side
 from nightrate.settings import Settings
 from nightrate.sources.files import read_table, spread
 from nightrate.sources.predictions import parse_prediction_files
-from nightrate.storage.scratch import materialize
+from nightrate.storage.catalog import Catalog
+from nightrate.storage.scratch import materialize, store
 from nightrate.storage.workspace import Workspace
 
 
@@ -46,19 +48,23 @@ def batch_score_drops(
     """Price every distinct delivered row with the Production model, each week as one batch.
 
     The keyed predictions are published as the CSV dataset `predictions`. Rows with a category
-    that the model doesn't know get none, and are quarantined in the dataset `unscored`.
+    that the model doesn't know get none; their keys and categories go to the dataset `unscored`.
     """
     workspace = Workspace(spark, work_dir)
     model = staged_model(ModelRegistry(workspace), data_dir, PRODUCTION, settings).model
-    deliveries = read_table(spark, data_dir, "listing_drops")
-    distinct = deliveries.select(*DELIVERY_KEY, *model.preprocessor.inputs).distinct()
+    scored = model.score(read_table(spark, data_dir, "listing_drops"), ["drop_date"])
 
-    scored = model.score(distinct, ["drop_date"]).select(*DELIVERY_KEY, "status", "prediction")
+    # Copies get the same estimate, so they are removed once the rows have become narrow.
+    is_unseen = F.col("status") == "unseen_category"
+    categories = F.when(is_unseen, F.struct("neighbourhood_group", "room_type")).alias("categories")
+    results = store(scored.select(*DELIVERY_KEY, "status", "prediction", categories).distinct())
+    unscored = results.rows.where(is_unseen).select(*DELIVERY_KEY, "categories.*")
     side_by_side(
         spark,
-        lambda: workspace.dataset("predictions", "csv").publish(scored),
-        lambda: workspace.dataset("unscored").publish(distinct.where(model.preprocessor.unseen())),
+        lambda: workspace.dataset("predictions", "csv").publish(results.rows.drop("categories")),
+        lambda: workspace.dataset("unscored").publish(unscored),
     )
+    results.discard()
     return workspace.read("predictions")
 
 
@@ -69,11 +75,9 @@ def evaluate_staged_model(
     workspace = Workspace(spark, work_dir)
     registry = ModelRegistry(workspace)
     staged = staged_model(registry, data_dir, STAGING, settings)
-    newcomers = (
-        clean(read_table(spark, data_dir, "listing_drops"), settings.cleaning)
-        .where(~staged.model.preprocessor.unseen())
-        .join(read_table(spark, data_dir, "listings"), "id", "left_anti")
-    )
+    deliveries = clean(read_table(spark, data_dir, "listing_drops"), settings.cleaning)
+    snapshot = read_table(spark, data_dir, "listings")
+    newcomers = staged.model.scorable(deliveries).join(snapshot, "id", "left_anti")
     test_table = workspace.dataset("newcomers").publish(newcomers).read()
     measured = evaluate_model(staged, test_table, registry.runs)
     return measured.select("n_rows", "price_variance", "r2", "mae", "rmse")
@@ -89,16 +93,17 @@ def score_model_version(
     workspace = Workspace(spark, work_dir)
     registry, name = ModelRegistry(workspace), settings.model_name
     cleaned = clean_snapshot(spark, data_dir, settings)
-    trainval = rows_of(publish_split(cleaned, settings.split, workspace, "csv"), "trainval")
+    split = DraftSplit(cleaned, settings, Catalog(workspace, "csv"))
+    _, test = split.publish()
+    trainval = rows_of(split.rows, "trainval")
     fitted = model_features(spark, data_dir, settings).fit(trainval)
-    smaller = replace(settings.forest, n_trees=max(settings.forest.n_trees // 3, 1))
+    smaller = replace(settings.forest, n_trees=max(settings.forest.n_trees // 3, 1), n_groves=None)
     runs = [Run(name, smaller), Run(name, settings.forest)]
     models = concurrently(spark, lambda run: PriceModel.grow(trainval, fitted, run.forest), runs)
     first, _ = (registry.add(run, model) for run, model in zip(runs, models, strict=True))
 
     def evaluate(selector: str | int) -> DataFrame:
-        test_rows = rows_of(workspace.read("split"), "test")
-        return evaluate_model(registry.load(model_uri(name, selector)), test_rows, registry.runs)
+        return evaluate_model(registry.load(model_uri(name, selector)), test.read(), registry.runs)
 
     by_number, latest = concurrently(spark, evaluate, [first, "latest"])
     return by_number.union(latest).select("requested", "model_version", "n_rows", "r2", "mae")
@@ -110,7 +115,7 @@ def model_decay_by_week(
     """Measure a model of the snapshot on every later week, for `known` and for `new` listings."""
     model = fit_on_snapshot(spark, data_dir, settings)
     deliveries = spread(clean(read_table(spark, data_dir, "listing_drops"), settings.cleaning))
-    scored = model.score(deliveries.where(~model.preprocessor.unseen()), ["drop_date"])
+    scored = model.score(model.scorable(deliveries), ["drop_date"])
 
     known = clean_snapshot(spark, data_dir, settings).select("id", F.lit("known").alias("cohort"))
     cohorts = scored.join(known, "id", "left").fillna("new", "cohort")
@@ -153,6 +158,27 @@ def prediction_file_gate(
     return batches
 
 
+def score_and_gate_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    target: str = "price",
+    work_dir: str | None = None,
+    settings: Settings = COMPACT,
+) -> DataFrame:
+    """Treat each uploaded CSV file as a test batch: price its records, and pass or fail the file.
+
+    `model` is an address in the work folder's registry. Without one, the model in Staging is used,
+    which is first fitted on the snapshot if there is none. See `plans.releasing.gate_uploads` for
+    what is stored.
+    """
+    registry = ModelRegistry(Workspace(spark, work_dir))
+    address = model or ensure_staged(registry, data_dir, STAGING, settings)
+    files = spread(read_table(spark, data_dir, "upload_files"))
+    return gate_uploads(registry, address, files, target, settings.gate)
+
+
 def keyed_prediction_metrics(
     spark: SparkSession,
     data_dir: str,

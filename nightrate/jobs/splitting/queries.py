@@ -19,10 +19,11 @@ from nightrate.operators.splitting import (
     stable_side,
     stratum_column,
 )
-from nightrate.plans.splitting import publish_split
+from nightrate.plans.splitting import DraftSplit
 from nightrate.schema import DELIVERY_KEY
 from nightrate.settings import Settings
 from nightrate.sources.files import read_table
+from nightrate.storage.catalog import Catalog
 from nightrate.storage.workspace import Workspace
 
 
@@ -35,8 +36,9 @@ def trainval_test_split(
 ) -> DataFrame:
     """Hold out an exactly stratified test set of the clean snapshot; store both sides as CSV."""
     cleaned = clean_snapshot(spark, data_dir, settings)
-    split = publish_split(cleaned, settings.split, Workspace(spark, work_dir), "csv")
-    return split.select("id", "neighbourhood_group", "price", "side")
+    split = DraftSplit(cleaned, settings, Catalog(Workspace(spark, work_dir), "csv"))
+    split.publish()
+    return split.rows.select("id", "neighbourhood_group", "price", "side")
 
 
 def three_way_split(

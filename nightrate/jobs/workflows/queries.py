@@ -4,16 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightrate.plans.cleaning import clean_version
 from nightrate.plans.retraining import WeeklyRetraining, retrain_until_released
 from nightrate.plans.stages import Journal, RunFailed, run_stages, stage_summary
-from nightrate.settings import STAGES, ForestSettings, Settings
+from nightrate.plans.versioning import model_origins, publish_deliveries, retrain_on_alias
+from nightrate.schema import VERSION_KEY
+from nightrate.session import records_frame
+from nightrate.settings import STAGES, ForestSettings, Output, Settings
 from nightrate.sources.files import read_table
+from nightrate.storage.catalog import Catalog
 from nightrate.storage.workspace import Workspace
 
+# The names under which deliveries are published for others to train on.
+PUBLISHED = Settings().override(
+    {
+        "outputs.raw.name": "sample.csv",
+        "outputs.clean.name": "clean_sample.csv",
+        "outputs.trainval.name": "trainval_data.csv",
+        "outputs.test.name": "test_data.csv",
+    }
+)
+UPMARKET = Output("upmarket.csv", "trial_data", "From 50 a night")
+
+_RETRAINED = (
+    "requested string, data_version int, n_clean bigint, kl double, row_ratio double, "
+    "checks_passed boolean, model_name string, model_version int, raw_tag string, n_test bigint, "
+    "r2 double, mae double, gate_passed boolean"
+)
+
 # From the cheapest model there is, one constant, to one four times the usual size.
 ESCALATION = (ForestSettings(1, 0), ForestSettings(100, 15), ForestSettings(400, 15))
 
@@ -95,3 +118,58 @@ def weekly_retrain(
     retraining = WeeklyRetraining(Workspace(spark, work_dir), stop_words, settings)
     retraining.run(read_table(spark, data_dir, "listing_drops"))
     return retraining.ledger()
+
+
+def publish_dataset_versions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trial: Output = UPMARKET,
+    trial_min_price: float = 50.0,
+    work_dir: str | None = None,
+    settings: Settings = PUBLISHED,
+) -> DataFrame:
+    """Publish the snapshot and every week, raw, cleaned and split, and return the catalogue.
+
+    The first raw version is also cleaned with a higher price floor, into the `trial` dataset. A
+    rerun only adds the weeks that are new.
+    """
+    catalog = _published(spark, data_dir, work_dir, settings)
+    if not catalog.workspace.dataset(trial.name).exists():
+        rules = replace(settings.cleaning, min_price=trial_min_price)
+        clean_version(catalog, f"{settings.outputs.raw.name}:v0", rules, trial)
+    return catalog.entries().select(
+        "dataset_name", "version_no", "kind", "description", "parent_tag", "n_rows", "drop_date"
+    )
+
+
+def retrain_from_tags(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    aliases: Sequence[str] = ("latest", "v0"),
+    baseline: str | None = None,
+    work_dir: str | None = None,
+    settings: Settings = PUBLISHED,
+) -> DataFrame:
+    """Check, train, register and gate on the published versions of each alias; trace each model.
+
+    The checks compare with the tag `baseline`, by default the first raw version. `raw_tag` is the
+    delivery that a model's training rows came from.
+    """
+    workspace = _published(spark, data_dir, work_dir, settings).workspace
+    baseline = baseline or f"{settings.outputs.raw.name}:v0"
+    stop_words = read_table(spark, data_dir, "stop_words")
+    outcomes = (retrain_on_alias(workspace, a, baseline, settings, stop_words) for a in aliases)
+    runs = records_frame(spark, outcomes, _RETRAINED)
+    traced = runs.drop("raw_tag").join(model_origins(workspace), list(VERSION_KEY), "left")
+    return traced.select(*runs.columns).drop("model_name")
+
+
+def _published(
+    spark: SparkSession, data_dir: str, work_dir: str | None, settings: Settings
+) -> Catalog:
+    catalog = Catalog(Workspace(spark, work_dir), settings.dataset_format)
+    snapshot = read_table(spark, data_dir, "listings")
+    publish_deliveries(catalog, snapshot, read_table(spark, data_dir, "listing_drops"), settings)
+    return catalog

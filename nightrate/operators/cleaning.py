@@ -47,14 +47,21 @@ def clean(df: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     return df.where(is_clean(rules))
 
 
+def funnel_counts(rules: CleaningRules) -> list[Column]:
+    """Aggregates: the rows at first, after the band, and after the box as well."""
+    return [
+        F.count("*").alias("rows_raw"),
+        F.count(F.when(in_band(rules), True)).alias("rows_price_filtered"),
+        F.count(F.when(is_clean(rules), True)).alias("rows_bbox_filtered"),
+    ]
+
+
 def funnel(df: DataFrame, rules: CleaningRules, by: Sequence[str] = ()) -> DataFrame:
     """How many rows are left after each rule, and the price range at the end, in one pass."""
     require_columns(df, RULE_COLUMNS)
     kept_price = F.when(is_clean(rules), F.col("price"))
     return df.groupBy(*by).agg(
-        F.count("*").alias("rows_raw"),
-        F.count_if(in_band(rules)).alias("rows_price_filtered"),
-        F.count(kept_price).alias("rows_bbox_filtered"),
+        *funnel_counts(rules),
         F.min(kept_price).alias("lowest_price"),
         F.max(kept_price).alias("highest_price"),
     )

@@ -112,3 +112,24 @@ def gate_batches(
         F.when(measured, F.col("r2")).alias("r2"),
         F.when(measured, F.col("mae")).alias("mae"),
     )
+
+
+def gate_scored_batches(scored: DataFrame, by: str, target: str, limits: GateLimits) -> DataFrame:
+    """Gate batches whose rows already have their `prediction`: `status`, `r2` and `mae` of each.
+
+    A single row without a prediction, or without a finite target, leaves its batch unmeasured.
+    """
+    metrics = error_metrics(target)
+    status = (
+        F.when(F.col("n_unpriced") > 0, "no_predictions")
+        .when(F.col("n_bad_targets") > 0, "bad_values")
+        .when(passes_gate(limits), "passed")
+        .otherwise("failed")
+    )
+    measured = scored.groupBy(by).agg(
+        F.count_if(F.isnull("prediction")).alias("n_unpriced"),
+        F.count_if(finite(F.col(target)).isNull()).alias("n_bad_targets"),
+        metrics["r2"],
+        metrics["mae"],
+    )
+    return measured.select(by, status.alias("status"), "r2", "mae")

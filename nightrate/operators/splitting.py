@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from nightrate.functions.draws import draw, uniform
 from nightrate.operators.ordering import with_position, with_running
 from nightrate.settings import SplitSettings
-from nightrate.storage.scratch import materialize
+from nightrate.storage.scratch import materialize, store
 
 # A bucket holds 1/16384 of a stratum's keys, and a stratum's histogram at most 16384 rows.
 _BUCKET_BITS = 14
@@ -28,6 +29,13 @@ _BUCKET_BITS = 14
 _WIDE = "decimal(19,0)"
 
 
+class Split(NamedTuple):
+    """The `rows` with their `side`, and each `stratum`'s `n_rows`, which cost no further scan."""
+
+    rows: DataFrame
+    strata: DataFrame
+
+
 def stratum_column(setting: str | None) -> str | None:
     """The column to stratify by; nothing, or "none" in any letter case, means no strata."""
     return None if setting is None or setting.lower() == "none" else setting
@@ -83,14 +91,14 @@ def plan_quotas(counts: DataFrame, held_out: float | int, by: Sequence[str] = ()
     )
 
 
-def exact_split(
+def split_with_strata(
     df: DataFrame,
     key: Sequence[str],
     held_out: Mapping[str, float | int],
     rest: str,
     seed: int,
     stratify_by: str | None = None,
-) -> DataFrame:
+) -> Split:
     """Add a `side` to every row, with exactly the sizes of `plan_quotas`.
 
     `held_out` gives the name and size of each side to cut off. Each is taken from the rows that
@@ -106,7 +114,13 @@ def exact_split(
     rows = df.withColumns(
         {"_stratum": stratum, "_ticket": F.struct(draw(seed, *key).alias("_draw"), *key)}
     )
-    cuts_per_stratum = _find_cuts(rows.select("_stratum", "_ticket"), list(held_out.values()))
+    bucket = F.shiftright("_ticket._draw", 64 - _BUCKET_BITS).alias("_bucket")
+    tickets = rows.select("_stratum", "_ticket", bucket)
+    buckets = materialize(tickets.groupBy("_stratum", "_bucket").agg(F.count("*").alias("_n_rows")))
+    strata = buckets.groupBy(F.col("_stratum.value").alias("stratum")).agg(
+        F.sum("_n_rows").alias("n_rows")
+    )
+    cuts_per_stratum, parts_copies = _find_cuts(tickets, buckets, list(held_out.values()))
     placed = rows.join(cuts_per_stratum, "_stratum", "left")
     ticket = F.col("_ticket")
     cuts = {side: F.col(f"_cut_{number}") for number, side in enumerate(held_out)}
@@ -118,16 +132,29 @@ def exact_split(
             label = F.when((ticket < cut["_ticket"]) | has_place, label).otherwise(side)
         return part.select(*df.columns, label.alias("side"))
 
-    parted = [F.when(cut["_places"] < cut["_n_rows"], cut["_ticket"]) for cut in cuts.values()]
-    if cuts_per_stratum.where(F.coalesce(*parted).isNotNull()).isEmpty():
-        return labelled(placed, F.lit(0))
+    if not parts_copies:
+        return Split(labelled(placed, F.lit(0)), strata)
 
+    parted = [F.when(cut["_places"] < cut["_n_rows"], cut["_ticket"]) for cut in cuts.values()]
     on_cut = reduce(or_, map(ticket.eqNullSafe, parted))
     # The serial number only tells identical rows apart, so that many copies can be sliced.
     tied = placed.where(on_cut).withColumn("_serial", F.monotonically_increasing_id())
     order = [draw(seed, *df.columns), "_serial"]
     numbered = with_position(tied, ["_stratum", "_ticket"], order, "_copy_no")
-    return labelled(placed.where(~on_cut), F.lit(0)).union(labelled(numbered, F.col("_copy_no")))
+    others = labelled(placed.where(~on_cut), F.lit(0))
+    return Split(others.union(labelled(numbered, F.col("_copy_no"))), strata)
+
+
+def exact_split(
+    df: DataFrame,
+    key: Sequence[str],
+    held_out: Mapping[str, float | int],
+    rest: str,
+    seed: int,
+    stratify_by: str | None = None,
+) -> DataFrame:
+    """The rows of `split_with_strata`."""
+    return split_with_strata(df, key, held_out, rest, seed, stratify_by).rows
 
 
 def hold_out_test(df: DataFrame, split: SplitSettings, key: Sequence[str] = ("id",)) -> DataFrame:
@@ -159,12 +186,6 @@ def target_last(df: DataFrame, target: str = "price") -> DataFrame:
     return df.select(*(name for name in df.columns if name != target), target)
 
 
-def thin_strata(df: DataFrame, stratify_by: str) -> DataFrame:
-    """The strata with a single row, which cannot be represented on both sides."""
-    counts = df.groupBy(F.col(stratify_by).alias("stratum")).agg(F.count("*").alias("n_rows"))
-    return counts.where(F.col("n_rows") < 2)
-
-
 def stable_side(key: Sequence[str], test_share: float, seed: int) -> Column:
     """A side that depends on the key alone: sizes are approximate, but no row ever moves."""
     return F.when(uniform(seed, *key) < test_share, "test").otherwise("trainval")
@@ -196,22 +217,27 @@ def _whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _find_cuts(tickets: DataFrame, sizes: Sequence[float | int]) -> DataFrame:
-    """One row per stratum, with a column `_cut_N` for each size; null where no row is kept.
+def _find_cuts(
+    tickets: DataFrame, buckets: DataFrame, sizes: Sequence[float | int]
+) -> tuple[DataFrame, bool]:
+    """One row per stratum with a `_cut_N` for each size, and whether any cut runs through copies.
 
-    A cut has the last `_ticket` to keep, the `_n_rows` that hold it, and their `_places`.
+    A cut has the last `_ticket` to keep, the `_n_rows` that hold it, and their `_places`. It is
+    null where no row is kept.
     """
-    bucketed = tickets.withColumn("_bucket", F.shiftright("_ticket._draw", 64 - _BUCKET_BITS))
-    n_rows = F.count("*").alias("_n_rows")
-    buckets = materialize(bucketed.groupBy("_stratum", "_bucket").agg(n_rows))
     wanted = buckets.join(_places_per_cut(buckets, sizes), "_stratum")
     edges = materialize(_where_places_end(wanted, "_bucket").drop("_n_rows"))
 
-    candidates = bucketed.join(edges, ["_stratum", "_bucket"])
-    per_ticket = candidates.groupBy("_stratum", "_cut_no", "_places", "_ticket").agg(n_rows)
+    candidates = tickets.join(edges, ["_stratum", "_bucket"])
+    per_ticket = candidates.groupBy("_stratum", "_cut_no", "_places", "_ticket").agg(
+        F.count("*").alias("_n_rows")
+    )
     cut = F.struct("_ticket", "_n_rows", "_places")
     cuts = (F.max(F.when(F.col("_cut_no") == n, cut)).alias(f"_cut_{n}") for n in range(len(sizes)))
-    return materialize(_where_places_end(per_ticket, "_ticket").groupBy("_stratum").agg(*cuts))
+    parts = F.max(F.col("_places") < F.col("_n_rows")).alias("_parts")
+    per_stratum = _where_places_end(per_ticket, "_ticket").groupBy("_stratum").agg(*cuts, parts)
+    stored = store(per_stratum, parts_copies=F.max("_parts"))
+    return stored.rows.drop("_parts"), bool(stored.figures["parts_copies"])
 
 
 def _places_per_cut(buckets: DataFrame, sizes: Sequence[float | int]) -> DataFrame:

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nightrate.functions.numbers import parse_number
 from nightrate.operators.catalog import latest_versions, new_entries
-from nightrate.operators.cleaning import RULE_COLUMNS, clean, funnel
+from nightrate.operators.cleaning import (
+    RULE_COLUMNS,
+    clean,
+    funnel,
+    funnel_counts,
+    require_columns,
+)
 from nightrate.schema import LISTING_COLUMNS
-from nightrate.session import side_by_side
-from nightrate.settings import CleaningRules
+from nightrate.settings import CleaningRules, Output
 from nightrate.sources.uploads import fields_by_name, has_each_once, with_header
-from nightrate.storage.scratch import materialize
-from nightrate.storage.tables import VersionedTable
+from nightrate.storage.catalog import Catalog, Version
+from nightrate.storage.scratch import materialize, store
 from nightrate.storage.workspace import Workspace
 
 FUNNEL_COUNTS = ("rows_raw", "rows_price_filtered", "rows_bbox_filtered")
@@ -29,13 +33,23 @@ def rule_values(rules: CleaningRules) -> dict[str, float]:
 
 
 def publish_clean(
-    raw: DataFrame, rules: CleaningRules, output: VersionedTable, **details: Any
-) -> DataFrame:
-    """Store the clean rows as a new version, noting the row counts, the band and the box."""
-    counts = funnel(raw, rules).select(*FUNNEL_COUNTS).first().asDict()
-    cleaned = clean(raw, rules)
-    output.publish(cleaned, **counts, **rule_values(rules), **details)
-    return cleaned
+    raw: DataFrame,
+    rules: CleaningRules,
+    catalog: Catalog,
+    output: Output,
+    parent: Version | None = None,
+) -> Version:
+    """Store the clean rows as a new version, noting the band, the box and the scan's counts."""
+    require_columns(raw, RULE_COLUMNS)
+    counts = Observation()
+    draft = catalog.draft(output, clean(raw.observe(counts, *funnel_counts(rules)), rules))
+    return catalog.enter(output, draft, parent, **counts.get, **rule_values(rules))
+
+
+def clean_version(catalog: Catalog, tag: str, rules: CleaningRules, output: Output) -> Version:
+    """`publish_clean` for the stored version that a tag names."""
+    raw = catalog.resolve(tag)
+    return publish_clean(raw.read(), rules, catalog, output, raw)
 
 
 def clean_uploaded_datasets(
@@ -48,40 +62,42 @@ def clean_uploaded_datasets(
     folder per `parent_id`, and are entered in the log `dataset_versions` as `clean_NAME`.
     Returns each dataset's status and row counts.
     """
-    csv_files = with_header(files.withColumnRenamed("artifact_id", "parent_id"))
-    datasets = materialize(_judge_latest_versions(catalog, csv_files))
+    latest = materialize(
+        latest_versions(catalog.where(F.col("kind") == "raw_data")).select(
+            F.col("artifact_id").alias("parent_id"), "dataset_name", "version_no"
+        )
+    )
+    parsed = store(_parse_files_of(latest, files))
+    headers, records = parsed.rows.where("record_no = 0"), parsed.rows.where("record_no > 0")
+    verdicts = headers.groupBy("parent_id").agg(
+        F.when(F.bool_and("usable"), "ok").otherwise("missing_columns").alias("status")
+    )
     is_ok = F.col("status") == "ok"
-    accepted = csv_files.join(datasets.where(is_ok), "parent_id", "left_semi")
-    # Only what the rules look at must be a number. Other fields pass through as they were written.
-    numbers = {name: parse_number(F.col(name)) for name in RULE_COLUMNS}
-    records = fields_by_name(accepted, LISTING_COLUMNS, ["parent_id"]).drop("record_no")
-    rows = records.withColumns(numbers)
-
-    # A file's records are still together, so writing them by dataset takes no shuffle.
-    output = workspace.dataset("clean_uploads", "csv", partition_by=["parent_id"])
     counts = (F.when(is_ok, F.coalesce(name, F.lit(0))).alias(name) for name in FUNNEL_COUNTS)
-    counted = datasets.join(funnel(rows, rules, ["parent_id"]), "parent_id", "left")
-    _, report = side_by_side(
-        workspace.spark,
-        lambda: output.publish(clean(rows, rules), **rule_values(rules)),
-        lambda: materialize(counted.select(*datasets.columns, *counts)),
+    report = materialize(
+        latest.join(verdicts, "parent_id", "left")
+        .join(funnel(records, rules, ["parent_id"]), "parent_id", "left")
+        .fillna("no_csv", "status")
+        .select(*latest.columns, "status", *counts)
     )
+
+    # Refused datasets are few, so leaving them out rarely moves a record, and neither does writing.
+    refused = report.where(F.col("status") == "missing_columns")
+    accepted = clean(records, rules).join(refused, "parent_id", "left_anti")
+    output = workspace.dataset("clean_uploads", "csv", partition_by=["parent_id"])
+    output.publish(accepted.select("parent_id", *LISTING_COLUMNS), **rule_values(rules))
+    parsed.discard()
     _enter_in_catalog(report.where(is_ok), output.location(output.version()), catalog, workspace)
     return report.drop("parent_id")
 
 
-def _judge_latest_versions(catalog: DataFrame, csv_files: DataFrame) -> DataFrame:
-    """Each raw dataset's latest version, with the `status` that its files' headers give it."""
-    latest = latest_versions(catalog.where(F.col("kind") == "raw_data"))
-    usable = F.bool_and(has_each_once(F.col("header"), RULE_COLUMNS))
-    verdicts = csv_files.groupBy("parent_id").agg(
-        F.when(usable, "ok").otherwise("missing_columns").alias("status")
-    )
-    return (
-        latest.select(F.col("artifact_id").alias("parent_id"), "dataset_name", "version_no")
-        .join(verdicts, "parent_id", "left")
-        .fillna("no_csv", "status")
-    )
+def _parse_files_of(versions: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of the versions' CSV files, after a record 0 that says if a file is `usable`."""
+    own = files.withColumnRenamed("artifact_id", "parent_id").join(versions, "parent_id", "semi")
+    judged = with_header(own).withColumn("usable", has_each_once(F.col("header"), RULE_COLUMNS))
+    records = fields_by_name(judged, LISTING_COLUMNS, ["parent_id", "usable"], first_record=0)
+    # Only what the rules look at must be a number. Other fields pass through as they were written.
+    return records.withColumns({name: parse_number(F.col(name)) for name in RULE_COLUMNS})
 
 
 def _enter_in_catalog(

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import math
+from typing import Any
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.functions.numbers import parse_number
 from nightrate.ml.registry import ModelRegistry, RegisteredModel
 from nightrate.ml.tracking import RunStore, new_run_id
-from nightrate.operators.gate import gate_batches, gate_records
+from nightrate.operators.cleaning import require_columns
+from nightrate.operators.gate import gate_batches, gate_records, gate_scored_batches
 from nightrate.operators.metrics import METRIC_NAMES, measure_error
+from nightrate.plans.landing import UploadLanding
 from nightrate.schema import UPLOADS
-from nightrate.session import records_frame
+from nightrate.session import records_frame, side_by_side
 from nightrate.settings import GateLimits
 from nightrate.sources.files import spread
-from nightrate.sources.predictions import parse_prediction_files
+from nightrate.sources.predictions import as_prediction_files, parse_prediction_files
 from nightrate.sources.uploads import fields_by_name, read_upload_folder, with_header
 from nightrate.storage.files import Folder
+from nightrate.storage.scratch import materialize
 
 
-def evaluate_model(found: RegisteredModel, test_rows: DataFrame, store: RunStore) -> DataFrame:
+def evaluate_model(
+    found: RegisteredModel, test_rows: DataFrame, store: RunStore, target: str = "price"
+) -> DataFrame:
     """Measure a registered model on stored held-out rows, and add the result to the metric log.
 
     Returns one row: `model_name`, `requested`, `model_version` and all of `measure_error`.
     """
-    measured = measure_error(found.model.score(spread(test_rows))).select(
+    scored = found.model.score(spread(_with_truth(test_rows, target)))
+    measured = measure_error(scored, label="_truth").select(
         F.lit(found.model_name).alias("model_name"),
         F.lit(found.requested).alias("requested"),
         F.lit(found.model_version).alias("model_version"),
@@ -36,14 +45,57 @@ def evaluate_model(found: RegisteredModel, test_rows: DataFrame, store: RunStore
     return records_frame(store.spark, [result], measured.schema)
 
 
-def gate_model(registry: ModelRegistry, uri: str, test_rows: DataFrame, limits: GateLimits) -> Row:
-    """Put a registered model through the release gate, and leave a JSON report either way."""
-    measured = evaluate_model(registry.load(uri), test_rows, registry.runs)
-    report = gate_records(measured, ["model_name", "model_version", "n_rows"], limits)
+def gate_model(
+    registry: ModelRegistry,
+    uri: str,
+    test_rows: DataFrame,
+    limits: GateLimits,
+    target: str = "price",
+    **about: Any,
+) -> Row:
+    """Put a registered model through the release gate, and leave a JSON report either way.
+
+    The true prices are in the column `target`. Whatever is said `about` the test is reported too.
+    """
+    measured = evaluate_model(registry.load(uri), test_rows, registry.runs, target)
+    measured = measured.withColumns({name: F.lit(value) for name, value in about.items()})
+    report = gate_records(measured, ["model_name", "model_version", *about, "n_rows"], limits)
     registry.workspace.report("gate").publish(report, model_uri=uri)
     return report.first()
 
 
+def gate_uploads(
+    registry: ModelRegistry, uri: str, files: DataFrame, target: str, limits: GateLimits
+) -> DataFrame:
+    """Price the good records of uploaded CSV files with a registered model, and gate each file.
+
+    Refused files and bad records go to the work folder's quarantine. Files with a price for every
+    record get a row in the dataset `prediction_files`, and those that could be measured a record
+    in the report `file_gate`. Returns each record's estimate with the `verdict` on its file.
+    """
+    workspace, model = registry.workspace, registry.load(uri).model
+    landing = UploadLanding(workspace)
+    landing.ingest(files, require_csv=False)
+    records = _with_truth(landing.numbered_listings(), target)
+    scored = materialize(
+        model.score(records, ["file_id"]).select(
+            "file_id", "row_no", "id", F.col("_truth").alias("target"), "prediction"
+        )
+    )
+    batches = materialize(gate_scored_batches(scored, "file_id", "target", limits))
+    verdicts = batches.select("file_id", F.col("status").alias("verdict"))
+    judged = scored.join(verdicts, "file_id")
+
+    complete = judged.where("verdict <> 'no_predictions'").withColumnRenamed("file_id", "batch_id")
+    measured = batches.where(F.col("status").isin("passed", "failed"))
+    side_by_side(
+        workspace.spark,
+        lambda: workspace.dataset("prediction_files").publish(as_prediction_files(complete)),
+        lambda: workspace.report("file_gate").publish(gate_records(measured, ["file_id"], limits)),
+    )
+    return judged
+
+
 def gate_prediction_file(
     spark: SparkSession, test_file: str, prediction_file: str, target: str, limits: GateLimits
 ) -> Row:
@@ -56,6 +108,14 @@ def gate_prediction_file(
     return gate_batches(holdout, predictions, target, limits).drop("batch_id").first()
 
 
+def _with_truth(rows: DataFrame, target: str) -> DataFrame:
+    """Add the target as the number `_truth`. Text that is no number becomes NaN, and so fails."""
+    require_columns(rows, [target])
+    given = rows[target]
+    truth = F.coalesce(given.try_cast("double"), F.when(given.isNotNull(), math.nan))
+    return rows.withColumn("_truth", truth)
+
+
 def _as_batch(spark: SparkSession, path: str) -> DataFrame:
     """A file as the only batch. An absent or empty one has no text, which the gate reports."""
     location = Folder(spark, path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import asdict, replace
 from datetime import date
 from typing import Any
@@ -16,16 +17,17 @@ from nightrate.ml.registry import ModelRegistry, model_uri
 from nightrate.ml.tracking import Run
 from nightrate.operators.checks import check_report, measure_cleaning
 from nightrate.operators.cleaning import clean
-from nightrate.operators.groups import latest_per_key
 from nightrate.operators.registry import PRODUCTION
 from nightrate.operators.splitting import hold_out_both, rows_kept, rows_of
 from nightrate.operators.terms import StopWords
+from nightrate.plans.landing import weekly_states
 from nightrate.plans.releasing import gate_model
 from nightrate.plans.stages import RunFailed, run_stages
 from nightrate.plans.training import train_and_validate
-from nightrate.session import concurrently, records_frame
+from nightrate.session import concurrently, records_frame, side_by_side
 from nightrate.settings import ForestSettings, Settings
-from nightrate.storage.scratch import materialize
+from nightrate.storage.scratch import materialize, scratch_scope, store
+from nightrate.storage.tables import AppendOnlyTable
 from nightrate.storage.workspace import Workspace
 
 _ATTEMPTS = (
@@ -49,7 +51,7 @@ def retrain_until_released(
     Every attempt starts from the split that is stored in the work folder, so all are judged on
     the same held-out rows. Returns one row per attempt made; none if no row is left to train on.
     """
-    trainval = rows_of(workspace.read("split"), "trainval")
+    trainval = workspace.read(settings.input_tag("trainval"))
     n_train = trainval.agg(rows_kept(F.count("*"), settings.split.val_size)).first()[0]
     made: list[dict[str, Any]] = []
     for number, forest in enumerate(attempts if n_train else (), 1):
@@ -78,7 +80,7 @@ class WeeklyRetraining:
     """Cleans and checks every delivery week, and trains, registers and gates those that pass.
 
     A week counts as finished once it is in the ledger. A restart skips those weeks, and reuses the
-    run and the version of a week that was stopped halfway.
+    cleaned rows, the checks, the run and the version of a week that was stopped halfway.
     """
 
     def __init__(
@@ -94,55 +96,72 @@ class WeeklyRetraining:
         self.weeks_at_once = weeks_at_once
         self.registry = ModelRegistry(workspace)
         self._ledger = workspace.log("retrained_weeks")
+        self._cleaned = workspace.log("weekly_clean", partition_by=["drop_date"])
+        self._checks = workspace.log("weekly_checks")
 
     def ledger(self) -> DataFrame:
         """One row per finished week: its counts and checks, and how its model fared, if any."""
         return self._ledger.read(_WEEKS)
 
+    def cleaned(self) -> DataFrame:
+        """The clean rows of every week so far, each week once."""
+        return self._cleaned.read()
+
+    def checks(self) -> DataFrame:
+        """The six check results of every week so far, with its `rows_raw` and `rows_clean`."""
+        return self._checks.read()
+
     def run(self, deliveries: DataFrame) -> None:
         """Work through the weeks that the ledger doesn't have. One row per week is collected."""
         finished = [row["drop_date"] for row in self.ledger().select("drop_date").collect()]
-        due = deliveries.where(~F.col("drop_date").isin(finished))
-        if due.isEmpty():
+        is_due = ~F.col("drop_date").isin(finished)
+        if deliveries.where(is_due).isEmpty():
             return
-        cleaned, weeks = self._clean_and_check(due)
+        with scratch_scope():
+            self._clean_and_check(deliveries.where(is_due))
+        verdicts = self.checks().where(is_due).groupBy("drop_date", "rows_raw", "rows_clean")
+        verdicts = verdicts.agg(F.bool_and("passed").alias("checks_passed"))
+        weeks = [row.asDict() for row in sorted(verdicts.collect())]
 
         def train_if_passed(week: dict[str, Any]) -> DataFrame | None:
-            return self._train(cleaned, week["drop_date"]) if week["checks_passed"] else None
+            return self._train(week["drop_date"]) if week["checks_passed"] else None
 
         # Weeks train side by side, but are registered one after another, in date order.
-        test_sets = concurrently(self.workspace.spark, train_if_passed, weeks, self.weeks_at_once)
-        for week, test_rows in zip(weeks, test_sets, strict=True):
-            if test_rows is not None:
-                week |= self._release(week["drop_date"], test_rows)
-            self._ledger.append(records_frame(self.workspace.spark, [week], _WEEKS))
-
-    def _clean_and_check(self, deliveries: DataFrame) -> tuple[DataFrame, list[dict[str, Any]]]:
-        """Store the clean rows and the check results of all weeks at once."""
-        rules, limits, by_week = self.settings.cleaning, self.settings.checks, ["drop_date"]
-        raw = materialize(
-            latest_per_key(deliveries, ["drop_date", "id"], ["received_at"]).drop("received_at")
+        tests = concurrently(self.workspace.spark, train_if_passed, weeks, self.weeks_at_once)
+        with scratch_scope(), closing(tests):
+            for week, test_rows in zip(weeks, tests, strict=True):
+                if test_rows is not None:
+                    week |= self._release(week["drop_date"], test_rows)
+                self._ledger.append(records_frame(self.workspace.spark, [week], _WEEKS))
+
+    def _clean_and_check(self, deliveries: DataFrame) -> None:
+        """Add to each of the two tables the weeks that it lacks, all in one write."""
+        rules, limits, day = self.settings.cleaning, self.settings.checks, F.col("drop_date")
+        raw = store(weekly_states(deliveries), weeks=F.collect_set(day.cast("string")))
+        measured = measure_cleaning(raw.rows, rules, limits, ["drop_date"]).withColumnsRenamed(
+            {"n_baseline_rows": "rows_raw", "n_rows": "rows_clean"}
         )
-        measured = materialize(measure_cleaning(raw, rules, limits, by_week))
-        self.workspace.report("weekly_checks").publish(check_report(measured, limits, by_week))
-        output = self.workspace.dataset("weekly_clean", partition_by=by_week)
-        output.publish(clean(raw, rules))
-        weeks = measured.select(
-            "drop_date",
-            F.col("n_baseline_rows").alias("rows_raw"),
-            F.col("n_rows").alias("rows_clean"),
-            F.col("passed").alias("checks_passed"),
+
+        def add(table: AppendOnlyTable, rows: DataFrame) -> None:
+            stored = {week for part in table.parts() for week in part.details["weeks"]}
+            if lacking := sorted(set(raw.figures["weeks"]) - stored):
+                table.append(rows.where(day.cast("string").isin(lacking)), weeks=lacking)
+
+        report = check_report(measured, limits, ["drop_date", "rows_raw", "rows_clean"])
+        side_by_side(
+            self.workspace.spark,
+            lambda: add(self._cleaned, clean(raw.rows, rules)),
+            lambda: add(self._checks, report),
         )
-        return output.read(), [row.asDict() for row in sorted(weeks.collect())]
 
     def _run_id(self, week: date) -> str:
         name = f"{self.settings.model_name}/{week}"
         return hashlib.md5(name.encode(), usedforsecurity=False).hexdigest()
 
-    def _train(self, cleaned: DataFrame, week: date) -> DataFrame:
+    def _train(self, week: date) -> DataFrame:
         """Train on a week's own rows, unless that has been done, and return its held-out rows."""
         settings = self.settings
-        own_rows = cleaned.where(F.col("drop_date") == week).drop("drop_date")
+        own_rows = self.cleaned().where(F.col("drop_date") == week).drop("drop_date")
         split = hold_out_both(own_rows, settings.split)
         run = Run(settings.model_name, settings.forest, self._run_id(week))
         if not self.registry.runs.has_finished(run.run_id):
@@ -153,5 +172,6 @@ class WeeklyRetraining:
     def _release(self, week: date, test_rows: DataFrame) -> dict[str, Any]:
         name = self.settings.model_name
         version = self.registry.register(name, self._run_id(week))
-        report = gate_model(self.registry, model_uri(name, version), test_rows, self.settings.gate)
+        uri = model_uri(name, version)
+        report = gate_model(self.registry, uri, test_rows, self.settings.gate, drop_date=week)
         return {**report.asDict(), "n_test": report["n_rows"], "gate_passed": report["passed"]}

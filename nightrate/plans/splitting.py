@@ -3,36 +3,69 @@
 from __future__ import annotations
 
 import logging
-from typing import Any
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nightrate.operators.splitting import hold_out_test, stratum_column, target_last, thin_strata
-from nightrate.settings import SplitSettings
-from nightrate.storage.workspace import Workspace
+from nightrate.operators.splitting import rows_of, split_with_strata, stratum_column, target_last
+from nightrate.session import side_by_side
+from nightrate.settings import Settings
+from nightrate.storage.catalog import Catalog, Version
 
 logger = logging.getLogger(__name__)
 
 
-def publish_split(
-    cleaned: DataFrame,
-    settings: SplitSettings,
-    workspace: Workspace,
-    file_format: str,
-    **details: Any,
-) -> DataFrame:
-    """Hold out the test rows, store both sides with the price last, and return the labelled rows.
+class DraftSplit:
+    """Holds out the test rows, and writes both sides with the price last.
 
-    The sides are the folders `side=trainval` and `side=test` of one version of the dataset
-    `split`, so a test set can never be paired with the training set of another cut. Strata too
-    small to be on both sides go into the report `thin_strata`.
+    Neither side counts before `publish` enters both, so a job that stops while it writes cannot
+    leave a test set without its training set. Strata too small to be on both sides go into the
+    report `thin_strata`. `rows` are the labelled rows.
     """
-    split = hold_out_test(target_last(cleaned), settings)
-    workspace.dataset("split", file_format, partition_by=["side"]).publish(split, **details)
-    column = stratum_column(settings.stratify_by)
-    if column:
-        report = workspace.report("thin_strata").publish(thin_strata(cleaned, column))
-        n_thin = report.read().count()
-        if n_thin:
-            logger.warning("%d values of %s have fewer than two rows", n_thin, column)
-    return split
+
+    def __init__(
+        self,
+        cleaned: DataFrame,
+        settings: Settings,
+        catalog: Catalog,
+        parent: Version | None = None,
+    ) -> None:
+        self._settings, self._catalog, self._parent = settings, catalog, parent
+        split, outputs = settings.split, settings.outputs
+        self.rows, strata = split_with_strata(
+            target_last(cleaned),
+            ["id"],
+            {"test": split.test_size},
+            "trainval",
+            split.seed,
+            split.stratify_by,
+        )
+        self._trainval, self._test, _ = side_by_side(
+            cleaned.sparkSession,
+            lambda: catalog.draft(outputs.trainval, rows_of(self.rows, "trainval")),
+            lambda: catalog.draft(outputs.test, rows_of(self.rows, "test")),
+            lambda: self._report_thin(strata),
+        )
+
+    @classmethod
+    def of_version(cls, catalog: Catalog, tag: str, settings: Settings) -> Self:
+        """Split the stored version that a tag names."""
+        cleaned = catalog.resolve(tag)
+        return cls(cleaned.read(), settings, catalog, cleaned)
+
+    def publish(self) -> tuple[Version, Version]:
+        """Enter the trainval side and the test side as the next versions of their datasets."""
+        outputs = self._settings.outputs
+        return (
+            self._catalog.enter(outputs.trainval, self._trainval, self._parent),
+            self._catalog.enter(outputs.test, self._test, self._parent),
+        )
+
+    def _report_thin(self, strata: DataFrame) -> None:
+        if column := stratum_column(self._settings.split.stratify_by):
+            report = self._catalog.workspace.report("thin_strata")
+            draft = report.draft(strata.where(F.col("n_rows") < 2))
+            report.commit(draft, parent_tag=self._parent and self._parent.tag)
+            if draft.n_rows:
+                logger.warning("%d values of %s have fewer than two rows", draft.n_rows, column)

@@ -1,12 +1,13 @@
 """The main entry point: from a raw snapshot to a registered model that has faced the gate.
 
-Stages talk to each other only through the work folder. Each reads the latest stored outputs of
-the stages before it, so any of them can be run alone, later, or again with other settings.
+Stages talk to each other only through the work folder, so any of them can be run alone, later, or
+again with other settings. Each reads the versions that `Settings.inputs` names, by default the
+latest, and enters what it makes in the catalogue as `Settings.outputs` describes it.
 
     download               source            -> dataset raw
     basic_cleaning         raw               -> dataset clean
-    segregate              clean             -> dataset split (sides trainval and test)
-    data_check             clean, raw        -> report data_check
+    segregate              clean             -> datasets trainval and test
+    data_check             clean, baseline   -> report data_check
     train_random_forest    trainval          -> a run with its model and metrics
     register_model         the latest run    -> the next model version, and a note of its address
     test_regression_model  that model, test  -> report gate
@@ -14,30 +15,31 @@ the stages before it, so any of them can be run alone, later, or again with othe
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightrate.ml.features import price_features
 from nightrate.ml.registry import ModelRegistry, model_uri
-from nightrate.ml.tracking import Run
+from nightrate.ml.tracking import Provenance, Run
 from nightrate.operators.checks import check_report, measure_checks
 from nightrate.operators.registry import STAGING
-from nightrate.operators.splitting import hold_out_validation, rows_of
+from nightrate.operators.splitting import hold_out_validation
 from nightrate.operators.terms import StopWords
-from nightrate.plans.cleaning import publish_clean
+from nightrate.plans.cleaning import clean_version
 from nightrate.plans.releasing import gate_model
-from nightrate.plans.splitting import publish_split
+from nightrate.plans.splitting import DraftSplit
 from nightrate.plans.training import train_and_validate
 from nightrate.session import records_frame
 from nightrate.settings import DEFAULT_STAGES, STAGES, Settings
+from nightrate.storage.catalog import Catalog, Version
 from nightrate.storage.files import Folder
-from nightrate.storage.scratch import materialize
+from nightrate.storage.scratch import scratch_scope
 from nightrate.storage.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -94,14 +96,15 @@ def run_stages(
     filtered with Spark's English list.
     """
     chosen = select_stages(steps)
-    stages = _Stages(workspace, source, settings.override(overrides or {}), stop_words)
+    stages = _Stages(workspace, steps, source, settings.override(overrides or {}), stop_words)
     journal = Journal(workspace)
-    call_no = 1 + max((entry.call_no for entry in journal.entries()), default=0)
+    call_no = journal.last_call_no() + 1
     results: list[StageResult] = []
     for stage in chosen:
         if stage == "train_random_forest" and stages.checks_have_failed():
             raise RunFailed("the cleaned data failed its checks; not training on it", results)
-        outcome = getattr(stages, stage)()
+        with scratch_scope():
+            outcome = getattr(stages, stage)()
         logger.info("%s: %s", stage, outcome)
         results.append(StageResult(stage, call_no, **outcome))
         journal.add(results[-1])
@@ -128,7 +131,11 @@ class Journal:
 
     def entries(self) -> list[StageResult]:
         """The stages' results, oldest first."""
-        return [StageResult(**self._folder.read_json(name)) for name in self._folder.names()]
+        return list(self._newest_first())[::-1]
+
+    def last_call_no(self) -> int:
+        """The number of the last call in which a stage finished; 0 before the first."""
+        return next((entry.call_no for entry in self._newest_first()), 0)
 
     def add(self, result: StageResult) -> None:
         """Note that a stage has finished."""
@@ -136,12 +143,15 @@ class Journal:
 
     def last_registered(self, model_name: str) -> str | None:
         """The address of the model's version that a stage registered last."""
-        for entry in reversed(self.entries()):
+        for entry in self._newest_first():
             own = entry.model_uri == model_uri(model_name, entry.model_version)
             if entry.stage == "register_model" and own:
                 return entry.model_uri
         return None
 
+    def _newest_first(self) -> Iterator[StageResult]:
+        return (StageResult(**self._folder.read_json(name)) for name in self._folder.names()[::-1])
+
 
 class _Stages:
     """One method per stage, each returning the fields of its `StageResult`."""
@@ -149,70 +159,74 @@ class _Stages:
     def __init__(
         self,
         workspace: Workspace,
+        steps: str,
         source: DataFrame | None,
         settings: Settings,
         stop_words: StopWords | None,
     ) -> None:
         self.workspace = workspace
+        self.steps = steps
         self.source = source
         self.settings = settings
         self.stop_words = stop_words
-        self.raw = workspace.dataset("raw", settings.dataset_format)
-        self.clean = workspace.dataset("clean", settings.dataset_format)
+        self.catalog = Catalog(workspace, settings.dataset_format)
         self.checks = workspace.report("data_check")
         self.registry = ModelRegistry(workspace)
 
     def download(self) -> dict[str, Any]:
         if self.source is None:
             raise ValueError("the download stage needs a source")
-        n_rows = self.raw.publish(self.source).read().count()
+        n_rows = self.catalog.publish(self.settings.outputs.raw, self.source).part.n_rows
         return {"rows_in": n_rows, "rows_out": n_rows}
 
     def basic_cleaning(self) -> dict[str, Any]:
-        parent = self.raw.version().number
-        publish_clean(self.raw.read(), self.settings.cleaning, self.clean, raw_version=parent)
-        counts = self.clean.version().details
-        return {"rows_in": counts["rows_raw"], "rows_out": counts["rows_bbox_filtered"]}
+        settings = self.settings
+        cleaned = clean_version(
+            self.catalog, settings.input_tag("raw"), settings.cleaning, settings.outputs.clean
+        ).part
+        return {"rows_in": cleaned.details["rows_raw"], "rows_out": cleaned.n_rows}
 
     def segregate(self) -> dict[str, Any]:
-        publish_split(
-            self.clean.read(),
-            self.settings.split,
-            self.workspace,
-            self.settings.dataset_format,
-            clean_version=self.clean.version().number,
-        )
-        split = self.workspace.read("split")
-        n_rows, n_kept = split.agg(F.count("*"), F.count_if(F.col("side") == "trainval")).first()
-        return {"rows_in": n_rows, "rows_out": n_kept}
+        draft = DraftSplit.of_version(self.catalog, self.settings.input_tag("clean"), self.settings)
+        n_kept, n_held_out = (side.part.n_rows for side in draft.publish())
+        return {"rows_in": n_kept + n_held_out, "rows_out": n_kept}
 
     def data_check(self) -> dict[str, Any]:
         rules, limits = self.settings.cleaning, self.settings.checks
-        measured = materialize(measure_checks(self.clean.read(), self.raw.read(), rules, limits))
-        n_rows, passed = measured.select("n_rows", "passed").first()
-        checked = self.clean.version().number
-        self.checks.publish(check_report(measured, limits), passed=passed, clean_version=checked)
-        return {"rows_in": n_rows, "passed": passed}
+        data, baseline = self._input("clean"), self._input("baseline")
+        measured = measure_checks(data.read(), baseline.read(), rules, limits)
+        result = measured.first().asDict()
+        as_frame = records_frame(self.workspace.spark, [result], measured.schema)
+        report = check_report(as_frame, limits)
+        self.checks.publish(report, passed=result["passed"], data=data.tag, baseline=baseline.tag)
+        return {"rows_in": result["n_rows"], "passed": result["passed"]}
 
     def checks_have_failed(self) -> bool:
-        """Whether the last check of the data behind the current split said no."""
-        split_from = self.workspace.dataset("split").version().details.get("clean_version")
-        verdicts = {p.details["clean_version"]: p.details["passed"] for p in self.checks.parts()}
-        return verdicts.get(split_from) is False
+        """Whether the last check of the data behind the rows to train on said no."""
+        verdicts = {part.details["data"]: part.details["passed"] for part in self.checks.parts()}
+        return verdicts.get(self._input("trainval").part.details.get("parent_tag")) is False
 
     def train_random_forest(self) -> dict[str, Any]:
         settings, stop_words = self.settings, self.stop_words
         if stop_words is None:
             stop_words = StopWordsRemover.loadDefaultStopWords("english")
-        trainval = rows_of(self.workspace.read("split"), "trainval")
+        trainval = self._input("trainval")
+        noted = Journal(self.workspace).last_registered(settings.model_name)
+        provenance = Provenance(
+            steps=self.steps,
+            input_tag=settings.input_tag("trainval"),
+            input_version=trainval.tag,
+            stratify_by=settings.split.stratify_by or "none",
+            handoff_json=noted and json.dumps({"model_uri": noted}),
+        )
         error = train_and_validate(
-            hold_out_validation(trainval, settings.split),
+            hold_out_validation(trainval.read(), settings.split),
             price_features(stop_words, settings.n_terms),
-            Run(settings.model_name, settings.forest),
+            Run(settings.model_name, settings.forest, provenance=provenance),
             self.registry.runs,
         ).validation
         return {
-            "rows_in": trainval.count(),
+            "rows_in": trainval.part.n_rows,
             "rows_out": error["n_rows"],
             "r2": error["r2"],
             "mae": error["mae"],
@@ -223,9 +237,11 @@ class _Stages:
         return {"model_uri": model_uri(self.settings.model_name, version), "model_version": version}
 
     def test_regression_model(self) -> dict[str, Any]:
-        name = self.settings.model_name
+        name, test = self.settings.model_name, self._input("test")
         uri = Journal(self.workspace).last_registered(name) or model_uri(name, STAGING)
-        test_rows = rows_of(self.workspace.read("split"), "test")
-        report = gate_model(self.registry, uri, test_rows, self.settings.gate)
+        report = gate_model(self.registry, uri, test.read(), self.settings.gate, test_tag=test.tag)
         verdict = {field: report[field] for field in ("passed", "r2", "mae", "model_version")}
         return {"rows_in": report["n_rows"], "model_uri": uri, **verdict}
+
+    def _input(self, role: str) -> Version:
+        return self.catalog.resolve(self.settings.input_tag(role))

@@ -44,6 +44,9 @@ def test_training_releasing_and_predicting(spark, export, tmp_path, work_dir, ca
     capsys.readouterr()
     assert nightrate(f"gate {work} --model models:/city/Production --data {cleaned}") == 0
     assert json.loads(capsys.readouterr().out)["verdict"] == "passed"
+    renamed = write(tmp_path / "renamed.csv", cleaned.read_text().replace(",price,", ",rate,", 1))
+    gate = f"gate {work} --model models:/city/1 --data {renamed}"
+    assert (nightrate(f"{gate} --target rate"), nightrate(gate)) == (0, 2)
 
     output = tmp_path / "estimates"
     champion = f"{work} --model models:/city@champion"

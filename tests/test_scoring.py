@@ -9,18 +9,22 @@ from nightrate.jobs.scoring.queries import (
     batch_score_drops,
     evaluate_staged_model,
     model_decay_by_week,
+    score_and_gate_files,
     score_model_version,
 )
 from nightrate.ml.features import price_features
 from nightrate.ml.price_model import PriceModel
 from nightrate.ml.tracking import RunStore
+from nightrate.plans.landing import UploadLanding
 from nightrate.schema import DELIVERY_KEY
 from nightrate.settings import ForestSettings
+from nightrate.sources.predictions import parse_prediction_files
 from tests.support import market
+from tests.support.awkward import csv_text
 from tests.support.by_hand import a_fifth, accuracy, is_clean
 from tests.support.compare import assert_same_rows, dicts, tuples
 from tests.support.market import QUICK
-from tests.support.tables import deliveries_frame, delivery, write_tables
+from tests.support.tables import deliveries_frame, delivery, listing, write_tables
 
 UNSEEN_IDS = [900, 901]
 SCORABLE = [row for row in market.deliveries() if is_clean(row) and row["id"] not in UNSEEN_IDS]
@@ -103,7 +107,40 @@ def test_review_age_counts_to_the_batch_or_to_the_training_rows(spark):
     assert estimate_for_stale_listing(["drop_date"]) == 300
 
 
+def test_each_uploaded_file_is_priced_in_its_order_and_gated(spark, tmp_path, workspace):
+    fair = [listing(n, **market.priced(n)) for n in (5, 3, 4, 3)]
+    texts = [
+        csv_text([*fair[:2], listing(9, price="$120"), *fair[2:]]),
+        csv_text([row | {"price": 360 - row["price"]} for row in fair]),
+        csv_text([fair[0], listing(7, price=None)]),
+        csv_text([listing(8, room_type="Tent", price=None), fair[0]]),
+        csv_text(fair, ["id", "price"]),
+    ]
+    files = [{"file_id": n, "file_name": "a.csv", "file_text": t} for n, t in enumerate(texts)]
+    data_dir = write_tables(tmp_path / "data", **market.tables(), upload_files=files)
+    result = score_and_gate_files(spark, data_dir, work_dir=workspace.root, settings=QUICK)
+    rows = tuples(result)
+
+    verdicts = ["passed"] * 4 + ["failed"] * 4 + ["bad_values"] * 2 + ["no_predictions"] * 2
+    assert [row[-1] for row in rows] == verdicts
+    assert [row[1:4] for row in rows[:4]] == [(n, r["id"], r["price"]) for n, r in enumerate(fair)]
+    assert [row[4] for row in rows[:4]] == [row[4] for row in rows[4:8]]
+    returned = parse_prediction_files(workspace.read("prediction_files"))
+    assert tuples(returned.select("batch_id", "row_no", "prediction")) == [
+        (row[0], row[1], row[4]) for row in rows[:10]
+    ]
+    reported = workspace.report("file_gate").read().select("file_id", "passed")
+    assert tuples(reported) == [(0, True), (1, False)]
+    quarantined = UploadLanding(workspace).quarantine().select("file_id", "problem")
+    assert tuples(quarantined) == [(0, "bad_number"), (4, "bad_header")]
+
+    options = {"model": "models:/price_forest/1", "target": "host_id", "work_dir": workspace.root}
+    against_hosts = tuples(score_and_gate_files(spark, data_dir, **options))
+    assert against_hosts[0][3:] == (7, rows[0][4], "failed")
+
+
 def test_without_data_nothing_is_measured(spark, empty_data):
+    assert score_and_gate_files(spark, empty_data).isEmpty()
     assert batch_score_drops(spark, empty_data).isEmpty()
     assert model_decay_by_week(spark, empty_data).isEmpty()
     assert tuples(evaluate_staged_model(spark, empty_data)) == [(0, None, None, None, None)]

@@ -64,9 +64,9 @@ def test_the_stored_sides_have_the_price_last_and_thin_strata_are_named(spark, t
     rows = dicts(trainval_test_split(spark, data_dir, work_dir=workspace.root))
     assert sizes(rows, GROUP, "trainval") == quotas(sizes(listings, GROUP), 40)
 
-    stored = workspace.dataset("split")
     for side in ("trainval", "test"):
-        files = spark.read.csv(f"{stored.location(stored.version())}/side={side}", header=True)
+        stored = workspace.dataset(side)
+        files = spark.read.csv(stored.location(stored.version()), header=True)
         assert files.columns == [*(name for name in LISTING_COLUMNS if name != "price"), "price"]
         assert sorted(int(row["id"]) for row in files.collect()) == ids(rows, side)
     assert tuples(workspace.report("thin_strata").read()) == [(None, 1)]

@@ -14,14 +14,18 @@ from nightrate.ml.features import baseline_features
 from nightrate.ml.price_model import PriceModel
 from nightrate.ml.registry import ModelRegistry
 from nightrate.ml.tracking import Run
+from nightrate.plans.retraining import WeeklyRetraining
 from nightrate.plans.stages import Journal, RunFailed, run_stages
+from nightrate.plans.versioning import model_origins
 from nightrate.settings import STAGES, ForestSettings
 from nightrate.sources.files import read_table
+from nightrate.storage.catalog import Catalog
 from tests.support import market
 from tests.support.by_hand import a_fifth, is_clean
 from tests.support.compare import dicts, tuples
 from tests.support.market import QUICK
 from tests.support.stops import stopped_while_writing
+from tests.support.tables import FIRST_MONDAY, write_tables
 
 N_RAW = len(market.listings())
 N_CLEAN = sum(map(is_clean, market.listings()))
@@ -45,6 +49,7 @@ def test_a_full_run_ends_with_a_registered_model_that_passed(spark, market_data,
     measured = {"model_version": 1, "r2": rows[-1]["r2"], "mae": rows[-1]["mae"], "passed": True}
     assert report.items() >= {**measured, "min_r2_gate": 0.5, "max_mae_gate": 40}.items()
     assert Journal(workspace).last_registered(QUICK.model_name) == "models:/price_forest/1"
+    assert tuples(model_origins(workspace)) == [("price_forest", 1, "raw:v0")]
 
 
 def test_data_that_failed_its_checks_is_not_trained_on_even_later(spark, awkward_data, workspace):
@@ -66,7 +71,13 @@ def test_a_second_call_goes_on_from_the_stored_outputs(spark, market_data, works
         (2, n_clean, None),
         *[(None, None, None)] * 3,
     ]
-    assert all(len(workspace.dataset(name).parts()) == 1 for name in ("raw", "clean", "split"))
+    entries = Catalog(workspace).entries().select("dataset_name", "version_no", "parent_tag")
+    assert tuples(entries) == [
+        ("clean", 0, "raw:v0"),
+        ("raw", 0, None),
+        ("test", 0, "clean:v0"),
+        ("trainval", 0, "clean:v0"),
+    ]
 
 
 def test_a_stage_cannot_run_before_its_input_exists(workspace):
@@ -106,12 +117,18 @@ def test_retraining_stops_at_the_first_model_that_passes(spark, market_data, wor
     assert tuples(versions) == [(1, "None"), (2, "Production")]
 
 
-def test_weekly_retraining_skips_a_bad_week_and_survives_a_stop(spark, market_data, workspace):
-    def run():
-        ledger = weekly_retrain(spark, market_data, work_dir=workspace.root, settings=QUICK)
+def test_weekly_retraining_skips_a_bad_week_and_survives_a_stop(
+    spark, market_data, tmp_path, workspace
+):
+    def run(data_dir=market_data):
+        ledger = weekly_retrain(spark, data_dir, work_dir=workspace.root, settings=QUICK)
         return dicts(ledger.orderBy("drop_date"))
 
-    with stopped_while_writing("retrained_weeks", after=2):
+    first_week = [row for row in market.deliveries() if row["drop_date"] == FIRST_MONDAY]
+    assert len(run(write_tables(tmp_path / "first", listing_drops=first_week))) == 1
+    with stopped_while_writing("weekly_checks"):
+        run()
+    with stopped_while_writing("retrained_weeks", after=1):
         run()
     weeks = run()
     assert run() == weeks
@@ -125,7 +142,14 @@ def test_weekly_retraining_skips_a_bad_week_and_survives_a_stop(spark, market_da
     assert column(weeks, "gate_passed") == [True, None, True]
     registry = ModelRegistry(workspace)
     assert registry.versions().count() == registry.runs.runs().count() == 2
-    assert workspace.report("weekly_checks").read("v0").count() == 3 * 6
+
+    stored, dates = WeeklyRetraining(workspace, []), column(weeks, "drop_date")
+    cleaned = stored.cleaned().groupBy("drop_date").count()
+    assert tuples(cleaned) == list(zip(dates, column(weeks, "rows_clean")))
+    assert tuples(stored.checks().groupBy("drop_date").count()) == [(day, 6) for day in dates]
+    gates = workspace.report("gate")
+    reported = gates.read_parts(gates.parts()).select("drop_date", "model_version").distinct()
+    assert tuples(reported) == [(dates[0], 1), (dates[2], 2)]
 
 
 def test_without_data_no_model_is_made(spark, empty_data):
