@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from nightrate.jobs.cleaning.queries import basic_cleaning
+from nightrate.jobs.cleaning.queries import basic_cleaning, clean_latest_uploads
 from nightrate.jobs.features.queries import feature_matrix
 from nightrate.jobs.ingest.queries import csv_header_check
+from nightrate.jobs.profiling.queries import typical_price_baseline
+from nightrate.jobs.scoring.queries import batch_score_drops
 from nightrate.jobs.splitting.queries import three_way_split
 from nightrate.jobs.validation.queries import weekly_check_report
 from nightrate.ml.encoders import Encoder
@@ -20,8 +23,10 @@ from nightrate.operators.ordering import with_position
 from nightrate.operators.registry import resolve_addresses, staged_pairs
 from nightrate.settings import ForestSettings
 from nightrate.sources.files import read_table
-from nightrate.sources.uploads import good_records
+from nightrate.sources.uploads import parse_uploads
+from nightrate.streaming.queries import stream_clean_drops, stream_prediction_error
 from tests.support.awkward import csv_text
+from tests.support.market import QUICK
 from tests.support.tables import frame, listing
 
 N_ROWS = 30_000
@@ -36,6 +41,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that is written during the test."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer, df):
+        explain = df.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(df._jdf.queryExecution(), "formatted"))
+        start_writing(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans
+
+
 def count_steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -65,6 +84,38 @@ def test_scoring_reads_only_the_inputs_of_the_model(spark, market_data, plan_of)
     assert re.findall("ReadSchema: (.*)", plan_of(estimates)) == ["struct<latitude:double>"]
 
 
+def test_uploads_are_cut_into_records_in_one_scan(spark, small_data, plan_of, written_plans):
+    plan = plan_of(parse_uploads(read_table(spark, small_data, "upload_files")))
+    assert (count_steps(plan, "Scan"), count_steps(plan, "Exchange")) == (1, 0)
+    clean_latest_uploads(spark, small_data)
+    assert len(re.findall("ReadSchema: .*file_text", "".join(written_plans))) == 1
+
+
+def test_no_title_is_shuffled_for_batch_scoring(spark, market_data, written_plans):
+    batch_score_drops(spark, market_data, settings=QUICK)
+    on_deliveries = [plan for plan in written_plans if "listing_drops" in plan]
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(on_deliveries))
+    assert len(on_deliveries) == 2 and shuffled
+    assert not [columns for columns in shuffled if "name#" in columns]
+
+
+def test_typical_prices_need_no_nested_loop_and_move_no_listing(
+    spark, small_data, many_tasks, plan_of
+):
+    plan = plan_of(typical_price_baseline(spark, small_data))
+    assert "NestedLoop" not in plan and count_steps(plan, "Exchange") == 0
+
+
+@pytest.mark.parametrize("job", [stream_clean_drops, stream_prediction_error])
+def test_a_stream_reduces_copies_before_it_shuffles(spark, small_data, written_plans, job):
+    job(spark, small_data)
+    of_increments = [plan for plan in written_plans if "Scan ExistingRDD" in plan]
+    assert len(of_increments) > 1
+    for plan in of_increments:
+        assert count_steps(plan, "Exchange") == 1
+        assert re.search(r"Exchange \(\d+\)\n.*HashAggregate", plan)
+
+
 def test_a_hot_key_is_reduced_before_its_latest_row_is_shuffled(spark, plan_of):
     rows = spark.range(N_ROWS).withColumn("key", F.col("id") % 2)
     assert re.search(r"row_number\(\), 1, Partial", plan_of(latest_per_key(rows, ["key"], ["id"])))
@@ -82,7 +133,9 @@ def test_one_large_upload_is_parsed_by_several_tasks(spark, many_tasks):
     header, record = csv_text([listing(1)]).splitlines(keepends=True)
     upload = (1, "large.csv", header + record * 80_000)
     files = frame(spark, "file_id bigint, file_name string, file_text string", [upload])
-    tasks = good_records(files, ["file_id"]).groupBy(F.spark_partition_id()).count()
+    parsed = parse_uploads(files, share_out=True)
+    good = parsed.selectExpr("record_no > 0 AND isnull(problem) AS ok")
+    tasks = good.groupBy(F.spark_partition_id()).agg(F.count_if("ok").alias("count"))
     n_parsed = [row["count"] for row in tasks.collect()]
     assert sum(n_parsed) == 80_000 and len(n_parsed) > 2
     assert max(n_parsed) < 0.4 * 80_000
