@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not rounds:
         return records_frame(edges.sparkSession, [], "node long, label long")
 
-    labels, *earlier = (each.rows.where("is_first").select("node", "label") for each in rounds[::-1])
+    per_round = [each.rows.where("is_first").select("node", "label") for each in rounds]
+    labels, *earlier = reversed(per_round)
     for moved in earlier:
         onward = labels.toDF("label", "final")
         followed = salted_lookup(moved, onward, "label", salt_of("node"))

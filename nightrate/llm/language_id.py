@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from nightrate.llm.joins import first_per_key
 from nightrate.llm.runtime import offsets_of, over_slices
 from nightrate.llm.suffix_automaton import PADDING, SuffixAutomaton
+from nightrate.operators.groups import broadcast_if_small
 from nightrate.storage.scratch import store
 
 UNDETERMINED = "und"
@@ -61,18 +62,22 @@ def fit_language_model(
         .withColumn("draw", F.xxhash64("text"))
     )
     distinct = texts.select("lang", "draw").distinct()
-    chosen = store(first_per_key(distinct, "lang", ["draw"], settings.documents_per_language))
+    chosen = store(
+        first_per_key(distinct, "lang", ["draw"], settings.documents_per_language),
+        value_bytes=F.sum(F.octet_length("lang") + 8),
+    )
+    wanted = broadcast_if_small(chosen.rows, chosen.n_rows, chosen.figures["value_bytes"] or 0)
     n_languages = max(1, chosen.rows.select("lang").distinct().count())
     n_passages = min(settings.bytes_per_language, settings.total_bytes // n_languages)
     n_passages //= settings.passage_bytes
     if not n_passages:
-        raise ValueError(f"the sample's bounds leave no passage for each of {n_languages} languages")
+        raise ValueError(f"the sample's bounds are too tight for {n_languages} languages")
 
     cut = over_slices(
         partial(_passages, size=settings.passage_bytes), "array<binary>", F.col("text")
     )
     passages = (
-        texts.join(F.broadcast(chosen.rows), ["lang", "draw"], "left_semi")
+        texts.join(wanted, ["lang", "draw"], "left_semi")
         .select("lang", cut.alias("passages"))
         .select("lang", F.explode("passages").alias("passage"))
         .distinct()
@@ -155,7 +160,8 @@ def _passages(texts: pa.Array, size: int) -> pa.Array:
 def _build(passages: pa.Table) -> pa.Table:
     # No normalised text has a line feed, so no phrase runs from one passage into the next.
     automaton = SuffixAutomaton.of(b"\n".join(sorted(passages["passage"].to_pylist())))
-    edges = {name: [getattr(automaton, name).tobytes()] for name in ("sources", "symbols", "targets")}
+    names = ("sources", "symbols", "targets")
+    edges = {name: [getattr(automaton, name).tobytes()] for name in names}
     size = pa.array([automaton.sample_size], pa.int32())
     return pa.table({"lang": passages["lang"][:1], "sample_size": size, **edges})
 

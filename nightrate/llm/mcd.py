@@ -138,7 +138,8 @@ def _starts(vectors: DataFrame, n_dims: int, settings: McdSettings) -> Stored:
     """Each group's best start, from about `start_sample` of its vectors or all of a smaller one."""
     sizes = store(vectors.groupBy("group").count().where(F.col("count") >= settings.min_group_size))
     draw = F.pmod(F.xxhash64("vector", F.lit("start")), F.col("count"))
-    sample = _attach(vectors, sizes.rows, sizes.n_rows, settings).where(draw < settings.start_sample)
+    sized = _attach(vectors, sizes.rows, sizes.n_rows, settings)
+    sample = sized.where(draw < settings.start_sample)
     schema = pa.schema(arrow_type_of(_ESTIMATE))
 
     def start(rows: pa.Table) -> pa.Table:

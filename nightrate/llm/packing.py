@@ -30,7 +30,7 @@ ID_TYPE = np.dtype("<u4")
 
 
 class Slots(NamedTuple):
-    """Places for consecutive ranks of one length, in consecutive sequences that are filled alike."""
+    """Places for consecutive ranks of one length, in consecutive sequences filled alike."""
 
     length: int
     first_rank: int

@@ -53,7 +53,7 @@ def find_personal_data(
 def redact_personal_data(
     docs: DataFrame, model: SpanModel | None = None, text_col: str = "text"
 ) -> DataFrame:
-    """Replace every span with its kind, as in `[EMAIL]`. Other texts, and nulls, stay as they are."""
+    """Replace every span with its kind, as in `[EMAIL]`. Other texts and nulls stay unchanged."""
     rewrite = partial(_rewritten, model=model or default_model())
     changed = over_slices(rewrite, "string", docs[text_col])
     return docs.withColumn(text_col, F.coalesce(changed, docs[text_col]))

@@ -73,7 +73,8 @@ FORMS = {
     ),
 }
 LOOK_ALIKES = (
-    "(version |Version |v|release |<capitals 2>-<capitals 2> )<digits 1>(|.<digits 1-2>)(|.<digits 1>)",
+    "(version |Version |v|release |<capitals 2>-<capitals 2> )"
+    "<digits 1>(|.<digits 1-2>)(|.<digits 1>)",
     "(on |since |)(<day>/<day>/20<digits 2>|20<digits 2>-0<digits 1>-<digits 2>)",
     "(on |)(<day> <Month>|<Month> <day>,) (19|20)<digits 2>",
     "(in|since|{c}|page|pages <digits 2> to) <digits 1-4>",
@@ -161,7 +162,8 @@ def _fill(rng: random.Random, slot: str) -> str:
 
 
 def _word(rng: random.Random) -> str:
-    return "".join(rng.choice("bcfghlnprstv") + rng.choice("aeiou") for _ in range(rng.randint(2, 4)))
+    n_syllables = rng.randint(2, 4)
+    return "".join(rng.choice("bcfghlnprstv") + rng.choice("aeiou") for _ in range(n_syllables))
 
 
 def _separator(rng: random.Random) -> str:
@@ -172,6 +174,6 @@ def _filler(rng: random.Random, n_words: int) -> str:
     text = ""
     for _ in range(n_words):
         word = rng.choice(_SMALL_WORDS) if rng.random() < 0.3 else _word(rng)
-        text += (word.title() if text.endswith(". ") or rng.random() < 0.08 else word)
+        text += word.title() if text.endswith(". ") or rng.random() < 0.08 else word
         text += _separator(rng)
     return text

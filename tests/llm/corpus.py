@@ -69,8 +69,9 @@ def with_clashes(docs):
 
 def write_corpus(folder: Path, documents, labels=()) -> str:
     long, text = pa.int64(), pa.string()
+    columns = dict(doc_id=long, text=text, lang=text, source=text, n_chars=long)
     tables = {
-        "documents": (documents, dict(doc_id=long, text=text, lang=text, source=text, n_chars=long)),
+        "documents": (documents, columns),
         "labels": (labels, dict(doc_id=long, quality=pa.int32(), toxic=pa.int32())),
     }
     folder.mkdir(exist_ok=True)

@@ -108,7 +108,8 @@ def test_outliers_do_not_move_the_estimate():
     vectors = contaminated(3000, 4)
     center, whitening, _ = fast_mcd(vectors, McdSettings(ridge=1e-6))
     assert center == pytest.approx([5, -5], abs=0.2)
-    is_far = np.square((vectors - center) @ whitening.T).sum(axis=1) > chi_squared_quantile(0.999, 2)
+    distances = np.square((vectors - center) @ whitening.T).sum(axis=1)
+    is_far = distances > chi_squared_quantile(0.999, 2)
     assert is_far[:600].all() and is_far[600:].mean() < 0.005
 
 

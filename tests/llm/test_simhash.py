@@ -78,7 +78,8 @@ def test_no_link_is_lost_between_trees_batches_or_tasks(spark, many_tasks, set_c
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     rng = random.Random(1)
     values = [*wandering(rng, 150, (2, 4, 4, 4, 5)), *range(40)]
-    labels = dict(group_fingerprints(frame(spark, "fingerprint long", zip(values)), shape).collect())
+    fingerprints = frame(spark, "fingerprint long", zip(values))
+    labels = dict(group_fingerprints(fingerprints, shape).collect())
     expected = components_by_all_pairs(dict(zip(values, values)), shape.max_distance)
     assert least_reachable(values, labels.items()) == expected
 
@@ -110,7 +111,8 @@ def test_a_tree_search_finds_exactly_the_values_within_the_radius(radius):
 @given(st.sets(st.integers(0, 63), max_size=4), st.integers(1, 3))
 def test_linked_fingerprints_share_a_shard(bits, key_blocks):
     difference = sum(1 << bit for bit in bits)
-    assert any(not difference & mask for mask in shard_masks(SimHashSettings(key_blocks=key_blocks)))
+    masks = shard_masks(SimHashSettings(key_blocks=key_blocks))
+    assert any(not difference & mask for mask in masks)
 
 
 @settings(deadline=None)

@@ -30,7 +30,9 @@ TEXTS = [text or "" for text in ODD_TEXTS] + [prose(3, lang="de"), prose(4, lang
 @cache
 def codec_and_tiktoken(vocabulary):
     ranks = vocabulary.ranks()
-    other = tiktoken.Encoding("t", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    other = tiktoken.Encoding(
+        "other", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     return Codec(vocabulary), other.encode_ordinary
 
 
