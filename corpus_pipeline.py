@@ -17,7 +17,7 @@ from nightrate.llm.quality_rules import drop_low_quality
 from nightrate.llm.queries import packing_layout
 from nightrate.llm.simhash import SimHashSettings, drop_near_duplicates
 from nightrate.sources.files import read_table
-from nightrate.storage.scratch import store
+from nightrate.storage.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,12 +58,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a data folder; an empty table gives an empty result.
 
     Every stage's result is written as Parquet to the shared folder and read from there by the next
-    stage, and is removed once that one has finished.
+    stage, and is removed once that one has finished. So are a stage's own intermediate results.
     """
     docs, previous = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        result = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{name}")
         if previous:
-            previous.discard()
-        docs, previous = result.rows, result
+            previous.remove()
+        docs, previous = spark.read.parquet(f"{folder.path}/{name}"), folder
     return docs
