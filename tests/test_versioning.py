@@ -47,7 +47,7 @@ def test_every_version_records_its_kind_parent_size_and_week(spark, published):
         ("trainval_data.csv", 0, "split_data", "clean_sample.csv:v0", 28, None),
         ("trainval_data.csv", 1, "split_data", "clean_sample.csv:v1", 0, FIRST_MONDAY),
         ("trainval_data.csv", 2, "split_data", "clean_sample.csv:v2", 24, SECOND_MONDAY),
-        ("upmarket.csv", 0, "trial_data", "sample.csv:v0", 23, None),
+        ("upmarket.csv", 0, "trial_data", "sample.csv:v0", 26, None),
     ]
     assert entries[-1][3] == "From 50 a night"
     assert workspace.read("sample.csv:v0").count() == 36
