@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from nightrate.llm.__main__ import main
 from nightrate.llm.runtime import bounded_runs
 from tests.llm.corpus import docs_frame, numbered, prose, write_corpus
 from tests.llm.test_packing import expected_pieces, fills_of
@@ -42,6 +43,13 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
 
 
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, numbered(["a b"]))
+    cache, output = tmp_path / "cache", tmp_path / "counts"
+    main(["token_counts", f"--data-dir={data_dir}", f"--cache-dir={cache}", f"--output={output}"])
+    assert tuples(spark.read.parquet(str(output))) == [(0, 3, 2, False)] and cache.exists()
+
+
 @pytest.mark.parametrize(
     ("sizes", "runs"),
     [([], []), ([0, 0], [[0, 0]]), ([2, 3, 1, 9, 0, 5], [[2, 3], [1], [9], [0, 5]])],
