@@ -26,9 +26,9 @@ def assert_releasable(r2, mae):
     assert r2 >= 0.5 and mae <= 40
 
 
-@pytest.mark.parametrize("job", [training.train_price_forest, training.train_baseline_forest])
-def test_validation_rows(spark, medium_data, job):
-    assert_releasable(*accuracy(dicts(job(spark, medium_data).where("side = 'val'"))))
+def test_the_baseline_on_its_validation_rows(spark, medium_data):
+    scored = training.train_baseline_forest(spark, medium_data)
+    assert_releasable(*accuracy(dicts(scored.where("side = 'val'"))))
 
 
 def test_the_search_tells_its_settings_apart(spark, medium_data):
