@@ -14,34 +14,34 @@ from nightrate.storage.scratch import Stored, materialize, store
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` that an edge (`a`, `b`; long) ties to another the `label` of its component.
 
-    Each round, every node moves to the first of itself and its neighbours in some order, and nodes
+    In each step, every node moves to the first of itself and its neighbours in some order, and nodes
     that move to the same place merge. With random orders the graph shrinks by a constant share
-    each time, so the rounds grow with the logarithm of its size. A hub's edges are salted, and
-    every round is written to the shared folder, so a lost executor costs at most one.
+    each time, so the steps grow with the logarithm of its size. A hub's edges are salted, and
+    every step is written to the shared folder, so a lost executor costs at most one.
     """
     graph = store(_simple(edges))
-    rounds: list[Stored] = []
+    steps: list[Stored] = []
     while graph.n_rows:
         salted = graph.rows.withColumn("salt", salt_of("a", "b"))
-        moves = store(_moves(salted, len(rounds)))
+        moves = store(_moves(salted, len(steps)))
         for end in "ab":
             move = moves.rows.select(F.col("node").alias(end), "salt", "label")
             salted = salted.join(move, [end, "salt"]).drop(end).withColumnRenamed("label", end)
         larger, graph = graph, store(_simple(salted))
         larger.discard()
-        rounds.append(moves)
+        steps.append(moves)
     graph.discard()
-    if not rounds:
+    if not steps:
         return records_frame(edges.sparkSession, [], "node long, label long")
 
-    per_round = [each.rows.where("is_first").select("node", "label") for each in rounds]
-    labels, *earlier = reversed(per_round)
+    per_step = [each.rows.where("is_first").select("node", "label") for each in steps]
+    labels, *earlier = reversed(per_step)
     for moved in earlier:
         onward = labels.toDF("label", "final")
         followed = salted_lookup(moved, onward, "label", salt_of("node"))
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     labels = materialize(labels)
-    for moves in rounds:
+    for moves in steps:
         moves.discard()
     return labels
 
@@ -66,13 +66,13 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where("a <> b").distinct()
 
 
-def _moves(salted: DataFrame, round_no: int) -> DataFrame:
+def _moves(salted: DataFrame, step_no: int) -> DataFrame:
     """Where each node moves to, once for every salt among its edges."""
 
     def precedence(node: str) -> Column:
-        # An order holds for two rounds, since the second collapses the stars that the first left.
+        # An order holds for two steps, since the second collapses the stars that the first left.
         # The first order is that of the nodes themselves, which suits `spanning_stars`.
-        return F.xxhash64(node, F.lit(round_no // 2)) if round_no >= 2 else F.col(node)
+        return F.xxhash64(node, F.lit(step_no // 2)) if step_no >= 2 else F.col(node)
 
     first_end = F.when(precedence("a") <= precedence("b"), F.col("a")).otherwise(F.col("b"))
     first = F.min_by("label", precedence("label"))

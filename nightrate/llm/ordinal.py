@@ -46,11 +46,11 @@ class OrdinalModel:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, ratings: np.ndarray, n_columns: int, penalty: float, n_rounds: int
+        cls, rows: SparseRows, ratings: np.ndarray, n_columns: int, penalty: float, n_fits: int
     ) -> Self:
         """Maximise the mean log-likelihood of the ratings, less a penalty on the weights.
 
-        The first round has a ridge penalty. Each later one divides a weight's penalty by the size
+        The first fit has a ridge penalty. Each later one divides a weight's penalty by the size
         that the weight had, which tends to the lasso: a few telling words then keep their weight,
         instead of losing it to the many words that happen to share their documents.
         """
@@ -62,7 +62,7 @@ class OrdinalModel:
         cuts = np.log(at_most / (1 - at_most))
         spacing = np.concatenate((cuts[:1], np.log(np.diff(cuts))))
         scale = np.ones(n_columns, np.float32)
-        for _ in range(n_rounds):
+        for _ in range(n_fits):
             scaled = rows._replace(values=rows.values * scale.take(rows.columns))
             start = np.concatenate((np.sign(weights) * scale, spacing))
             best = minimise(penalised_loss(scaled, levels, n_columns, penalty), start)

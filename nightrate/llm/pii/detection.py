@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from nightrate.llm.pii.crf import SpanModel
 from nightrate.llm.pii.examples import annotated_lines
-from nightrate.llm.pii.patterns import Span, base_spans
+from nightrate.llm.pii.patterns import BASE_KINDS, Span, base_spans
 from nightrate.llm.pii.segments import TRIGGER
 from nightrate.llm.runtime import arrow_type_of, over_slices
 
 _FINDINGS = "array<struct<kind: string, start: long, end: long, is_base: boolean>>"
 _TRIGGER = re.compile(TRIGGER)
 _LINE = re.compile(r"[^\n]+")
+_KIND_ORDER = {kind: place for place, kind in enumerate(BASE_KINDS)}
 
 
 class Finding(NamedTuple):
@@ -89,7 +90,7 @@ def default_model() -> SpanModel:
 
 
 def findings(text: str, model: SpanModel) -> list[Finding]:
-    """The base spans and the model's spans that don't lie within one, by start, base ones first."""
+    """The base spans and the model's spans that don't lie within one, by start and then kind."""
     found = [Finding(*span, True) for span in base_spans(text)]
     for line in _LINE.finditer(text):
         if _TRIGGER.search(line[0]):
@@ -102,7 +103,7 @@ def findings(text: str, model: SpanModel) -> list[Finding]:
         if each.is_base or each.end > covered_to:
             kept.append(each)
             covered_to = max(covered_to, each.end)
-    return kept
+    return sorted(kept, key=lambda each: (each.start, _KIND_ORDER.get(each.kind, len(BASE_KINDS))))
 
 
 def redact(text: str, spans: Iterable[Finding]) -> str:

@@ -39,7 +39,7 @@ class ClassifierSettings:
 
     n_features: int = 2**17
     penalty: float = 1e-4
-    n_rounds: int = 4
+    n_fits: int = 4
     # The sample is drawn by a hash of the id. It ends at this many rated documents, or earlier
     # if together they have more feature values than that, which bounds the memory of a fit.
     max_training_rows: int = 10_000
@@ -96,7 +96,7 @@ def fit_quality_model(
         values.flatten().to_numpy(),
     )
     grades = table["grade"].to_numpy()
-    return OrdinalModel.fit(rows, grades, settings.n_features, settings.penalty, settings.n_rounds)
+    return OrdinalModel.fit(rows, grades, settings.n_features, settings.penalty, settings.n_fits)
 
 
 def score_quality(
