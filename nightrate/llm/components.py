@@ -14,7 +14,7 @@ from nightrate.storage.scratch import Stored, materialize, store
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` that an edge (`a`, `b`; long) ties to another the `label` of its component.
 
-    In each step, every node moves to the first of itself and its neighbours in some order, and nodes
+    In a step, every node moves to the first of itself and its neighbours in some order, and nodes
     that move to the same place merge. With random orders the graph shrinks by a constant share
     each time, so the steps grow with the logarithm of its size. A hub's edges are salted, and
     every step is written to the shared folder, so a lost executor costs at most one.
