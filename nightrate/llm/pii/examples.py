@@ -82,6 +82,9 @@ LOOK_ALIKES = (
     "(|order )(<digits 16>|<digits 4> <digits 4> <digits 4> <digits 4>)",
     "(|$|€)<digits 1-3>(,<digits 3>|.<digits 2>|%| <word>| <Word>|th|:<digits 2>)",
     "<digits 1-4> <digits 1-4> <digits 1-4>(| <digits 1-4>)",
+    "<numbers>",
+    "(|<word>: |<Word> )<numbers>",
+    "(|-)<digits 1-3>.<digits 5-16>",
     "<digits 4>(-|/)<digits 2-4>",
     "(<octet>.|)<octet>.(3|4|9)<digits 2>.<octet>",
     "ISBN 978-<digits 1>-<digits 3>-<digits 5>-<digits 1>",
@@ -91,6 +94,8 @@ LOOK_ALIKES = (
     "(@<word>|<word> @ <digits 2>|https://<word>.com/<word>/<digits 3>|the dot <word>)",
     "(the |a |)<cue>( |. |, | of the | is )<word>",
     "(The|A) <cue>. <Word> <word>",
+    "(|<word>_)(key|token|name|secret)(=|: | = )(<word>|<Word>|<digits 1-3>|<word>.<word>{<word>})",
+    '(key|token|name)(=|: | = )"<word>(|_<word>|<digits 1>)"',
 )
 
 _ALPHABETS = {
@@ -144,6 +149,10 @@ def _fill(rng: random.Random, slot: str) -> str:
             least, _, most = sizes.partition("-")
             size = rng.randint(int(least), int(most or least))
             return "".join(rng.choices(_ALPHABETS[alphabet], k=size))
+        case ["numbers"]:
+            # In a long enough row of a table, some run passes the Luhn check by chance.
+            limit = 10 ** rng.choice((2, 3, 3, 5))
+            return " ".join(str(rng.randrange(limit)) for _ in range(rng.randint(8, 14)))
         case ["octet"]:
             return str(rng.randrange(256))
         case ["day"]:
