@@ -37,7 +37,7 @@ _AUTOMATON = "lang string, sample_size int, sources binary, symbols binary, targ
 class SampleSettings:
     """The bounds of the labelled text that the automata are built from."""
 
-    # A language's sample is made of passages from all over this many distinct documents.
+    # A language's sample is made of passages from all over about this many distinct documents.
     documents_per_language: int = 500
     passage_bytes: int = 256
     bytes_per_language: int = 64 * 1024
@@ -61,13 +61,11 @@ def fit_language_model(
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", F.xxhash64("text"))
     )
-    distinct = texts.select("lang", "draw").distinct()
-    chosen = store(
-        first_per_key(distinct, "lang", ["draw"], settings.documents_per_language),
+    sizes = store(
+        texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts")),
         value_bytes=F.sum(F.octet_length("lang") + 8),
     )
-    wanted = broadcast_if_small(chosen.rows, chosen.n_rows, chosen.figures["value_bytes"] or 0)
-    n_languages = max(1, chosen.rows.select("lang").distinct().count())
+    n_languages = max(1, sizes.n_rows)
     n_passages = min(settings.bytes_per_language, settings.total_bytes // n_languages)
     n_passages //= settings.passage_bytes
     if not n_passages:
@@ -76,15 +74,19 @@ def fit_language_model(
     cut = over_slices(
         partial(_passages, size=settings.passage_bytes), "array<binary>", F.col("text")
     )
+    per_language = broadcast_if_small(sizes.rows, sizes.n_rows, sizes.figures["value_bytes"] or 0)
     passages = (
-        texts.join(wanted, ["lang", "draw"], "left_semi")
+        texts.join(per_language, "lang")
+        .where(F.pmod("draw", "n_texts") < settings.documents_per_language)
+        .select("lang", "text")
+        .distinct()
         .select("lang", cut.alias("passages"))
         .select("lang", F.explode("passages").alias("passage"))
         .distinct()
     )
     sample = first_per_key(passages, "lang", [F.xxhash64("passage"), "passage"], n_passages)
     built = sample.groupBy("lang").applyInArrow(_build, _AUTOMATON).collect()
-    chosen.discard()
+    sizes.discard()
     return {
         row.lang: SuffixAutomaton(
             row.sample_size,
