@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 # No result depends on these; they make the jobs quicker and more tolerant of hot keys.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage, even without a UI.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
