@@ -37,26 +37,28 @@ def replay_table(
     spark, path = workspace.spark, table_path(data_dir, name)
     table = spark.read.schema(schema).parquet(path)
     file = F.regexp_replace(F.col("_metadata.file_path"), r"\A[^:]+:/+", "")
+    location = Folder(spark, path)
+    lone_file_bytes = location.n_bytes() if location.is_file() else None
 
     copies = workspace.path("replays", name)
     if not VersionedTable(spark, copies).exists():
-        first, n_bytes = table.select(file, "_metadata.file_size").first() or ("", 0)
+        [first] = table.select(file).first() or [""]
         rows = table.where(file == first)
         n_pieces = increments * spark.sparkContext.defaultParallelism
         cut = VersionedTable(spark, copies, rows_per_file=math.ceil(rows.count() / n_pieces))
-        cut.publish(rows, file=first, n_bytes=n_bytes)
+        cut.publish(rows, file=first, lone_file_bytes=lone_file_bytes)
     pieces = VersionedTable(spark, copies)
     copied = pieces.version()
 
-    if Folder(spark, path).is_file():
-        if copied.n_rows and Folder(spark, path).n_bytes() != copied.details["n_bytes"]:
-            raise ValueError(f"{path} has changed since it was streamed; add new rows as new files")
+    if lone_file_bytes != copied.details["lone_file_bytes"]:
+        raise ValueError(f"{path} has changed since it was streamed; only a folder can gain rows")
+    if location.is_file():
         # Spark takes a plain path for a folder, but a pattern may match a file.
         path = table_path(data_dir, f"{{{name}}}")
 
-    def watch(location: str, stored: DataFrame) -> DataFrame:
+    def watch(folder: str, stored: DataFrame) -> DataFrame:
         even_share = max(math.ceil(len(stored.inputFiles()) / increments), 1)
-        return watch_folder(spark, location, schema, min(even_share, MAX_FILES_PER_INCREMENT))
+        return watch_folder(spark, folder, schema, min(even_share, MAX_FILES_PER_INCREMENT))
 
     others = watch(path, table).where(file != copied.details["file"])
     return watch(pieces.location(copied), pieces.read()).unionByName(others.select(*schema.names))
