@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from nightrate.functions.draws import draw, uniform
 from nightrate.operators.ordering import with_position, with_running
 from nightrate.settings import SplitSettings
-from nightrate.storage.scratch import materialize, store
+from nightrate.storage.scratch import Stored, materialize, store
 
 # A bucket holds 1/16384 of a stratum's keys, and a stratum's histogram at most 16384 rows.
 _BUCKET_BITS = 14
@@ -70,23 +70,11 @@ def plan_quotas(counts: DataFrame, held_out: float | int, by: Sequence[str] = ()
         F.count("*").alias("_n_strata"),
         F.min("n_rows").alias("_smallest"),
     )
-    claim, divisor = F.col("n_rows").cast(_WIDE) * n_places, F.greatest(n_all, F.lit(1))
-    claims = strata.join(plans, "_plan").withColumns(
-        {"_floor": _whole_quotient(claim, divisor), "_remainder": claim % divisor}
-    )
-    ranked = with_running(
-        claims,
-        ["_plan"],
-        [F.desc("_remainder"), "stratum"],
-        sums={"_rank": F.lit(1)},
-        totals={"_given": F.col("_floor")},
-    )
-    n_kept = F.col("_floor") + (F.col("_rank") <= n_places - F.col("_given")).cast("long")
     splittable = (F.col("_smallest") >= 2) & (F.least(n_places, n_all - n_places) >= n_strata)
-    return ranked.select(
+    return _share_places(strata.join(plans, "_plan"), ["_plan"], n_all, n_places).select(
         *counts.columns,
-        n_kept.alias("n_kept"),
-        (F.col("n_rows") - n_kept).alias("n_held_out"),
+        "n_kept",
+        (F.col("n_rows") - F.col("n_kept")).alias("n_held_out"),
         splittable.alias("splittable"),
     )
 
@@ -116,8 +104,11 @@ def split_with_strata(
     )
     bucket = F.shiftright("_ticket._draw", 64 - _BUCKET_BITS).alias("_bucket")
     tickets = rows.select("_stratum", "_ticket", bucket)
-    buckets = materialize(tickets.groupBy("_stratum", "_bucket").agg(F.count("*").alias("_n_rows")))
-    strata = buckets.groupBy(F.col("_stratum.value").alias("stratum")).agg(
+    buckets = store(
+        tickets.groupBy("_stratum", "_bucket").agg(F.count("*").alias("_n_rows")),
+        n_all=F.sum("_n_rows"),
+    )
+    strata = buckets.rows.groupBy(F.col("_stratum.value").alias("stratum")).agg(
         F.sum("_n_rows").alias("n_rows")
     )
     cuts_per_stratum, parts_copies = _find_cuts(tickets, buckets, list(held_out.values()))
@@ -217,15 +208,31 @@ def _whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def _share_places(
+    strata: DataFrame, by: Sequence[str], n_all: Column, n_places: Column
+) -> DataFrame:
+    """Add `n_kept`: each stratum's part of the places by largest remainder."""
+    claim, divisor = F.col("n_rows").cast(_WIDE) * n_places, F.greatest(n_all, F.lit(1))
+    ranked = with_running(
+        strata.withColumns({"_floor": _whole_quotient(claim, divisor), "_rest": claim % divisor}),
+        by,
+        [F.desc("_rest"), "stratum"],
+        sums={"_rank": F.lit(1)},
+        totals={"_given": F.col("_floor")},
+    )
+    gets_one_more = F.col("_rank") <= n_places - F.col("_given")
+    return ranked.withColumn("n_kept", F.col("_floor") + gets_one_more.cast("long"))
+
+
 def _find_cuts(
-    tickets: DataFrame, buckets: DataFrame, sizes: Sequence[float | int]
+    tickets: DataFrame, buckets: Stored, sizes: Sequence[float | int]
 ) -> tuple[DataFrame, bool]:
     """One row per stratum with a `_cut_N` for each size, and whether any cut runs through copies.
 
     A cut has the last `_ticket` to keep, the `_n_rows` that hold it, and their `_places`. It is
     null where no row is kept.
     """
-    wanted = buckets.join(_places_per_cut(buckets, sizes), "_stratum")
+    wanted = buckets.rows.join(_places_per_cut(buckets, sizes), "_stratum")
     edges = materialize(_where_places_end(wanted, "_bucket").drop("_n_rows"))
 
     candidates = tickets.join(edges, ["_stratum", "_bucket"])
@@ -240,13 +247,15 @@ def _find_cuts(
     return stored.rows.drop("_parts"), bool(stored.figures["parts_copies"])
 
 
-def _places_per_cut(buckets: DataFrame, sizes: Sequence[float | int]) -> DataFrame:
+def _places_per_cut(buckets: Stored, sizes: Sequence[float | int]) -> DataFrame:
     """How many rows (`_places`) each stratum has left after each `_cut_no`."""
-    strata = buckets.groupBy(F.col("_stratum").alias("stratum")).agg(
+    strata = buckets.rows.groupBy(F.col("_stratum").alias("stratum")).agg(
         F.sum("_n_rows").alias("n_rows"), F.array().cast("array<bigint>").alias("places")
     )
+    n_left = F.lit(buckets.figures["n_all"]).cast("long")
     for size in sizes:
-        strata = plan_quotas(strata, size).select(
+        n_all, n_left = n_left, rows_kept(n_left, size)
+        strata = _share_places(strata, [], n_all, n_left).select(
             "stratum",
             F.col("n_kept").alias("n_rows"),
             F.array_append("places", F.col("n_kept")).alias("places"),
