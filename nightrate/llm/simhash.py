@@ -81,8 +81,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: one that has the least id."""
     leaders = _leaders(_fingerprints(docs, settings, id_col, text_col), settings)
-    rows = docs.select(F.struct("*").alias("row"), _key(id_col, text_col))
-    keepers = leaders.where("leads").select(F.col("leader").alias("key"))
+    # Spark reuses one shuffle for the window and the join on a plain column, but not on a struct.
+    rows = docs.select(F.struct("*").alias("row"), F.to_json(_key(id_col, text_col)).alias("key"))
+    keepers = leaders.where("leads").select(F.to_json("leader").alias("key"))
     return first_per_key(rows, "key", ["key"]).join(keepers, "key", "left_semi").select("row.*")
 
 

@@ -84,13 +84,15 @@ def test_no_link_is_lost_between_trees_batches_or_tasks(spark, many_tasks, set_c
     assert least_reachable(values, labels.items()) == expected
 
 
-def test_one_row_of_each_group_of_near_copies_stays(spark):
+def test_one_row_of_each_group_stays_and_texts_move_once(spark, many_tasks, capsys):
     original = prose(1, 3000)
     texts = [prose(2), original + " the end", original, original.upper(), None, " "]
     rows = [*numbered(texts), document(1, texts[1]), document(None, prose(3))]
     assert len({plain_fingerprint(text) for text in texts[1:4]}) == 2
     kept = drop_near_duplicates(docs_frame(spark, rows))
     assert tuples(kept.select("doc_id")) == [(None,), (0,), (1,), (4,)]
+    kept.explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*(row|text)#", capsys.readouterr().out)) == 1
 
 
 @pytest.mark.parametrize("radius", [0, 4, 64])
