@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import unicodedata
-from collections import Counter
 from functools import lru_cache
-from itertools import islice
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +42,9 @@ def text_counts(text: Column) -> Column:
 
 def count_text(text: bytes) -> TextCounts:
     """The counts of one text, in time and memory proportional to its length."""
-    words = text.split()
+    # Each word becomes the place at which it first occurs.
+    first_places: dict[bytes, int] = {}
+    words = np.fromiter(map(first_places.setdefault, text.split(), count()), np.int64)
     lines = [line for line in text.split(b"\n") if line.strip()]
     points = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), "<u4")
     classes = np.bincount(_character_classes().take(points, mode="clip"), minlength=5).tolist()
@@ -54,18 +55,25 @@ def count_text(text: bytes) -> TextCounts:
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=_count_repeat_words(words),
         n_lines=len(lines),
-        n_distinct_words=len(set(words)),
+        n_distinct_words=len(first_places),
         n_letters=classes[_CAPITAL] + classes[_OTHER_LETTER],
         n_capitals=classes[_CAPITAL],
     )
 
 
-def _count_repeat_words(words: list[bytes]) -> int:
-    windows = list(zip(*(islice(words, start, None) for start in range(REPEAT_WINDOW))))
-    occurrences = Counter(windows)
-    if len(occurrences) == len(windows):
+def _count_repeat_words(words: np.ndarray) -> int:
+    """Windows are compared exactly, as numbers whose digits are their words."""
+    base, n_windows = len(words), max(len(words) - REPEAT_WINDOW + 1, 0)
+    windows, bound = words[:n_windows], base
+    for shift in range(1, REPEAT_WINDOW):
+        if bound * base >= 2**63:
+            windows, bound = np.unique(windows, return_inverse=True)[1], base
+        windows, bound = windows * base + words[shift : shift + n_windows], bound * base
+    in_order = np.sort(windows)
+    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(repeated):
         return 0
-    starts = np.flatnonzero([occurrences[window] > 1 for window in windows])
+    starts = np.flatnonzero(np.isin(windows, repeated))
     return REPEAT_WINDOW + int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum())
 
 
