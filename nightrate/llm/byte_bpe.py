@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import struct
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 from typing import Self
@@ -109,11 +109,12 @@ class Codec:
         # One null follows the last rank, for the ids that are out of range.
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
         # Another pattern might join what the cache cuts apart.
-        self._words = WordCache(self._encode) if vocabulary.pattern == SPLIT_PATTERN else None
+        plainly = partial(encode_each, self._merge)
+        self._encode = WordCache(plainly) if vocabulary.pattern == SPLIT_PATTERN else plainly
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        return self._words(texts) if self._words else encode_each(self._encode, texts)
+        return self._encode(texts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
@@ -122,7 +123,7 @@ class Codec:
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
+    def _merge(self, texts: list[str]) -> list[list[int]]:
         split = [[_as_piece(match[0].encode()) for match in self._split(text)] for text in texts]
         distinct = set(chain.from_iterable(split))
         # A pre-token that is a token stays whole, even if no series of merges leads to it.

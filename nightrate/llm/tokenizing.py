@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from importlib import metadata
+from itertools import batched, chain
 from pathlib import Path
 from typing import Self
 
@@ -24,6 +26,10 @@ type Encode = Callable[[list[str]], list[list[int]]]
 ID_LISTS = pa.list_(pa.int32())
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _TEXTS_PER_CALL = 4096
+# No word contains this, because a cut would fall between its two characters.
+_WORD_END = "\0\n"
+_WORDS_PER_TEXT = 64
+_CUT_INSIDE = r"[\s\0]|[a-z][!-@]"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -63,11 +69,13 @@ class TokenizerFile:
 class WordCache:
     """Encodes texts word by word, and remembers the ids of up to `max_bytes` of words.
 
-    A word is a run of white space and what follows it up to the next. This gives the ids of the
-    whole text for any tokenizer that never looks across such a cut.
+    This gives the ids of the whole text for any tokenizer that never looks across the cuts that
+    `cut_words` makes.
     """
 
-    def __init__(self, encode: Encode, max_bytes: int = 16 * 1024 * 1024) -> None:
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = 16 * 1024 * 1024
+    ) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
@@ -80,7 +88,7 @@ class WordCache:
         # Known words come first and are distinct, so they keep their numbers.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         numbers = numbered.indices[n_known:]
-        new_ids = encode_each(self._encode, numbered.dictionary[n_known:])
+        new_ids = self._encode(numbered.dictionary[n_known:])
         self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
         per_word = self._ids.take(numbers)
         self._keep_most_used(numbers.to_numpy())
@@ -103,15 +111,20 @@ def encode_each(encode: Encode, texts: pa.Array) -> pa.ListArray:
 
 
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before every blank or line feed that doesn't follow white space.
+    """Cut texts at those borders between byte-level pre-tokens that two bytes reveal.
 
-    Returns the words of all texts, and the offsets at which each text's words begin.
+    These lie before a blank or line feed that doesn't follow white space, and between a small
+    ASCII letter and a digit or common punctuation mark. Returns the words of all texts, and the
+    offsets at which each text's words begin.
     """
     data, offsets = bytes_of(texts)
     gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     before = data.take(gaps - 2, mode="clip"), data.take(gaps - 1, mode="clip")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps[~_may_end_white_space()[before]]] = True
+    marks = np.flatnonzero((data >= ord("!")) & (data <= ord("@")))
+    last = data.take(marks - 1, mode="clip")
+    is_cut[marks[(last >= ord("a")) & (last <= ord("z"))]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_at(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
@@ -144,8 +157,18 @@ def _encoder(file: TokenizerFile) -> Callable[[pa.Array], pa.ListArray]:
         return [each.ids for each in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     if _stays_within_words(json.loads(file.content)):
-        return WordCache(encode)
-    return lambda texts: encode_each(encode, texts)
+        tokenizer.add_special_tokens([_WORD_END])
+        return WordCache(partial(_encode_joined, encode, tokenizer.token_to_id(_WORD_END)))
+    return partial(encode_each, encode)
+
+
+def _encode_joined(encode: Encode, end_id: int, words: pa.Array) -> pa.ListArray:
+    """Pass words in runs, kept apart by a special token, as every text has a cost of its own."""
+    runs = [_WORD_END.join((*run, "")) for run in batched(words.to_pylist(), _WORDS_PER_TEXT)]
+    encoded = chain.from_iterable(encode(list(some)) for some in batched(runs, _WORDS_PER_TEXT))
+    ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+    ends = np.flatnonzero(ids == end_id)
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != end_id])
 
 
 def _stays_within_words(spec: dict) -> bool:
@@ -158,7 +181,7 @@ def _stays_within_words(spec: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not spec["model"].get("dropout")
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["rstrip"] or token["single_word"] or re.search(_CUT_INSIDE, token["content"])
             for token in spec.get("added_tokens", [])
         )
     )

@@ -2,7 +2,7 @@
 
 import base64
 import hashlib
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 import pytest
@@ -16,13 +16,13 @@ from tokenizers import Tokenizer
 from nightrate.llm.byte_bpe import Codec, RankFile, decode_ids, encode_texts
 from nightrate.llm.queries import RANKS, TOKENIZER, bpe_round_trip, token_counts
 from nightrate.llm.token_counts import CountCache, count_tokens
-from nightrate.llm.tokenizing import TokenizerFile, WordCache, tokenizer_path
+from nightrate.llm.tokenizing import TokenizerFile, WordCache, encode_each, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_frame, numbered, prose, texts_of
 from tests.support.compare import tuples
 from tests.support.tables import frame
 
 # Pieces that sit on the borders between pre-tokens.
-PIECES = [*" \n\t\r\x1c\x85     　aZé7٣.'à安🌿", "'s", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x1c\x85     　aZé7٣.'à安🌿", "'s", "<|endoftext|>", "\0"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1)
 TEXTS = [text or "" for text in ODD_TEXTS] + [prose(3, lang="de"), prose(4, lang="ru")]
 
@@ -77,12 +77,12 @@ def test_a_full_word_cache_forgets_rare_words_and_stays_right():
         asked.extend(words)
         return [list(word.encode()) for word in words]
 
-    encode = WordCache(spell, max_bytes=500)
+    encode = WordCache(partial(encode_each, spell), max_bytes=500)
     for number in range(20):
-        text = "".join(f" the w{number}x{n}" for n in range(30))
+        text = "".join(f" the W{number}X{n}" for n in range(30))
         assert encode(pa.array([text])).to_pylist() == [list(text.encode())]
-    encode(pa.array([" w9x9"]))
-    assert (asked.count(" the"), asked.count(" w9x9")) == (1, 2)
+    encode(pa.array([" W9X9"]))
+    assert (asked.count(" the"), asked.count(" W9X9")) == (1, 2)
 
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, work_dir, monkeypatch, many_tasks):
