@@ -26,11 +26,11 @@ ODD_TEXTS = [
     "Two  Words",
     "\n\nleading and trailing \n ",
     "it's we'll THEY'RE ' s  'll",
-    "no break  and  em　\nspace\x85 next\x1c file\x1f unit",
-    "İSTANBUL Éclair STRASSE straße K",
-    "é combined, 🌿🌿 emoji, 安静的房间, Привет, مرحبا",
+    "no\u00a0break\u00a0 and\u2003 em\u3000\nspace\x85 next\x1c file\x1f unit",
+    "İSTANBUL Éclair STRASSE straße \u212a",
+    "e\u0301 combined, 🌿🌿 emoji, 安静的房间, Привет, مرحبا",
     "before <|endoftext|> after<|endoftext|><|endoftext|>\n<s> </s> <unk> ▁",
-    "nul\x00inside � 12345 3.14 #*$%&|<>",
+    "nul\x00inside \ufffd 12345 3.14 #*$%&|<>",
     "x" * 5000,
 ]
 

@@ -21,7 +21,7 @@ def test_the_job_matches_its_sql(spark, mixed_corpus):
 
 @pytest.mark.parametrize("n_counters", [1, 3, 1000])
 def test_the_longest_copy_stays_whether_its_group_is_broadcast_or_shuffled(spark, n_counters):
-    texts = ["a b", "ab", "a  b", "a\t\nb", "ab", "AB", "a b", None, "", " ", "c", "c"]
+    texts = ["a b", "ab", "a  b", "a\t\nb", "ab", "AB", "a\u00a0b", None, "", " ", "c", "c"]
     docs = docs_frame(spark, numbered(texts))
     keepers = [2, 2, 2, 2, 2, 5, 6, 9, 9, 9, 10, 10]
     expected = [(n, keep, keepers.count(keep), n == keep) for n, keep in enumerate(keepers)]

@@ -56,7 +56,7 @@ def plain_scan(text):
 
 
 def test_the_base_phrases_are_all_found_and_always_stay(spark, mixed_corpus, tmp_path):
-    tricky = ["cc cc by-CC_BY\nby", "écc by, cc byé, cc by", "ALL\trights...reserved " * 3]
+    tricky = ["cc cc by-CC_BY\nby", "écc by, cc byé, cc\u00a0by", "ALL\trights...reserved " * 3]
     texts = [*texts_of(mixed_corpus).values(), *NOTICES, *tricky]
     rows = by_id(license_notices(spark, write_corpus(tmp_path, numbered(texts))))
     assert len(rows) == len(texts)

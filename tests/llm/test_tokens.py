@@ -22,7 +22,8 @@ from tests.support.compare import tuples
 from tests.support.tables import frame
 
 # Pieces that sit on the borders between pre-tokens.
-PIECES = [*" \n\t\r\x1c\x85     　aZé7٣.'à安🌿", "'s", "<|endoftext|>", "\0"]
+BLANKS = " \n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u205f\u3000"
+PIECES = [*BLANKS, *"aZé7٣.'à安🌿", "'s", "<|endoftext|>", "\0"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1)
 TEXTS = [text or "" for text in ODD_TEXTS] + [prose(3, lang="de"), prose(4, lang="ru")]
 
