@@ -84,7 +84,7 @@ def test_csv_reject_report(run):
 
 def test_csv_header_check(run):
     odd = ",".join(["x", *LISTING_COLUMNS[2:], "price", "Name", "x"])
-    texts = ["﻿\n" + HEADER, ",".join(LISTING_COLUMNS[::-1]), odd, None]
+    texts = ["\ufeff\n" + HEADER, ",".join(LISTING_COLUMNS[::-1]), odd, None]
     assert run("csv_header_check", upload_files=uploads(*((1, "a.csv", t) for t in texts))) == [
         (0, 16, True, "", "", True),
         (1, 16, False, "", "", True),
