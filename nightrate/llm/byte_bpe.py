@@ -22,10 +22,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from nightrate.llm.runtime import offsets_of, over_slices, ship_package
 from nightrate.llm.tokenizing import WordCache, encode_each
@@ -100,7 +101,8 @@ class Codec:
     def __init__(self, vocabulary: RankFile) -> None:
         ranks = vocabulary.ranks()
         self._model = SentencePieceProcessor(model_proto=serialise_model(ranks))
-        self._split = regex.compile(vocabulary.pattern).finditer
+        # This engine agrees with tiktoken on what is a letter; `regex` follows a later Unicode.
+        self._split = Split(Regex(vocabulary.pattern), "removed", invert=True).pre_tokenize_str
         # The model numbers its pieces in the vocabulary's order; ranks may have gaps.
         self._rank_at = list(ranks.values())
         pieces = self._model.id_to_piece(list(range(len(ranks))))
@@ -124,7 +126,7 @@ class Codec:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
 
     def _merge(self, texts: list[str]) -> list[list[int]]:
-        split = [[_as_piece(match[0].encode()) for match in self._split(text)] for text in texts]
+        split = [[_as_piece(match.encode()) for match, _ in self._split(text)] for text in texts]
         distinct = set(chain.from_iterable(split))
         # A pre-token that is a token stays whole, even if no series of merges leads to it.
         ids = {piece: [self._rank_of[piece]] for piece in distinct if piece in self._rank_of}

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 from functools import cache, partial
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -133,6 +134,13 @@ def test_the_sentencepiece_model_merges_as_tiktoken_does(name, texts):
     assert_encodes_like_tiktoken(RankFile.read(tokenizer_path(name)), texts)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # A contraction is a pre-token of its own only after a letter, a digit or white space.
+    points = [*range(0xD800), *range(0xE000, 0x34000)]
+    texts = ["".join(f"{chr(point)}'s" for point in some) for some in batched(points, 512)]
+    assert_encodes_like_tiktoken(RankFile.read(tokenizer_path(RANKS)), texts)
+
+
 def test_another_split_pattern_sees_whole_texts():
     vocabulary = RankFile.read(tokenizer_path(RANKS), r"\p{L}+ ?|[^\p{L}]+")
     assert_encodes_like_tiktoken(vocabulary, TEXTS)
