@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightrate.storage.scratch import materialize
+
 # The rows of one key are dealt out over at most this many tasks.
 N_SALTS = 512
+# A Bloom filter has at most this many words of 64 bits, which suits about two million keys.
+N_FILTER_WORDS = 2**18
 
 
 def salt_of(*columns: Column | str) -> Column:
@@ -32,3 +36,41 @@ def first_per_key(
     """The first `n` rows of each key. Every task drops its surplus before the shuffle."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+
+def pick_rows(rows: DataFrame, keys: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """One of some bulky `rows` for each `chosen` key, while as few as possible are shuffled.
+
+    `keys` is a narrow table with the key of every row, repeats included, and `chosen` has some of
+    those keys once each. No key is null. Rows that `with_prospects` can judge are kept or dropped
+    where they lie, and only the others are joined. These become more once there are many millions
+    both of chosen and of other rows, but the result stays exact.
+    """
+    judged = with_prospects(rows, keys, chosen, key)
+    certain = judged.where("_may_stay AND NOT _may_go")
+    doubtful = first_per_key(judged.where("_may_stay AND _may_go"), key, [key])
+    return certain.unionByName(doubtful.join(chosen, key, "left_semi")).select(*rows.columns)
+
+
+def with_prospects(rows: DataFrame, keys: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """Add whether a row of `pick_rows` `_may_stay` and `_may_go`; a false one is never wrong.
+
+    The answers come from two Bloom filters of bounded size, one of the chosen keys and one of the
+    keys with a surplus row. A key sets three bits of one word.
+    """
+    hashed = F.xxhash64(key)
+    word = F.col("_hash").bitwiseAND(N_FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in (46, 52, 58)))
+    entries = keys.select(hashed.alias("_hash"), F.lit(1).alias("surplus")).union(
+        chosen.select(hashed, F.lit(-1))
+    )
+    prospects = {"_may_stay": F.min("surplus") < 0, "_may_go": F.sum("surplus") > 0}
+    filters = materialize(
+        entries.groupBy("_hash")
+        .agg(*(holds.alias(name) for name, holds in prospects.items()))
+        .groupBy(word.alias("_word"))
+        .agg(*(F.bit_or(F.when(F.col(name), bits).otherwise(0)).alias(name) for name in prospects))
+    )
+    probed = rows.withColumn("_hash", hashed).join(F.broadcast(filters), word == F.col("_word"))
+    answers = ((F.col(name).bitwiseAND(bits) == bits).alias(name) for name in prospects)
+    return probed.select(*rows.columns, *answers)

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.llm.joins import salt_of, salted_lookup
+from nightrate.llm.joins import pick_rows, salt_of, salted_lookup
 from nightrate.llm.runtime import over_slices, text_of
 from nightrate.llm.tokenizing import TokenizerFile
-from nightrate.storage.scratch import materialize, store
+from nightrate.storage.scratch import materialize, scratch_scope, store
 from nightrate.storage.tables import AppendOnlyTable
 
 
@@ -33,14 +33,14 @@ class CountCache:
         return self._table.read(schema_if_new="digest binary, n_tokens long")
 
     def add(self, texts: DataFrame) -> None:
-        """Encode rows of `digest` and `text`, and append their counts, all or none."""
+        """Encode rows of a new `digest` and its `text`, and append their counts, all or none."""
         tokenizer = self.tokenizer
         n_tokens = over_slices(
             lambda part: tokenizer.encode(part).value_lengths().cast(pa.int64()),
             "long",
             F.col("text"),
         )
-        self._table.append(texts.select("digest", n_tokens.alias("n_tokens")).distinct())
+        self._table.append(texts.select("digest", n_tokens.alias("n_tokens")).hint("rebalance"))
 
 
 def count_tokens(
@@ -57,8 +57,8 @@ def count_tokens(
     empty, which has no tokens, because any other change could alter a count. Repeated rows and
     null ids each get their row, and an empty table gives an empty result.
 
-    Only digests are shuffled to find the misses. Texts are read a second time only if there are
-    any, and stay where they are if the misses are few enough for Spark to broadcast.
+    Only digests are shuffled to find the misses. Texts are read again only if there are any, and
+    are encoded where they lie as far as `pick_rows` can tell them from copies and hits.
     """
     cache = CountCache(docs.sparkSession, cache_dir, TokenizerFile.read(tokenizer_file))
     content = text_of(normalise(F.col(text_col)))
@@ -75,7 +75,10 @@ def count_tokens(
         .join(cache.read(), "digest", "left_anti")
     )
     if misses.n_rows:
-        cache.add(texts.join(misses.rows, ["digest", "ticket"], "left_semi"))
+        key = F.concat_ws(":", F.hex("digest"), "ticket")
+        keyed = (table.withColumn("key", key) for table in (texts, digests, misses.rows))
+        with scratch_scope():
+            cache.add(pick_rows(*keyed, "key"))
     misses.discard()
 
     counted = salted_lookup(digests, cache.read(), "digest", salt_of("ticket"))
