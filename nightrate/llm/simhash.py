@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from nightrate.llm.bk_trees import Forest
 from nightrate.llm.components import connected_components, spanning_stars
-from nightrate.llm.joins import first_per_key, salt_of, salted_lookup
+from nightrate.llm.joins import pick_rows, salt_of, salted_lookup
 from nightrate.llm.runtime import offsets_of, over_texts, ship_package, text_of
 from nightrate.storage.scratch import materialize, store
 
@@ -80,11 +80,14 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: one that has the least id."""
-    leaders = _leaders(_fingerprints(docs, settings, id_col, text_col), settings)
-    # Spark reuses one shuffle for the window and the join on a plain column, but not on a struct.
+    prints = _fingerprints(docs, settings, id_col, text_col)
+    # Spark reuses one shuffle for a window and a join on a plain column, but not on a struct.
     rows = docs.select(F.struct("*").alias("row"), F.to_json(_key(id_col, text_col)).alias("key"))
-    keepers = leaders.where("leads").select(F.to_json("leader").alias("key"))
-    return first_per_key(rows, "key", ["key"]).join(keepers, "key", "left_semi").select("row.*")
+    keys = prints.select(F.to_json("key").alias("key"))
+    leaders = _leaders(prints, settings).where("leads")
+    keepers = materialize(leaders.select(F.to_json("leader").alias("key")))
+    # These keys compress so well that their stored size says little about that of a broadcast.
+    return pick_rows(rows, keys, keepers.hint("merge"), "key").select("row.*")
 
 
 def group_fingerprints(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
