@@ -11,8 +11,9 @@ Texts without a word, null ones included, have the fingerprint 0 and link like a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, combinations, islice, repeat
 
@@ -33,6 +34,8 @@ _SHINGLES_PER_VOTE = 32_768
 _TREES = "shard long, root long, values array<long>, parents array<int>, edges array<tinyint>"
 # What a tree takes in a broadcast table: so much for its row, and so much for each node.
 _TREE_BYTES, _NODE_BYTES = 160, 14
+# Sorting a fingerprint into a shard is taken to cost as much as searching among this many.
+_SHARDING_COST = 32
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,7 @@ class SimHashSettings:
     shingle_words: int = 4
     max_distance: int = 4
     # With a distance of 4, two blocks make 15 shardings by 21 bits, and three make 35 by 27 bits.
-    # Choose three beyond about a billion distinct texts, to keep shards in the hundreds.
+    # This is the least number; `sized_for` raises it for a large corpus.
     key_blocks: int = 2
     tree_size: int = 1024
     # Trees are broadcast up to this total size, and beyond it reach their probes by a shuffle.
@@ -54,6 +57,21 @@ class SimHashSettings:
         if not 0 <= self.max_distance <= 64 - self.key_blocks:
             raise ValueError(f"max_distance must be from 0 to {64 - self.key_blocks}")
 
+    def sized_for(self, n_fingerprints: int) -> SimHashSettings:
+        """Trade more shardings for smaller shards where that is less work. Links stay the same.
+
+        With a fixed number of blocks, shards would grow with the corpus and their searches with
+        its square.
+        """
+
+        def work(key_blocks: int) -> float:
+            n_blocks = self.max_distance + key_blocks
+            shard_size = n_fingerprints / 2 ** (64 * key_blocks / n_blocks)
+            return math.comb(n_blocks, key_blocks) * (_SHARDING_COST + shard_size)
+
+        choices = range(self.key_blocks, 64 - self.max_distance + 1)
+        return replace(self, key_blocks=min(choices, key=work))
+
 
 def mark_near_duplicates(
     docs: DataFrame,
@@ -145,8 +163,9 @@ def _fingerprints(
 
 def _leaders(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Per distinct fingerprint: the least key of its component, and whether that is its own."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    labels = group_fingerprints(distinct.select("fingerprint"), settings)
+    firsts = store(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
+    distinct = firsts.rows
+    labels = group_fingerprints(distinct.select("fingerprint"), settings.sized_for(firsts.n_rows))
     least = labels.join(distinct, "fingerprint").groupBy("label").agg(F.min("first").alias("least"))
     linked = salted_lookup(labels, least, "label", salt_of("fingerprint"))
     leader = F.coalesce("least", "first")

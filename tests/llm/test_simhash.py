@@ -110,7 +110,7 @@ def test_a_tree_search_finds_exactly_the_values_within_the_radius(radius):
         )
 
 
-@given(st.sets(st.integers(0, 63), max_size=4), st.integers(1, 3))
+@given(st.sets(st.integers(0, 63), max_size=4), st.integers(1, 5))
 def test_linked_fingerprints_share_a_shard(bits, key_blocks):
     difference = sum(1 << bit for bit in bits)
     masks = shard_masks(SimHashSettings(key_blocks=key_blocks))
@@ -130,3 +130,11 @@ def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
     labels = dict(connected_components(frame(spark, "a long, b long", links)).collect())
     assert len(labels) == 862 and len(set(labels.values())) == 2
     assert least_reachable(labels, labels.items()) == least_reachable(labels, links)
+
+
+def test_shards_stay_small_as_the_corpus_grows():
+    sizes = [0, 10**6, 10**9, 10**11]
+    shapes = [SimHashSettings().sized_for(size) for size in sizes]
+    assert [shape.key_blocks for shape in shapes] == [2, 2, 3, 4]
+    for size, shape in zip(sizes, shapes):
+        assert size >> min(distance(mask, 0) for mask in shard_masks(shape)) < 32
