@@ -18,15 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm.joins import first_per_key
-from nightrate.llm.runtime import offsets_of, over_slices
-from nightrate.llm.suffix_automaton import PADDING, SuffixAutomaton
+from nightrate.llm.runtime import over_slices
+from nightrate.llm.suffix_automaton import Blocks, SuffixAutomaton
 from nightrate.operators.groups import broadcast_if_small
 from nightrate.storage.scratch import store
 
 UNDETERMINED = "und"
-# Texts are parsed in blocks of this many bytes side by side. A phrase ends with its block, which
-# costs every language alike.
-BLOCK_BYTES = 512
 
 type LanguageModel = dict[str, SuffixAutomaton]
 
@@ -132,13 +129,8 @@ def _identify(texts: pa.Array, model: LanguageModel) -> list[pa.Array]:
         return [pa.repeat(UNDETERMINED, len(texts)), nothing.fill_null(0.0), nothing]
     plain = normalise(texts)
     sizes = np.array([len(text) for text in plain])
-    n_blocks = sizes // BLOCK_BYTES + 1
-    padded = (text.ljust(n * BLOCK_BYTES, bytes([PADDING])) for text, n in zip(plain, n_blocks))
-    blocks = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, BLOCK_BYTES).T.copy()
-    first_blocks = offsets_of(n_blocks)[:-1]
-    n_phrases = np.column_stack(
-        [np.add.reduceat(each.count_phrases(blocks), first_blocks) for each in model.values()]
-    )
+    blocks = Blocks.of(plain)
+    n_phrases = np.column_stack([each.count_phrases(blocks) for each in model.values()])
     # A phrase is named by its place in the sample, or is one of the 256 single bytes.
     phrase_bits = np.log2([each.sample_size + 256 for each in model.values()])
     bits = n_phrases * phrase_bits

@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
-# Fills a text's last block. It is never part of UTF-8, and costs no phrase.
+from nightrate.llm.runtime import offsets_of
+
+# Ends a text and fills its last block. It is never part of UTF-8, and costs no phrase.
 PADDING = 0xFF
 
 
+class Blocks(NamedTuple):
+    """Texts cut into `columns` of equal size, so that long and short ones are parsed abreast."""
+
+    columns: np.ndarray
+    first_columns: np.ndarray
+    n_padding: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes], size: int = 512) -> Self:
+        """Lay out at least one text. The `size` of a block has no effect on any parse."""
+        n_full, rest = np.divmod([len(text) for text in texts], size)
+        n_padding = size - rest
+        padded = (text + bytes([PADDING]) * n for text, n in zip(texts, n_padding.tolist()))
+        columns = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, size).T.copy()
+        return cls(columns, offsets_of(n_full + 1)[:-1], n_padding)
+
+
 @dataclass(frozen=True)
 class SuffixAutomaton:
     """Accepts exactly the substrings of a sample. It has at most 2n states and 3n edges."""
@@ -54,21 +74,23 @@ class SuffixAutomaton:
             np.array([target for out in edges for target in out.values()], np.int32),
         )
 
-    def count_phrases(self, blocks: np.ndarray) -> np.ndarray:
-        """Into how many longest matches each column of bytes parses. An unseen byte is a phrase.
+    def count_phrases(self, blocks: Blocks) -> np.ndarray:
+        """Into how many longest matches each whole text parses. An unseen byte is a phrase.
 
-        All columns take a step together, and a step is one lookup in a table in which a failed
-        match already leads to the start of the next phrase.
+        All blocks take a step together, as if each began a phrase, and a step is one lookup in a
+        table in which a failed match already leads to the start of the next phrase. The counts
+        are then corrected for the matches that run from one block into the next.
         """
         table, code_of, n_codes = self._steps()
-        codes = code_of.take(blocks)
-        rows = np.zeros(blocks.shape[1], np.int32)
-        n_phrases = np.zeros(blocks.shape[1], np.int32)
+        codes, first_state = code_of.take(blocks.columns), n_codes * n_codes
+        rows = np.zeros(codes.shape[1], np.int32)
+        n_phrases = np.zeros(codes.shape[1], np.int32)
         for column_codes in codes:
             rows += column_codes
             rows = table.take(rows)
-            n_phrases += rows < n_codes * n_codes
-        return n_phrases - (blocks == PADDING).sum(axis=0)
+            n_phrases += rows < first_state
+        n_phrases += np.fromiter(_corrections(table, first_state, codes, rows), np.int32)
+        return np.add.reduceat(n_phrases, blocks.first_columns) - blocks.n_padding
 
     def _steps(self) -> tuple[np.ndarray, np.ndarray, int]:
         """The flat table of where the next row begins, each byte's code, and the number of codes.
@@ -85,3 +107,24 @@ class SuffixAutomaton:
         table[n_codes + self.sources, code_of[self.symbols]] = (n_codes + self.targets) * n_codes
         table[1:n_codes] = table[table[n_codes, 1:] // n_codes]
         return table.ravel(), code_of, n_codes
+
+
+def _corrections(
+    table: np.ndarray, first_state: int, codes: np.ndarray, last_rows: np.ndarray
+) -> Iterator[int]:
+    """How many more phrases begin in each block if it goes on where the block before it ended.
+
+    The true and the assumed parse are followed only until they meet, which takes a phrase or two
+    in prose. At worst every byte is visited once.
+    """
+    step, flat = memoryview(table), memoryview(codes.ravel())
+    true = 0
+    for block, last_row in enumerate(last_rows.tolist()):
+        assumed = difference = 0
+        for code in flat[block :: len(last_rows)]:
+            if true == assumed:
+                true = last_row
+                break
+            true, assumed = step[true + code], step[assumed + code]
+            difference += (true < first_state) - (assumed < first_state)
+        yield difference
