@@ -25,9 +25,12 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return ranked.where(F.col("_place") == 1).drop("_place")
 
 
-def most_frequent(df: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
-    """Each group's commonest non-null value of a column; ties go to the smallest."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(*by, column).count()
+def most_frequent(
+    df: DataFrame, by: Sequence[str], column: str, name: str, times: Column | int = 1
+) -> DataFrame:
+    """Each group's commonest non-null value, counting a row `times`; ties go to the smallest."""
+    present = df.where(F.col(column).isNotNull())
+    counts = present.groupBy(*by, column).agg(F.sum(F.lit(times)).alias("count"))
     winner = F.min(F.struct(-F.col("count"), F.col(column).alias("value")))
     return counts.groupBy(*by).agg(winner["value"].alias(name))
 

@@ -16,11 +16,19 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def exact_quantiles(
-    df: DataFrame, by: Sequence[str], value: Column, shares: Mapping[str, float]
+    df: DataFrame,
+    by: Sequence[str],
+    value: Column,
+    shares: Mapping[str, float],
+    times: Column | int = 1,
 ) -> DataFrame:
-    """Per group that has values, `n_values` and one column per share. Nulls are skipped."""
-    values = df.select(*by, value.cast("double").alias("value")).where("value IS NOT NULL")
-    ranked = rank_values(values.groupBy(*by, "value").agg(F.count("*").alias("n_rows")), by)
+    """Per group that has values, `n_values` and one column per share. Nulls are skipped.
+
+    Rows that are counts already say how many `times` their value occurs.
+    """
+    values = df.select(*by, value.cast("double").alias("value"), F.lit(times).alias("n_rows"))
+    present = values.where("value IS NOT NULL")
+    ranked = rank_values(present.groupBy(*by, "value").agg(F.sum("n_rows").alias("n_rows")), by)
     return ranked.groupBy(*by).agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_values"),
         *(quantile(share).alias(name) for name, share in shares.items()),

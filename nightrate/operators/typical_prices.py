@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.functions.numbers import finite, is_true
+from nightrate.functions.numbers import finite
 from nightrate.operators.cleaning import in_band
 from nightrate.operators.groups import broadcast_if_small, join_groups, most_frequent
 from nightrate.operators.quantiles import exact_quantiles
 from nightrate.settings import CleaningRules
-from nightrate.storage.scratch import store
+from nightrate.storage.scratch import materialize, store
 
 # What listings must share to be comparable, from the closest likeness to none at all.
 LIKENESS = {
@@ -66,19 +66,19 @@ def with_typical_price(
 def price_profile(df: DataFrame, owner: str, rules: CleaningRules) -> DataFrame:
     """Per owner (null is one): rows, listings, bad prices, price spread and usual room type.
 
-    Every figure is built from partial counts, so an agency with a third of the rows is no slower
-    than many small hosts.
+    One scan reduces the rows to counts, from which every figure is built. So an agency with a
+    third of the rows is no slower than many small hosts.
     """
-    price = finite(F.col("price"))
-    totals = df.groupBy(owner).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("id").alias("n_listings"),
-        F.count_if(~is_true(in_band(rules))).alias("n_bad_price"),
-        F.min(price).alias("min_price"),
-        F.max(price).alias("max_price"),
+    counts, n_rows = materialize(_offer_counts(df, owner)), F.col("n_rows")
+    totals = counts.groupBy(owner).agg(
+        F.sum(n_rows).alias("n_rows"),
+        F.sum("n_listings").alias("n_listings"),
+        F.sum(F.when(in_band(rules), 0).otherwise(n_rows)).alias("n_bad_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
     )
-    medians = exact_quantiles(df, [owner], price, {"median_price": 0.5})
-    usual = most_frequent(df, [owner], "room_type", "usual_room_type")
+    medians = exact_quantiles(counts, [owner], F.col("price"), {"median_price": 0.5}, n_rows)
+    usual = most_frequent(counts, [owner], "room_type", "usual_room_type", n_rows)
     return join_groups(join_groups(totals, medians, [owner]), usual, [owner]).select(
         owner,
         "n_rows",
@@ -89,3 +89,16 @@ def price_profile(df: DataFrame, owner: str, rules: CleaningRules) -> DataFrame:
         "max_price",
         "usual_room_type",
     )
+
+
+def _offer_counts(df: DataFrame, owner: str) -> DataFrame:
+    """`n_rows` per owner, finite price and room type; an owner's `n_listings` is on one row."""
+    offer = [owner, "price", "room_type"]
+    rows = df.select(owner, "id", finite(F.col("price")).alias("price"), "room_type")
+    # Grouping by listing only serves to make the ids distinct, so it counts no rows.
+    both = rows.groupingSets([offer, [owner, "id"]], *offer, "id").agg(
+        (F.count("*") * F.grouping("id")).alias("n_rows")
+    )
+    return both.groupBy(*offer).agg(
+        F.sum("n_rows").alias("n_rows"), F.count("id").alias("n_listings")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightrate.jobs.cleaning.queries import basic_cleaning, clean_latest_uploads
 from nightrate.jobs.features.queries import feature_matrix
 from nightrate.jobs.ingest.queries import csv_header_check
-from nightrate.jobs.profiling.queries import typical_price_baseline
+from nightrate.jobs.profiling.queries import host_price_profile, typical_price_baseline
 from nightrate.jobs.scoring.queries import batch_score_drops
 from nightrate.jobs.splitting.queries import three_way_split
 from nightrate.jobs.validation.queries import weekly_check_report
@@ -106,6 +106,11 @@ def test_typical_prices_need_no_nested_loop_and_move_no_listing(
     assert "NestedLoop" not in plan and count_steps(plan, "Exchange") == 0
 
 
+def test_the_host_profile_scans_the_deliveries_once(spark, small_data, plan_of, written_plans):
+    last = plan_of(host_price_profile(spark, small_data))
+    assert len(re.findall("Location: .*listing_drops", "".join([*written_plans, last]))) == 1
+
+
 @pytest.mark.parametrize("job", [stream_clean_drops, stream_prediction_error])
 def test_a_stream_reduces_copies_before_it_shuffles(spark, small_data, written_plans, job):
     job(spark, small_data)
