@@ -24,6 +24,7 @@ from nightrate.storage.scratch import scratch_folder
 
 # A worker's arrays are a small multiple of this, or of one text if that is longer.
 SLICE_BYTES = 4 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHIPPING = threading.Lock()
 _SHIPPED_TO: weakref.WeakSet = weakref.WeakSet()
@@ -36,12 +37,16 @@ def text_of(column: Column | str) -> Column:
 
 def over_slices(work: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
     """A column computed by `work` from consecutive slices of whole, non-null texts."""
-    ship_package(SparkSession.active())
+    spark = SparkSession.active()
+    ship_package(spark)
+    limit_batches(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield work(texts[rows])
+        # The worker outlives the task, and Arrow would keep all that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
     # The mark only stops the optimiser from evaluating the function again for a filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text_of(text))
@@ -92,6 +97,16 @@ def cut_at(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts one slice at a time, unless the session has a limit of its own.
+
+    An executor holds several copies of each task's batch outside its heap, where Spark can neither
+    count nor spill them. A batch ends with the row that passes the limit, so that is set lower.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let present and future executors import this library, whether or not they have it."""
     context, root = spark.sparkContext, Path(nightrate.__file__).parent
