@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 # Cumulative Poisson(1) probabilities of 0 to 15; the mass beyond is below 1e-13.
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(16)))
+# The five constants of XXH64.
+_PRIME_1, _PRIME_2 = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
+_PRIME_3, _PRIME_4 = np.uint64(0x165667B19E3779F9), np.uint64(0x85EBCA77C2B2AE63)
+_PRIME_5 = 0x27D4EB2F165667C5
 
 
 def draw(seed: int | str, *key: Column | str) -> Column:
@@ -33,3 +37,28 @@ def times_drawn(seed: int | str, *key: Column | str) -> Column:
 def never_drawn(seed: int | str, *key: Column | str) -> Column:
     """Whether `times_drawn` is zero."""
     return uniform(seed, *key) < _POISSON_CDF[0]
+
+
+def draw_in_task(drawn_seed: int, keys: np.ndarray) -> np.ndarray:
+    """`draw(seed, key)` for an array of bigint keys, unsigned, given the value of `draw(seed)`."""
+    mixed = _rotated(keys.view(np.uint64) * _PRIME_2, 31) * _PRIME_1
+    mixed ^= np.uint64((drawn_seed + _PRIME_5 + 8) % 2**64)
+    mixed = _rotated(mixed, 27) * _PRIME_1 + _PRIME_4
+    mixed = (mixed ^ (mixed >> 33)) * _PRIME_2
+    mixed = (mixed ^ (mixed >> 29)) * _PRIME_3
+    return mixed ^ (mixed >> 32)
+
+
+def times_drawn_in_task(drawn_seed: int, keys: np.ndarray) -> np.ndarray:
+    """`times_drawn` in the same way, which spares storing a count per row and sample."""
+    chance = (draw_in_task(drawn_seed, keys) >> 11).view(np.int64) / float(2**53)
+    times = np.zeros(len(keys), np.uint8)
+    for below in _POISSON_CDF:
+        if not (again := below <= chance).any():
+            break
+        times += again
+    return times
+
+
+def _rotated(bits: np.ndarray, by: int) -> np.ndarray:
+    return (bits << by) | (bits >> (64 - by))

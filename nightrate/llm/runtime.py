@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -18,17 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import nightrate
-from nightrate.storage.files import Folder
-from nightrate.storage.scratch import scratch_folder
+from nightrate.shipping import ship_package
 
 # A worker's arrays are a small multiple of this, or of one text if that is longer.
 SLICE_BYTES = 4 * 1024 * 1024
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_SHIPPING = threading.Lock()
-_SHIPPED_TO: weakref.WeakSet = weakref.WeakSet()
-
 
 def text_of(column: Column | str) -> Column:
     """A text column in which null has become the empty text."""
@@ -105,20 +95,3 @@ def limit_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let present and future executors import this library, whether or not they have it."""
-    context, root = spark.sparkContext, Path(nightrate.__file__).parent
-    with _SHIPPING:
-        # A library that runs from an archive was submitted in it, and Spark passes that on.
-        if context in _SHIPPED_TO or not root.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in sorted(root.rglob("*.py")):
-                archive.write(source, source.relative_to(root.parent))
-        folder = scratch_folder(spark).path
-        Folder(spark, folder).create_file("nightrate-sources.zip", content.getvalue())
-        context.addPyFile(f"{folder}/nightrate-sources.zip")
-        _SHIPPED_TO.add(context)

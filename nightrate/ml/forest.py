@@ -1,36 +1,44 @@
-"""Random forests, grown by Spark ML.
+"""Random forests, as stages of a Spark ML pipeline.
 
-The trees of a forest are independent, so a forest can be grown as several smaller ones ("groves")
-and their predictions averaged. That matters for deep trees on moderate data: Spark ML sends one
-histogram per tree node from every partition, and keeping all cores busy with more groves is
-several times quicker than with more partitions. The groves and their seeds follow from the settings
-alone, so a forest is built the same way on a hundred rows and on a billion.
+The rows are binned once. The trees are then grown a few at a time ("groves"), which bounds the disk
+that their shuffles take and the size of whatever passes through the driver. The groves and their
+seeds follow from the settings alone. A finished tree is two flat arrays, at 12 bytes a node.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightrate.functions.draws import draw, never_drawn, times_drawn
+from nightrate.functions.draws import draw
+from nightrate.functions.numbers import finite
+from nightrate.ml.binning import find_thresholds, label_step, to_blocks
+from nightrate.ml.groves import Grove, votes
+from nightrate.ml.growing import TrainingSet, grow_trees
 from nightrate.ml.persistence import StageWriter
+from nightrate.ml.trees import MOST_ROWS, Rules
 from nightrate.session import concurrently
 from nightrate.settings import ForestSettings
+from nightrate.shipping import ship_package
+from nightrate.storage.scratch import store
 
 # Unless the settings name a number, there is a grove for so many possible leaves, up to a limit.
 # A smaller grove costs more in Spark jobs than it saves.
 _LEAVES_PER_GROVE, _MAX_GROVES = 8_000, 8
+# A second grove keeps the cores busy between the jobs of the first.
+_GROVES_AT_ONCE = 2
+# Every tree of a grove goes over a block in turn, so it should fit the processor's cache.
+_ROWS_PER_BLOCK = 50_000
 
 
 class Forest(Estimator):
@@ -45,19 +53,12 @@ class Forest(Estimator):
         self.label = label
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
-        label = F.col(self.label).cast("double")
-        n_rows, lowest, highest = dataset.agg(F.count("*"), F.min(label), F.max(label)).first()
-        if n_rows == 0:
-            return ForestModel()
-        # Where rows have an id, it spreads those with equal features and labels over all tasks.
         key = [name for name in dataset.columns if name == "id"]
-        with _training_rows(dataset, key, self.label, n_rows, self.settings) as rows:
-            groves = concurrently(
-                dataset.sparkSession,
-                lambda settings: _regressor(settings, self.label).fit(rows),
-                divide_into_groves(self.settings),
-            )
-            return ForestModel(list(groves), (lowest, highest))
+        ticket = draw("row", *key, vector_to_array(F.col("features")), self.label)
+        with _training_set(dataset, ticket, self.label, self.settings) as training:
+            if training is None:
+                return ForestModel()
+            return ForestModel(_grow_groves(training, self.settings), training.label_range)
 
 
 class ForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -72,7 +73,7 @@ class ForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def __init__(
         self,
-        groves: Sequence[RandomForestRegressionModel] = (),
+        groves: Sequence[Grove] = (),
         label_range: tuple[float | None, float | None] = (None, None),
     ) -> None:
         super().__init__()
@@ -92,23 +93,22 @@ class ForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def importances(self, n_slots: int) -> np.ndarray:
         """Each slot's share of a tree's error reduction, averaged over the trees that split."""
         total = np.zeros(n_slots)
-        for grove in self.groves:
-            n_splitting = sum(tree.numNodes > 1 for tree in grove.trees)
-            total += grove.featureImportances.toArray() * n_splitting
+        for gains in (gains for grove in self.groves for gains in grove.gains if gains.any()):
+            total += gains / gains.sum()
         return total / total.sum() if total.any() else total
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self.groves:
             return dataset.withColumn("prediction", F.lit(None).cast("double"))
-        voters = ((grove, F.lit(grove.getNumTrees)) for grove in self.groves)
-        voted = _with_vote_total(dataset, voters)
-        mean = F.col("_total") / self.n_trees
-        # A mean of labels can leave their range in its last digit.
+        voted = dataset.withColumn("_votes", votes(self.groves, F.col("features")))
         lowest, highest = map(F.lit, self.label_range)
+        # Among a handful of rows, it can happen that no tree draws any.
+        mean = F.coalesce(F.col("_votes.mean"), (lowest + highest) / 2)
+        # A mean of labels can leave their range in its last digit.
         prediction = F.least(F.greatest(mean, lowest), highest)
         if "unseen" in dataset.columns:
             prediction = F.when(~F.col("unseen"), prediction)
-        return voted.withColumn("prediction", prediction).drop("_total", "_weight")
+        return voted.withColumn("prediction", prediction).drop("_votes")
 
     def write(self) -> _ForestWriter:
         return _ForestWriter(self)
@@ -124,16 +124,16 @@ class _ForestWriter(StageWriter):
         groves = self.instance.groves
 
         def save(index: int) -> None:
-            groves[index].save(f"{path}/groves/{index}")
+            groves[index].save(self.sparkSession, f"{path}/groves/{index}")
 
-        list(concurrently(self.sparkSession, save, range(len(groves))))
+        list(concurrently(self.sparkSession, save, range(len(groves)), _GROVES_AT_ONCE))
 
 
 class _ForestReader(DefaultParamsReader):
     def load(self, path: str) -> ForestModel:
-        model = super().load(path)
+        spark, model = self.sparkSession, super().load(path)
         paths = (f"{path}/groves/{i}" for i in range(len(model.getOrDefault(model.groveSizes))))
-        model.groves += concurrently(self.sparkSession, RandomForestRegressionModel.load, paths)
+        model.groves += concurrently(spark, lambda at: Grove.load(spark, at), paths, _GROVES_AT_ONCE)
         return model
 
 
@@ -153,33 +153,20 @@ def predict_out_of_bag(
 ) -> DataFrame:
     """Grow a forest and predict each row with only the trees whose sample lacks it.
 
-    Spark ML doesn't tell which rows a tree drew. So the samples are made here, as row weights that
-    follow from the key and the tree's seed, and each tree is fitted on its own. Adds `n_trees_out`
-    and `prediction`, which is null for a row that every tree drew.
+    How often a tree draws a row follows from the row's key and the tree's seed, so no sample has
+    to be stored. Adds `n_trees_out` and `prediction`, which is null for a row that every tree drew.
     """
-    n_rows = encoded.count()
-    if n_rows == 0:
-        return ForestModel().transform(encoded.withColumn("n_trees_out", F.lit(0)))
-    seeds = _independent_seeds(settings.seed, settings.n_trees)
-
-    with _training_rows(encoded, key, label, n_rows, settings) as rows:
-        has_sample = rows.agg(*(F.bool_or(~never_drawn(seed, *key)) for seed in seeds)).first()
-        seeds = [seed for seed, sampled in zip(seeds, has_sample) if sampled]
-
-        def grow(seed: int) -> tuple[RandomForestRegressionModel, Column]:
-            is_out = never_drawn(seed, *key)
-            sample = rows.where(~is_out).withColumn("_times", times_drawn(seed, *key))
-            regressor = _regressor(replace(settings, n_trees=1, seed=seed, n_groves=1), label)
-            regressor.setParams(bootstrap=False, weightCol="_times", cacheNodeIds=False)
-            return regressor.fit(sample), is_out.cast("int")
-
-        # Finished trees are sent to the executors while later ones still grow.
-        voted = _with_vote_total(encoded, concurrently(encoded.sparkSession, grow, seeds))
-
-    return voted.select(
+    is_bigint = [kind for _, kind in encoded.select(*key).dtypes] == ["bigint"]
+    ticket = F.coalesce(*(key if is_bigint else ()), draw("row", *key))
+    with _training_set(encoded, ticket, label, settings, copies_apart=False) as training:
+        if training is None:
+            return ForestModel().transform(encoded.withColumn("n_trees_out", F.lit(0)))
+        groves = _grow_groves(training, settings)
+
+    return encoded.withColumn("_votes", votes(groves, F.col("features"), ticket)).select(
         *encoded.columns,
-        F.col("_weight").alias("n_trees_out"),
-        F.try_divide("_total", "_weight").alias("prediction"),
+        F.col("_votes.n_trees").alias("n_trees_out"),
+        F.col("_votes.mean").alias("prediction"),
     )
 
 
@@ -190,60 +177,107 @@ def most_nodes(settings: ForestSettings, n_rows: int) -> int:
 
 
 def _independent_seeds(seed: int, count: int) -> list[int]:
-    """Spark adds the partition number to a seed, so consecutive seeds would repeat samples."""
+    """Unlike with consecutive seeds, forests of neighbouring seeds share none of these."""
     return np.random.SeedSequence(abs(seed)).generate_state(count).tolist()
 
 
-@contextmanager
-def _training_rows(
-    dataset: DataFrame, key: Sequence[str], label: str, n_rows: int, settings: ForestSettings
-) -> Iterator[DataFrame]:
-    """The rows, cached in an order that depends on their content alone.
+def _grow_groves(training: TrainingSet, settings: ForestSettings) -> list[Grove]:
+    spark = training.blocks.sparkSession
+    plain = F.lit(np.array(_independent_seeds(settings.seed, settings.n_trees), np.int64))
+    drawn = F.transform(plain, lambda seed: F.xxhash64(seed.cast("string")))
+    seeds = iter(spark.range(1, numPartitions=1).select(drawn).first()[0])
+    shares = [
+        (grove.seed, [next(seeds) for _ in range(grove.n_trees)])
+        for grove in divide_into_groves(settings)
+    ]
+
+    def grow(share: tuple[int, list[int]]) -> Grove:
+        grove_seed, tree_seeds = share
+        trees, gains = zip(*grow_trees(training, tree_seeds))
+        return Grove(grove_seed, trees, np.array(gains))
+
+    return list(concurrently(spark, grow, shares, _GROVES_AT_ONCE))
+
 
-    Spark ML draws its samples by position. Without a fixed order, a partition recomputed after
-    the loss of an executor would give half-grown trees a different sample.
+@contextmanager
+def _training_set(
+    dataset: DataFrame,
+    ticket: Column,
+    label: str,
+    settings: ForestSettings,
+    copies_apart: bool = True,
+) -> Iterator[TrainingSet | None]:
+    """The rows, binned and stored for as long as trees grow; `None` if there are no rows.
+
+    Samples go by a row's `ticket` and not by its position, so a task that is run again finds the
+    same ones. Rows with equal tickets are drawn together unless `copies_apart` is set.
     """
-    if most_nodes(settings, n_rows) > settings.max_nodes:
-        raise ValueError(
-            f"this forest could reach {most_nodes(settings, n_rows)} nodes; "
-            "choose fewer or shallower trees, or raise max_nodes if the executors have the memory"
-        )
-    n_tasks = math.ceil(n_rows / settings.rows_per_task)
-    needed = dataset.select(*key, "features", label)
-    content = draw("order", *key, vector_to_array(F.col("features")), label)
-    rows = needed.repartition(n_tasks, content).sortWithinPartitions(content).persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def _regressor(settings: ForestSettings, label: str) -> RandomForestRegressor:
-    return RandomForestRegressor(
-        labelCol=label,
-        impurity="variance",
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        featureSubsetStrategy=str(settings.max_features),
-        maxBins=settings.max_bins,
-        maxMemoryInMB=settings.max_memory_mb,
-        seed=settings.seed,
-        cacheNodeIds=True,
+    ship_package(dataset.sparkSession)
+    needed = dataset.select(
+        ticket.alias("ticket"),
+        vector_to_array(F.col("features")).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
+    with ExitStack() as cleanup:
+        stored = store(
+            needed,
+            lowest=F.min("label"),
+            highest=F.max("label"),
+            n_usable=F.count(finite(F.col("label"))),
+        )
+        cleanup.callback(stored.discard)
+        n_rows, figures = stored.n_rows, stored.figures
+        if n_rows == 0:
+            yield None
+            return
+        if figures["n_usable"] < n_rows:
+            raise ValueError(f"a forest cannot learn from a {label} that is null, NaN or infinite")
+        if settings.max_bins < 2 or settings.min_rows_per_leaf < 1:
+            raise ValueError("a forest needs at least two bins, and at least one row per leaf")
+        if most_nodes(settings, n_rows) > settings.max_nodes:
+            raise ValueError(
+                f"this forest could reach {most_nodes(settings, n_rows)} nodes; choose fewer or "
+                "shallower trees, or raise max_nodes if the executors have the memory"
+            )
 
+        thresholds = find_thresholds(stored.rows, n_rows, settings.max_bins, settings.seed)
+        rules = Rules(
+            n_slots=len(thresholds),
+            n_candidates=_n_candidates(settings, len(thresholds)),
+            n_bins=max(map(len, thresholds)) + 1,
+            max_depth=settings.max_depth,
+            min_rows_per_leaf=settings.min_rows_per_leaf,
+        )
+        # A task has up to four copies of what it works on.
+        most_bytes = settings.max_memory_mb * 2**20 // 4
+        row_bytes = rules.n_slots * rules.bin_type.itemsize + 16
+        most_rows = min(settings.rows_per_task, math.ceil(most_bytes / row_bytes), MOST_ROWS)
+
+        n_blocks = math.ceil(n_rows / min(most_rows, _ROWS_PER_BLOCK))
+        rows = stored.rows.repartition(n_blocks, "ticket")
+        if copies_apart:
+            copy_no = F.row_number().over(Window.partitionBy("ticket").orderBy("label"))
+            rows = rows.withColumn("ticket", draw("copy", "ticket", copy_no))
+        label_range = figures["lowest"], figures["highest"]
+        step = label_step(n_rows, max(map(abs, label_range)))
+        blocks = store(to_blocks(rows, thresholds, step, rules))
+        cleanup.callback(blocks.discard)
+        stored.discard()
+        yield TrainingSet(
+            blocks.rows, n_rows, label_range, thresholds, rules, most_rows, most_bytes
+        )
 
-def _with_vote_total(
-    rows: DataFrame, voters: Iterable[tuple[RandomForestRegressionModel, Column]]
-) -> DataFrame:
-    """Add up the models' weights in `_weight`, and their weighted predictions in `_total`.
 
-    A model is not evaluated for the rows on which it has no weight.
-    """
-    rows = rows.withColumns({"_total": F.lit(0.0), "_weight": F.lit(0)})
-    for model, weight in voters:
-        share = F.when(weight > 0, weight * F.col("_vote")).otherwise(0.0)
-        sums = {"_total": F.col("_total") + share, "_weight": F.col("_weight") + weight}
-        rows = model.transform(rows, {model.predictionCol: "_vote"}).withColumns(sums).drop("_vote")
-    return rows
+def _n_candidates(settings: ForestSettings, n_slots: int) -> int:
+    """How many slots a split may choose from."""
+    named = {"sqrt": math.sqrt(n_slots), "log2": max(math.log2(n_slots), 1)}
+    named |= {"all": n_slots, "onethird": n_slots / 3}
+    named["auto"] = named["all" if settings.n_trees == 1 else "onethird"]
+    wanted = str(settings.max_features).lower()
+    if wanted in named:
+        return math.ceil(named[wanted])
+    if wanted.isdigit() and int(wanted) > 0:
+        return min(int(wanted), n_slots)
+    if not 0 < float(wanted) <= 1:
+        raise ValueError(f"max_features is neither a share nor a count: {wanted}")
+    return math.ceil(float(wanted) * n_slots)

@@ -22,7 +22,7 @@ STAGES = (
 # What "all" stands for. The release gate looks at the held-out rows, so it must be asked for.
 DEFAULT_STAGES = STAGES[:-1]
 
-# Spark ML numbers a tree's nodes with 32-bit integers.
+# The numbers of a tree's nodes double with each level, and stay within 32 bits.
 MAX_TREE_DEPTH = 30
 
 # The keys of a run record's `rf_config`, each with the forest setting that it stands for.
@@ -96,7 +96,7 @@ class ForestSettings:
     """A random forest that minimises squared error.
 
     `max_features` is how many features a split may choose from: a share, a count, "sqrt" or
-    "log2". `max_bins` is how many thresholds Spark tries per feature.
+    "log2". `max_bins` is how many bins the thresholds cut a feature into.
     """
 
     n_trees: int = 100
@@ -105,12 +105,12 @@ class ForestSettings:
     max_features: float | int | str = 0.5
     max_bins: int = 32
     seed: int = 42
-    # How the work is divided, which also decides the rows and features that each tree draws.
-    # The trees grow as this many smaller forests side by side; `None` goes by trees and depth.
+    # How the work is divided, which changes no tree.
+    # The trees grow as this many smaller forests, two at a time; `None` goes by trees and depth.
     n_groves: int | None = None
-    # Each task sends a histogram per tree node, so fewer and larger tasks shuffle less.
+    # A node with at most this many rows is finished by one task, a larger one split by all.
     rows_per_task: int = 250_000
-    # The histograms that a task fills at once. Deep levels take more passes with less memory.
+    # For the histograms or the rows that a task holds at once.
     max_memory_mb: int = 512
     # Every executor gets the whole forest, so one that could outgrow this is not begun.
     max_nodes: int = 50_000_000
@@ -129,8 +129,8 @@ class ForestSettings:
     def from_rf_config(cls, config: Mapping[str, Any]) -> ForestSettings:
         """Settings given under the names that run records and scikit-learn use.
 
-        Spark has no least size for a node that is split, so `min_samples_split` is met by asking
-        for leaves of half that size. No depth limit means the deepest tree that Spark can grow.
+        There is no least size for a node that is split, so `min_samples_split` is met by asking
+        for leaves of half that size. No depth limit means the deepest tree that can be grown.
         """
         unknown = config.keys() - {*_RF_CONFIG_NAMES, *_RF_CONFIG_EXTRAS}
         if unknown:
