@@ -210,7 +210,8 @@ def _training_set(
     """The rows, binned and stored for as long as trees grow; `None` if there are no rows.
 
     Samples go by a row's `ticket` and not by its position, so a task that is run again finds the
-    same ones. Rows with equal tickets are drawn together unless `copies_apart` is set.
+    same ones. With `copies_apart`, rows with equal tickets are drawn one by one, and every draw of
+    a row counts towards the size of a leaf.
     """
     ship_package(dataset.sparkSession)
     needed = dataset.select(
@@ -247,6 +248,7 @@ def _training_set(
             n_bins=max(map(len, thresholds)) + 1,
             max_depth=settings.max_depth,
             min_rows_per_leaf=settings.min_rows_per_leaf,
+            repeats_count=copies_apart,
         )
         # A task has up to four copies of what it works on.
         most_bytes = settings.max_memory_mb * 2**20 // 4

@@ -31,6 +31,8 @@ class Rules:
     n_bins: int
     max_depth: int
     min_rows_per_leaf: int
+    # Whether a row that was drawn twice counts twice towards the size of a leaf.
+    repeats_count: bool
 
     @property
     def bin_type(self) -> np.dtype:
@@ -134,7 +136,8 @@ def best_splits(
     running = np.cumsum(sums, axis=3)
     n_left, drawn_left, total_left = running.reshape(len(sums), len(nodes), -1)
     n_rows, drawn, total = running[:, :, 0, -1:]
-    allowed = np.minimum(n_left, n_rows - n_left) >= rules.min_rows_per_leaf
+    size_left, size = (drawn_left, drawn) if rules.repeats_count else (n_left, n_rows)
+    allowed = np.minimum(size_left, size - size_left) >= rules.min_rows_per_leaf
     # In this form the gain is exactly zero where both sides have the same mean.
     excess = total_left * drawn - total * drawn_left
     gains = allowed * excess**2 / np.maximum(drawn_left * (drawn - drawn_left) * drawn, 1)
@@ -156,7 +159,8 @@ def grow_branch(sample: Sample, seed: int, root: int, rules: Rules) -> np.ndarra
         # Rows that have found their leaf wait at one position past the last node.
         n_rows, drawn, total = (np.bincount(at, w, len(nodes) + 1)[:-1] for w in sample.summands())
         level = leaves(nodes, total / drawn)
-        may_split = (n_rows >= 2 * rules.min_rows_per_leaf) & (nodes < 2**rules.max_depth)
+        size = drawn if rules.repeats_count else n_rows
+        may_split = (size >= 2 * rules.min_rows_per_leaf) & (nodes < 2**rules.max_depth)
         tried = np.flatnonzero(may_split)
         rows, offsets = rows_by_node(at, np.append(may_split, False))
         sample, at = sample[rows], at[rows]

@@ -50,6 +50,12 @@ def test_copies_of_a_row_are_drawn_one_by_one(spark):
     assert len(set(means)) == 5 and means == pytest.approx([50] * 5, abs=5)
 
 
+def test_every_draw_of_a_row_counts_towards_the_size_of_a_leaf(spark):
+    settings = ForestSettings(40, 1, min_rows_per_leaf=3, max_features=1.0)
+    model = Forest(settings).fit(noisy_rows(spark, 5))
+    assert {len(tree.slots) for tree in trees_of(model)} >= {1, 3}
+
+
 def test_trees_that_drew_no_row_do_not_vote(spark):
     rows = noisy_rows(spark, 1)
     model = Forest(ForestSettings(20, 3)).fit(rows)
