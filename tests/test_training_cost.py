@@ -31,6 +31,13 @@ def assert_cheap(counts):
     assert 0 < min(counts) and max(counts) < DEEP.max_depth
 
 
+def test_the_trials_of_a_search(spark, market_data, jobs_per_forest):
+    candidates = [replace(DEEP, max_depth=1), DEEP]
+    trials = dicts(training.forest_param_search(spark, market_data, candidates=candidates))
+    assert [trial["is_best"] for trial in trials] == [False, True]
+    assert_cheap(jobs_per_forest)
+
+
 def test_the_forest_behind_the_importances(spark, market_data, jobs_per_forest):
     shares = dicts(training.feature_importances(spark, market_data, settings=Settings(forest=DEEP)))
     assert sum(share["importance"] for share in shares) == pytest.approx(1)
