@@ -38,6 +38,13 @@ def test_the_trials_of_a_search(spark, market_data, jobs_per_forest):
     assert_cheap(jobs_per_forest)
 
 
+def test_the_attempts_after_a_failed_gate(spark, market_data, jobs_per_forest):
+    attempts = [ForestSettings(1, 0), DEEP]
+    made = dicts(workflows.resume_after_failed_gate(spark, market_data, attempts=attempts))
+    assert [attempt["passed"] for attempt in made] == [False, True]
+    assert_cheap(jobs_per_forest)
+
+
 def test_the_forest_behind_the_importances(spark, market_data, jobs_per_forest):
     shares = dicts(training.feature_importances(spark, market_data, settings=Settings(forest=DEEP)))
     assert sum(share["importance"] for share in shares) == pytest.approx(1)
