@@ -45,6 +45,13 @@ def test_the_attempts_after_a_failed_gate(spark, market_data, jobs_per_forest):
     assert_cheap(jobs_per_forest)
 
 
+def test_a_run_on_tagged_versions(spark, market_data, jobs_per_forest):
+    settings = replace(workflows.PUBLISHED, forest=DEEP)
+    runs = workflows.retrain_from_tags(spark, market_data, aliases=["v0"], settings=settings)
+    assert [run["gate_passed"] for run in dicts(runs)] == [True]
+    assert_cheap(jobs_per_forest)
+
+
 def test_the_forest_behind_the_importances(spark, market_data, jobs_per_forest):
     shares = dicts(training.feature_importances(spark, market_data, settings=Settings(forest=DEEP)))
     assert sum(share["importance"] for share in shares) == pytest.approx(1)
