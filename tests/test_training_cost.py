@@ -52,6 +52,12 @@ def test_a_run_on_tagged_versions(spark, market_data, jobs_per_forest):
     assert_cheap(jobs_per_forest)
 
 
+def test_the_price_model(spark, market_data, jobs_per_forest):
+    rows = dicts(training.train_price_forest(spark, market_data, settings=Settings(forest=DEEP)))
+    assert all((row["prediction"] is None) == (row["side"] == "test") for row in rows)
+    assert_cheap(jobs_per_forest)
+
+
 def test_the_forest_behind_the_importances(spark, market_data, jobs_per_forest):
     shares = dicts(training.feature_importances(spark, market_data, settings=Settings(forest=DEEP)))
     assert sum(share["importance"] for share in shares) == pytest.approx(1)
