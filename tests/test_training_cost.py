@@ -58,6 +58,12 @@ def test_the_price_model(spark, market_data, jobs_per_forest):
     assert_cheap(jobs_per_forest)
 
 
+def test_the_model_of_each_week(spark, market_data, jobs_per_forest):
+    weeks = dicts(workflows.weekly_retrain(spark, market_data, settings=Settings(forest=DEEP)))
+    assert len(jobs_per_forest) == sum(week["checks_passed"] for week in weeks)
+    assert_cheap(jobs_per_forest)
+
+
 def test_the_forest_behind_the_importances(spark, market_data, jobs_per_forest):
     shares = dicts(training.feature_importances(spark, market_data, settings=Settings(forest=DEEP)))
     assert sum(share["importance"] for share in shares) == pytest.approx(1)
