@@ -30,6 +30,7 @@ from nightrate.ml.trees import (
     histograms,
     leaves,
     rows_by_node,
+    unpacked,
 )
 
 
@@ -99,21 +100,19 @@ def _split_large_nodes(training: TrainingSet, trunks: Sequence[_Trunk]) -> DataF
         for block in read_blocks(batches, rules):
             for tree in nodes:
                 sample = block.drawn_by(trunks[tree].seed)
-                at = trunks[tree].tree.descend(sample.bins)
-                rows = np.flatnonzero(large[tree][at])
-                among = (np.cumsum(large[tree]) - 1)[at[rows]]
-                sums = histograms(sample[rows], among, candidates[tree], rules.n_bins)
-                held[tree] = held.get(tree, 0) + sums
+                rows, offsets = rows_by_node(trunks[tree].tree.descend(sample.bins), large[tree])
+                sums = histograms(sample, rows, offsets, rules.n_bins, candidates[tree])
+                held[tree] = held.get(tree, 0) + unpacked(sums)
                 if sum(part.nbytes for part in held.values()) > most_bytes:
                     yield from hand_over(held)
         yield from hand_over(held)
 
     def decide(parts: pa.Table) -> pa.Table:
         tree, node = parts["tree"][0].as_py(), parts["node"][:1].to_numpy()
-        sums = sum(np.frombuffer(part.as_py()) for part in parts["sums"])
-        sums = sums.reshape(-1, 1, rules.n_candidates, rules.n_bins)
-        record, [n_left] = best_splits(sums, node, rules.candidates(trunks[tree].seed, node), rules)
-        sides = {"n_left": [int(n_left)], "n_right": [int(sums[0, 0, 0].sum() - n_left)]}
+        sums = sum(np.frombuffer(part.as_py()) for part in parts["sums"]).reshape(3, -1)
+        filled, candidates = np.flatnonzero(sums[0]), rules.candidates(trunks[tree].seed, node)
+        record, (n_rows, _, _) = best_splits(filled, sums[:, filled], node, candidates, rules)
+        sides = dict(zip(("n_left", "n_right"), n_rows.astype(np.int64)))
         return pa.table({"tree": [tree], "node": node, "record": [record.tobytes()], **sides})
 
     # With one task per core, the histograms that are sent per node don't multiply with the rows.

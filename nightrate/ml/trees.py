@@ -15,8 +15,11 @@ from nightrate.functions.draws import draw_in_task
 LEAF = -1
 # `value` is a leaf's mean label, or the last bin that a split sends to the left.
 NODE = np.dtype([("node", "i8"), ("slot", "i4"), ("value", "f8"), ("gain", "f8")])
-# Histograms of this many cells stay in the processor's cache while they are searched.
-_CELLS_AT_ONCE = 50_000
+# Histograms of this many cells, and this many rows, stay in the processor's cache.
+_CELLS_AT_ONCE, _ROWS_AT_ONCE = 100_000, 8_000
+# Subtracting histograms means counting every slot. That pays up to so many slots per candidate,
+# and while a level has so many rows per node and bin, which also bounds the histograms' memory.
+_SLOTS_PER_CANDIDATE, _ROWS_PER_BIN = 3, 3
 # The rows that one call of `histograms` counts exactly. More are shared out among several calls.
 MOST_ROWS = 2**22
 _ONE_ROW = 0.5 / MOST_ROWS
@@ -53,14 +56,15 @@ class Sample:
     labels: np.ndarray
     times: np.ndarray
 
-    def __getitem__(self, rows: slice | np.ndarray) -> Sample:
-        bins = self.bins[rows] if isinstance(rows, slice) else self.bins.take(rows, axis=0)
-        return Sample(bins, self.labels[rows], self.times[rows])
+    def __getitem__(self, rows: np.ndarray) -> Sample:
+        return Sample(self.bins.take(rows, axis=0), self.labels[rows], self.times[rows])
 
-    def summands(self) -> tuple[None, np.ndarray, np.ndarray]:
-        """The weights under which `np.bincount` gives rows, draws and the sum of drawn labels."""
-        times = self.times.astype(float)
-        return None, times, times * self.labels
+    @cached_property
+    def summands(self) -> np.ndarray:
+        """One complex addition counts labels, draws and, as a fraction below the draws, rows."""
+        packed = np.empty(len(self.times), complex)
+        packed.real, packed.imag = self.times * self.labels, self.times + _ONE_ROW
+        return packed
 
 
 @dataclass(frozen=True, eq=False)
@@ -109,70 +113,149 @@ def rows_by_node(at: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     return rows[order], np.append(0, np.cumsum(np.bincount(at, minlength=len(wanted))[wanted]))
 
 
-def histograms(sample: Sample, at: np.ndarray, candidates: np.ndarray, n_bins: int) -> np.ndarray:
-    """The sums of `Sample.summands`, indexed by summand, node, candidate slot and bin."""
-    # One complex addition keeps all three sums, with the rows as a fraction below the draws.
-    packed = np.empty(len(at), complex)
-    packed.real, packed.imag = sample.times * sample.labels, sample.times + _ONE_ROW
-    sums, n_candidates = np.zeros(candidates.size * n_bins, complex), candidates.shape[1]
-    first_bins = np.arange(0, len(sums), n_bins).reshape(candidates.shape)
-    step = max(min(_CELLS_AT_ONCE // (2 * n_candidates), len(at)), 1)
-    starts = np.repeat(np.arange(step) * sample.bins.shape[1], n_candidates)
-    for rows in (slice(first, first + step) for first in range(0, len(at), step)):
-        cells = candidates.take(at[rows], axis=0).ravel()
-        cells += starts[: len(cells)]
-        bins = first_bins.take(at[rows], axis=0).ravel()
-        bins += sample.bins[rows].ravel().take(cells)
-        np.add.at(sums, bins, np.repeat(packed[rows], n_candidates))
+def histograms(
+    sample: Sample,
+    rows: np.ndarray,
+    offsets: np.ndarray,
+    n_bins: int,
+    candidates: np.ndarray | None = None,
+) -> np.ndarray:
+    """The sums of `Sample.summands`, indexed by node, candidate slot (by default all) and bin.
+
+    A node has the `rows` between its offset and the next.
+    """
+    n_nodes, n_slots = len(offsets) - 1, sample.bins.shape[1]
+    width = n_slots if candidates is None else candidates.shape[1]
+    sums = np.zeros(n_nodes * width * n_bins, complex)
+    first_bins = np.arange(n_nodes) * width * n_bins
+    for first in range(offsets[0], offsets[-1], _ROWS_AT_ONCE):
+        bounds = np.clip(offsets, first, first + _ROWS_AT_ONCE)
+        some, sizes = rows[first : bounds[-1]], np.diff(bounds)
+        bins, summands = sample.bins.take(some, axis=0), sample.summands.take(some)
+        starts, own_bins = np.arange(0, bins.size, n_slots), first_bins.repeat(sizes)
+        columns = bins.T
+        if candidates is not None:
+            columns = (bins.take(starts + c.repeat(sizes), mode="wrap") for c in candidates.T)
+        for number, column in enumerate(columns):
+            np.add.at(sums[number * n_bins :], own_bins + column, summands)
+    return sums.reshape(n_nodes, width, n_bins)
+
+
+def unpacked(sums: np.ndarray) -> np.ndarray:
+    """Sums of `Sample.summands` as rows, draws and drawn labels, along a new first axis."""
     drawn = np.floor(sums.imag)
-    unpacked = np.stack([(sums.imag - drawn) / _ONE_ROW, drawn, sums.real])
-    return unpacked.reshape(-1, *candidates.shape, n_bins)
+    return np.stack([(sums.imag - drawn) / _ONE_ROW, drawn, sums.real])
 
 
 def best_splits(
-    sums: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, rules: Rules
+    filled: np.ndarray, sums: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, rules: Rules
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's split that most reduces the squared error, if any, and the rows on its left."""
-    running = np.cumsum(sums, axis=3)
-    n_left, drawn_left, total_left = running.reshape(len(sums), len(nodes), -1)
-    n_rows, drawn, total = running[:, :, 0, -1:]
-    size_left, size = (drawn_left, drawn) if rules.repeats_count else (n_left, n_rows)
-    allowed = np.minimum(size_left, size - size_left) >= rules.min_rows_per_leaf
-    # In this form the gain is exactly zero where both sides have the same mean.
-    excess = total_left * drawn - total * drawn_left
-    gains = allowed * excess**2 / np.maximum(drawn_left * (drawn - drawn_left) * drawn, 1)
-    each, best = np.arange(len(nodes)), gains.argmax(axis=1)
-    splits = (gains[each, best] > 0) & (nodes < 2**rules.max_depth)
+    """Each node's split that most reduces the squared error, if any, and the sums of its sides.
 
-    records = leaves(nodes, (total / drawn).ravel())
-    records["slot"][splits] = candidates[each, best // rules.n_bins][splits]
-    records["value"][splits] = best[splits] % rules.n_bins
-    records["gain"][splits] = gains[each, best][splits]
-    return records, n_left[each, best]
+    `filled` has the flat positions of the histograms' bins that hold rows, and `sums` their
+    unpacked sums. An empty bin cuts as the one before it does, and in deep nodes most are empty.
+    The sides' sums are indexed by summand, side and node.
+    """
+    firsts = np.flatnonzero(np.diff(filled // rules.n_bins, prepend=-1) != 0)
+    starts = firsts[:: rules.n_candidates]
+    n_filled = np.diff(starts, append=len(filled))
+    by_slot, left = np.add.reduceat(sums, firsts, axis=1), sums.copy()
+    # Each slot takes back what the one before has added, which keeps the running sums exact.
+    left[:, firsts[1:]] -= by_slot[:, :-1]
+    np.cumsum(left, axis=1, out=left)
+    whole = by_slot[:, :: rules.n_candidates]
+    gains = _gains(left, whole.repeat(n_filled, axis=1), rules)
+    most = np.maximum.reduceat(gains, starts)
+    unbeaten = np.flatnonzero(~(gains < most.repeat(n_filled)))
+    best = unbeaten[np.searchsorted(unbeaten, starts)]
+    splits = (most > 0) & (nodes < 2**rules.max_depth)
+
+    records = leaves(nodes, whole[2] / whole[1])
+    chosen, records["value"][splits] = np.divmod(filled[best[splits]], rules.n_bins)
+    records["slot"][splits], records["gain"][splits] = candidates.take(chosen), most[splits]
+    return records, np.stack([left[:, best], whole - left[:, best]], axis=1)
+
+
+def send_down(
+    bins: np.ndarray, rows: np.ndarray, offsets: np.ndarray, level: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and offsets of a level's children that are `wanted`, indexed by side and parent.
+
+    All left children come first, so the rows stay together without being sorted.
+    """
+    sizes, last_bins = np.diff(offsets), np.where(level["slot"] == LEAF, 0, level["value"])
+    cells = rows * bins.shape[1]
+    cells += level["slot"].astype(np.intp).repeat(sizes)
+    goes_right = bins.take(cells, mode="wrap") > last_bins.astype(bins.dtype).repeat(sizes)
+    places = np.flatnonzero(np.stack([~goes_right, goes_right]) & wanted.repeat(sizes, axis=1))
+    ends = np.stack([offsets[1:], offsets[1:] + len(rows)])[wanted]
+    return rows.take(places, mode="wrap"), np.append(0, np.searchsorted(places, ends))
 
 
 def grow_branch(sample: Sample, seed: int, root: int, rules: Rules) -> np.ndarray:
     """The `NODE` records of a node and of all below it, given all the rows that reach it."""
-    nodes, at, levels = np.array([root]), np.zeros(len(sample.labels), np.intp), []
+    rows, offsets = np.arange(len(sample.labels)), np.array([0, len(sample.labels)])
+    nodes, records = np.array([root]), []
     step = max(_CELLS_AT_ONCE // (rules.n_candidates * rules.n_bins), 1)
-    while len(nodes):
-        # Rows that have found their leaf wait at one position past the last node.
-        n_rows, drawn, total = (np.bincount(at, w, len(nodes) + 1)[:-1] for w in sample.summands())
-        level = leaves(nodes, total / drawn)
+    # The level's histograms over all slots, for as long as children are got by subtraction.
+    complete = None
+    if _subtracting_pays(1, len(rows), rules):
+        complete = histograms(sample, rows, offsets, rules.n_bins)
+
+    def decide(first: int) -> tuple[np.ndarray, np.ndarray]:
+        some, bounds = nodes[first : first + step], offsets[first : first + step + 1]
+        candidates = rules.candidates(seed, some)
+        if complete is None:
+            sums = histograms(sample, rows, bounds, rules.n_bins, candidates)
+        else:
+            sums = complete[first + np.arange(len(some))[:, None], candidates]
+        filled = np.flatnonzero(sums.imag > 0)
+        return best_splits(filled, unpacked(sums.take(filled)), some, candidates, rules)
+
+    while True:
+        decided = zip(*map(decide, range(0, len(nodes), step)))
+        level, (n_rows, drawn, total) = (np.concatenate(parts, axis=-1) for parts in decided)
+        below, splits = 2 * nodes + np.arange(2)[:, None], level["slot"] != LEAF
         size = drawn if rules.repeats_count else n_rows
-        may_split = (size >= 2 * rules.min_rows_per_leaf) & (nodes < 2**rules.max_depth)
-        tried = np.flatnonzero(may_split)
-        rows, offsets = rows_by_node(at, np.append(may_split, False))
-        sample, at = sample[rows], at[rows]
-        for first in range(0, len(tried), step):
-            some, bounds = tried[first : first + step], offsets[first : first + step + 1]
-            candidates = rules.candidates(seed, nodes[some])
-            among = np.repeat(np.arange(len(some)), np.diff(bounds))
-            sums = histograms(sample[bounds[0] : bounds[-1]], among, candidates, rules.n_bins)
-            level[some], _ = best_splits(sums, nodes[some], candidates, rules)
-        levels.append(level)
-
-        nodes, splits = children(level), level["slot"] != LEAF
-        goes_right = sample.bins[np.arange(len(at)), level["slot"][at]] > level["value"][at]
-        at = np.where(splits[at], (2 * np.cumsum(splits) - 2)[at] + goes_right, len(nodes))
-    return np.concatenate(levels)
+        tried = splits & (size >= 2 * rules.min_rows_per_leaf) & (below < 2**rules.max_depth)
+        parents = tried.any(axis=0)
+        if complete is not None and _subtracting_pays(2 * parents.sum(), len(rows), rules):
+            tried[:] = parents
+        else:
+            complete = None
+        ends = splits & ~tried
+        records += [level, leaves(below[ends], total[ends] / drawn[ends])]
+        if not len(nodes := below[tried]):
+            return np.concatenate(records)
+        rows, offsets = send_down(sample.bins, rows, offsets, level, tried)
+        if complete is not None:
+            complete = _from_parents(complete[parents], sample, rows, offsets)
+
+
+def _subtracting_pays(n_nodes: int, n_rows: int, rules: Rules) -> bool:
+    few_slots = rules.n_slots <= _SLOTS_PER_CANDIDATE * rules.n_candidates
+    return few_slots and n_rows >= _ROWS_PER_BIN * n_nodes * rules.n_bins
+
+
+def _from_parents(
+    parents: np.ndarray, sample: Sample, rows: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
+    """The histograms of all children: the smaller one is counted, and its sibling has the rest."""
+    sizes, each = np.diff(offsets), np.arange(len(parents))
+    smaller = sizes.reshape(2, -1).argmin(axis=0)
+    counted = (smaller == np.arange(2)[:, None]).ravel()
+    bounds = np.append(0, np.cumsum(sizes * counted))
+    sums = histograms(sample, rows[counted.repeat(sizes)], bounds, parents.shape[2])
+    by_side = sums.reshape(2, *parents.shape)
+    by_side[1 - smaller, each] = parents - by_side[smaller, each]
+    return sums
+
+
+def _gains(left: np.ndarray, whole: np.ndarray, rules: Rules) -> np.ndarray:
+    """By how much each cut reduces the squared error; 0 if it leaves a side too small."""
+    (n_left, drawn_left, total_left), (n_rows, drawn, total) = left, whole
+    size_left, size = (drawn_left, drawn) if rules.repeats_count else (n_left, n_rows)
+    allowed = np.minimum(size_left, size - size_left) >= rules.min_rows_per_leaf
+    # In this form the gain is exactly zero where both sides have the same mean.
+    excess = total_left * drawn - total * drawn_left
+    return allowed * excess**2 / np.maximum(drawn_left * (drawn - drawn_left) * drawn, 1)
