@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightrate.storage.scratch import materialize
+from nightrate.storage.scratch import store
 
 type Named = Mapping[str, Column]
 type Order = Sequence[Column | str]
@@ -38,7 +38,9 @@ def with_running(
         return _across_slices(df.withColumn("_slice_no", slice_no), by, order, *figures)
     # Range bounds come from a sample. Storing the rows pins the slices, even through a retry.
     sliced = df.repartitionByRange(*by, *order).withColumn("_slice_no", F.spark_partition_id())
-    return _across_slices(materialize(sliced), by, order, *figures)
+    stored = store(sliced, last_slice_no=F.max("_slice_no"))
+    add_figures = _across_slices if stored.figures["last_slice_no"] else _within_one_slice
+    return add_figures(stored.rows, by, order, *figures)
 
 
 def with_position(
@@ -75,6 +77,20 @@ def _so_far(group: WindowSpec, order: Order) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _within_one_slice(
+    sliced: DataFrame, by: Sequence[str], order: Order, sums: Named, maxima: Named, totals: Named
+) -> DataFrame:
+    """Where Spark made a single slice nothing is carried over, which spares shuffles and a join."""
+    group = Window.partitionBy("_slice_no", *by)
+    so_far = _so_far(group, order)
+    return sliced.select(
+        *sliced.drop("_slice_no").columns,
+        *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
+        *(F.max(value).over(so_far).alias(name) for name, value in maxima.items()),
+        *(F.sum(value).over(group).alias(name) for name, value in totals.items()),
+    )
+
+
 def _across_slices(
     sliced: DataFrame, by: Sequence[str], order: Order, sums: Named, maxima: Named, totals: Named
 ) -> DataFrame:

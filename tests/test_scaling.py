@@ -19,7 +19,7 @@ from nightrate.ml.price_model import PriceModel
 from nightrate.operators.cleaning import clean
 from nightrate.operators.groups import attach, latest_per_key
 from nightrate.operators.metrics import compare_versions, measure_segments, measure_versions
-from nightrate.operators.ordering import with_position
+from nightrate.operators.ordering import with_position, with_running
 from nightrate.operators.registry import resolve_addresses, staged_pairs
 from nightrate.settings import ForestSettings
 from nightrate.sources.files import read_table
@@ -134,6 +134,18 @@ def test_one_large_group_is_numbered_by_many_tasks(spark, many_tasks):
     assert sum(n_correct) == N_ROWS and max(n_correct) < 0.6 * N_ROWS
 
 
+def test_a_single_slice_needs_no_join_to_give_the_figures_of_many(spark, plan_of):
+    key, value = F.nullif(F.col("id") % 3, F.lit(0)), F.nullif(F.col("id") % 7, F.lit(0))
+    rows = spark.range(60).withColumn("key", key)
+    figures = {"sum": value}, {"most": value}, {"total": value}
+    in_one = with_running(rows, ["key"], ["id"], *figures)
+    in_many = with_running(rows, ["key"], ["id"], *figures, slice_no=F.floor(F.col("id") / 10))
+    plan = plan_of(in_one)
+    assert "Join" not in plan and count_steps(plan, "Exchange") == 1
+    assert in_one.dtypes == in_many.dtypes
+    assert sorted(in_one.collect()) == sorted(in_many.collect())
+
+
 def test_one_large_upload_is_parsed_by_several_tasks(spark, many_tasks):
     header, record = csv_text([listing(1)]).splitlines(keepends=True)
     upload = (1, "large.csv", header + record * 80_000)
