@@ -8,6 +8,7 @@ seeds follow from the settings alone. A finished tree is two flat arrays, at 12
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import replace
@@ -41,21 +42,51 @@ _GROVES_AT_ONCE = 2
 _ROWS_PER_BLOCK = 50_000
 
 
+class Binning(ExitStack):
+    """Within its `with` block, forests that would bin a DataFrame alike share one binned copy."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._lock = threading.Lock()
+        self._made: dict[tuple, TrainingSet | None] = {}
+
+    def training_set(
+        self, dataset: DataFrame, label: str, settings: ForestSettings
+    ) -> TrainingSet | None:
+        """The binned rows, under the rules of these settings; `None` if there are no rows."""
+        layout = settings.max_bins, settings.seed, settings.rows_per_task, settings.max_memory_mb
+        with self._lock:
+            if (asked := (dataset, label, layout)) not in self._made:
+                key = [name for name in dataset.columns if name == "id"]
+                ticket = draw("row", *key, vector_to_array(F.col("features")), label)
+                binned = _training_set(dataset, ticket, label, settings)
+                self._made[asked] = self.enter_context(binned)
+        if (training := self._made[asked]) is None:
+            return None
+        _require_feasible(settings, training.n_rows)
+        return replace(training, rules=_rules(settings, training.thresholds, repeats_count=True))
+
+
 class Forest(Estimator):
     """Fits a forest that predicts `label` from the vector `features`.
 
     The same rows and settings give the same forest, whatever the row order or the cluster.
     """
 
-    def __init__(self, settings: ForestSettings = ForestSettings(), label: str = "price") -> None:
+    def __init__(
+        self,
+        settings: ForestSettings = ForestSettings(),
+        label: str = "price",
+        binning: Binning | None = None,
+    ) -> None:
         super().__init__()
         self.settings = settings
         self.label = label
+        self.binning = binning
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
-        key = [name for name in dataset.columns if name == "id"]
-        ticket = draw("row", *key, vector_to_array(F.col("features")), self.label)
-        with _training_set(dataset, ticket, self.label, self.settings) as training:
+        with Binning() as own:
+            training = (self.binning or own).training_set(dataset, self.label, self.settings)
             if training is None:
                 return ForestModel()
             return ForestModel(_grow_groves(training, self.settings), training.label_range)
@@ -233,23 +264,10 @@ def _training_set(
             return
         if figures["n_usable"] < n_rows:
             raise ValueError(f"a forest cannot learn from a {label} that is null, NaN or infinite")
-        if settings.max_bins < 2 or settings.min_rows_per_leaf < 1:
-            raise ValueError("a forest needs at least two bins, and at least one row per leaf")
-        if most_nodes(settings, n_rows) > settings.max_nodes:
-            raise ValueError(
-                f"this forest could reach {most_nodes(settings, n_rows)} nodes; choose fewer or "
-                "shallower trees, or raise max_nodes if the executors have the memory"
-            )
+        _require_feasible(settings, n_rows)
 
         thresholds = find_thresholds(stored.rows, n_rows, settings.max_bins, settings.seed)
-        rules = Rules(
-            n_slots=len(thresholds),
-            n_candidates=_n_candidates(settings, len(thresholds)),
-            n_bins=max(map(len, thresholds)) + 1,
-            max_depth=settings.max_depth,
-            min_rows_per_leaf=settings.min_rows_per_leaf,
-            repeats_count=copies_apart,
-        )
+        rules = _rules(settings, thresholds, repeats_count=copies_apart)
         # A task has up to four copies of what it works on.
         most_bytes = settings.max_memory_mb * 2**20 // 4
         row_bytes = rules.n_slots * rules.bin_type.itemsize + 16
@@ -270,6 +288,27 @@ def _training_set(
         )
 
 
+def _require_feasible(settings: ForestSettings, n_rows: int) -> None:
+    if settings.max_bins < 2 or settings.min_rows_per_leaf < 1:
+        raise ValueError("a forest needs at least two bins, and at least one row per leaf")
+    if most_nodes(settings, n_rows) > settings.max_nodes:
+        raise ValueError(
+            f"this forest could reach {most_nodes(settings, n_rows)} nodes; choose fewer or "
+            "shallower trees, or raise max_nodes if the executors have the memory"
+        )
+
+
+def _rules(settings: ForestSettings, thresholds: list[np.ndarray], repeats_count: bool) -> Rules:
+    return Rules(
+        n_slots=len(thresholds),
+        n_candidates=_n_candidates(settings, len(thresholds)),
+        n_bins=max(map(len, thresholds)) + 1,
+        max_depth=settings.max_depth,
+        min_rows_per_leaf=settings.min_rows_per_leaf,
+        repeats_count=repeats_count,
+    )
+
+
 def _n_candidates(settings: ForestSettings, n_slots: int) -> int:
     """How many slots a split may choose from."""
     named = {"sqrt": math.sqrt(n_slots), "log2": max(math.log2(n_slots), 1)}

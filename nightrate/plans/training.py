@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightrate.ml.features import Preprocessor
-from nightrate.ml.forest import Forest, ForestModel
+from nightrate.ml.forest import Binning, Forest, ForestModel
 from nightrate.ml.price_model import PriceModel
 from nightrate.ml.tracking import Run, RunStore
 from nightrate.operators.metrics import measure_error
@@ -95,8 +96,8 @@ def search_settings(
 ) -> DataFrame:
     """Try forest settings on one split; the lowest validation MAE wins, then the smaller forest.
 
-    The features are fitted and computed once for all trials. Every trial is recorded as a run. The
-    winner is recorded last and with its model, so registering the latest run registers it.
+    The features are fitted, computed and binned once for all trials. Every trial is recorded as a
+    run. The winner is recorded last and with its model, so registering the latest run registers it.
     """
     train = rows_of(split_rows, "train")
     n_train = train.count()
@@ -106,17 +107,19 @@ def search_settings(
     used = split_rows.where(F.col("side").isin("train", "val"))
     encoded = preprocessor.in_batches(["side"]).transform(used)
     encoded = materialize(encoded.select("id", "side", "features", "unseen", "price"))
+    to_learn, binning = rows_of(encoded, "train"), Binning()
 
     def attempt(settings: ForestSettings) -> tuple[_Trial, ForestModel]:
-        forest = Forest(settings).fit(rows_of(encoded, "train"))
+        forest = Forest(settings, binning=binning).fit(to_learn)
         error = measure_error(forest.transform(spread(rows_of(encoded, "val")))).first()
         return _Trial(settings, n_train, error["n_rows"], error["r2"], error["mae"]), forest
 
     trials, best, best_forest = [], None, None
-    for trial, forest in concurrently(store.spark, attempt, candidates, trials_at_once):
-        trials.append(trial)
-        if best is None or trial.rank < best.rank:
-            best, best_forest = trial, forest
+    with binning, closing(concurrently(store.spark, attempt, candidates, trials_at_once)) as made:
+        for trial, forest in made:
+            trials.append(trial)
+            if best is None or trial.rank < best.rank:
+                best, best_forest = trial, forest
 
     for trial in sorted(trials, key=lambda trial: trial is best):
         run = Run(model_name, trial.forest)

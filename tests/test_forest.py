@@ -8,7 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from nightrate.functions.draws import draw, times_drawn, times_drawn_in_task
-from nightrate.ml.forest import Forest, ForestModel
+from nightrate.ml.forest import Binning, Forest, ForestModel
 from nightrate.ml.groves import Grove
 from nightrate.settings import ForestSettings
 from tests.support.forests import nodes_of, noisy_rows, trees_of
@@ -37,6 +37,17 @@ def test_the_division_of_the_work_changes_no_tree(spark, max_depth):
     )
 
 
+def test_sharing_the_binned_rows_changes_no_tree_and_lifts_no_limit(spark):
+    rows, first = noisy_rows(spark, 500), ForestSettings(1, 2)
+    deeper = ForestSettings(2, 6, min_rows_per_leaf=9, max_features=1.0)
+    with Binning() as binning:
+        for settings in (first, deeper, replace(deeper, max_bins=4)):
+            shared = Forest(settings, binning=binning).fit(rows)
+            assert nodes_of(shared) == nodes_of(Forest(settings).fit(rows))
+        with pytest.raises(ValueError, match="max_nodes"):
+            Forest(replace(deeper, max_nodes=5), binning=binning).fit(rows)
+
+
 def test_tasks_draw_the_same_samples_as_the_column_expression(spark):
     drawn = spark.range(-2000, 2000).select(draw(7), "id", times_drawn(7, "id")).collect()
     seeds, keys, times = zip(*drawn)

@@ -1,11 +1,13 @@
 """In every job that trains, a deep forest takes fewer Spark jobs than its trees have levels."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
 from nightrate.jobs.training import queries as training
 from nightrate.jobs.workflows import queries as workflows
+from nightrate.ml.binning import to_blocks
 from nightrate.ml.forest import Forest
 from nightrate.settings import ForestSettings, Settings
 from tests.support.compare import dicts
@@ -38,6 +40,13 @@ def test_the_trials_of_a_search(spark, market_data, jobs_per_forest):
     assert_cheap(jobs_per_forest)
 
 
+def test_a_search_bins_its_rows_once(spark, market_data):
+    candidates = [ForestSettings(1, 1), ForestSettings(2, 3)]
+    with patch("nightrate.ml.forest.to_blocks", wraps=to_blocks) as binned:
+        assert training.forest_param_search(spark, market_data, candidates=candidates).count() == 2
+    assert binned.call_count == 1
+
+
 def test_the_attempts_after_a_failed_gate(spark, market_data, jobs_per_forest):
     attempts = [ForestSettings(1, 0), DEEP]
     made = dicts(workflows.resume_after_failed_gate(spark, market_data, attempts=attempts))
