@@ -99,7 +99,8 @@ def resume_after_failed_gate(
 ) -> DataFrame:
     """Clean and split once, then retrain with ever larger forests until one passes the gate."""
     workspace = Workspace(spark, work_dir)
-    if not workspace.dataset("split").exists():
+    sides = settings.outputs.trainval, settings.outputs.test
+    if not all(workspace.dataset(side.name).exists() for side in sides):
         snapshot = read_table(spark, data_dir, "listings")
         run_stages(workspace, "download,basic_cleaning,segregate", snapshot, settings)
     stop_words = read_table(spark, data_dir, "stop_words")

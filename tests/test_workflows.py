@@ -117,6 +117,16 @@ def test_retraining_stops_at_the_first_model_that_passes(spark, market_data, wor
     assert tuples(versions) == [(1, "None"), (2, "Production")]
 
 
+def test_a_later_call_resumes_at_training(spark, market_data, workspace):
+    for forest, passes in ((ForestSettings(1, 0), False), (QUICK.forest, True)):
+        result = resume_after_failed_gate(
+            spark, market_data, attempts=[forest], work_dir=workspace.root
+        )
+        assert tuples(result.select("n_test", "passed")) == [(N_TEST, passes)]
+    stages = [entry.stage for entry in Journal(workspace).entries()]
+    assert stages == [*STAGES[:3], *STAGES[4:], *STAGES[4:]]
+
+
 def test_weekly_retraining_skips_a_bad_week_and_survives_a_stop(
     spark, market_data, tmp_path, workspace
 ):
