@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,10 +47,13 @@ class Grove:
         return SparkSession.active().sparkContext.broadcast(self.trees)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write a Parquet table with one row per tree."""
+        """Write a Parquet table with one row per tree.
+
+        A job for that would first copy every node into its plan, and from there into a task.
+        """
         rows = map(_as_row, range(len(self.trees)), self.trees, self.gains)
-        table = pa.concat_tables(rows).combine_chunks()
-        spark.createDataFrame(table, _TREES).coalesce(1).write.parquet(f"{path}/trees")
+        pq.write_table(pa.concat_tables(rows), content := io.BytesIO())
+        Folder(spark, f"{path}/trees").create_file("part-00000.parquet", content.getvalue())
         Folder(spark, path).create_json("grove.json", {"seed": self.seed})
 
     @classmethod

@@ -8,6 +8,9 @@ from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+# What is handed to the JVM in one call takes several times its size in the driver's heap.
+_BYTES_AT_ONCE = 256 * 1024
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
@@ -54,7 +57,8 @@ class Folder:
         draft = self._hadoop_path(self._root, f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(content)
+            for first in range(0, len(content), _BYTES_AT_ONCE):
+                stream.write(content[first : first + _BYTES_AT_ONCE])
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

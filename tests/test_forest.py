@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from nightrate.functions.draws import draw, times_drawn, times_drawn_in_task
 from nightrate.ml.forest import Binning, Forest, ForestModel
 from nightrate.ml.groves import Grove
+from nightrate.ml.trees import LEAF, Tree
 from nightrate.settings import ForestSettings
-from tests.support.forests import nodes_of, noisy_rows, trees_of
+from tests.support.forests import counting_jobs, nodes_of, noisy_rows, trees_of
 
 
 def predictions(scored):
@@ -28,6 +29,16 @@ def test_a_deep_forest_takes_twelve_bytes_a_node_when_grown_and_when_loaded(spar
         assert tree.slots.nbytes + tree.values.nbytes == 12 * len(tree.slots) > 12 * 100
 
 
+def test_a_large_tree_is_saved_whole_and_without_a_spark_job(spark, tmp_path):
+    slots = np.repeat(np.array([0, LEAF], np.int32), [2**16 - 1, 2**16])
+    tree = Tree(-(2**60), slots, np.random.default_rng(1).random(len(slots)))
+    model, counts = ForestModel([Grove(1, [tree], np.ones((1, 3)))], (0.0, 1.0)), []
+    with counting_jobs(spark, counts):
+        model.save(str(tmp_path / "forest"))
+    assert counts == [0]
+    assert nodes_of(ForestModel.load(str(tmp_path / "forest"))) == nodes_of(model)
+
+
 @pytest.mark.parametrize("max_depth", [1, 15])
 def test_the_division_of_the_work_changes_no_tree(spark, max_depth):
     rows, settings = noisy_rows(spark, 2000), ForestSettings(3, max_depth, n_groves=1)
