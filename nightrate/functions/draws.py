@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Cumulative Poisson(1) probabilities of 0 to 15; the mass beyond is below 1e-13.
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(16)))
+# For each of them, the least unsigned `draw` whose `uniform` reaches it.
+_LEAST_DRAWS = [np.uint64(math.ceil(below * 2**53) << 11) for below in _POISSON_CDF]
 # The five constants of XXH64.
 _PRIME_1, _PRIME_2 = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
 _PRIME_3, _PRIME_4 = np.uint64(0x165667B19E3779F9), np.uint64(0x85EBCA77C2B2AE63)
@@ -41,24 +43,36 @@ def never_drawn(seed: int | str, *key: Column | str) -> Column:
 
 def draw_in_task(drawn_seed: int, keys: np.ndarray) -> np.ndarray:
     """`draw(seed, key)` for an array of bigint keys, unsigned, given the value of `draw(seed)`."""
-    mixed = _rotated(keys.view(np.uint64) * _PRIME_2, 31) * _PRIME_1
+    mixed = keys.view(np.uint64) * _PRIME_2
+    _rotate(mixed, 31)
+    mixed *= _PRIME_1
     mixed ^= np.uint64((drawn_seed + _PRIME_5 + 8) % 2**64)
-    mixed = _rotated(mixed, 27) * _PRIME_1 + _PRIME_4
-    mixed = (mixed ^ (mixed >> 33)) * _PRIME_2
-    mixed = (mixed ^ (mixed >> 29)) * _PRIME_3
-    return mixed ^ (mixed >> 32)
+    _rotate(mixed, 27)
+    mixed *= _PRIME_1
+    mixed += _PRIME_4
+    for shift, prime in ((33, _PRIME_2), (29, _PRIME_3)):
+        mixed ^= mixed >> shift
+        mixed *= prime
+    mixed ^= mixed >> 32
+    return mixed
 
 
 def times_drawn_in_task(drawn_seed: int, keys: np.ndarray) -> np.ndarray:
     """`times_drawn` in the same way, which spares storing a count per row and sample."""
-    chance = (draw_in_task(drawn_seed, keys) >> 11).view(np.int64) / float(2**53)
-    times = np.zeros(len(keys), np.uint8)
-    for below in _POISSON_CDF:
-        if not (again := below <= chance).any():
+    drawn, times = draw_in_task(drawn_seed, keys), np.zeros(len(keys), np.uint8)
+    for least in _LEAST_DRAWS:
+        if not (again := drawn >= least).any():
             break
-        times += again
+        times += again.view(np.uint8)
     return times
 
 
-def _rotated(bits: np.ndarray, by: int) -> np.ndarray:
-    return (bits << by) | (bits >> (64 - by))
+def ever_drawn_in_task(drawn_seed: int, keys: np.ndarray) -> np.ndarray:
+    """Whether `times_drawn_in_task` is above zero."""
+    return draw_in_task(drawn_seed, keys) >= _LEAST_DRAWS[0]
+
+
+def _rotate(bits: np.ndarray, by: int) -> None:
+    carried = bits >> (64 - by)
+    bits <<= by
+    bits |= carried

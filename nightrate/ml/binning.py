@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.functions.draws import times_drawn_in_task, uniform
+from nightrate.functions.draws import ever_drawn_in_task, times_drawn_in_task, uniform
 from nightrate.ml.trees import Rules, Sample
 
 # Thresholds are placed among about this many rows, or the square of the bins, as in Spark ML.
@@ -26,10 +26,14 @@ class Block:
     bins: np.ndarray
     labels: np.ndarray
 
-    def drawn_by(self, seed: int) -> Sample:
-        """The block's part of a tree's sample."""
-        times = times_drawn_in_task(seed, self.tickets)
-        return Sample(self.bins, self.labels, times)[np.flatnonzero(times > 0)]
+    def rows_drawn(self, seed: int) -> np.ndarray:
+        """The positions of the rows that are in a tree's sample."""
+        return np.flatnonzero(ever_drawn_in_task(seed, self.tickets))
+
+    def drawn_by(self, seed: int, rows: np.ndarray) -> Sample:
+        """Some of `rows_drawn` as a part of the tree's sample."""
+        times = times_drawn_in_task(seed, self.tickets.take(rows))
+        return Sample(self.bins.take(rows, axis=0), self.labels.take(rows), times)
 
 
 def find_thresholds(rows: DataFrame, n_rows: int, n_bins: int, seed: int) -> list[np.ndarray]:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from nightrate.ml.binning import read_blocks
+from nightrate.ml.binning import Block, read_blocks
 from nightrate.ml.trees import (
     LEAF,
     NODE,
@@ -30,6 +30,7 @@ from nightrate.ml.trees import (
     histograms,
     leaves,
     rows_by_node,
+    send_down,
     unpacked,
 )
 
@@ -47,6 +48,23 @@ class TrainingSet:
     histogram_bytes: int
 
 
+@dataclass(frozen=True)
+class _Route:
+    """The way from a tree's root to some `nodes` of one level, in steps for `send_down`."""
+
+    seed: int
+    steps: list[tuple[np.ndarray, np.ndarray]]
+    nodes: np.ndarray
+
+    def follow(self, block: Block) -> tuple[Sample, np.ndarray]:
+        """The nodes' rows and offsets. A row that turns off the way is not looked at again."""
+        rows = block.rows_drawn(self.seed)
+        offsets = np.array([0, len(rows)])
+        for level, wanted in self.steps:
+            rows, offsets = send_down(block.bins, rows, offsets, level, wanted)
+        return block.drawn_by(self.seed, rows), offsets
+
+
 @dataclass(frozen=True)
 class _Trunk:
     """The upper nodes of a tree. `waiting` has the rows of those that are undecided, else 0."""
@@ -59,6 +77,16 @@ class _Trunk:
     def tree(self) -> Tree:
         return Tree(self.seed, self.records["slot"].copy(), self.records["value"].copy())
 
+    def route_to(self, targets: np.ndarray) -> _Route:
+        """The way to nodes of one level. It reaches them in an order of its own."""
+        nodes, steps = np.array([1]), []
+        for levels_left in reversed(range(int(targets[0]).bit_length() - 1)):
+            below = 2 * nodes + np.arange(2)[:, None]
+            wanted = np.isin(below, targets >> levels_left)
+            steps.append((self.records[np.searchsorted(self.records["node"], nodes)], wanted))
+            nodes = below[wanted]
+        return _Route(self.seed, steps, nodes)
+
     def extended(self, decisions: Sequence[Row], tried: np.ndarray) -> _Trunk:
         """Enter the decisions on one level, given in node order, and add the new children."""
         decided = np.frombuffer(b"".join(row["record"] for row in decisions), NODE)
@@ -83,24 +111,24 @@ def grow_trees(training: TrainingSet, seeds: Sequence[int]) -> list[tuple[Tree,
 def _split_large_nodes(training: TrainingSet, trunks: Sequence[_Trunk]) -> DataFrame:
     """Decide on the nodes that have too many rows for one task, from summed histograms."""
     rules, most_bytes = training.rules, training.histogram_bytes
-    large = [trunk.waiting > training.rows_per_branch for trunk in trunks]
-    nodes = {n: t.records["node"][large[n]] for n, t in enumerate(trunks) if large[n].any()}
+    large = [t.records["node"][t.waiting > training.rows_per_branch] for t in trunks]
+    routes = {n: trunks[n].route_to(nodes) for n, nodes in enumerate(large) if len(nodes)}
 
     def hand_over(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         while held:
             tree, sums = held.popitem()
             if len(reached := np.flatnonzero(sums[0, :, 0].any(axis=1))):
                 packed = [sums[:, position].tobytes() for position in reached]
-                keys = {"tree": [tree] * len(packed), "node": nodes[tree][reached]}
+                keys = {"tree": [tree] * len(packed), "node": routes[tree].nodes[reached]}
                 yield pa.record_batch({**keys, "sums": packed})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        candidates = {tree: rules.candidates(trunks[tree].seed, nodes[tree]) for tree in nodes}
+        candidates = {tree: rules.candidates(r.seed, r.nodes) for tree, r in routes.items()}
         held = {}
         for block in read_blocks(batches, rules):
-            for tree in nodes:
-                sample = block.drawn_by(trunks[tree].seed)
-                rows, offsets = rows_by_node(trunks[tree].tree.descend(sample.bins), large[tree])
+            for tree, route in routes.items():
+                sample, offsets = route.follow(block)
+                rows = np.arange(offsets[-1])
                 sums = histograms(sample, rows, offsets, rules.n_bins, candidates[tree])
                 held[tree] = held.get(tree, 0) + unpacked(sums)
                 if sum(part.nbytes for part in held.values()) > most_bytes:
@@ -133,7 +161,7 @@ def _grow_branches(training: TrainingSet, trunks: Sequence[_Trunk]) -> DataFrame
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches, rules):
             for first, trunk in zip(firsts, trunks):
-                sample = block.drawn_by(trunk.seed)
+                sample = block.drawn_by(trunk.seed, block.rows_drawn(trunk.seed))
                 rows, offsets = rows_by_node(trunk.tree.descend(sample.bins), trunk.waiting > 0)
                 reached = np.flatnonzero(np.diff(offsets))
                 if parts := [sample[rows[offsets[n] : offsets[n + 1]]] for n in reached]:

@@ -1,10 +1,14 @@
 """A task finds the splits that trying every cut would find, with a fraction of the work."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
-from nightrate.ml import trees
-from nightrate.ml.trees import LEAF, Rules, Sample, grow_branch
+from nightrate.functions.draws import times_drawn_in_task
+from nightrate.ml import growing, trees
+from nightrate.ml.binning import Block
+from nightrate.ml.trees import LEAF, Rules, Sample, grow_branch, leaves
 
 
 def binned_sample(n_rows):
@@ -53,3 +57,22 @@ def test_below_the_root_at_most_half_of_the_rows_are_counted(monkeypatch):
     records = grow_branch(binned_sample(20_000), 7, 1, Rules(6, 4, 16, 6, 3, True))
     assert records["node"].max() >= 2**6
     assert 20_000 < sum(counted) <= 20_000 + 5 * 10_000
+
+
+def test_only_rows_on_the_way_to_a_large_node_go_down_the_tree():
+    tickets = np.arange(8000)
+    bits = (tickets[:, None] >> np.arange(6)[::-1] & 1).astype(np.uint8)
+    # Level n splits on bit n, so a row ends in node 64 + ticket % 64.
+    records = leaves(np.arange(1, 128), 0)
+    records["slot"][:63] = np.log2(records["node"][:63])
+    route = growing._Trunk(7, records, np.zeros(127)).route_to(np.array([68, 69, 70]))
+    with patch.object(growing, "send_down", wraps=trees.send_down) as sent:
+        sample, offsets = route.follow(Block(tickets, bits, tickets.astype(float)))
+
+    times = times_drawn_in_task(7, tickets)
+    expected = [tickets[(64 + tickets % 64 == node) & (times > 0)] for node in route.nodes]
+    assert sorted(route.nodes) == [68, 69, 70]
+    assert np.diff(offsets).tolist() == list(map(len, expected))
+    assert sample.labels.tolist() == np.concatenate(expected).tolist()
+    assert sample.times.tolist() == times[np.concatenate(expected)].tolist()
+    assert sum(len(call.args[1]) for call in sent.call_args_list) < 2.1 * np.count_nonzero(times)
