@@ -103,8 +103,9 @@ def _across_slices(
     per_slice, carried, running = [], [], []
     for name, value in sums.items():
         per_slice.append(F.sum(value).alias(name))
-        carried.append(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name))
-        running.append((F.col(name) + F.sum(value).over(so_far)).alias(name))
+        carried.append(F.sum(name).over(earlier).alias(name))
+        own = F.sum(value).over(so_far)
+        running.append(F.coalesce(F.col(name) + own, F.col(name), own).alias(name))
     for name, value in maxima.items():
         per_slice.append(F.max(value).alias(name))
         carried.append(F.max(name).over(earlier).alias(name))
