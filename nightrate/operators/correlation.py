column_correlations: sum products without copying rows per pair

Symptom: Correlating eight columns took 977 CPU seconds per GB, nearly all of it in the last pass over the rows.
Evidence: That stage used 41 s of JVM CPU on 1.28 million rows. It stacked every row 28 times and grouped the copies, and its largest generated method had 8,834 bytes, more than the JVM compiles.
Fix: Take each pair's count, means and spreads from the distinct-value counts that ranking already builds, so the rows only add up two centred products per pair in one ungrouped aggregate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1481 -> 357 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 106 -> 7 s, peak JVM execution memory of a task 276 -> 276 MB; at 6 GB of input CPU 7222 -> 852 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.65 GB, longest task 205 -> 12 s, peak JVM execution memory of a task 278 -> 277 MB; with hot keys, at 1 GB of input CPU 1440 -> 417 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 107 -> 9 s, peak JVM execution memory of a task 276 -> 276 MB.

@@ -2,13 +2,16 @@
 
 A value's rank depends on the pair, because each pair has its own usable rows. Still no row is ever
 sorted: each distinct value is counted once per partner column, running sums turn the counts into
-all of its ranks, and the rows look these up.
+all of its ranks, and the rows look these up. The same counts give every mean and spread, so the
+rows only have to add up two products per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,23 @@ from nightrate.session import records_frame
 from nightrate.storage.scratch import Stored, store
 
 
+class _Margin(NamedTuple):
+    """One column over the rows of a pair. A spread is the root of the summed squared deviations."""
+
+    n_rows: int = 0
+    mean: float = 0.0
+    value_spread: float = 0.0
+    rank_spread: float = 0.0
+
+
+type _Margins = Mapping[tuple[int, int], _Margin]
+
+_PAIRS = (
+    "pair_no int, column_a string, column_b string, n_rows bigint, "
+    "value_scale double, rank_scale double"
+)
+
+
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per `column_a` and later `column_b`: `n_rows` with both finite, `pearson` and `spearman`.
 
@@ -35,31 +55,35 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         own = broadcast_if_small(own, n_values, n_values * 8 * (1 + len(columns)))
         rows = rows.join(own.toDF(f"value_{n}", f"ranks_{n}"), f"value_{n}", "left")
 
-    pairs = list(combinations(numbers, 2))
+    pairs, margins = list(combinations(numbers, 2)), _margins(ranks.rows)
     cells = ", ".join(
-        f"{pair_no}, value_{a}, value_{b}, ranks_{a}[{b}], ranks_{b}[{a}]"
-        for pair_no, (a, b) in enumerate(pairs)
-    )
-    measured = (
-        rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair_no, a, b, rank_a, rank_b)")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair_no")
-        .agg(
-            F.count("*").alias("n_rows"),
-            _pearson("a", "b").alias("pearson"),
-            _pearson("rank_a", "rank_b").alias("spearman"),
-        )
+        f"{pair_no}, {_summed_products(a, b, margins)}" for pair_no, (a, b) in enumerate(pairs)
     )
+    # Only the one row of sums is stacked; stacking first would copy every row once per pair.
+    measured = rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair_no, value_sum, rank_sum)")
     names = (
-        {"pair_no": pair_no, "column_a": columns[a], "column_b": columns[b]}
+        {
+            "pair_no": pair_no,
+            "column_a": columns[a],
+            "column_b": columns[b],
+            "n_rows": margins[a, b].n_rows,
+            "value_scale": margins[a, b].value_spread * margins[b, a].value_spread,
+            "rank_scale": margins[a, b].rank_spread * margins[b, a].rank_spread,
+        }
         for pair_no, (a, b) in enumerate(pairs)
     )
-    named = records_frame(df.sparkSession, names, "pair_no int, column_a string, column_b string")
-    return named.join(measured, "pair_no", "left").drop("pair_no").fillna(0, "n_rows")
+    named = records_frame(df.sparkSession, names, _PAIRS)
+    return named.join(measured, "pair_no", "left").select(
+        "column_a",
+        "column_b",
+        "n_rows",
+        _pearson("value_sum", "value_scale").alias("pearson"),
+        _pearson("rank_sum", "rank_scale").alias("spearman"),
+    )
 
 
 def _ranks_by_partner(rows: DataFrame, numbers: range) -> Stored:
-    """Per `column_no` and `value`: its `ranks` among the rows in which each column is present."""
+    """Per `column_no` and `value`: its `counts` and `ranks` in the rows that have each column."""
     cells = rows.select(
         F.posexplode(F.array(*(f"value_{n}" for n in numbers))).alias("column_no", "value"),
         *(F.isnotnull(f"value_{n}").alias(f"has_{n}") for n in numbers),
@@ -72,15 +96,49 @@ def _ranks_by_partner(rows: DataFrame, numbers: range) -> Stored:
     sums = {f"reached_{n}": F.col(f"n_{n}") for n in numbers}
     ranks = F.array(*(F.col(f"reached_{n}") - (F.col(f"n_{n}") - 1) / 2 for n in numbers))
     ranked = with_running(counts, ["column_no"], ["value"], sums)
+    times = F.array(*sums.values())
     return store(
-        ranked.select("column_no", "value", ranks.alias("ranks")),
+        ranked.select("column_no", "value", times.alias("counts"), ranks.alias("ranks")),
         **{f"n_values_{n}": F.count(F.when(F.col("column_no") == n, True)) for n in numbers},
     )
 
 
-def _pearson(left: str, right: str) -> Column:
-    # Rounding can leave a constant column a tiny variance, so its extremes decide.
-    both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
-    ratio = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
+def _margins(ranks: DataFrame) -> _Margins:
+    """The margin of each column and partner column, from the distinct values and their counts."""
+    pair, n = ["column_no", "partner_no"], F.col("n")
+    cells = ranks.select("*", F.posexplode("counts").alias("partner_no", "n")).where(n > 0)
+    centres = cells.groupBy(*pair).agg(
+        F.sum(n).alias("n_rows"), (F.sum(n * F.col("value")) / F.sum(n)).alias("centre")
+    )
+    gap, rank_gap = F.expr("value - centre"), F.expr("ranks[partner_no] - (n_rows + 1) / 2")
+    # A sum of large values loses their last digits. The mean gap is what the centre lost that way.
+    lost = F.sum(n * gap) / F.col("n_rows")
+    margins = (
+        cells.join(F.broadcast(centres), pair)
+        .groupBy(*centres.columns)
+        .agg(
+            (F.col("centre") + lost).alias("mean"),
+            F.sqrt(F.sum(n * gap * gap) - F.col("n_rows") * lost * lost).alias("value_spread"),
+            F.sqrt(F.sum(n * rank_gap * rank_gap)).alias("rank_spread"),
+        )
+        .select(*pair, *_Margin._fields)
+    )
+    return defaultdict(_Margin, {(a, b): _Margin(*own) for a, b, *own in margins.collect()})
+
+
+def _summed_products(a: int, b: int, margins: _Margins) -> str:
+    """SQL for two sums of a pair's multiplied deviations: that of its values, and of its ranks."""
+    mean_a, mean_b = margins[a, b].mean, margins[b, a].mean
+    mean_rank = f"double('{(margins[a, b].n_rows + 1) / 2}')"
+    return (
+        f"sum((value_{a} - double('{mean_a}')) * (value_{b} - double('{mean_b}'))), "
+        f"sum((ranks_{a}[{b}] - {mean_rank}) * (ranks_{b}[{a}] - {mean_rank}))"
+    )
+
+
+def _pearson(products: str, scale: str) -> Column:
+    # Rounding can leave a constant column a tiny spread, so its ranks, which are exact, decide.
+    both_vary = F.col("rank_scale") > 0
+    ratio = F.try_divide(products, finite(F.col(scale)))
     within_bounds = F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0))
     return F.when(both_vary & finite(ratio).isNotNull(), within_bounds)
