@@ -19,8 +19,8 @@ from nightrate.plans.splitting import DraftSplit
 from nightrate.plans.stages import RunFailed, run_stages
 from nightrate.schema import LISTING_COLUMNS, VERSION_KEY
 from nightrate.session import concurrently
-from nightrate.settings import STAGES, Inputs, Settings
-from nightrate.storage.catalog import Catalog
+from nightrate.settings import STAGES, Inputs, Output, Settings
+from nightrate.storage.catalog import Catalog, Version
 from nightrate.storage.scratch import materialize, scratch_scope
 from nightrate.storage.workspace import Workspace
 
@@ -38,9 +38,8 @@ def publish_deliveries(
     done = {p.details["drop_date"] for p in catalog.workspace.dataset(outputs.test.name).parts()}
 
     def cleaned_tags() -> Iterator[str]:
-        for week, rows in _snapshot_then_weeks(snapshot, deliveries, done):
-            catalog.publish(outputs.raw, rows, drop_date=week)
-            latest = f"{outputs.raw.name}:latest"
+        for raw in _snapshot_then_weeks(catalog, outputs.raw, snapshot, deliveries, done):
+            latest = f"{raw.name}:latest"
             yield clean_version(catalog, latest, settings.cleaning, outputs.clean).tag
 
     def split(tag: str) -> DraftSplit:
@@ -102,13 +101,13 @@ def model_origins(workspace: Workspace) -> DataFrame:
 
 
 def _snapshot_then_weeks(
-    snapshot: DataFrame, deliveries: DataFrame, done: set[str | None]
-) -> Iterator[tuple[str | None, DataFrame]]:
-    """The listings of each delivery that isn't `done`, under its date; the snapshot has none."""
+    catalog: Catalog, raw: Output, snapshot: DataFrame, deliveries: DataFrame, done: set[str | None]
+) -> Iterator[Version]:
+    """Publish in turn each delivery that isn't `done`, under its date; the snapshot has none."""
     if None not in done:
-        yield None, snapshot
+        yield catalog.publish(raw, snapshot, drop_date=None)
     day = F.col("drop_date").cast("string")
     due = deliveries.where(~day.isin(list(done - {None})))
-    states = materialize(weekly_states(due), partition_by=["drop_date"])
-    for (week,) in sorted(states.select(day).distinct().collect()):
-        yield week, states.where(day == week).select(*LISTING_COLUMNS)
+    drafts = catalog.draft_per_week(raw, weekly_states(due).select(*LISTING_COLUMNS, "drop_date"))
+    for week in sorted(drafts):
+        yield catalog.enter(raw, drafts[week], None, drop_date=week)

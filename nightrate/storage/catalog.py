@@ -62,6 +62,10 @@ class Catalog:
         """Write the rows of a version that is still to be entered."""
         return self._table(output.name).draft(rows)
 
+    def draft_per_week(self, output: Output, rows: DataFrame) -> dict[str | None, Draft]:
+        """Write, all at once, the rows of each `drop_date` as a version still to be entered."""
+        return self._table(output.name).draft_per_date(rows, "drop_date")
+
     def enter(
         self, output: Output, draft: Draft, parent: Version | None, **details: Any
     ) -> Version:

@@ -84,6 +84,11 @@ class OwnFolder:
         self._fs.deleteOnExit(self._root)
         return self
 
+    def move_out(self, name: str, target: OwnFolder) -> None:
+        """Turn a subfolder into `target`, which must not have been made yet."""
+        if not self._fs.rename(self._root.suffix(f"/{name}"), target._root):
+            raise OSError(f"cannot move {self.path}/{name} to {target.path}")
+
     def remove(self) -> None:
         """Remove the folder and its content now."""
         self._fs.delete(self._root, True)

@@ -92,11 +92,31 @@ class _StoredTable:
 
     def draft(self, df: DataFrame) -> Draft:
         """Write the rows and count them on the way. They stay invisible until `commit`."""
-        folder, seen = Folder(self.spark, self.path).new_subfolder("part=w"), Observation()
+        folder, seen = self._new_folder(), Observation()
         counted, path = df.observe(seen, F.count("*").alias("n_rows")), f"{self.path}/{folder.name}"
         write_files(counted, path, self.file_format, self.partition_by, self.rows_per_file)
         return Draft(folder, df.schema, seen.get["n_rows"])
 
+    def draft_per_date(self, df: DataFrame, column: str) -> dict[str | None, Draft]:
+        """In one write, a `draft` of the other columns for each date in `column`, by its text.
+
+        As in any comparison, no row equals a null date, so the draft for that is empty.
+        """
+        whole, rows = self._new_folder(), df.drop(column)
+        path, partition_by = f"{self.path}/{whole.name}", [column, *self.partition_by]
+        write_files(df, path, self.file_format, partition_by, self.rows_per_file)
+        # The dates are in the folder names, so in Parquet this count decodes no column.
+        written = read_files(self.spark, [path], self.file_format, df.schema)
+        drafts = {}
+        for day, n_rows in written.groupBy(F.col(column).cast("string")).count().collect():
+            if day is None:
+                drafts[day] = self.draft(rows.limit(0))
+            else:
+                drafts[day] = Draft(self._new_folder(), rows.schema, n_rows)
+                whole.move_out(f"{column}={day}", drafts[day].folder)
+        whole.remove()
+        return drafts
+
     def commit(self, draft: Draft, **details: Any) -> Part:
         """Make a draft the next part, with `details` to be noted beside it."""
         with _NUMBERING:
@@ -105,6 +125,9 @@ class _StoredTable:
             self._notes.create_json(f"{number:08d}.json", asdict(part))
         return part
 
+    def _new_folder(self) -> OwnFolder:
+        return Folder(self.spark, self.path).new_subfolder("part=w")
+
     def _note(self, name: str) -> Part:
         """Notes never change, so each is opened once."""
         if name not in self._opened:

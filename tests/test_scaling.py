@@ -13,6 +13,7 @@ from nightrate.jobs.profiling.queries import host_price_profile, typical_price_b
 from nightrate.jobs.scoring.queries import batch_score_drops
 from nightrate.jobs.splitting.queries import three_way_split
 from nightrate.jobs.validation.queries import weekly_check_report
+from nightrate.jobs.workflows.queries import publish_dataset_versions
 from nightrate.ml.encoders import Encoder
 from nightrate.ml.features import Preprocessor
 from nightrate.ml.price_model import PriceModel
@@ -27,7 +28,7 @@ from nightrate.sources.uploads import parse_uploads
 from nightrate.streaming.queries import stream_clean_drops, stream_prediction_error
 from tests.support.awkward import csv_text
 from tests.support.market import QUICK
-from tests.support.tables import frame, listing
+from tests.support.tables import delivery, frame, listing, write_tables
 
 N_ROWS = 30_000
 
@@ -91,6 +92,14 @@ def test_uploads_are_cut_into_records_in_one_scan(spark, small_data, plan_of, wr
     assert len(re.findall("ReadSchema: .*file_text", "".join(written_plans))) == 1
 
 
+def test_weeks_are_published_raw_without_a_copy_in_between(spark, tmp_path, written_plans):
+    weeks = [delivery(1, week=week) for week in range(2)]
+    publish_dataset_versions(spark, write_tables(tmp_path, listing_drops=weeks))
+    scans = re.findall(r"Location: (.*)\n(?:.+\n)*?ReadSchema: .*host_name", "".join(written_plans))
+    assert len([place for place in scans if "listing_drops" in place]) == 1
+    assert not [place for place in scans if "nightrate-scratch" in place]
+
+
 def test_no_title_is_shuffled_for_batch_scoring(spark, market_data, written_plans):
     batch_score_drops(spark, market_data, settings=QUICK)
     on_deliveries = [plan for plan in written_plans if "listing_drops" in plan]

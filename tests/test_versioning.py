@@ -10,7 +10,9 @@ from nightrate.jobs.workflows.queries import PUBLISHED, publish_dataset_versions
 from nightrate.ml.tracking import RunStore
 from nightrate.operators.catalog import trace_lineage
 from nightrate.plans.stages import RunFailed, run_stages
+from nightrate.schema import LISTINGS
 from nightrate.storage.catalog import Catalog
+from nightrate.storage.files import Folder
 from nightrate.storage.workspace import Workspace
 from tests.support import market
 from tests.support.compare import dicts, tuples
@@ -56,6 +58,29 @@ def test_every_version_records_its_kind_parent_size_and_week(spark, published):
     assert tuples(publish_dataset_versions(spark, data_dir, work_dir=workspace.root)) == entries
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_raw_version_holds_one_week_in_its_own_folder(spark, tmp_path, workspace, file_format):
+    gaps = {"name": None, "price": None, "neighbourhood_group": None}
+    first = [delivery(1, price=1.0), *[delivery(1, hours=400)] * 2, delivery(2, **gaps)]
+    second = [delivery(3, week=1, id=None, price=1.0), delivery(3, week=1, hours=9, id=None)]
+    data_dir = write_tables(tmp_path / "data", listing_drops=second + first)
+    settings = replace(PUBLISHED, dataset_format=file_format)
+    publish_dataset_versions(spark, data_dir, work_dir=workspace.root, settings=settings)
+
+    raw = workspace.dataset("sample.csv")
+    assert [part.n_rows for part in raw.parts()] == [0, 2, 1]
+    assert dicts(raw.read("v1").orderBy("id")) == [listing(1), listing(2, **gaps)]
+    assert dicts(raw.read("v2")) == [listing(3, id=None)]
+    assert raw.read("v2").schema == LISTINGS
+    assert set(Folder(spark, raw.path).names()) == {"notes", *(p.folder for p in raw.parts())}
+
+
+def test_rows_without_a_date_belong_to_no_week(spark, tmp_path):
+    data_dir = write_tables(tmp_path, listing_drops=[delivery(1) | {"drop_date": None}])
+    raw = publish_dataset_versions(spark, data_dir).where("kind = 'raw_data'")
+    assert tuples(raw.select("version_no", "n_rows", "drop_date")) == [(0, 0, None), (1, 0, None)]
+
+
 def test_retraining_reads_the_requested_versions_and_can_be_traced(spark, published):
     data_dir, workspace, entries = published
     settings = replace(PUBLISHED, forest=replace(market.QUICK.forest, max_features=1.0))
