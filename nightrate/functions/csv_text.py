@@ -4,8 +4,9 @@ Spark's CSV reader wants files and one schema, and `from_csv` one record of know
 are neither: each has its own header, and a record's width is one of the things to check.
 
 The dialect is RFC 4180 with LF or CRLF. A quote only opens a field at the field's start, and a
-backslash is an ordinary character. Every quantifier below is possessive, which keeps matching
-linear and off the stack however long a field is.
+backslash is an ordinary character. Every repeated group below is possessive, which keeps matching
+linear and off the stack however long a field is. The runs of characters inside them are therefore
+never given back either, and are left greedy because Java matches that form in a tighter loop.
 """
 
 from pyspark.sql import Column
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 # The spellings of a missing value in an export.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELDS = rf'(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n))*+'
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]+|\r(?!\n))*+"
+_FIELDS = rf'(?:{_QUOTED})?+(?:[^"\r\n]+|(?<=,){_QUOTED}|"|\r(?!\n))*+'
 _RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELDS})"
 
 
@@ -46,8 +47,8 @@ def csv_header(text: Column) -> Column:
 
 def null_if_missing(field: Column) -> Column:
     """The field's text, or null if it is one of the markers for a missing value."""
-    # This compiles to a loop. Sixteen unrolled `isin` tests outgrow what the JVM will optimise.
-    return F.when(~F.array_contains(F.lit(list(MISSING_MARKERS)), field), field)
+    # One call is cheap inside `transform`, which Spark interprets, and short where it is compiled.
+    return F.when(F.find_in_set(field, F.lit(",".join(MISSING_MARKERS))) == 0, field)
 
 
 def _unquote(field: Column) -> Column:

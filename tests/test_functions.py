@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from nightrate.functions.addresses import model_address_parts, tag_alias, tag_name
-from nightrate.functions.csv_text import csv_fields, csv_header, csv_records
+from nightrate.functions.csv_text import (
+    MISSING_MARKERS,
+    csv_fields,
+    csv_header,
+    csv_records,
+    csv_values,
+    null_if_missing,
+)
 from nightrate.functions.dates import parse_day, utc_day, utc_label, utc_week
 from nightrate.functions.draws import never_drawn, times_drawn
 from nightrate.functions.json_text import is_json
@@ -62,6 +69,33 @@ def test_the_header_skips_a_byte_order_mark_and_empty_lines(spark):
     check(spark, csv_header, cases)
 
 
+def test_only_a_whole_marker_is_a_missing_value(spark):
+    kept = ["N", "A", "na", " NA", "NA ", "Nones", ",", ",NA", "NA,N/A", "é"]
+    missing = dict.fromkeys([*MISSING_MARKERS, None])
+    check(spark, null_if_missing, missing | {text: text for text in kept})
+    check(spark, csv_values, {'NA,"NA","NA,N/A",': [None, None, "NA,N/A", None], None: None})
+
+
+def test_no_array_of_markers_is_walked_for_each_field(spark, capsys):
+    spark.range(1).select(csv_values(F.col("id").cast("string")).alias("fields")).explain()
+    plan = capsys.readouterr().out
+    assert "find_in_set" in plan and "array_contains" not in plan
+
+
+def test_stray_quotes_and_returns_stay_in_their_fields(spark):
+    # These broken texts are made up for the test.
+    cases = {
+        '"a,b\nc': [['"a', "b"], ["c"]],
+        'a"b,c"\nd': [['a"b', 'c"'], ["d"]],
+        '"a,"b,c': [['"a,"b', "c"]],
+        '"a"",b': [['a"', "b"]],
+        'a\rb,"c"\r\n\r\na\rb,"c"': [["a\rb", "c"]] * 2,
+        "": [],
+        None: None,
+    }
+    check(spark, csv_table, cases)
+
+
 def test_only_plain_decimals_are_numbers(spark):
     numbers = {"12": 12.0, "-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "1e2": 100.0}
     others = [" 5", "5d", "0x10", "Infinity", "NaN", "1e999", "1,250", "$120", "", None]
